@@ -1,0 +1,130 @@
+"""A bounded summary of any number of points, on which iterative fits are cheap.
+
+Every point is counted in one cell of a grid that is fine near the mean and widens towards the
+tails, so the grid covers all space with at most ``bins ** 3`` cells. A cell keeps its points'
+number, mean and covariance. Fits try their many starts on the cells and need the points
+themselves only for the last few iterations.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillwise.functions.arrays import matrix
+from tillwise.functions.geometry import AXES
+from tillwise.runtime import broadcast_if_small, checkpoint, parallelism
+
+COVARIANCES = ("xx", "xy", "xz", "yy", "yz", "zz")
+DEFAULT_BINS = 48
+
+
+def moments(points: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each group's ``weight``, mean, covariances and ``spread`` (mean squared distance to the mean)."""
+    figures = (
+        "count(*) AS weight",
+        *(f"avg({axis}) AS {axis}" for axis in AXES),
+        *(f"covar_pop({a}, {b}) AS {a}{b}" for a, b in COVARIANCES),
+    )
+    return points.groupBy(*keys).agg(*map(F.expr, figures)).selectExpr("*", "xx + yy + zz AS spread")
+
+
+def _grid_about_mean(bins: int | str) -> str:
+    return f"struct(x, y, z, sqrt(spread) AS radius, {bins} AS bins) AS grid"
+
+
+def _cell_in_grid(parent: str) -> str:
+    # The nudge keeps points that lie exactly on the mean off a cell boundary.
+    places = (
+        f"floor(grid.bins * (atan2({axis} - grid.{axis}, 2 * grid.radius) / 3.1416D + 0.5D) + 1e-6D)" for axis in AXES
+    )
+    return f"xxhash64({parent}, {', '.join(places)})"
+
+
+@dataclass(frozen=True)
+class GridSummary:
+    """``members`` is ``points`` with each row's ``cell``. Every group of ``keys`` has its own grid."""
+
+    points: DataFrame
+    keys: tuple[str, ...]
+    members: DataFrame
+    cells: DataFrame
+
+    @classmethod
+    def of(cls, points: DataFrame, keys: Sequence[str] = (), bins: int = DEFAULT_BINS) -> GridSummary:
+        """Summarise materialised points in two scans, shuffling only partial cell totals."""
+        grids = checkpoint(moments(points, keys).selectExpr(*keys, _grid_about_mean(bins)))
+        if keys:
+            gridded = points.join(broadcast_if_small(grids), list(keys))
+        else:
+            gridded = points.withColumn("grid", grids.scalar())
+        return cls._from_grids(points, tuple(keys), gridded, parent="0")
+
+    @classmethod
+    def _from_grids(cls, points: DataFrame, keys: tuple[str, ...], gridded: DataFrame, parent: str) -> GridSummary:
+        members = gridded.selectExpr(*points.columns, f"{_cell_in_grid(parent)} AS cell")
+        return cls(points, keys, members, checkpoint(moments(members, (*keys, "cell"))))
+
+    def refined(self, bins: int = DEFAULT_BINS) -> GridSummary:
+        """Add up to ``bins ** 3`` cells per group, shared out by the squared error that each cell hides."""
+        group = f"PARTITION BY {', '.join(self.keys)}" if self.keys else ""
+        share = f"try_divide(weight * spread, sum(weight * spread) OVER ({group}))"
+        even_bins = f"greatest(1, 2 * floor({bins} * cbrt({share}) / 2))"
+        grids = checkpoint(self.cells.selectExpr(*self.keys, "cell", _grid_about_mean(even_bins)))
+        gridded = self.members.join(broadcast_if_small(grids), [*self.keys, "cell"])
+        return self._from_grids(self.points, self.keys, gridded, parent="cell")
+
+    def run_starts(
+        self, ks: Sequence[int], n_starts: int, fit: Callable[[pa.Table, int, int], dict], schema: str
+    ) -> DataFrame:
+        """Call ``fit(cells, k, start)`` for every group, ``k`` and start, spread over the cluster.
+
+        The result has the keys, ``k``, ``start`` and the fields of ``schema`` that ``fit`` returned.
+        """
+        task_keys = [*self.keys, "k", "start"]
+
+        def run(cells: pa.Table) -> pa.Table:
+            row = cells.select(task_keys).slice(0, 1)
+            for name, value in fit(cells.sort_by("cell"), row["k"][0].as_py(), row["start"][0].as_py()).items():
+                row = row.append_column(name, pa.array([value]))
+            return row
+
+        return (
+            self.cells.withColumn("k", F.explode(F.lit(list(ks))))
+            .selectExpr("*", f"explode(sequence(0, {n_starts - 1})) AS start")
+            .repartition(parallelism(self.cells), *task_keys)
+            .groupBy(*task_keys)
+            .applyInArrow(run, ", ".join([*map(" ".join, self.cells.dtypes[: len(self.keys)]), "k int, start int", schema]))
+        )
+
+
+def sum_over(points: DataFrame, statistics: Sequence[Callable[[np.ndarray], np.ndarray]]) -> list[np.ndarray]:
+    """Sum several vector-valued statistics of blocks of points over all points, in one scan.
+
+    This is one iteration of any number of models at once. Without points the list is empty.
+    """
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = {}
+        for block in map(matrix, batches):
+            for number, statistic in enumerate(statistics):
+                totals[number] = totals.get(number, 0.0) + statistic(block)
+        for number, total in totals.items():
+            slots = np.arange(len(total))
+            yield pa.record_batch({"statistic": np.full_like(slots, number), "slot": slots, "value": total})
+
+    sums = (
+        points.select(*AXES)
+        .mapInArrow(partial_sums, "statistic bigint, slot bigint, value double")
+        .groupBy("statistic", "slot")
+        .sum("value")
+    )
+    vectors: dict[int, list[float]] = {}
+    for number, _, value in sorted(sums.collect()):
+        vectors.setdefault(number, []).append(value)
+    return [np.array(vector) for vector in vectors.values()]
