@@ -2,27 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 
 from tillwise.functions.geometry import AXES
 
-_GROUP_SIZE = 64
-_DIRECT_PAIRS = 200_000
-
 
 def column(rows: pa.Table | pa.RecordBatch, name: str) -> np.ndarray:
     """One Arrow column as a numpy array."""
     return rows.column(name).to_numpy(zero_copy_only=False)
 
 
-def matrix(rows: pa.Table | pa.RecordBatch, names: tuple[str, ...] = AXES) -> np.ndarray:
+def matrix(rows: pa.Table | pa.RecordBatch, names: Sequence[str] = AXES) -> np.ndarray:
     """Several Arrow columns side by side; by default the points' coordinates."""
     return np.column_stack([column(rows, name) for name in names])
 
 
+def squared_length(vectors: np.ndarray) -> np.ndarray:
+    """The squared lengths of vectors that run along the last axis."""
+    squares = vectors * vectors
+    return squares[..., 0] + squares[..., 1] + squares[..., 2]
+
+
 def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Squared distances between two blocks of points, exactly symmetric and zero for equal points."""
     total = np.zeros((len(left), len(right)))
@@ -33,26 +36,9 @@ def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return total
 
 
-def squared_gap(low_a: np.ndarray, high_a: np.ndarray, low_b: np.ndarray, high_b: np.ndarray) -> np.ndarray:
-    """The least squared distance between boxes; a point is a box with equal corners."""
-    gap = np.maximum(np.maximum(low_a - high_b, low_b - high_a), 0.0)
-    gap *= gap
-    return gap[..., 0] + gap[..., 1] + gap[..., 2]
-
-
-def compact_groups(points: np.ndarray, size: int) -> list[np.ndarray]:
-    """Split row numbers into groups of at most ``size`` points that lie close together."""
-    groups, pending = [], [np.arange(len(points))] if len(points) else []
-    by_axis = np.ascontiguousarray(points.T)
-    while pending:
-        rows = pending.pop()
-        if len(rows) <= size:
-            groups.append(rows)
-            continue
-        block, half = by_axis.take(rows, axis=1), len(rows) // 2
-        rows = rows[np.argpartition(block[np.ptp(block, axis=1).argmax()], half)]
-        pending += [rows[half:], rows[:half]]
-    return groups
+def squared_gap(points: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """The squared distance from each point to the box between two corners; zero inside it."""
+    return squared_length(np.maximum(np.maximum(low - points, points - high), 0.0))
 
 
 def follow_to_roots(parent: np.ndarray) -> np.ndarray:
@@ -60,36 +46,3 @@ def follow_to_roots(parent: np.ndarray) -> np.ndarray:
     while not np.array_equal(parent, grandparent := parent[parent]):
         parent = grandparent
     return parent
-
-
-def cheapest_candidates(
-    queries: np.ndarray, points: np.ndarray, k: int, query_ease: np.ndarray, point_ease: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Yield blocks ``(query rows, point rows, costs)`` that hold each query's ``k`` cheapest points, with ties.
-
-    A pair costs its squared distance divided by the sum of the two eases. The closest groups of
-    points bound the cost, and only points that could beat the bound are measured. Point rows rise.
-    """
-
-    def costs(rows: np.ndarray, candidates: np.ndarray) -> np.ndarray:
-        return squared_distances(queries[rows], points[candidates]) / (query_ease[rows, None] + point_ease[candidates])
-
-    if len(queries) <= _GROUP_SIZE // 2 or len(queries) * len(points) <= _DIRECT_PAIRS:
-        rows, candidates = np.arange(len(queries)), np.arange(len(points))
-        yield rows, candidates, costs(rows, candidates)
-        return
-
-    groups = compact_groups(points, _GROUP_SIZE)
-    order, starts = np.concatenate(groups), np.cumsum([0, *map(len, groups[:-1])])
-    low, high = np.minimum.reduceat(points[order], starts), np.maximum.reduceat(points[order], starts)
-    group_ease = np.maximum.reduceat(point_ease[order], starts)
-    for rows in compact_groups(queries, _GROUP_SIZE):
-        box, ease = (queries[rows].min(axis=0), queries[rows].max(axis=0)), query_ease[rows].max()
-        least = squared_gap(*box, low, high) / (ease + group_ease)
-        n_closest = max(np.count_nonzero(least == 0), 1 + 2 * k // _GROUP_SIZE)
-        closest = np.concatenate([groups[at] for at in least.argsort()[:n_closest]])
-        last = min(k, len(closest)) - 1
-        bound = np.partition(costs(rows, closest), last, axis=1)[:, last].max()
-        near = np.concatenate([groups[at] for at in np.flatnonzero(least <= bound)])
-        near = np.sort(near[squared_gap(*box, points[near], points[near]) / (ease + point_ease[near]) <= bound])
-        yield rows, near, costs(rows, near)

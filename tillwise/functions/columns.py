@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +14,17 @@ def double_literal(value: float) -> str:
     return f"({float(value)!r}D)" if math.isfinite(value) else f"double('{float(value)}')"
 
 
+def text_literal(text: str) -> str:
+    """Write any text as SQL text."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def array_literal(values: Iterable) -> str:
+    """Write a vector or matrix of floats as SQL text."""
+    entries = (array_literal(value) if isinstance(value, Iterable) else double_literal(value) for value in values)
+    return f"array({', '.join(entries)})"
+
+
 def month_start(timestamp: str) -> Column:
     """The first day of a wall-clock time's month: a cheaper grouping key than text."""
     return F.expr(f"trunc(cast({timestamp} AS date), 'month')")

@@ -5,7 +5,7 @@ A point's coordinates ``x``, ``y`` and ``z`` are its scaled recency, frequency a
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 AXES = ("x", "y", "z")
 
@@ -23,10 +23,11 @@ def squared_distance(left: Sequence[str], right: Sequence[str]) -> str:
     return "(" + " + ".join(f"({a} - {b}) * ({a} - {b})" for a, b in zip(left, right)) + ")"
 
 
-def nearest_center(point: Sequence[str], centers: Mapping[int, Sequence[str]]) -> str:
-    """A struct ``(squared, cluster_id)`` for the nearest center; ties go to the lowest id."""
-    options = [
-        f"named_struct('squared', {squared_distance(point, center)}, 'cluster_id', {cluster_id})"
-        for cluster_id, center in centers.items()
-    ]
-    return f"least({', '.join(options)})" if len(options) > 1 else options[0]
+def nearest_center(centers: str, point: Sequence[str] = AXES) -> str:
+    """A struct with the ``squared`` distance to the nearest of an array of centers and its ``place`` there.
+
+    Ties go to the first center. A loop over the array keeps the plan small for any number of
+    centers; written out one by one, a dozen already exceed what the JVM compiles to machine code.
+    """
+    squared = squared_distance(point, [f"center[{at}]" for at in range(len(AXES))])
+    return f"array_min(transform({centers}, (center, place) -> named_struct('squared', {squared}, 'place', place)))"

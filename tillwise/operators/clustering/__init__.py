@@ -1 +1,5 @@
-"""K-means, Gaussian mixtures, Ward and DBSCAN over points ``(customer_id, x, y, z)``."""
+"""K-means, Gaussian mixtures, Ward and DBSCAN.
+
+All take materialised points: rows with a unique ``customer_id`` and coordinates ``x``, ``y`` and
+``z``. They return those rows with a ``cluster_id`` added, so nothing has to be joined back.
+"""

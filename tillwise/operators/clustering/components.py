@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.arrays import follow_to_roots, matrix
-from tillwise.runtime import checkpoint, stage
+from tillwise.runtime import checkpoint, has_at_most, stage
 
 TASK_EDGES = 1_000_000
 
@@ -28,7 +28,7 @@ def _solve_in_task(edges: pa.Table, keys: Sequence[str]) -> pa.Table:
 
 
 def _components(edges: DataFrame, keys: list[str], task_edges: int, level: int) -> DataFrame:
-    if edges.count() <= task_edges:
+    if has_at_most(edges, task_edges):
         schema = edges.selectExpr(*keys, "src AS node", "dst AS component").schema.simpleString()
         return edges.groupBy(*keys).applyInArrow(lambda group: _solve_in_task(group, keys), schema)
 

@@ -4,58 +4,58 @@ Space is cut into cells whose diagonal is the radius, so all points of a cell ar
 
 * A cell with at least ``min_points`` customers is *dense*. All of them are cores, and the cell is
   one node of the cluster graph however many it holds.
-* Every other point is a node of its own. Only these *sparse* points are joined to their
+* Every other customer is a node of their own. Only these *sparse* points are joined to their
   surroundings, and only a bounded number of them can lie near any one point.
 * Two dense cells are linked through their outermost points. Where that proves nothing and the
   cells are not connected some other way, they are cut finer until the question is settled.
 
-The radius is a column, ``eps``, so several radii are clustered in the same joins.
+The graph thus grows with the volume that the customers fill, not with their number. While its
+tables are small enough to broadcast, the customers are scanned four times and never shuffled.
+The radius is a column, ``eps``, so several radii are clustered in the same scans.
 """
 
 from __future__ import annotations
 
 import itertools
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.columns import double_literal
+from tillwise.functions.columns import array_literal, double_literal
 from tillwise.functions.geometry import AXES, INCLUSIVE, coordinates, squared_distance
 from tillwise.operators.clustering.components import connected_components
 from tillwise.operators.labelings import NOISE
-from tillwise.operators.neighbours.tiling import distinct_points
-from tillwise.runtime import checkpoint, concurrently
+from tillwise.runtime import broadcast_if_small, checkpoint, concurrently, local_frame
 
-_CELL = ("eps", "i", "j", "k")
+_GRID = dict(zip("ijk", AXES))
+_CELL = ["eps", *_GRID]
 _NODE = ["eps", "node"]
 _LINK = ["eps", "src", "dst"]
 
-# Just under eps / sqrt(3) and just over eps, so that rounding cannot break either guarantee.
-_CELL_SIDE, _SEARCH_SIDE = "eps * 0.57735D", "eps * 1.00001D"
+# Just under eps / sqrt(3) and just over twice eps, so that rounding cannot break either guarantee.
+_CELL_SIDE, _SEARCH_SIDE = "(eps * 0.57735D)", "(eps * 2.0001D)"
 _REACH = f"a.eps * a.eps * {double_literal(INCLUSIVE)}"
+_SAME_CELL = " AND ".join(f"a.{name} = b.{name}" for name in _CELL)
 
 
-def _on_grid(frame: DataFrame, side: str) -> DataFrame:
-    return frame.withColumns({name: F.expr(f"floor({axis} / ({side}))") for name, axis in zip("ijk", AXES)})
+def _on_grid(frame: DataFrame, side: str, shift: float = 0.0) -> DataFrame:
+    return frame.withColumns({name: F.expr(f"floor({axis} / {side} + {shift}D)") for name, axis in _GRID.items()})
 
 
-def _join_nearby(left: DataFrame, right: DataFrame, steps: int) -> DataFrame:
-    """Pair rows ``a`` of ``left`` with rows ``b`` of ``right`` at most ``steps`` grid cells away."""
-    for name in "ijk":
-        left = left.withColumn(name, F.expr(f"explode(sequence({name} - {steps}, {name} + {steps}))"))
-    same_cell = F.expr(" AND ".join(f"a.{name} = b.{name}" for name in _CELL))
-    # Size estimates overlook the fan-out, so Spark must not be left to broadcast the left side.
-    return left.alias("a").join(right.alias("b").hint("merge"), same_cell)
+def _fan_out(frame: DataFrame, steps: range) -> DataFrame:
+    """Copy every row to the grid cells that lie the given steps away along each axis."""
+    for name in _GRID:
+        frame = frame.withColumn(name, F.expr(f"explode(sequence({name} + {steps[0]}, {name} + {steps[-1]}))"))
+    return frame
 
 
 def _outlines(points: DataFrame, *keys: str | Column) -> DataFrame:
-    """Per group: weight, lowest id, bounding box, and the six ``marks``, points that touch its faces."""
+    """Per group: customers, lowest id, bounding box, and the six ``marks``, points that touch its faces."""
     ends = [(end, axis) for axis in AXES for end in ("min", "max")]
     marks = ", ".join(f"struct({', '.join(f'{end}_by({c}, {axis}) AS {c}' for c in AXES)})" for end, axis in ends)
     box = (f"{end}({axis}) AS {end}_{axis}" for end, axis in ends)
-    figures = ("sum(weight) AS weight", "min(id) AS id", *box, f"array({marks}) AS marks")
+    figures = ("count(*) AS weight", "min(customer_id) AS id", *box, f"array({marks}) AS marks")
     return points.groupBy(*keys).agg(*map(F.expr, figures))
 
 
@@ -68,33 +68,40 @@ def _test_outlines(pairs: DataFrame, *columns: str) -> DataFrame:
     )
 
 
-def _contacts(placed: DataFrame) -> DataFrame:
-    """For every sparse point ``src``, the ``weight`` of its neighbours in each node ``dst``, its own included."""
-    searchable = _on_grid(placed, _SEARCH_SIDE)
-    return (
-        _join_nearby(searchable.where("NOT dense"), searchable, steps=1)
-        .where(f"{squared_distance(coordinates('a.'), coordinates('b.'))} <= {_REACH}")
-        .selectExpr("a.eps", "a.node AS src", "b.node AS dst", "b.weight")
-        .groupBy(_LINK)
-        .agg(F.sum("weight").alias("weight"))
-    )
+def _dense_pairs(dense: DataFrame) -> DataFrame:
+    """The pairs of dense cells that may be linked. Every cell is paired with itself too."""
+    others = broadcast_if_small(dense, copies=8)
+    nearby = _fan_out(dense, range(-2, 3)).alias("a").join(others.alias("b"), F.expr(f"{_SAME_CELL} AND a.id <= b.id"))
+    return _test_outlines(nearby, "a.id AS src", "b.id AS dst")
 
 
-def _between_components(links: DataFrame, components: DataFrame) -> DataFrame:
-    for end in ("src", "dst"):
-        links = links.join(components.toDF("eps", end, f"{end}_component"), ["eps", end])
-    return links.where("src_component != dst_component").select(_LINK)
+def _surroundings(placed: DataFrame) -> DataFrame:
+    """Every sparse point's ``n_neighbours`` and ``contacts``: the nodes that they belong to, its own included.
+
+    A ball overlaps at most two search cells per axis, so each sparse point looks into eight.
+    """
+    sparse = checkpoint(placed.where("NOT dense").select(*_NODE, *AXES))
+    probes = _fan_out(_on_grid(broadcast_if_small(sparse, copies=8), _SEARCH_SIDE, shift=-0.5), range(2))
+    within_reach = f"{squared_distance(coordinates('a.'), coordinates('b.'))} <= {_REACH}"
+    return (
+        probes.alias("a")
+        .join(_on_grid(placed, _SEARCH_SIDE).alias("b"), F.expr(f"{_SAME_CELL} AND {within_reach}"))
+        .groupBy("a.eps", "a.node", F.col("b.node").alias("contact"))
+        .count()
+        .groupBy(_NODE)
+        .agg(F.sum("count").alias("n_neighbours"), F.collect_list("contact").alias("contacts"))
+    )
 
 
 def _settle(doubtful: DataFrame, placed: DataFrame) -> DataFrame:
     """Return those pairs of dense cells that do hold neighbours, by testing ever smaller parts of them."""
 
     def part(level: int) -> Column:
-        places = (f"floor({axis} / ({_CELL_SIDE}) * {4**level}D)" if level else "0L" for axis in AXES)
+        places = (f"floor({axis} / {_CELL_SIDE} * {4**level}D)" if level else "0L" for axis in AXES)
         return F.expr(f"array({', '.join(places)})")
 
-    involved = doubtful.selectExpr("eps", "explode(array(src, dst)) AS node")
-    members = checkpoint(placed.join(involved, _NODE, "left_semi"))
+    involved = broadcast_if_small(doubtful.selectExpr("eps", "explode(array(src, dst)) AS node"))
+    members = checkpoint(placed.join(involved, _NODE, "left_semi").select(*_NODE, "customer_id", *AXES))
     undecided, links = doubtful.withColumns({"src_part": part(0), "dst_part": part(0)}), doubtful.limit(0)
     for level in itertools.count(1):
         parts = _outlines(members, *_NODE, part(level - 1).alias("whole"), part(level).alias("part"))
@@ -112,82 +119,69 @@ def _settle(doubtful: DataFrame, placed: DataFrame) -> DataFrame:
 def _core_components(placed: DataFrame, sparse_links: DataFrame, dense_pairs: DataFrame) -> DataFrame:
     """Rows ``(eps, node, component)`` for all core nodes; a component is named by its lowest customer id."""
     components = connected_components(sparse_links.union(dense_pairs.where("linked").select(_LINK)), ["eps"])
-    doubtful = checkpoint(_between_components(dense_pairs.where("NOT linked"), components))
+    unproven, lookup = dense_pairs.where("NOT linked"), broadcast_if_small(components)
+    for end in ("src", "dst"):
+        unproven = unproven.join(lookup.toDF("eps", end, f"{end}_component"), ["eps", end])
+    doubtful = checkpoint(unproven.where("src_component != dst_component").select(_LINK))
     if doubtful.isEmpty():
         return components
     return connected_components(components.toDF(*_LINK).union(_settle(doubtful, placed)), ["eps"])
 
 
-@dataclass(frozen=True)
-class DensityClusters:
-    """``sites`` has a row per radius and distinct point: ``weight``, ``cluster_id`` and ``is_core``.
-
-    Its ``n_neighbours`` is filled for the points that are not cores.
-    """
-
-    points: DataFrame
-    sites: DataFrame
-
-    def assign(self) -> DataFrame:
-        """One row per radius and customer."""
-        return self.points.join(self.sites, list(AXES)).select(
-            "eps", "customer_id", "cluster_id", "is_core", "n_neighbours"
-        )
-
-    def tally(self) -> DataFrame:
-        """Per radius: the clusters, and the customers who are cores, borders and noise."""
-        kinds = {"core": "is_core", "border": f"NOT is_core AND cluster_id != {NOISE}", "noise": f"cluster_id = {NOISE}"}
-        return self.sites.groupBy("eps").agg(
-            F.expr("max(cluster_id) + 1 AS n_clusters"),
-            *(F.expr(f"sum(if({test}, weight, 0)) AS n_{kind}") for kind, test in kinds.items()),
-        )
+def _label_nodes(components: DataFrame, outsiders: DataFrame) -> DataFrame:
+    """Every node's ``cluster_id``, and the ``n_neighbours`` of the ``outsiders``, which are no cores."""
+    number = F.row_number().over(Window.partitionBy("eps").orderBy("component")) - 1
+    numbers = components.where("node = component").select("eps", "component", number.alias("cluster_id"))
+    borders = (
+        outsiders.withColumn("contact", F.explode("contacts"))
+        .join(broadcast_if_small(components).withColumnRenamed("node", "contact"), ["eps", "contact"], "left")
+        .groupBy(*_NODE, "n_neighbours")
+        .agg(F.min("component").alias("component"))
+    )
+    return (
+        components.unionByName(borders, allowMissingColumns=True)
+        .join(numbers, ["eps", "component"], "left")
+        .selectExpr(*_NODE, f"coalesce(cluster_id, {NOISE}) AS cluster_id", "int(n_neighbours)")
+    )
 
 
-def fit(points: DataFrame, radii: Sequence[float], min_points: int) -> DensityClusters:
-    """Cluster the points at every radius.
+def fit(points: DataFrame, radii: Sequence[float], min_points: int) -> DataFrame:
+    """One row per customer and radius ``eps``, with ``cluster_id``, ``is_core`` and, for the others, ``n_neighbours``.
 
     A core has at least ``min_points`` customers within the radius, inclusive, counting itself.
     Clusters are numbered from 0 by their lowest core customer id. A point that is no core joins
     the lowest-numbered cluster with a core in reach, or is noise.
     """
-    spark = points.sparkSession
-    sites = checkpoint(distinct_points(points)).withColumn("eps", F.explode(F.lit(sorted({*map(float, radii)}))))
-    sites = _on_grid(sites, _CELL_SIDE)
-    dense = checkpoint(_outlines(sites, *_CELL).where(f"weight >= {min_points}"))
-    placed = checkpoint(
-        sites.join(dense.selectExpr(*_CELL, "id AS cell_id"), list(_CELL), "left").selectExpr(
-            "eps", "id", *AXES, "weight", "coalesce(cell_id, id) AS node", "cell_id IS NOT NULL AS dense"
-        )
+    gridded = _on_grid(points.selectExpr("*", f"explode({array_literal(sorted(set(radii)))}) AS eps"), _CELL_SIDE)
+    dense = checkpoint(_outlines(gridded, *_CELL).where(f"weight >= {min_points}"))
+    placed = gridded.join(broadcast_if_small(dense.selectExpr(*_CELL, "id AS cell_id")), _CELL, "left").selectExpr(
+        *points.columns, "eps", "coalesce(cell_id, customer_id) AS node", "cell_id IS NOT NULL AS dense"
     )
-    nearby_cells = _join_nearby(dense, dense, steps=2).where("a.id <= b.id")
-    contacts, dense_pairs = concurrently(
-        spark,
-        lambda: checkpoint(_contacts(placed)),
-        lambda: checkpoint(_test_outlines(nearby_cells, "a.id AS src", "b.id AS dst")),
+    sparse, dense_pairs = concurrently(
+        points.sparkSession, lambda: checkpoint(_surroundings(placed)), lambda: checkpoint(_dense_pairs(dense))
     )
 
-    crowding = contacts.groupBy("eps", F.col("src").alias("node")).agg(F.sum("weight").alias("n_neighbours"))
-    lonely = checkpoint(crowding.where(f"n_neighbours < {min_points}"))
-    sparse_links = contacts
-    for end in ("src", "dst"):
-        sparse_links = sparse_links.join(lonely.withColumnRenamed("node", end), ["eps", end], "left_anti")
-    components = _core_components(placed, sparse_links.select(_LINK), dense_pairs)
-
-    borders = (
-        lonely.join(contacts.withColumnRenamed("src", "node"), _NODE)
-        .join(components.withColumnRenamed("node", "dst"), ["eps", "dst"], "left")
-        .groupBy(*_NODE, "n_neighbours")
-        .agg(F.min("component").alias("component"))
+    outsiders = sparse.where(f"n_neighbours < {min_points}")
+    sparse_links = (
+        sparse.where(f"n_neighbours >= {min_points}")
+        .selectExpr("eps", "node AS src", "explode(contacts) AS dst")
+        .join(broadcast_if_small(outsiders.selectExpr("eps", "node AS dst")), ["eps", "dst"], "left_anti")
     )
-    number = F.row_number().over(Window.partitionBy("eps").orderBy("component")) - 1
-    numbers = components.where("node = component").select("eps", "component", number.alias("cluster_id"))
-    nodes = components.unionByName(borders, allowMissingColumns=True).join(numbers, ["eps", "component"], "left")
-    labelled = placed.join(checkpoint(nodes), _NODE).selectExpr(
-        "eps",
-        *AXES,
-        "weight",
-        f"coalesce(cluster_id, {NOISE}) AS cluster_id",
-        "n_neighbours IS NULL AS is_core",
-        "int(n_neighbours)",
+    nodes = checkpoint(_label_nodes(_core_components(placed, sparse_links.select(_LINK), dense_pairs), outsiders))
+    return placed.join(broadcast_if_small(nodes), _NODE).selectExpr(
+        *points.columns, "eps", "cluster_id", "n_neighbours IS NULL AS is_core", "n_neighbours"
+    )
+
+
+def sweep(points: DataFrame, radii: Sequence[float], min_points: int) -> DataFrame:
+    """Per radius: the number of clusters, and of customers who are cores, borders and noise."""
+    kinds = {"core": "is_core", "border": f"NOT is_core AND cluster_id != {NOISE}", "noise": f"cluster_id = {NOISE}"}
+    return (
+        fit(points, radii, min_points)
+        .unionByName(local_frame(points.sparkSession, zip(radii), "eps double"), allowMissingColumns=True)
+        .groupBy("eps")
+        .agg(
+            F.expr("coalesce(max(cluster_id) + 1, 0) AS n_clusters"),
+            *(F.expr(f"count_if({test}) AS n_{kind}") for kind, test in kinds.items()),
+        )
     )
-    return DensityClusters(points, labelled)

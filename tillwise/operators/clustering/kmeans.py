@@ -1,25 +1,25 @@
 """K-means, best of several starts, for any number of cluster counts at once.
 
-Every start runs as a task on the grid summary. The best start of each ``k`` is then iterated to
+The starts are tried in tasks on the grid summary. The best start of each ``k`` is then iterated to
 convergence on all points, all models sharing each scan. A sweep of seventy fits thereby costs a
 handful of scans where separate fits would cost thousands.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row
 
 from tillwise.functions.arrays import column, matrix, squared_distances
-from tillwise.functions.columns import double_literal
+from tillwise.functions.columns import array_literal
 from tillwise.functions.geometry import AXES, nearest_center
-from tillwise.operators.clustering.summary import GridSummary, sum_over
+from tillwise.operators.summary import CellFit, GridSummary, sum_over
 from tillwise.runtime import broadcast_if_small, checkpoint
 
 KMEANS_STARTS = 10
@@ -29,14 +29,12 @@ MAX_ITERATIONS = 300
 # Fitted figures are cut to this many decimals, which hides the order in which tasks were summed.
 DECIMALS = 10
 
+START_SCHEMA = "centers array<array<double>>, mean_error double, too_coarse boolean"
+
 # A fit ends when its centers' squared moves total less than this share of the mean squared error.
 _RELATIVE_TOLERANCE = 5e-5
-# The grid is refined while its cells hide more than this share of a fit's squared error.
-_HIDDEN_SHARE = 0.1
-_MAX_REFINEMENTS = 8
-
-# Takes a summary's cells, k and the start's number; gives the squared error and the centers.
-Start = Callable[[pa.Table, int, int], tuple[float, np.ndarray]]
+# The grid is refined while its cells hide more than this share of a start's squared error.
+_HIDDEN_SHARE = 0.05
 
 
 @dataclass(frozen=True)
@@ -48,13 +46,13 @@ class KMeansModel:
 
     @property
     def nearest(self) -> str:
-        """SQL for a point's nearest center, as a struct ``(squared, cluster_id)``."""
-        return nearest_center(AXES, {at: [*map(double_literal, center)] for at, center in enumerate(self.centers)})
+        """SQL for a point's nearest center, as a struct ``(squared, place)``."""
+        return nearest_center(array_literal(self.centers))
 
     def assign(self, points: DataFrame) -> DataFrame:
-        """Every customer's ``cluster_id`` and ``distance`` to that center."""
-        return points.selectExpr("customer_id", f"{self.nearest} AS nearest").selectExpr(
-            "customer_id", "nearest.cluster_id", "sqrt(nearest.squared) AS distance"
+        """Add every customer's ``cluster_id`` and ``distance`` to that center."""
+        return points.selectExpr("*", f"{self.nearest} AS nearest").selectExpr(
+            *points.columns, "nearest.place AS cluster_id", "sqrt(nearest.squared) AS distance"
         )
 
 
@@ -71,64 +69,62 @@ def _moved(centers: np.ndarray, sums: np.ndarray) -> np.ndarray:
     return np.divide(sums[:, 2:], sums[:, :1], out=centers.copy(), where=sums[:, :1] > 0)
 
 
-def cluster_cells(cells: pa.Table, k: int, start: int, seed: int) -> tuple[float, np.ndarray]:
-    """One greedy k-means++ start on a summary's cells: its squared error and at most ``k`` centers."""
+class Start(NamedTuple):
+    """Where one start came to rest on a summary's cells.
+
+    If tight groups lie far apart, the cells can be ``too_coarse`` to tell where to cut them.
+    """
+
+    centers: list[list[float]]
+    mean_error: float
+    too_coarse: bool
+
+
+def settle(cells: pa.Table, centers: np.ndarray) -> Start:
+    """Move centers over the weighted cells until they rest."""
+    means, weights = matrix(cells), column(cells, "weight").astype(float)
+    for _ in range(MAX_ITERATIONS):
+        sums = _cluster_sums(means, weights, centers)
+        previous, centers = centers, _moved(centers, sums)
+        if np.array_equal(previous, centers):
+            break
+    hidden = float(weights @ column(cells, "spread"))
+    error, centers = float(sums[:, 1].sum()) + hidden, centers.round(DECIMALS)
+    return Start(centers[np.lexsort(-centers.T)].tolist(), error / weights.sum(), hidden > _HIDDEN_SHARE * error)
+
+
+def random_start(cells: pa.Table, k: int, seed: int, number: int) -> Start:
+    """The start of that number: at most ``k`` cells picked by greedy k-means++, then settled."""
     means, weights = matrix(cells), column(cells, "weight").astype(float)
-    random = np.random.default_rng([seed, k, start])
+    random = np.random.default_rng([seed, k, number])
     chosen, squared, odds = [], np.full(len(means), np.inf), weights
     while len(chosen) < k and odds.any():
         trials = random.choice(len(means), 2 + int(np.log(k)) if chosen else 1, p=odds / odds.sum())
         outcomes = np.minimum(squared_distances(means[trials], means), squared)
-        best = (outcomes @ weights).argmin()
+        best = (outcomes @ weights).astype(np.float32).argmin()
         chosen.append(trials[best])
         squared, odds = outcomes[best], outcomes[best] * weights
-    return settle(means, weights, means[chosen])
+    return settle(cells, means[chosen])
 
 
-def settle(means: np.ndarray, weights: np.ndarray, centers: np.ndarray) -> tuple[float, np.ndarray]:
-    """Move centers over weighted cells until they rest; returns the squared error and the centers."""
-    for _ in range(MAX_ITERATIONS):
-        sums = _cluster_sums(means, weights, centers)
-        previous, centers = centers, _moved(centers, sums)
-        if np.array_equal(previous, centers):
-            break
-    return float(sums[:, 1].sum()), centers[np.lexsort(-centers.round(DECIMALS).T)]
+def best_start(cells: pa.Table, k: int, seed: int, numbers: Iterable[int]) -> Start:
+    """The start with the least error, compared in single precision so that ties are ties in every run."""
+    return min((random_start(cells, k, seed, at) for at in numbers), key=lambda start: np.float32(start.mean_error))
 
 
-def try_starts(summary: GridSummary, ks: Sequence[int], n_starts: int, start_from: Start) -> DataFrame:
-    """The ``centers`` and ``mean_error`` that every group, ``k`` and ``start`` reaches on the summary.
+def _best_start_row(cells: pa.Table, k: int, seed: int, n_starts: int) -> list[dict]:
+    return [best_start(cells, k, seed, range(n_starts))._asdict()]
 
-    If tight groups lie far apart, the cells can be too coarse to tell where to cut. The error that
-    they hide is known, so the grid is refined until it no longer matters.
-    """
 
-    def fit_start(cells: pa.Table, k: int, start: int) -> dict:
-        visible, centers = start_from(cells, k, start)
-        weights = column(cells, "weight")
-        hidden = float(weights @ column(cells, "spread"))
-        return {
-            "mean_error": (visible + hidden) / weights.sum(),
-            "centers": centers.tolist(),
-            "too_coarse": hidden > _HIDDEN_SHARE * (visible + hidden),
-        }
-
-    schema = "mean_error double, centers array<array<double>>, too_coarse boolean"
-    for _ in range(_MAX_REFINEMENTS):
-        starts = checkpoint(summary.run_starts(ks, n_starts, fit_start, schema))
-        if not starts.where("too_coarse").count():
+def fetch_starts(summary: GridSummary, ks: Sequence[int], fit_cells: CellFit, schema: str = START_SCHEMA) -> list[Row]:
+    """The few rows of ``summary.fit_each``, on a grid refined until none of them is ``too_coarse``."""
+    for grid in summary.refinements():
+        starts = grid.fit_each(ks, fit_cells, schema).collect()
+        if not any(start.too_coarse for start in starts):
             break
-        summary = summary.refined()
     return starts
 
 
-def _best_starts(summary: GridSummary, ks: Sequence[int], n_starts: int, seed: int) -> DataFrame:
-    starts = try_starts(summary, ks, n_starts, partial(cluster_cells, seed=seed))
-    # Errors are compared in single precision, so that starts which tie do so in every run.
-    return starts.groupBy(*summary.keys, "k").agg(
-        F.expr("min_by(centers, struct(float(mean_error), start)) AS centers"), F.min("mean_error").alias("mean_error")
-    )
-
-
 @dataclass
 class LloydRun:
     """One model on its way to convergence. It sees a point ``p`` as ``(p - offset) / scale``.
@@ -139,8 +135,8 @@ class LloydRun:
 
     centers: np.ndarray
     tolerance: float
-    offset: np.ndarray | float = 0.0
-    scale: np.ndarray | float = 1.0
+    offset: Sequence[float] | float = 0.0
+    scale: Sequence[float] | float = 1.0
     assigned_to: np.ndarray | None = None
     sizes: np.ndarray | None = None
     inertia: float = 0.0
@@ -163,40 +159,42 @@ class LloydRun:
 
 def iterate(points: DataFrame, runs: Sequence[LloydRun]) -> None:
     """Advance the runs by Lloyd's algorithm on all points, one shared scan per iteration, until each ends."""
-    nobody = np.empty((0, len(AXES)))
     while runs:
-        totals = sum_over(points, [run.statistics for run in runs]) or [run.statistics(nobody) for run in runs]
-        for run, total in zip(runs, totals):
+        for run, total in zip(runs, sum_over(points, [run.statistics for run in runs])):
             run.advance(total)
         runs = [run for run in runs if not run.finished]
 
 
-def fit(summary: GridSummary, ks: Sequence[int], n_starts: int = KMEANS_STARTS, seed: int = SEED) -> dict[int, KMeansModel]:
+def fit(
+    summary: GridSummary, ks: Sequence[int], n_starts: int = KMEANS_STARTS, seed: int = SEED
+) -> dict[int, KMeansModel]:
     """Fit one model per ``k``. A model has fewer centers only if there are fewer distinct points."""
     runs = {
-        row.k: LloydRun(np.array(row.centers), _RELATIVE_TOLERANCE * min(row.mean_error, 1.0))
-        for row in _best_starts(summary, ks, n_starts, seed).collect()
+        start.k: LloydRun(np.array(start.centers), _RELATIVE_TOLERANCE * min(start.mean_error, 1.0))
+        for start in fetch_starts(summary, ks, partial(_best_start_row, seed=seed, n_starts=n_starts))
     }
+    if not runs:
+        return dict.fromkeys(ks, KMeansModel(np.zeros((1, len(AXES))), 0.0))
     iterate(summary.points, list(runs.values()))
-    unfitted = KMeansModel(np.zeros((1, len(AXES))), 0.0)
-    return {k: KMeansModel(runs[k].assigned_to.round(DECIMALS), runs[k].inertia) if runs else unfitted for k in ks}
+    return {k: KMeansModel(runs[k].assigned_to.round(DECIMALS), runs[k].inertia) for k in ks}
 
 
 def label_all(points: DataFrame, models: dict[int, KMeansModel]) -> DataFrame:
     """The points as one labeling per model, named by its ``k``, in a single scan."""
-    entries = ", ".join(f"struct('{k}' AS labeling, {model.nearest}.cluster_id AS label)" for k, model in models.items())
-    return points.selectExpr("*", f"inline(array({entries}))")
+    entries = (f"struct('{k}' AS labeling, {model.nearest}.place AS label)" for k, model in models.items())
+    return points.selectExpr("*", f"inline(array({', '.join(entries)}))")
 
 
 def cluster_within(points: DataFrame, key: str, k: int, n_starts: int = KMEANS_STARTS, seed: int = SEED) -> DataFrame:
     """Add ``cluster_id`` from a separate fit for every group; null in groups of under ``k`` distinct points.
 
-    All groups are fitted at once, each on its own summary, so a group that holds most customers
+    All groups are fitted at once, each on its own cells, so a group that holds most customers
     costs a task no more than a small one does. The models never leave the cluster.
     """
-    best = checkpoint(_best_starts(GridSummary.of(points, [key]), [k], n_starts, seed))
-    models = broadcast_if_small(best.where(f"size(centers) = {k}").select(key, "centers"))
-    nearest = nearest_center(AXES, {at: [f"centers[{at}][{axis}]" for axis in range(len(AXES))] for at in range(k)})
-    return points.join(models, key, "left").selectExpr(
-        *points.columns, f"if(centers IS NULL, NULL, {nearest}.cluster_id) AS cluster_id"
-    )
+    for grid in GridSummary.of(points, [key]).refinements():
+        starts = checkpoint(grid.fit_each([k], partial(_best_start_row, seed=seed, n_starts=n_starts), START_SCHEMA))
+        if starts.where("too_coarse").isEmpty():
+            break
+    models = broadcast_if_small(starts.where(f"size(centers) = {k}").select(key, "centers"))
+    cluster_id = f"{nearest_center('centers')}.place AS cluster_id"
+    return points.join(models, key, "left").selectExpr(*points.columns, cluster_id)

@@ -3,7 +3,7 @@
 Many customers share one frequency exactly, so a component can flatten onto that plane and make
 the likelihood infinite. A floor under the variances prevents this; MLlib's mixture has none.
 
-As for k-means, the starts run as tasks on the grid summary and the best is finished on all points.
+As for k-means, the starts are tried on the grid summary and the best is finished on all points.
 A Gaussian's log density and its re-estimation are both linear in the ten monomials
 ``1, x, y, z, xx, ..., zz``, so one step serves single points and whole cells alike.
 """
@@ -11,8 +11,9 @@ A Gaussian's log density and its re-estimation are both linear in the ten monomi
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.arrays import column, matrix, squared_distances
-from tillwise.functions.columns import stable_sum
+from tillwise.functions.columns import array_literal, stable_sum
 from tillwise.functions.geometry import AXES
-from tillwise.operators.clustering.kmeans import DECIMALS, KMEANS_STARTS, SEED, cluster_cells
-from tillwise.operators.clustering.summary import COVARIANCES, GridSummary, sum_over
+from tillwise.operators.clustering.kmeans import DECIMALS, KMEANS_STARTS, SEED, best_start, fetch_starts, random_start
+from tillwise.operators.summary import COVARIANCES, GridSummary, sum_over
 from tillwise.runtime import local_frame
 
 MIXTURE_STARTS = 5
@@ -32,6 +33,7 @@ VARIANCE_FLOOR = 1e-6
 # A fit ends when a step raises the mean log-likelihood by less than this.
 _CELL_TOLERANCE, _POINT_TOLERANCE = 1e-4, 5e-4
 _MAX_ITERATIONS = 200
+_MONOMIALS = ("1", *AXES, *map(" * ".join, COVARIANCES))
 _ROWS, _COLUMNS = np.triu_indices(len(AXES))
 
 
@@ -52,11 +54,12 @@ class Mixture:
     @classmethod
     def estimate(cls, sums: np.ndarray) -> Mixture:
         """The likeliest mixture, given each component's membership-weighted sums of the monomials."""
-        sums = sums.reshape(-1, 1 + len(AXES) + len(COVARIANCES))
+        sums = sums.reshape(-1, len(_MONOMIALS))
         sizes = np.maximum(sums[:, :1], 1e-300)
         means = sums[:, 1:4] / sizes
         scatter = np.zeros((len(sums), len(AXES), len(AXES)))
         scatter[:, _ROWS, _COLUMNS] = sums[:, 4:] / sizes - means[:, _ROWS] * means[:, _COLUMNS]
+        # Rounding can leave a flat component with a slightly negative variance.
         variances, axes = np.linalg.eigh(scatter.round(DECIMALS), UPLO="U")
         root = axes * np.sqrt(variances.clip(0))[:, None, :]
         weights = (sizes[:, 0] / sizes.sum()).round(DECIMALS).clip(1e-15)
@@ -74,48 +77,41 @@ class Mixture:
         """Each covariance matrix as nine values, row by row."""
         return self.covariances.reshape(len(self.weights), -1)
 
-    def _evaluate(self, monomials: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Memberships ``(k, n)`` and log-likelihoods ``(n,)``."""
+    def _log_density_terms(self) -> np.ndarray:
+        """Per component, the factor of each monomial in the logarithm of its weighted density."""
         precisions = np.linalg.inv(self.covariances)
         linear = np.einsum("kab,kb->ka", precisions, self.means)
         volume = np.linalg.slogdet(2 * np.pi * self.covariances)[1]
         constant = np.log(self.weights) - (volume + (linear * self.means).sum(axis=1)) / 2
         quadratic = precisions[:, _ROWS, _COLUMNS] * np.where(_ROWS == _COLUMNS, -0.5, -1.0)
-        log_densities = np.column_stack([constant, linear, quadratic]) @ monomials
+        return np.column_stack([constant, linear, quadratic])
+
+    def step(self, monomials: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """The number of points, their log-likelihood, and then the sums that ``estimate`` takes."""
+        log_densities = self._log_density_terms() @ monomials
         peak = log_densities.max(axis=0)
         # The cut-off spares the processor subnormal numbers, which are slow and count for nothing.
         densities = np.exp(np.maximum(log_densities - peak, -500.0))
         total = densities.sum(axis=0)
-        return densities / total, peak + np.log(total)
-
-    def _step(self, monomials: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """The number of points, their log-likelihood, and then the sums that ``estimate`` takes."""
-        memberships, likelihoods = self._evaluate(monomials)
-        return np.append([weights.sum(), weights @ likelihoods], (memberships * weights) @ monomials.T)
+        likelihood = weights @ (peak + np.log(total))
+        return np.append([weights.sum(), likelihood], (densities * (weights / total)) @ monomials.T)
 
     def statistics(self, block: np.ndarray) -> np.ndarray:
-        return self._step(_monomials(block), np.ones(len(block)))
+        return self.step(_monomials(block), np.ones(len(block)))
 
     def assign(self, points: DataFrame) -> DataFrame:
-        """Every customer's membership ``probabilities``, the largest of them, and its ``cluster_id``."""
-
-        def memberships(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                shares = self._evaluate(_monomials(matrix(batch)))[0].T
-                offsets = np.arange(0, shares.size + 1, len(self.weights), dtype=np.int32)
-                lists = pa.ListArray.from_arrays(offsets, shares.ravel())
-                yield batch.select(["customer_id"]).append_column("probabilities", lists)
-
-        return (
-            points.select("customer_id", *AXES)
-            .mapInArrow(memberships, "customer_id bigint, probabilities array<double>")
-            .selectExpr(
-                "customer_id",
-                "int(array_position(probabilities, array_max(probabilities))) - 1 AS cluster_id",
-                "array_max(probabilities) AS max_probability",
-                "probabilities",
-            )
-        )
+        """Add every customer's membership ``probabilities``, the largest of them, and its ``cluster_id``."""
+        log_density = " + ".join(f"terms[{at}] * ({monomial})" for at, monomial in enumerate(_MONOMIALS))
+        steps = {
+            "logs": f"transform({array_literal(self._log_density_terms())}, terms -> {log_density})",
+            "densities": "transform(logs, value -> exp(value - array_max(logs)))",
+            "probabilities": "transform(densities, value -> value / aggregate(densities, 0D, (a, b) -> a + b))",
+            "max_probability": "array_max(probabilities)",
+            "cluster_id": "int(array_position(probabilities, max_probability)) - 1",
+        }
+        for name, sql in steps.items():
+            points = points.withColumn(name, F.expr(sql))
+        return points.drop("logs", "densities")
 
 
 @dataclass(frozen=True)
@@ -129,7 +125,7 @@ class MixtureFit:
 
     @property
     def n_parameters(self) -> int:
-        return len(self.mixture.weights) * (1 + len(AXES) + len(COVARIANCES)) - 1
+        return len(self.mixture.weights) * len(_MONOMIALS) - 1
 
     @property
     def bic(self) -> float:
@@ -140,20 +136,24 @@ class MixtureFit:
         return 2 * self.n_parameters - 2 * self.log_likelihood
 
 
-def _fit_cells(cells: pa.Table, k: int, start: int, seed: int) -> np.ndarray:
-    """Run one start on a summary's cells. Start 0 begins at the best k-means, the others at a fresh one."""
-    tries = [KMEANS_STARTS + start] if start else range(KMEANS_STARTS)
-    _, centers = min((cluster_cells(cells, k, number, seed) for number in tries), key=lambda found: found[0])
+def _fit_cells(cells: pa.Table, k: int, seed: int, n_starts: int) -> list[dict]:
+    """Run the starts on a summary's cells. The first begins at the best k-means, the others at a fresh one."""
     means, weights = matrix(cells), column(cells, "weight").astype(float)
     monomials = _monomials(means, matrix(cells, COVARIANCES))
-    belongs = squared_distances(centers, means).argmin(axis=0) == np.arange(k)[:, None]
-    sums, previous = ((belongs * weights) @ monomials.T).ravel(), -np.inf
-    for _ in range(_MAX_ITERATIONS):
-        (n_points, likelihood), sums = np.split(Mixture.estimate(sums)._step(monomials, weights), [2])
-        if likelihood - previous < _CELL_TOLERANCE * n_points:
-            break
-        previous = likelihood
-    return sums
+
+    def converged_sums(centers: np.ndarray) -> np.ndarray:
+        belongs = squared_distances(centers, means).argmin(axis=0) == np.arange(k)[:, None]
+        sums, previous = ((belongs * weights) @ monomials.T).ravel(), -np.inf
+        for _ in range(_MAX_ITERATIONS):
+            (n_points, likelihood), sums = np.split(Mixture.estimate(sums).step(monomials, weights), [2])
+            if likelihood - previous < _CELL_TOLERANCE * n_points:
+                break
+            previous = likelihood
+        return sums
+
+    starts = [best_start(cells, k, seed, range(KMEANS_STARTS))]
+    starts += [random_start(cells, k, seed, KMEANS_STARTS + number) for number in range(1, n_starts)]
+    return [{"sums": converged_sums(np.array(start.centers)), "too_coarse": start.too_coarse} for start in starts]
 
 
 def _score(points: DataFrame, mixtures: Sequence[Mixture]) -> list[MixtureFit]:
@@ -164,26 +164,26 @@ def _score(points: DataFrame, mixtures: Sequence[Mixture]) -> list[MixtureFit]:
     ]
 
 
+def _merit(candidate: MixtureFit) -> float:
+    return round(candidate.log_likelihood / candidate.n_points, 6)
+
+
 def fit(
     summary: GridSummary, ks: Sequence[int], n_starts: int = MIXTURE_STARTS, seed: int = SEED
 ) -> dict[int, MixtureFit]:
     """Fit one mixture per ``k``. Starts are compared, and convergence is judged, on all points."""
-    starts = summary.run_starts(
-        ks, n_starts, lambda cells, k, start: {"sums": _fit_cells(cells, k, start, seed)}, "sums array<double>"
-    )
-    candidates = _score(summary.points, [Mixture.estimate(np.array(row.sums)) for row in sorted(starts.collect())])
-    if not candidates:
+    fit_cells = partial(_fit_cells, seed=seed, n_starts=n_starts)
+    starts = fetch_starts(summary, ks, fit_cells, "sums array<double>, too_coarse boolean")
+    if not starts:
         unfitted = Mixture(np.ones(1), np.zeros((1, len(AXES))), np.eye(len(AXES))[None])
         return dict.fromkeys(ks, MixtureFit(unfitted, 0, 0.0, unfitted))
 
-    def merit(candidate: MixtureFit) -> float:
-        return round(candidate.log_likelihood / candidate.n_points, 6)
-
-    fits = {k: max((fit for fit in candidates if len(fit.mixture.weights) == k), key=merit) for k in ks}
+    candidates = _score(summary.points, [Mixture.estimate(np.array(start.sums)) for start in starts])
+    fits = {k: max((found for start, found in zip(starts, candidates) if start.k == k), key=_merit) for k in ks}
     improving = list(fits)
     for _ in range(_MAX_ITERATIONS):
         stepped = zip(improving, _score(summary.points, [fits[k].successor for k in improving]))
-        gains = {k: new for k, new in stepped if merit(new) - merit(fits[k]) >= _POINT_TOLERANCE}
+        gains = {k: new for k, new in stepped if _merit(new) - _merit(fits[k]) >= _POINT_TOLERANCE}
         if not gains:
             break
         fits, improving = fits | gains, list(gains)

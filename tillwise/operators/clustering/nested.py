@@ -1,4 +1,4 @@
-"""An approximate top of the Ward tree, in three scans and without shuffling the customers.
+"""An approximate top of the Ward tree, in two scans and without shuffling the customers.
 
 Ward's method runs on the grid summary down to a few groups, whose borders are then straightened.
 Greedy merging is touchy: slightly different groups can make a much worse upper level. So a few
@@ -20,15 +20,15 @@ from tillwise.operators.clustering.kmeans import (
     SEED,
     KMeansModel,
     LloydRun,
-    cluster_cells,
+    fetch_starts,
     iterate,
+    random_start,
     settle,
-    try_starts,
 )
-from tillwise.operators.clustering.summary import GridSummary
 from tillwise.operators.clustering.ward import Merge, WardTree, merge_last_tile, merges_between
+from tillwise.operators.summary import GridSummary
 
-_PROPOSALS = 16
+_RIVALS = 15
 
 
 def _merge(means: np.ndarray, weights: np.ndarray, n_groups: int) -> pa.Table:
@@ -36,13 +36,12 @@ def _merge(means: np.ndarray, weights: np.ndarray, n_groups: int) -> pa.Table:
     return merge_last_tile(pa.table(figures, ["id", "weight", *AXES, "rise"]).filter(weights > 0), n_groups)
 
 
-def _propose(cells: pa.Table, k: int, start: int, seed: int) -> tuple[float, np.ndarray]:
-    if start:
-        return cluster_cells(cells, k, start, seed)
+def _propose(cells: pa.Table, k: int, seed: int) -> list[dict]:
     means, weights = matrix(cells), column(cells, "weight")
     groups = column(_merge(means, weights, k), "root")
     centers = [np.average(means, axis=0, weights=weights * (groups == group)) for group in np.unique(groups)]
-    return settle(means, weights, np.array(centers))
+    proposals = [settle(cells, np.array(centers)), *(random_start(cells, k, seed, at) for at in range(_RIVALS))]
+    return [proposal._asdict() for proposal in proposals]
 
 
 def _level_errors(inertia: float, merges: list[Merge]) -> np.ndarray:
@@ -51,10 +50,10 @@ def _level_errors(inertia: float, merges: list[Merge]) -> np.ndarray:
 
 def fit(summary: GridSummary, n_groups: int, seed: int = SEED) -> WardTree:
     """Nested clusterings from ``n_groups`` clusters down to one."""
-    proposals = try_starts(summary, [n_groups], _PROPOSALS, partial(_propose, seed=seed))
-    runs = [LloydRun(np.round(row.centers, DECIMALS), np.inf) for row in sorted(proposals.collect())]
+    proposals = fetch_starts(summary, [n_groups], partial(_propose, seed=seed))
+    runs = [LloydRun(np.array(proposal.centers), tolerance=np.inf) for proposal in proposals]
     if not runs:
-        return WardTree(summary.points.selectExpr("customer_id", "0L AS group"), [])
+        return WardTree(summary.points.selectExpr("*", "0L AS group"), [])
     iterate(summary.points, runs)
 
     most_filled = max(np.count_nonzero(run.sizes) for run in runs)
@@ -63,4 +62,4 @@ def fit(summary: GridSummary, n_groups: int, seed: int = SEED) -> WardTree:
     errors = np.array([_level_errors(run.inertia, merges) for run, merges in zip(runs, trees)]).clip(1e-300)
     best = (errors / errors.min(axis=0)).max(axis=1).round(DECIMALS).argmin()
     nearest = KMeansModel(runs[best].assigned_to, runs[best].inertia).nearest
-    return WardTree(summary.points.selectExpr("customer_id", f"bigint({nearest}.cluster_id) AS group"), trees[best])
+    return WardTree(summary.points.selectExpr("*", f"bigint({nearest}.place) AS group"), trees[best])

@@ -24,17 +24,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.arrays import cheapest_candidates, column, follow_to_roots, matrix, squared_gap
+from tillwise.functions.arrays import column, follow_to_roots, matrix, squared_gap
 from tillwise.functions.geometry import AXES
 from tillwise.operators.neighbours import tiling as tiles
+from tillwise.operators.neighbours.search import cheapest_points
 from tillwise.operators.neighbours.tiling import Tiling
-from tillwise.runtime import checkpoint, local_frame
+from tillwise.runtime import broadcast_if_small, checkpoint, join_side, local_frame
 
 # A cluster: its lowest member id, size, mean, and the rise in squared error of its last merge.
 _CLUSTER_SCHEMA = "id bigint, weight bigint, x double, y double, z double, rise double"
 _CLUSTER_COLUMNS = ("id", "weight", *AXES, "rise")
 
-_LAST_TILE_POINTS = 1024
+_LAST_TILE_POINTS = 4096
 _MAX_GROWTH = 16
 
 
@@ -61,11 +62,11 @@ class _Tile:
 
     def _find_partners(self, seekers: np.ndarray) -> None:
         live, ease = np.flatnonzero(self.parent == self.rows), 1 / self.weights
-        blocks = cheapest_candidates(self.means[seekers], self.means[live], 2, ease[seekers], ease[live])
-        for rows, candidates, costs in blocks:
-            rows, candidates = seekers[rows], live[candidates]
-            costs[np.arange(len(rows)), candidates.searchsorted(rows)] = np.inf
-            self.partner[rows], self.cost[rows] = candidates[costs.argmin(axis=1)], costs.min(axis=1)
+        if len(live) > 1:
+            # One of the two cheapest is the seeker itself, at no cost, unless two others cost nothing either.
+            rows, costs = cheapest_points(self.means[seekers], self.means[live], 2, ease[seekers], ease[live])
+            first, second = live[rows].T
+            self.partner[seekers], self.cost[seekers] = np.where(first == seekers, second, first), costs[:, 1]
 
     def _join(self, left: np.ndarray, right: np.ndarray) -> None:
         self.weights[left] += self.weights[right]
@@ -113,7 +114,7 @@ def _guests(tiling: Tiling, horizons: np.ndarray, clusters: pa.Table | pa.Record
     means, weights = matrix(clusters), column(clusters, "weight")
 
     def in_sight(rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        gaps = squared_gap(means[rows], means[rows], tiling.low[nodes], tiling.high[nodes])
+        gaps = squared_gap(means[rows], tiling.low[nodes], tiling.high[nodes])
         return weights[rows] * gaps <= horizons[nodes]
 
     rows, hosts = tiling.reach(len(means), in_sight)
@@ -127,7 +128,7 @@ def _horizons(tiling: Tiling, sample: pa.Table) -> np.ndarray:
 
     def admitting(rows: np.ndarray, hosts: np.ndarray) -> np.ndarray:
         boxes = tiling.low[tiling.leaves[hosts]], tiling.high[tiling.leaves[hosts]]
-        levels = weights[rows] * squared_gap(means[rows], means[rows], *boxes)
+        levels = weights[rows] * squared_gap(means[rows], *boxes)
         order = np.lexsort((levels, hosts))
         last = order[np.arange(len(order)) - hosts[order].searchsorted(hosts[order]) == wanted]
         horizons = np.full(len(tiling.leaves), np.inf)
@@ -150,7 +151,8 @@ def _merge_in_tiles(clusters: DataFrame, per_tile: int, n_groups: int, pass_no:
         for batch in batches:
             rows, hosts = _guests(tiling, horizons, batch)
             for part, tile, resident in ((batch, tiling.locate(matrix(batch)), True), (batch.take(rows), hosts, False)):
-                yield part.append_column("tile", pa.array(tile)).append_column("resident", pa.repeat(resident, len(tile)))
+                addressed = part.append_column("tile", pa.array(tile))
+                yield addressed.append_column("resident", pa.repeat(resident, len(tile)))
 
     def merge(rows: pa.Table) -> pa.Table:
         node = tiling.leaves[rows["tile"][0].as_py()]
@@ -191,7 +193,7 @@ def merges_between(groups: pa.Table) -> list[Merge]:
 
 @dataclass(frozen=True)
 class WardTree:
-    """The top of a Ward tree: each customer's ``group``, and the merges that join the groups into one."""
+    """The top of a Ward tree: the points with their ``group``, and the merges that join the groups into one."""
 
     members: DataFrame
     merges: list[Merge]
@@ -206,8 +208,8 @@ class WardTree:
         return f"map({entries})[group]" if owner else "0"
 
     def cut(self, k: int) -> DataFrame:
-        """Every customer's ``cluster_id`` when ``k`` clusters are left."""
-        return self.members.selectExpr("customer_id", f"{self._numbering(k)} AS cluster_id")
+        """The points with their ``cluster_id`` when ``k`` clusters are left."""
+        return self.members.selectExpr("*", f"{self._numbering(k)} AS cluster_id").drop("group")
 
     def cuts(self, ks: Sequence[int]) -> DataFrame:
         """Several nested cuts, as rows ``(customer_id, k, cluster_id)``."""
@@ -224,38 +226,60 @@ class WardTree:
 def merge_clusters(clusters: DataFrame, n_groups: int, per_tile: int | None = None) -> tuple[DataFrame, list[Merge]]:
     """Run Ward's method on materialised clusters ``(id, weight, x, y, z)``.
 
-    Returns each ``id``'s ``group`` among the last ``n_groups``, and the merges between those groups.
+    Returns each ``id``'s ``group`` among the last ``n_groups``, marked for the join that suits its
+    size, and the merges between those groups.
     """
     clusters = clusters.selectExpr("id", "weight", *AXES, "0D AS rise")
     n_clusters, growth, passes = clusters.count(), 1, []
     while n_clusters > growth * max(per_tile or _LAST_TILE_POINTS, 4 * n_groups):
         size = growth * max(per_tile or tiles.tile_points(clusters, n_clusters), 4 * n_groups)
-        passes.append(checkpoint(_merge_in_tiles(clusters, size, n_groups, len(passes))))
-        clusters = passes[-1].where("id = root").select(*_CLUSTER_COLUMNS)
+        merged = checkpoint(_merge_in_tiles(clusters, size, n_groups, len(passes)))
+        passes.append((merged, n_clusters))
+        clusters = merged.where("id = root").select(*_CLUSTER_COLUMNS)
         n_before, n_clusters = n_clusters, clusters.count()
         # Long chains of one-sided preferences stall small tiles; larger ones get through them.
-        if n_clusters > 0.8 * n_before:
+        if n_clusters > 0.6 * n_before:
             growth = min(2 * growth, _MAX_GROWTH)
 
-    last_tile = checkpoint(clusters.groupBy().applyInArrow(lambda rows: merge_last_tile(rows, n_groups), _MERGED_SCHEMA))
-    groups = last_tile.selectExpr("id", "root AS group")
-    for merged in reversed(passes):
-        groups = merged.select("id", "root").join(groups.toDF("root", "group"), "root").select("id", "group")
-    return groups, merges_between(last_tile.where("id = root").toArrow())
+    last = checkpoint(clusters.groupBy().applyInArrow(lambda rows: merge_last_tile(rows, n_groups), _MERGED_SCHEMA))
+    groups = join_side(last.selectExpr("id", "root AS group"), n_clusters)
+    for merged, n_rows in reversed(passes):
+        groups = join_side(merged.join(groups.toDF("root", "group"), "root").select("id", "group"), n_rows)
+    return groups, merges_between(last.where("id = root").toArrow())
 
 
 def fit(points: DataFrame, n_groups: int, per_tile: int | None = None) -> WardTree:
     """The exact Ward tree of all customers, down to ``n_groups`` groups.
 
-    Equal points are one leaf from the start. Among equal rises the lowest customer ids go first.
+    Equal points are one leaf from the start, unless that leaves fewer leaves than groups. Among
+    equal rises the lowest customer ids go first.
     """
     sites = checkpoint(tiles.distinct_points(points))
     groups, merges = merge_clusters(sites, n_groups, per_tile)
-    return WardTree(points.join(sites.join(groups, "id"), list(AXES)).select("customer_id", "group"), merges)
+    shared = broadcast_if_small(sites.where("weight > 1"))
+    leaves = points.join(shared, list(AXES), "left").withColumn("id", F.coalesce("id", "customer_id"))
+    members = leaves.join(groups, "id").select(*points.columns, "group")
+    if len(merges) == n_groups - 1:
+        return WardTree(members, merges)
+    undone = _last_free_merges(leaves, n_groups - 1 - len(merges))
+    is_apart = F.col("customer_id").isin([merge.right_id for merge in undone])
+    group = F.when(is_apart, F.col("customer_id")).otherwise(F.col("group"))
+    return WardTree(members.withColumn("group", group), undone + merges)
+
+
+def _last_free_merges(leaves: DataFrame, n_merges: int) -> list[Merge]:
+    """The last of the merges between equal points. Each point's lowest id takes in the others one by one."""
+    copies = leaves.where("customer_id != id").select("id", "customer_id", "weight")
+    sizes, merges = {}, []
+    for first, copy, weight in copies.orderBy(F.desc("id"), F.desc("customer_id")).take(n_merges):
+        sizes[first] = sizes.get(first, weight) - 1
+        merges.append(Merge(first, copy, sizes[first], 1, 0.0))
+    return merges[::-1]
 
 
 def fit_sample(points: DataFrame, size: int, seed: int) -> WardTree:
     """The whole Ward tree of a uniform, repeatable sample of customers: as many as a dendrogram can show."""
     sample = points.orderBy(F.xxhash64("customer_id", F.lit(seed)), "customer_id").limit(size)
-    groups, merges = merge_clusters(checkpoint(sample.selectExpr("customer_id AS id", "1L AS weight", *AXES)), size)
-    return WardTree(groups.withColumnRenamed("id", "customer_id"), merges)
+    leaves = sample.selectExpr("customer_id AS id", "1L AS weight", *AXES, "0D AS rise")
+    tree = leaves.groupBy().applyInArrow(lambda rows: merge_last_tile(rows, size), _MERGED_SCHEMA)
+    return WardTree(sample.withColumn("group", F.col("customer_id")), merges_between(tree.toArrow()))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillwise.operators import quantiles
 from tillwise.operators.profiling import numeric_columns, per_column
+from tillwise.operators.quantiles import QUARTILES
 from tillwise.runtime import checkpoint, local_frame
 
 DESCRIPTION = ("column_name", "n_values", "mean", "std", "min_value", "q25", "q50", "q75", "max_value")
@@ -38,7 +39,7 @@ class Distributions:
         names = numeric_columns(frame)
         counts = (
             frame.selectExpr(*(f"{_finite(name)} AS `{name}`" for name in names))
-            .unpivot([], names, "column_name", "value")
+            .unpivot([], None, "column_name", "value")
             .where("value IS NOT NULL")
             .groupBy("column_name", "value")
             .agg(F.count("*").alias("n_rows"))
@@ -46,27 +47,30 @@ class Distributions:
         return cls(names, checkpoint(counts))
 
     @cached_property
-    def _with_quartiles(self) -> DataFrame:
-        quartiles = checkpoint(quantiles.grouped_quantiles(self.counts, ["column_name"]))
-        return self.counts.join(F.broadcast(quartiles), "column_name")
+    def quartiles(self) -> DataFrame:
+        """One row per column with its exact quartiles, which are null if it has no values."""
+        found = {name: column.quantiles for name, column in quantiles.column_quantiles(self.counts).items()}
+        rows = [(name, *found.get(name, [None] * len(QUARTILES))) for name in self.names]
+        return local_frame(self.counts.sparkSession, rows, "column_name string, q25 double, q50 double, q75 double")
 
     def describe(self) -> DataFrame:
         """Count, mean, sample deviation, extremes and exact quartiles of every column, and ``n_distinct``."""
         # Moments are taken about the median, so large ids do not drown their own spread.
         shift = "sum(n_rows * (value - q50)) / sum(n_rows)"
         squares = f"sum(n_rows * (value - q50) * (value - q50)) - sum(n_rows) * pow({shift}, 2)"
-        found = self._with_quartiles.groupBy("column_name", *quantiles.QUARTILES).agg(
-            F.sum("n_rows").alias("n_values"),
-            F.count("*").alias("n_distinct"),
-            F.expr(f"q50 + {shift} AS mean"),
-            F.expr(f"sqrt(try_divide(greatest({squares}, 0D), sum(n_rows) - 1)) AS std"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-        )
-        every_column = local_frame(self.counts.sparkSession, zip(self.names), "column_name string")
         return (
-            every_column.join(F.broadcast(found), "column_name", "left")
-            .fillna(0, ["n_values", "n_distinct"])
+            self.counts.join(F.broadcast(self.quartiles), "column_name")
+            # These rows carry no value; they keep the columns that have none in the result.
+            .unionByName(self.quartiles, allowMissingColumns=True)
+            .groupBy("column_name", *QUARTILES)
+            .agg(
+                F.expr("coalesce(sum(n_rows), 0) AS n_values"),
+                F.count("value").alias("n_distinct"),
+                F.expr(f"q50 + {shift} AS mean"),
+                F.expr(f"sqrt(try_divide(greatest({squares}, 0D), sum(n_rows) - 1)) AS std"),
+                F.min("value").alias("min_value"),
+                F.max("value").alias("max_value"),
+            )
             .select(*DESCRIPTION, "n_distinct")
         )
 
@@ -83,9 +87,10 @@ class Distributions:
             "n_above": f"sum(if(value > {high}, n_rows, 0))",
         }
         return (
-            self._with_quartiles.groupBy("column_name", *quantiles.QUARTILES)
+            self.counts.join(F.broadcast(self.quartiles), "column_name")
+            .groupBy("column_name", *QUARTILES)
             .agg(F.sum("n_rows").alias("n_values"), *(F.expr(sql).alias(name) for name, sql in figures.items()))
-            .select("column_name", "n_values", *quantiles.QUARTILES, *figures)
+            .select("column_name", "n_values", *QUARTILES, *figures)
         )
 
     def histograms(self, bins: int) -> DataFrame:
@@ -94,23 +99,21 @@ class Distributions:
         The last bin includes its upper edge. A constant column is widened by 0.5 on either side.
         """
         padding = "if(min(value) = max(value), 0.5D, 0D)"
-        ranges = self.counts.groupBy("column_name").agg(
-            F.expr(f"min(value) - {padding} AS low"), F.expr(f"max(value) + {padding} AS high")
-        )
-        bin_no = f"int(least(floor({bins} * (value - low) / (high - low)), {bins - 1})) AS bin_no"
+        ends = F.expr(f"min(value) - {padding} AS low"), F.expr(f"max(value) + {padding} AS high")
+        ranges = self.counts.groupBy("column_name").agg(*ends)
+        empty_bins = ranges.selectExpr("*", f"explode(sequence(0, {bins - 1})) AS bin_no", "0L AS n_rows")
         return (
             self.counts.join(F.broadcast(ranges), "column_name")
-            .groupBy("column_name", "low", "high", F.expr(bin_no))
+            .withColumn("bin_no", F.expr(f"int(least(floor({bins} * (value - low) / (high - low)), {bins - 1}))"))
+            .unionByName(empty_bins, allowMissingColumns=True)
+            .groupBy("column_name", "low", "high", "bin_no")
             .agg(F.sum("n_rows").alias("n_values"))
-            .groupBy("column_name", "low", "high")
-            .agg(F.expr("map_from_entries(collect_list(struct(bin_no, n_values))) AS filled"))
-            .selectExpr("*", f"explode(sequence(0, {bins - 1})) AS bin_no")
             .selectExpr(
                 "column_name",
                 "bin_no",
                 f"low + bin_no * (high - low) / {bins} AS bin_start",
                 f"low + (bin_no + 1) * (high - low) / {bins} AS bin_end",
-                "coalesce(try_element_at(filled, bin_no), 0) AS n_values",
+                "n_values",
             )
         )
 
@@ -129,5 +132,5 @@ def describe_approximately(frame: DataFrame) -> DataFrame:
             f"{quantiles.approximate_quartiles(value)} AS quartiles",
         )
 
-    quartiles = {name: F.col("quartiles")[at] for at, name in enumerate(quantiles.QUARTILES)}
+    quartiles = {name: F.col("quartiles")[at] for at, name in enumerate(QUARTILES)}
     return per_column(frame, numeric_columns(frame), figures).withColumns(quartiles).select(*DESCRIPTION)

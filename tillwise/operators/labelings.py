@@ -22,10 +22,19 @@ def without_noise(labelled: DataFrame) -> DataFrame:
     return labelled.where(f"label != {NOISE}")
 
 
-def stack(assignments: Mapping[str, DataFrame]) -> DataFrame:
-    """Put named ``(customer_id, cluster_id)`` tables into one label table."""
+def attach(customers: DataFrame, labels: DataFrame, how: str = "inner") -> DataFrame:
+    """Join customers to their labels.
+
+    Both sides grow with the customers, and labels compress so well that Spark would take
+    millions of them for a small table. So neither side is ever broadcast.
+    """
+    return customers.join(labels.hint("merge"), "customer_id", how)
+
+
+def stack(assignments: Mapping[str, DataFrame], columns: Sequence[str] = ("customer_id",)) -> DataFrame:
+    """Put named tables with a ``cluster_id`` into one label table that keeps the given columns."""
     parts = (
-        frame.select("customer_id", F.lit(name).alias("labeling"), F.col("cluster_id").alias("label"))
+        frame.select(*columns, F.lit(name).alias("labeling"), F.col("cluster_id").alias("label"))
         for name, frame in assignments.items()
     )
     return reduce(DataFrame.unionByName, parts)
@@ -70,7 +79,7 @@ def coverage(cluster_sizes: DataFrame, *totals: str) -> DataFrame:
 
 def noise_report(labels: DataFrame, customers: DataFrame) -> DataFrame:
     """``coverage`` of the given distinct customers, with ``n_unmatched`` labels that belong to none of them."""
-    matched = labels.join(customers.selectExpr("customer_id", "true AS known"), "customer_id", "left")
+    matched = attach(customers.selectExpr("customer_id", "true AS known"), labels, "right")
     counts = matched.groupBy(*CLUSTER_KEYS).agg(
         F.count("known").alias("n_customers"), F.expr("count(*) - count(known) AS n_unmatched")
     )

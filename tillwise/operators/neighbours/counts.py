@@ -15,35 +15,35 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.arrays import column, compact_groups, matrix, squared_distances, squared_gap
+from tillwise.functions.arrays import column, matrix, squared_gap
 from tillwise.functions.geometry import AXES, INCLUSIVE
 from tillwise.operators.neighbours.tiling import Tiling, distinct_points, sample_for_tiles, tile_points
-from tillwise.runtime import checkpoint
+from tillwise.runtime import broadcast_if_small, checkpoint
 
 _VISIT_SCHEMA = "x double, y double, z double, tile int, weight bigint, enclosed bigint, asks boolean"
-_QUERY_GROUP = 128
-
-
-def _count_in_tile(tile: pa.Table, squared_radius: float) -> pa.Table:
-    """Each visitor's neighbours among the tile's residents, who are the rows with a weight."""
-    queries, weights = matrix(tile), column(tile, "weight")
-    residents = np.flatnonzero(weights)
-    residents = residents[np.lexsort(queries[residents].T[::-1])]
-    opens_stack = np.diff(queries[residents, :2], axis=0, prepend=np.inf).any(axis=1)
-    stacks = queries[residents[opens_stack], :2]
-    # Complex numbers sort by real part, then imaginary part: here by stack, then by spend.
-    ladder = opens_stack.cumsum() - 1 + 1j * queries[residents, 2]
-    running = np.append(0, weights[residents].cumsum())
+_COUNT_SCHEMA = "x double, y double, z double, n_neighbours bigint"
+
+
+def _count_in_tile(tile: pa.Table, radius: float) -> pa.Table:
+    """Add to each asking row its neighbours among the tile's residents, who are the rows with a weight."""
+    tile = tile.sort_by([(axis, "ascending") for axis in AXES])
+    asking, residents = tile.filter(tile["asks"]), tile.filter(column(tile, "weight") > 0)
+    x, y, z = (column(asking, axis) for axis in AXES)
+    points, running = matrix(residents), np.append(0, column(residents, "weight").cumsum())
+    starts = np.flatnonzero(np.diff(points[:, :2], axis=0, prepend=np.inf).any(axis=1))
+
+    found = np.zeros(asking.num_rows, dtype=np.int64)
+    for start, spends in zip(starts, np.split(column(residents, "z"), starts[1:])):
+        stack_x, stack_y, _ = points[start]
+        first, last = x.searchsorted([stack_x - 1.001 * radius, stack_x + 1.001 * radius])
+        slack = radius * radius * INCLUSIVE - (x[first:last] - stack_x) ** 2 - (y[first:last] - stack_y) ** 2
+        near = np.flatnonzero(slack >= 0)
+        middle, reach = z[first + near], np.sqrt(slack[near])
+        top, bottom = spends.searchsorted(middle + reach, "right"), spends.searchsorted(middle - reach)
+        found[first + near] += running[start + top] - running[start + bottom]
 
     counts = column(tile, "enclosed").copy()
-    asking = np.flatnonzero(column(tile, "asks"))
-    for group in compact_groups(queries[asking], _QUERY_GROUP):
-        rows = asking[group[queries[asking[group], 2].argsort()]]
-        slack = squared_radius - squared_distances(stacks, queries[rows, :2])
-        stack, row = np.nonzero(slack >= 0)
-        middle, half = stack + 1j * queries[rows, 2][row], 1j * np.sqrt(slack[stack, row])
-        inside = running[ladder.searchsorted(middle + half, "right")] - running[ladder.searchsorted(middle - half)]
-        counts[rows] += np.bincount(row, inside, len(rows)).astype(np.int64)
+    counts[column(tile, "asks")] += found
     return tile.select(AXES).append_column("n_neighbours", pa.array(counts))
 
 
@@ -53,7 +53,7 @@ def _contents(sites: DataFrame, tiling: Tiling) -> tuple[np.ndarray, np.ndarray,
     tiles = sites.groupBy("tile").agg(F.sum("weight").alias("weight"), *map(F.expr, corners)).toArrow()
     shape, filled = (len(tiling.leaves), len(AXES)), column(tiles, "tile")
     low, high, weight = np.full(shape, np.inf), np.full(shape, -np.inf), np.zeros(shape[0], dtype=np.int64)
-    low[filled], high[filled] = (matrix(tiles, tuple(f"{end}_{axis}" for axis in AXES)) for end in ("min", "max"))
+    low[filled], high[filled] = (matrix(tiles, [f"{end}_{axis}" for axis in AXES]) for end in ("min", "max"))
     weight[filled] = column(tiles, "weight")
     return tiling.fold(low, np.minimum), tiling.fold(high, np.maximum), tiling.fold(weight, np.add)
 
@@ -71,9 +71,9 @@ def neighbour_counts(points: DataFrame, radius: float, per_tile: int | None = No
         def is_cut(rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
             at, box = queries[rows], (low[nodes], high[nodes])
             # With its corners swapped, the gap to a box is the distance to its farthest corner.
-            whole = squared_gap(at, at, *box[::-1]) <= squared_radius
+            whole = squared_gap(at, *box[::-1]) <= squared_radius
             np.add.at(enclosed, rows[whole], totals[nodes[whole]])
-            return ~whole & (squared_gap(at, at, *box) <= squared_radius)
+            return ~whole & (squared_gap(at, *box) <= squared_radius)
 
         rows, tiles = tiling.reach(len(queries), is_cut)
         nothing = np.zeros(len(rows), dtype=np.int64)
@@ -89,8 +89,6 @@ def neighbour_counts(points: DataFrame, radius: float, per_tile: int | None = No
         return map(plan_visits, batches)
 
     visits = sites.mapInArrow(route, _VISIT_SCHEMA)
-    partial = tiling.per_tile(
-        visits, lambda tile: _count_in_tile(tile, squared_radius), "x double, y double, z double, n_neighbours bigint"
-    )
-    counts = partial.groupBy(*AXES).agg(F.sum("n_neighbours").alias("n_neighbours"))
-    return points.join(counts, list(AXES)).select("customer_id", "n_neighbours")
+    partial_counts = tiling.per_tile(visits, lambda tile: _count_in_tile(tile, radius), _COUNT_SCHEMA)
+    counts = checkpoint(partial_counts.groupBy(*AXES).agg(F.sum("n_neighbours").alias("n_neighbours")))
+    return points.join(broadcast_if_small(counts), list(AXES)).select("customer_id", "n_neighbours")

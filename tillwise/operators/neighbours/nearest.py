@@ -1,7 +1,8 @@
 """Every customer's exact nearest neighbours, and the k-distance curve that they give.
 
-A search inside the customer's own tile bounds how far their neighbours can be. The customer then
-visits only the tiles within that bound, which for all but the edge of a tile is their own.
+A look around the customer's own tile bounds how far their neighbours can be. The customer then
+visits only the tiles within that bound, which for all but the edge of a tile is their own, and
+the answers of those tiles are merged.
 """
 
 from __future__ import annotations
@@ -11,36 +12,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.arrays import cheapest_candidates, column, matrix, squared_gap
+from tillwise.functions.arrays import column, matrix, squared_gap
 from tillwise.functions.geometry import AXES
+from tillwise.operators.neighbours.search import distance_bounds, nearest_points
 from tillwise.operators.neighbours.tiling import Tiling, sample_for_tiles, tile_points
-from tillwise.operators.ranking import with_position, with_running_total
-from tillwise.runtime import checkpoint
+from tillwise.operators.quantiles import column_quantiles
+from tillwise.operators.ranking import with_position
+from tillwise.runtime import broadcast_if_small, checkpoint, local_frame
 
 _VISIT_SCHEMA = "customer_id bigint, x double, y double, z double, asks boolean, tile int, resident boolean"
-_ANSWER_SCHEMA = "x double, y double, z double, found array<struct<distance: double, neighbour_id: bigint>>"
-
-
-def _search(queries: np.ndarray, points: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The rows of, and squared distances to, each query's ``k`` nearest points (all, if fewer), unordered."""
-    k = min(k, len(points))
-    found, squared = np.zeros((len(queries), k), dtype=np.int64), np.zeros((len(queries), k))
-    eases = np.full(len(queries), 0.5), np.full(len(points), 0.5)
-    for rows, candidates, costs in cheapest_candidates(queries, points, k, *eases) if k else ():
-        best = np.argpartition(costs, k - 1, axis=1)[:, :k]
-        found[rows], squared[rows] = candidates[best], np.take_along_axis(costs, best, axis=1)
-    return found, squared
+_ANSWER_SCHEMA = "customer_id bigint, found array<struct<distance: double, neighbour_id: bigint>>"
 
 
 def _plan_visits(tile: pa.Table, tiling: Tiling, k: int) -> pa.Table:
     """A tile's own rows, plus a copy of each asking row for every other tile within its bound."""
     asking = tile.filter(tile["asks"])
     queries = matrix(asking)
-    _, squared = _search(queries, matrix(tile), k)
-    bound = squared.max(axis=1) if tile.num_rows >= k else np.full(len(queries), np.inf)
+    bound = distance_bounds(queries, matrix(tile), k)
 
     def within_bound(rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        return squared_gap(queries[rows], queries[rows], tiling.low[nodes], tiling.high[nodes]) < bound[rows]
+        return squared_gap(queries[rows], tiling.low[nodes], tiling.high[nodes]) < bound[rows]
 
     rows, tiles = tiling.reach(len(queries), within_bound)
     away = tiles != tile["tile"][0].as_py()
@@ -51,32 +42,38 @@ def _plan_visits(tile: pa.Table, tiling: Tiling, k: int) -> pa.Table:
 
 def _answer_visits(tile: pa.Table, k: int) -> pa.Table:
     """The nearest residents of a tile for everyone who asks there."""
-    asking, residents = tile.filter(tile["asks"]), tile.filter(tile["resident"])
-    rows, squared = _search(matrix(asking), matrix(residents), k)
+    asking, residents = tile.filter(tile["asks"]), tile.filter(tile["resident"]).sort_by("customer_id")
+    rows, squared = nearest_points(matrix(asking), matrix(residents), k)
     entries = pa.StructArray.from_arrays(
         [np.sqrt(squared).ravel(), column(residents, "customer_id")[rows].ravel()], ["distance", "neighbour_id"]
     )
     offsets = np.arange(asking.num_rows + 1, dtype=np.int32) * rows.shape[1]
-    return asking.select(AXES).append_column("found", pa.ListArray.from_arrays(offsets, entries))
+    return asking.select(["customer_id"]).append_column("found", pa.ListArray.from_arrays(offsets, entries))
 
 
-def _with_neighbours(points: DataFrame, k: int, per_tile: int | None) -> DataFrame:
-    """Add ``found``: the ``k`` customers nearest to the row's point, nearest first.
+def _neighbour_lists(points: DataFrame, k: int, per_tile: int | None) -> DataFrame:
+    """Rows ``(customer_id, found)``: the ``k`` customers nearest to that customer's point, nearest first.
 
-    No list can use more than ``k`` customers of one point, and equal points have the same list.
-    So ``k`` customers stand in for each point, one of them asks, and all share the answer.
+    No list can use more than ``k`` customers of one point, so only that many enter the tiles. A
+    point with ``k`` or more needs no search: those ``k`` are the answer for all of its customers.
     """
-    stand_ins = checkpoint(
+    sites = checkpoint(
         points.withColumn("copy", F.row_number().over(Window.partitionBy(*AXES).orderBy("customer_id")))
         .where(f"copy <= {k}")
-        .selectExpr("customer_id", *AXES, "copy = 1 AS asks")
+        .groupBy(*AXES)
+        .agg(F.collect_list("customer_id").alias("ids"))
     )
-    per_tile = per_tile or tile_points(stand_ins, stand_ins.count())
-    tiling = Tiling.of(matrix(sample_for_tiles(stand_ins.select(*AXES), per_tile)))
-    visits = tiling.per_tile(tiling.with_tile(stand_ins), lambda tile: _plan_visits(tile, tiling, k), _VISIT_SCHEMA)
+    crowded = points.join(broadcast_if_small(sites.where(f"size(ids) = {k}")), list(AXES)).selectExpr(
+        "customer_id", "transform(ids, id -> named_struct('distance', 0D, 'neighbour_id', id)) AS found"
+    )
+
+    tiling = Tiling.of(matrix(sample_for_tiles(sites.select(*AXES), per_tile or tile_points(sites, sites.count()))))
+    residents = tiling.with_tile(sites.selectExpr("explode(ids) AS customer_id", *AXES, f"size(ids) < {k} AS asks"))
+    visits = tiling.per_tile(residents, lambda tile: _plan_visits(tile, tiling, k), _VISIT_SCHEMA)
     answers = tiling.per_tile(visits, lambda tile: _answer_visits(tile, k), _ANSWER_SCHEMA)
-    merged = answers.groupBy(*AXES).agg(F.expr(f"slice(sort_array(flatten(collect_list(found))), 1, {k}) AS found"))
-    return points.join(merged, list(AXES))
+    merged = F.expr(f"slice(sort_array(flatten(collect_list(found))), 1, {k}) AS found")
+    # A task holds one answer per customer, so combining them before the shuffle would gain nothing.
+    return answers.repartition("customer_id").groupBy("customer_id").agg(merged).unionByName(crowded)
 
 
 def nearest_neighbours(points: DataFrame, k: int, per_tile: int | None = None) -> DataFrame:
@@ -84,39 +81,29 @@ def nearest_neighbours(points: DataFrame, k: int, per_tile: int | None = None) -
     own = "array(named_struct('distance', 0D, 'neighbour_id', customer_id))"
     others = f"slice(filter(found, entry -> entry.neighbour_id != customer_id), 1, {k - 1})"
     return (
-        _with_neighbours(points, k, per_tile)
+        _neighbour_lists(points, k, per_tile)
         .selectExpr("customer_id", f"posexplode(concat({own}, {others})) AS (offset, entry)")
         .selectExpr("customer_id", "offset + 1 AS position", "entry.neighbour_id", "entry.distance")
     )
 
 
 def k_distances(points: DataFrame, k: int, per_tile: int | None = None) -> DataFrame:
-    """Every customer's distance to their ``k``-th nearest point, their own being the first.
+    """Every customer's distance to their ``k``-th nearest point, their own being the first; materialised.
 
     There are no rows if there are fewer than ``k`` customers.
     """
-    return (
-        _with_neighbours(points, k, per_tile)
-        .selectExpr("customer_id", f"get(found, {k - 1}).distance AS k_distance")
-        .where("k_distance IS NOT NULL")
-    )
+    lists = _neighbour_lists(points, k, per_tile)
+    return checkpoint(lists.selectExpr("customer_id", f"get(found, {k - 1}).distance AS k_distance")).dropna()
 
 
 def k_distance_curve(distances: DataFrame) -> DataFrame:
     """``k_distances`` in rising order. The elbow of this curve suggests a radius for DBSCAN."""
-    return with_position(checkpoint(distances.select("k_distance")), ["k_distance"]).select("position", "k_distance")
+    return with_position(distances.select("k_distance"), ["k_distance"]).select("position", "k_distance")
 
 
 def k_distance_percentiles(distances: DataFrame) -> DataFrame:
-    """The same curve thinned to its 99 percentiles, each the first distance to reach that share."""
-    counts = checkpoint(distances.groupBy("k_distance").agg(F.count("*").alias("n")))
-    return (
-        with_running_total(counts, [], "k_distance", "n")
-        .selectExpr(
-            "k_distance",
-            "int(100 * (running - n) div total) + 1 AS first_share",
-            "int(least(100 * running div total, 99)) AS last_share",
-        )
-        .where("first_share <= last_share")
-        .selectExpr("explode(sequence(first_share, last_share)) AS percentile", "k_distance")
-    )
+    """The same curve thinned to its 99 percentiles, without sorting it."""
+    values = distances.selectExpr("'k_distance' AS column_name", "k_distance AS value", "1L AS n_rows")
+    found = column_quantiles(values, [percentile / 100 for percentile in range(1, 100)])
+    rows = [row for curve in found.values() for row in enumerate(curve.quantiles, 1)]
+    return local_frame(distances.sparkSession, rows, "percentile int, k_distance double")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.arrays import matrix
 from tillwise.functions.geometry import AXES
+from tillwise.operators.neighbours.search import EntryTest, descend
 from tillwise.runtime import parallelism
 
 SAMPLES_PER_TILE = 48
@@ -104,16 +105,9 @@ class Tiling:
             nodes[rows] = lower + (points[rows, axis] >= self.high[lower, axis])
         return self._tile_numbers(nodes)
 
-    def reach(self, n_rows: int, enters: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    def reach(self, n_rows: int, enters: EntryTest) -> tuple[np.ndarray, np.ndarray]:
         """All ``(rows, tiles)`` for which ``enters(rows, nodes)`` holds on the whole way down the tree."""
-        rows, nodes = np.arange(n_rows), np.zeros(n_rows, dtype=np.int64)
-        arrived = [(rows[:0], nodes[:0])]
-        while len(rows):
-            inside, at_leaf = enters(rows, nodes), self.child[nodes] == 0
-            arrived.append((rows[inside & at_leaf], nodes[inside & at_leaf]))
-            onward = inside & ~at_leaf
-            rows, nodes = rows[onward].repeat(2), (self.child[nodes[onward], None] + (0, 1)).ravel()
-        rows, nodes = map(np.concatenate, zip(*arrived))
+        rows, nodes = descend(self.child, n_rows, enters)
         return rows, self._tile_numbers(nodes)
 
     def fold(self, per_tile: np.ndarray, combine: np.ufunc) -> np.ndarray:

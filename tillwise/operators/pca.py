@@ -53,18 +53,15 @@ class PrincipalAxes:
         return local_frame(spark, rows if self.n_points else [], _COMPONENT_SCHEMA)
 
     def project(self, points: DataFrame) -> DataFrame:
-        """Every customer's coordinates ``pc1``, ``pc2``, ... about the mean point."""
+        """Add every customer's coordinates ``pc1``, ``pc2``, ... about the mean point."""
 
         def along(axis: np.ndarray) -> str:
             terms = zip(AXES, map(double_literal, self.mean), map(double_literal, axis))
             return " + ".join(f"({name} - {mean}) * {loading}" for name, mean, loading in terms)
 
-        return points.selectExpr(
-            "customer_id", *(f"{along(axis)} AS pc{number}" for number, axis in enumerate(self.loadings, 1))
-        )
+        return points.selectExpr("*", *(f"{along(axis)} AS pc{at}" for at, axis in enumerate(self.loadings, 1)))
 
-
-def scatter(projection: DataFrame, labels: DataFrame) -> DataFrame:
-    """Scatter-plot rows: each labeling's customers on one shared projection, with a legend entry."""
-    legend = f"if(label = {NOISE}, 'Noise', concat('C', label)) AS legend"
-    return labels.join(projection, "customer_id").selectExpr("labeling", "customer_id", "label", legend, "pc1", "pc2")
+    def scatter(self, labelled: DataFrame) -> DataFrame:
+        """Scatter-plot rows: each labeling's customers on the first two axes, with a legend entry."""
+        legend = f"if(label = {NOISE}, 'Noise', concat('C', label)) AS legend"
+        return self.project(labelled).selectExpr("labeling", "customer_id", "label", legend, "pc1", "pc2")

@@ -7,32 +7,37 @@ Spark's own ``percentile`` gives the same figures but holds every distinct value
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.columns import double_literal
+from tillwise.functions.columns import double_literal, text_literal
 from tillwise.operators.ranking import with_running_total
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
 # A sketch of accuracy A misplaces a quantile by at most n / A ranks.
-_BRACKET_ACCURACY = 1000
-_ESTIMATE_ACCURACY = 2500
+_SKETCH_ACCURACY = 2500
+
+# On this logarithmic scale all doubles fit into 360,000 buckets, and typical columns into a few thousand.
+_FIRST_BUCKET = "rint(256 * signum(value) * log1p(abs(value)))"
+_PARTS_PER_BUCKET = 4096
 
 
 def approximate_quartiles(value: str) -> str:
     """SQL for an array of the three quartiles, each within 0.04% of its true rank."""
-    return f"percentile_approx({value}, array(0.25D, 0.5D, 0.75D), {_ESTIMATE_ACCURACY})"
+    return f"percentile_approx({value}, array(0.25D, 0.5D, 0.75D), {_SKETCH_ACCURACY})"
+
 
+def grouped_quantiles(counts: DataFrame, keys: Sequence[str], fractions: Mapping[str, float] = QUARTILES) -> DataFrame:
+    """Quantiles of any number of groups, from a frequency table ``(keys..., value, n_rows)``.
 
-def grouped_quantiles(
-    counts: DataFrame, keys: Sequence[str], fractions: Mapping[str, float] = QUARTILES
-) -> DataFrame:
-    """Quantiles per group from a frequency table ``(keys..., value, n_rows)``, one column per fraction."""
+    The result has a row per group and a column per fraction.
+    """
 
     def value_at(rank: str) -> str:
         return f"min(if(running > {rank}, value, NULL))"
@@ -45,80 +50,73 @@ def grouped_quantiles(
     return with_running_total(counts, keys, "value", "n_rows").groupBy(*keys).agg(*quantiles)
 
 
-@dataclass
-class _Bracket:
-    """An interval of values known to hold the two values on either side of ``position``."""
+class ColumnQuantiles(NamedTuple):
+    n_values: int
+    quantiles: list[float]
+
+
+@dataclass(frozen=True, order=True)
+class _Bucket:
+    """The ``n_rows`` values of a column from ``low`` to ``high``, which come after ``n_before`` smaller ones."""
 
     column: str
-    position: float
-    n_inside: int
-    n_before: int = 0
     low: float = -math.inf
     high: float = math.inf
+    n_before: int = 0
+    n_rows: int = 0
+
+    def part_with(self, rank: int, tally: pd.DataFrame) -> _Bucket:
+        """The part of this bucket, among those tallied, that holds the value of the given rank."""
+        parts = tally[(tally.column_name == self.column) & tally.low.between(self.low, self.high)].sort_values("low")
+        parts = parts.assign(n_before=self.n_before + parts.n_rows.cumsum() - parts.n_rows)
+        part = parts[parts.n_before <= rank].iloc[-1]
+        return _Bucket(self.column, float(part.low), float(part.high), int(part.n_before), int(part.n_rows))
+
 
-    @property
-    def inside(self) -> str:
-        """The values strictly inside. The ends are only counted, however often they repeat."""
-        low, high = double_literal(self.low), double_literal(self.high)
-        return f"if({self.column} > {low} AND {self.column} < {high}, double({self.column}), NULL)"
-
-    @property
-    def before(self) -> str:
-        return f"count_if({self.column} <= {double_literal(self.low)})"
-
-    @property
-    def margin(self) -> float:
-        return 2 * self.n_inside / _BRACKET_ACCURACY + 3
-
-    def interpolate(self, n_before: int, inside: list[float]) -> float:
-        ladder = [self.low, *sorted(inside), self.high]
-        below, above = (
-            ladder[min(max(rank - n_before + 1, 0), len(ladder) - 1)]
-            for rank in (math.floor(self.position), math.ceil(self.position))
-        )
-        return below if below == above else below + (above - below) * (self.position % 1)
-
-
-def _narrow(frame: DataFrame, brackets: list[_Bracket]) -> None:
-    """Move the ends inwards with one sketching scan; equal brackets share a sketch."""
-    wanted = defaultdict(list)
-    for bracket in brackets:
-        for end, shift in (("low", -bracket.margin), ("high", bracket.margin)):
-            rank = bracket.position - bracket.n_before + shift
-            if 0 < rank < bracket.n_inside:
-                wanted[bracket.inside].append((bracket, end, double_literal(rank / bracket.n_inside)))
-        bracket.n_inside = min(bracket.n_inside, math.ceil(4 * bracket.margin))
-    sketches = [
-        f"percentile_approx({inside}, array({', '.join(share for *_, share in ends)}), {_BRACKET_ACCURACY})"
-        for inside, ends in wanted.items()
-    ]
-    for ends, values in zip(wanted.values(), frame.selectExpr(*sketches).first() if sketches else ()):
-        for (bracket, end, _), value in zip(ends, values):
-            setattr(bracket, end, value)
+def _tally(bucketed: DataFrame) -> pd.DataFrame:
+    figures = F.min("value").alias("low"), F.max("value").alias("high"), F.sum("n_rows").alias("n_rows")
+    return bucketed.groupBy("column_name", "bucket").agg(*figures).toArrow().to_pandas()
+
+
+def _tally_parts(counts: DataFrame, buckets: Sequence[_Bucket], fetch_limit: int) -> pd.DataFrame:
+    """Cut the buckets into equal parts or, if they hold few enough values, into single ones."""
+    cases = []
+    for number, bucket in enumerate(buckets):
+        low, high = double_literal(bucket.low), double_literal(bucket.high)
+        inside = f"column_name = {text_literal(bucket.column)} AND value >= {low} AND value <= {high}"
+        part = f"width_bucket(value, {low}, {high}, {_PARTS_PER_BUCKET})"
+        cases.append(f"WHEN {inside} THEN {part} * {len(buckets)} + {number}")
+    parts = counts.selectExpr("*", f"CASE {' '.join(cases)} END AS bucket").where("bucket IS NOT NULL")
+    if sum(bucket.n_rows for bucket in buckets) > fetch_limit:
+        return _tally(parts)
+    return parts.selectExpr("column_name", "value AS low", "value AS high", "n_rows").toArrow().to_pandas()
 
 
 def column_quantiles(
-    frame: DataFrame,
-    n_rows: int,
-    columns: Sequence[str],
-    fractions: Sequence[float] = tuple(QUARTILES.values()),
-    fetch_limit: int = 100_000,
-) -> dict[str, list[float]]:
-    """Quantiles of finite, never-null columns of a materialised frame, without a shuffle.
-
-    Each sketching scan shrinks a bracket around every quantile more than a hundredfold. Once a
-    bracket is certain to hold at most ``fetch_limit`` values, the exact answer is read from them.
+    counts: DataFrame, fractions: Sequence[float] = tuple(QUARTILES.values()), fetch_limit: int = 50_000
+) -> dict[str, ColumnQuantiles]:
+    """Quantiles of a few columns, from materialised rows ``(column_name, value, n_rows)`` without nulls or NaN.
+
+    One scan counts the values per bucket, which tells in which bucket each wanted rank lies. Every
+    further scan cuts those buckets some thousand times finer, so even a trillion distinct values
+    take about four scans. Nothing but the buckets' totals is shuffled.
     """
-    brackets = [_Bracket(name, p * (n_rows - 1), n_rows) for name in columns for p in fractions]
-    _narrow(frame, brackets)
-    while wide := [bracket for bracket in brackets if bracket.n_inside > fetch_limit]:
-        counts = frame.selectExpr(*(f"struct({b.before}, count({b.inside}))" for b in wide)).first()
-        for bracket, (n_before, n_inside) in zip(wide, counts):
-            bracket.n_before, bracket.n_inside = n_before, n_inside
-        _narrow(frame, wide)
-
-    found = frame.selectExpr(*(f"struct({b.before}, collect_list({b.inside}))" for b in brackets)).first()
-    result = {name: [] for name in columns}
-    for bracket, (n_before, inside) in zip(brackets, found):
-        result[bracket.column].append(bracket.interpolate(n_before, inside))
-    return result
+    tally = _tally(counts.withColumn("bucket", F.expr(_FIRST_BUCKET)))
+    totals = tally.groupby("column_name").n_rows.sum().to_dict()
+    positions = {name: [fraction * (total - 1) for fraction in fractions] for name, total in totals.items()}
+    ranks = {(name, end(at)) for name in totals for at in positions[name] for end in (math.floor, math.ceil)}
+
+    values, searching = {}, {(name, rank): _Bucket(name) for name, rank in ranks}
+    while True:
+        narrowed = {(name, rank): bucket.part_with(rank, tally) for (name, rank), bucket in searching.items()}
+        values |= {wanted: bucket.low for wanted, bucket in narrowed.items() if bucket.low == bucket.high}
+        searching = {wanted: bucket for wanted, bucket in narrowed.items() if wanted not in values}
+        if not searching:
+            break
+        tally = _tally_parts(counts, sorted(set(searching.values())), fetch_limit)
+
+    def interpolate(name: str, position: float) -> float:
+        below, above = values[name, math.floor(position)], values[name, math.ceil(position)]
+        return below if below == above else below + (above - below) * (position % 1)
+
+    return {name: ColumnQuantiles(totals[name], [interpolate(name, at) for at in positions[name]]) for name in totals}

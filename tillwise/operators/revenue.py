@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import month_label, month_start, pounds_text, split_amount, stable_sum
-from tillwise.operators.labelings import without_noise
+from tillwise.operators.labelings import attach, without_noise
 from tillwise.runtime import checkpoint
 
 
@@ -50,7 +50,7 @@ def by_segment_and_month(lines: DataFrame, labels: DataFrame) -> DataFrame:
     )
     spend = checkpoint(spend)
     months = spend.groupBy("month").agg(*sums)
-    labelled = checkpoint(spend.join(labels, "customer_id").groupBy("labeling", "label", "month").agg(*sums))
+    labelled = checkpoint(attach(spend, labels).groupBy("labeling", "label", "month").agg(*sums))
 
     calendar = months.agg(F.collect_list(F.struct("month", *measures))).scalar()
     whole_months = labels.select("labeling").distinct().withColumn("calendar", calendar)
@@ -87,7 +87,7 @@ def top_countries_by_segment(lines: DataFrame, labels: DataFrame, n: int = 10) -
     )
     ranking = Window.partitionBy("labeling", "label").orderBy(F.desc("revenue"), "country")
     return (
-        spend.join(without_noise(labels), "customer_id")
+        attach(spend, without_noise(labels))
         .groupBy("labeling", "label", "country")
         .agg(stable_sum("spend").alias("revenue"), F.count("*").alias("n_customers"))
         .withColumn("position", F.row_number().over(ranking))

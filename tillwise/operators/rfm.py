@@ -36,8 +36,9 @@ def customer_totals(purchases: DataFrame, *keys: str) -> DataFrame:
 
 def with_recency(totals: DataFrame, last_purchase: str = "last_purchase", name: str = "recency") -> DataFrame:
     """Add to materialised totals the recency as of one day after the latest purchase of all."""
-    latest = totals.selectExpr(f"string(max({last_purchase}))").first()[0]
-    dated = totals.withColumn("_latest", F.lit(latest).cast(totals.schema[last_purchase].dataType))
+    # The time travels as text, so that Python's own time zone cannot touch it.
+    latest = totals.orderBy(F.desc(last_purchase)).selectExpr(f"string({last_purchase})").first()
+    dated = totals.withColumn("_latest", F.lit(latest and latest[0]).cast(totals.schema[last_purchase].dataType))
     return dated.select(*totals.columns, recency_days(last_purchase, "_latest").alias(name))
 
 

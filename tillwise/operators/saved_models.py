@@ -3,39 +3,39 @@
 from __future__ import annotations
 
 import itertools
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.columns import double_literal
 from tillwise.functions.geometry import AXES, nearest_center
 from tillwise.operators import scaling
 from tillwise.operators.clustering import kmeans
 from tillwise.operators.rfm import FEATURES
 from tillwise.runtime import collect_bounded, local_frame
+from tillwise.sources.tables import SCHEMAS
 
-# Models become part of the query plan, so scoring needs no shuffle. This bounds the plan's size.
-MAX_CENTERS = 10_000
+# Every customer meets every model, so the models are broadcast and scoring needs no shuffle.
+MAX_CENTERS = 100_000
 
+_MODEL_SCHEMA = (
+    "model_id bigint, model_name string, offsets array<double>, scales array<double>, "
+    "cluster_ids array<int>, segments array<string>, centers array<array<double>>"
+)
 
-@dataclass(frozen=True)
-class SegmentModel:
-    """A fixed scaling, and centers in its units ordered by cluster id."""
+
+class SegmentModel(NamedTuple):
+    """A fixed scaling of the three features, and centers in its units ordered by cluster id."""
 
     model_id: int
-    offsets: np.ndarray
-    scales: np.ndarray
+    model_name: str
+    offsets: list[float]
+    scales: list[float]
     cluster_ids: list[int]
     segments: list[str | None]
-    centers: np.ndarray
-
-    def nearest(self, suffix: str = "") -> str:
-        """SQL for the center nearest to the RFM columns with that suffix, as ``(squared, cluster_id)``."""
-        centers = {number: [*map(double_literal, center)] for number, center in zip(self.cluster_ids, self.centers)}
-        return nearest_center(scaling.scaled_point(self.offsets, self.scales, suffix), centers)
+    centers: list[list[float]]
 
 
 def load(scalers: DataFrame, centers: DataFrame) -> list[SegmentModel]:
@@ -48,34 +48,49 @@ def load(scalers: DataFrame, centers: DataFrame) -> list[SegmentModel]:
         models.append(
             SegmentModel(
                 model_id,
-                offsets=np.array([clusters[0][f"{name}_center"] for name in FEATURES]),
-                scales=np.array([clusters[0][f"{name}_scale"] or 1.0 for name in FEATURES]),
+                clusters[0].model_name,
+                offsets=[clusters[0][f"{name}_center"] for name in FEATURES],
+                scales=[clusters[0][f"{name}_scale"] or 1.0 for name in FEATURES],
                 cluster_ids=[row.cluster_id for row in clusters],
                 segments=[row.segment for row in clusters],
-                centers=np.array([[row[name] for name in FEATURES] for row in clusters]),
+                centers=[[row[name] for name in FEATURES] for row in clusters],
             )
         )
     return models
 
 
-def _per_model(customers: DataFrame, models: Sequence[SegmentModel], fields: Callable[[SegmentModel], str]) -> DataFrame:
-    """One row per customer and model, with ``model_id`` and the SQL fields given for that model."""
-    if not models:
-        blank = SegmentModel(0, np.zeros(len(AXES)), np.ones(len(AXES)), [0], [None], np.zeros((1, len(AXES))))
-        return _per_model(customers.limit(0), [blank], fields)
-    entries = ", ".join(f"struct({model.model_id}L AS model_id, {fields(model)})" for model in models)
-    return customers.selectExpr("*", f"array({entries}) AS entries").selectExpr(*customers.columns, "inline(entries)")
+def to_frames(spark: SparkSession, models: Sequence[SegmentModel]) -> tuple[DataFrame, DataFrame]:
+    """The models as the two tables that ``load`` reads."""
+    scalers = [(m.model_id, m.model_name, *itertools.chain(*zip(m.offsets, m.scales))) for m in models]
+    centers = [
+        (model.model_id, cluster_id, segment, *center)
+        for model in models
+        for cluster_id, segment, center in zip(model.cluster_ids, model.segments, model.centers)
+    ]
+    return local_frame(spark, scalers, SCHEMAS["saved_scalers"]), local_frame(spark, centers, SCHEMAS["saved_centers"])
+
+
+def _with_models(customers: DataFrame, models: Sequence[SegmentModel]) -> DataFrame:
+    """One row per customer and model, with the model's fields."""
+    ids = F.lit([model.model_id for model in models]).cast("array<bigint>")
+    table = local_frame(customers.sparkSession, models, _MODEL_SCHEMA)
+    return customers.withColumn("model_id", F.explode(ids)).join(F.broadcast(table), "model_id")
+
+
+def _with_nearest(rows: DataFrame, suffix: str = "") -> DataFrame:
+    """Add ``nearest<suffix>``: the model's center nearest to the RFM columns with that suffix."""
+    point = dict(zip(AXES, map(F.expr, scaling.scaled_point("offsets", "scales", suffix))))
+    return rows.withColumns(point).withColumn(f"nearest{suffix}", F.expr(nearest_center("centers")))
 
 
 def assign(rfm: DataFrame, models: Sequence[SegmentModel]) -> DataFrame:
     """For every model, add each customer's ``cluster_id``, stored ``segment`` name and ``distance``."""
-    names = [(model.model_id, *named) for model in models for named in zip(model.cluster_ids, model.segments)]
-    name_table = local_frame(rfm.sparkSession, names, "model_id bigint, cluster_id int, segment string")
-    return (
-        _per_model(rfm, models, lambda model: f"{model.nearest()} AS nearest")
-        .selectExpr("*", "nearest.cluster_id", "sqrt(nearest.squared) AS distance")
-        .join(F.broadcast(name_table), ["model_id", "cluster_id"], "left")
-        .select("model_id", *rfm.columns, "cluster_id", "segment", "distance")
+    return _with_nearest(_with_models(rfm, models)).selectExpr(
+        "model_id",
+        *rfm.columns,
+        "cluster_ids[nearest.place] AS cluster_id",
+        "segments[nearest.place] AS segment",
+        "sqrt(nearest.squared) AS distance",
     )
 
 
@@ -86,13 +101,12 @@ def with_default_names(assignments: DataFrame) -> DataFrame:
 
 def migration(before_and_after: DataFrame, models: Sequence[SegmentModel]) -> DataFrame:
     """Count customers per model, ``from_cluster`` (null for newcomers) and ``to_cluster``."""
-
-    def move(model: SegmentModel) -> str:
-        before = f"if(recency_before IS NULL, NULL, {model.nearest('_before')}.cluster_id)"
-        return f"{before} AS from_cluster, {model.nearest()}.cluster_id AS to_cluster"
-
-    moves = _per_model(before_and_after, models, move)
-    return moves.groupBy("model_id", "from_cluster", "to_cluster").agg(F.count("*").alias("n_customers"))
+    moves = _with_nearest(_with_nearest(_with_models(before_and_after, models), "_before")).selectExpr(
+        "model_id",
+        "if(recency_before IS NULL, NULL, cluster_ids[nearest_before.place]) AS from_cluster",
+        "cluster_ids[nearest.place] AS to_cluster",
+    )
+    return moves.groupBy(moves.columns).agg(F.count("*").alias("n_customers"))
 
 
 def refit(rfm: DataFrame, models: Sequence[SegmentModel], tolerance: float = 1e-4) -> DataFrame:
@@ -101,7 +115,7 @@ def refit(rfm: DataFrame, models: Sequence[SegmentModel], tolerance: float = 1e-
     A model stops once its centers' squared moves total at most ``tolerance``. One row per center:
     where it ended, its customers in the last assignment, and the model's number of iterations.
     """
-    runs = [kmeans.LloydRun(model.centers, tolerance, model.offsets, model.scales) for model in models]
+    runs = [kmeans.LloydRun(np.array(model.centers), tolerance, model.offsets, model.scales) for model in models]
     kmeans.iterate(scaling.log_transform(rfm).select(*FEATURES).toDF(*AXES), runs)
     rows = [
         (model.model_id, cluster_id, *center, size, run.n_iterations)

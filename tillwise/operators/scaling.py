@@ -6,18 +6,17 @@ then centered on its median and divided by its interquartile range, which outlie
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.columns import double_literal
+from tillwise.functions.columns import array_literal
 from tillwise.functions.geometry import AXES
 from tillwise.operators import quantiles
 from tillwise.operators.rfm import FEATURES
-from tillwise.runtime import local_frame
+from tillwise.runtime import broadcast_if_small, checkpoint, local_frame
 
 SCALED = tuple(f"{name}_scaled" for name in FEATURES)
 SCALER_SCHEMA = "feature string, n_customers bigint, center double, q25 double, q75 double, scale double"
@@ -37,12 +36,9 @@ def log_transform(rfm: DataFrame) -> DataFrame:
     return rfm.withColumns({name: F.expr(value) for name, value in transformed().items()})
 
 
-def scaled_point(centers: Sequence[float], scales: Sequence[float], suffix: str = "") -> list[str]:
-    """SQL for the three coordinates of a customer under a given scaling."""
-    return [
-        f"(({value} - {double_literal(center)}) / {double_literal(scale)})"
-        for value, center, scale in zip(transformed(suffix).values(), centers, scales)
-    ]
+def scaled_point(centers: str, scales: str, suffix: str = "") -> list[str]:
+    """SQL for a customer's three coordinates, given SQL for an array of centers and one of scales."""
+    return [f"({value} - {centers}[{at}]) / {scales}[{at}]" for at, value in enumerate(transformed(suffix).values())]
 
 
 @dataclass(frozen=True)
@@ -55,12 +51,11 @@ class RobustScaler:
     @classmethod
     def fit(cls, rfm: DataFrame) -> RobustScaler:
         """Fit with exact quartiles. ``rfm`` is scanned a few times, so it should be materialised."""
-        n_customers, top_spend = rfm.selectExpr("count(*)", "max(monetary)").first()
-        if not n_customers:
+        values = log_transform(rfm).unpivot([], list(FEATURES), "column_name", "value")
+        found = quantiles.column_quantiles(values.selectExpr("*", "1L AS n_rows"))
+        if not found:
             return cls(0, {})
-        if not math.isfinite(top_spend):
-            raise ValueError("A customer's spend is infinite, so the features cannot be scaled.")
-        return cls(n_customers, quantiles.column_quantiles(log_transform(rfm), n_customers, FEATURES))
+        return cls(found[FEATURES[0]].n_values, {name: found[name].quantiles for name in FEATURES})
 
     @classmethod
     def fit_approximately(cls, rfm: DataFrame) -> RobustScaler:
@@ -84,6 +79,7 @@ class RobustScaler:
         return local_frame(spark, rows, SCALER_SCHEMA)
 
     def center(self, feature: str) -> float:
+        """The median."""
         return self.quartiles[feature][1] if self.quartiles else 0.0
 
     def scale(self, feature: str) -> float:
@@ -93,7 +89,7 @@ class RobustScaler:
 
     def transform(self, rfm: DataFrame) -> DataFrame:
         """Add the three ``*_scaled`` columns."""
-        point = scaled_point([*map(self.center, FEATURES)], [*map(self.scale, FEATURES)])
+        point = scaled_point(array_literal(map(self.center, FEATURES)), array_literal(map(self.scale, FEATURES)))
         return rfm.selectExpr("*", *(f"{value} AS {name}" for value, name in zip(point, SCALED)))
 
 
@@ -102,33 +98,30 @@ def scale(rfm: DataFrame) -> DataFrame:
     return RobustScaler.fit(rfm).transform(rfm)
 
 
-def as_points(features: DataFrame) -> DataFrame:
-    """The feature table as ``(customer_id, x, y, z)``, the form that all clusterings take."""
-    return features.selectExpr("customer_id", *(f"{name} AS {axis}" for name, axis in zip(SCALED, AXES)))
-
-
 def scale_within(rfm: DataFrame, key: str) -> DataFrame:
-    """Add coordinates ``x``, ``y`` and ``z``, scaling every group of ``key`` by its own quartiles."""
+    """``scale`` for every group of ``key`` by its own quartiles, for any number of groups."""
     counts = (
         log_transform(rfm)
-        .unpivot(key, list(FEATURES), "feature", "value")
+        .select(key, F.posexplode(F.array(*FEATURES)).alias("feature", "value"))
         .groupBy(key, "feature", "value")
         .agg(F.count("*").alias("n_rows"))
     )
-    figures = {"center": "q50", "scale": "if(q75 = q25, 1D, q75 - q25)"}
+    figures = "struct(feature, q50 AS center, if(q75 = q25, 1D, q75 - q25) AS scale)"
     scalers = (
         quantiles.grouped_quantiles(counts, [key, "feature"])
         .groupBy(key)
-        .agg(
-            *(
-                F.expr(f"max(if(feature = '{name}', {value}, NULL)) AS {name}_{figure}")
-                for name in FEATURES
-                for figure, value in figures.items()
-            )
-        )
-    )
-    point = (
-        f"({value} - {name}_center) / {name}_scale AS {axis}"
-        for axis, (name, value) in zip(AXES, transformed().items())
+        .agg(F.expr(f"sort_array(collect_list({figures})) AS features"))
+        .selectExpr(key, "features.center AS centers", "features.scale AS scales")
     )
-    return rfm.join(scalers, key).selectExpr(*rfm.columns, *point)
+    point = (f"{value} AS {name}" for value, name in zip(scaled_point("centers", "scales"), SCALED))
+    return rfm.join(broadcast_if_small(checkpoint(scalers)), key).selectExpr(*rfm.columns, *point)
+
+
+def as_points(features: DataFrame) -> DataFrame:
+    """The feature table with its scaled columns as ``x``, ``y`` and ``z``: the form that all clusterings take.
+
+    No distance to an infinite coordinate means anything, so reading one fails the job.
+    """
+    refusal = "raise_error(concat('Customer ', customer_id, ' has an infinite spend and cannot be clustered.'))"
+    point = {axis: F.expr(f"if({name} < double('inf'), {name}, {refusal})") for axis, name in zip(AXES, SCALED)}
+    return features.withColumns(point).drop(*SCALED)

@@ -1,6 +1,7 @@
 """Quality scores of labelings, and the ranking of labelings by them.
 
 ``labelled`` is materialised rows ``(labeling, label, customer_id, x, y, z)``. Noise is never scored.
+Customers are only ever aggregated; every window here runs over the clusters of one labeling.
 """
 
 from __future__ import annotations
@@ -12,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.geometry import AXES, coordinates, squared_distance
 from tillwise.operators import labelings, silhouette
-from tillwise.operators.clustering.summary import moments
 from tillwise.operators.labelings import CLUSTER_KEYS, without_noise
+from tillwise.operators.summary import GridSummary, moments
 from tillwise.runtime import broadcast_if_small, checkpoint, concurrently
 
 # Means closer than this differ only by rounding.
@@ -21,14 +22,14 @@ _COINCIDENT = 1e-12
 _CLUSTERS_PER_LIST = 1024
 
 
-def calinski_harabasz(labelled: DataFrame) -> DataFrame:
-    """Per labeling, the variance between clusters over that within them. Higher is better."""
-    overall = [f"sum(weight * {axis}) OVER labeling / sum(weight) OVER labeling" for axis in AXES]
-    overall = [sql.replace("OVER labeling", "OVER (PARTITION BY labeling)") for sql in overall]
+def _calinski_harabasz(clusters: DataFrame) -> DataFrame:
+    labeling = Window.partitionBy("labeling")
+    n_customers = F.sum("weight").over(labeling)
+    overall = {f"all_{axis}": F.sum(F.expr(f"weight * {axis}")).over(labeling) / n_customers for axis in AXES}
     ratio = "(between_ss / (n_clusters - 1)) / (within_ss / (n_customers - n_clusters))"
     return (
-        moments(without_noise(labelled), CLUSTER_KEYS)
-        .selectExpr("*", *(f"{mean} AS all_{axis}" for mean, axis in zip(overall, AXES)))
+        without_noise(clusters)
+        .withColumns(overall)
         .groupBy("labeling")
         .agg(
             F.expr("int(count(*)) AS n_clusters"),
@@ -41,68 +42,85 @@ def calinski_harabasz(labelled: DataFrame) -> DataFrame:
     )
 
 
-def _scatters(members: DataFrame) -> DataFrame:
-    """Every cluster's mean and the mean distance (``scatter``) of its members from it."""
-    means = checkpoint(moments(members, CLUSTER_KEYS).selectExpr(*CLUSTER_KEYS, "struct(x, y, z) AS mean"))
-    return (
-        members.join(broadcast_if_small(means), list(CLUSTER_KEYS))
-        .groupBy(*CLUSTER_KEYS, "mean")
-        .agg(F.expr(f"avg(sqrt({squared_distance(AXES, coordinates('mean.'))})) AS scatter"))
-    )
-
+def calinski_harabasz(labelled: DataFrame) -> DataFrame:
+    """Per labeling, the variance between clusters over that within them, from one scan. Higher is better."""
+    return _calinski_harabasz(moments(without_noise(labelled), CLUSTER_KEYS))
 
-def davies_bouldin(labelled: DataFrame, per_list: int = _CLUSTERS_PER_LIST) -> DataFrame:
-    """Per cluster its ``scatter`` and ``worst_ratio`` of overlap, and the labeling's mean. Lower is better.
 
-    Each cluster scans the others in lists of bounded length, so their pairs never become rows.
-    """
+def _davies_bouldin(labelled: DataFrame, clusters: DataFrame, per_list: int) -> DataFrame:
     labeling = Window.partitionBy("labeling")
-    clusters = _scatters(without_noise(labelled)).withColumn("n_clusters", F.count("*").over(labeling))
-    clusters = checkpoint(clusters.where("n_clusters >= 2"))
-    lists = clusters.groupBy("labeling", F.expr(f"pmod(xxhash64(label), ceil(n_clusters / {per_list}))")).agg(
-        F.expr("collect_list(struct(mean, scatter)) AS others")
+    means = broadcast_if_small(without_noise(clusters).select(*CLUSTER_KEYS, F.struct(*AXES).alias("mean")))
+    center = coordinates("mean_")
+    scatters = (
+        labelled.join(means, list(CLUSTER_KEYS))
+        .groupBy(*CLUSTER_KEYS)
+        .agg(
+            *(F.first(f"mean.{axis}").alias(name) for axis, name in zip(AXES, center)),
+            F.expr(f"avg(sqrt({squared_distance(AXES, coordinates('mean.'))})) AS scatter"),
+        )
+        .withColumn("n_clusters", F.count("*").over(labeling))
+        .where("n_clusters >= 2")
+    )
+    lists = scatters.groupBy("labeling", F.expr(f"pmod(xxhash64(label), ceil(n_clusters / {per_list}))")).agg(
+        F.collect_list(F.struct(*center, "scatter")).alias("others")
     )
-    distance = f"sqrt({squared_distance(coordinates('mean.'), coordinates('other.mean.'))})"
+    distance = f"sqrt({squared_distance(center, coordinates('other.mean_'))})"
     ratio = f"if({distance} < {_COINCIDENT}D, 0D, (scatter + other.scatter) / {distance})"
     return (
-        clusters.join(lists, "labeling")
+        scatters.join(lists.hint("merge"), "labeling")
         .groupBy(*CLUSTER_KEYS, "scatter")
         .agg(F.expr(f"max(array_max(transform(others, other -> {ratio}))) AS worst_ratio"))
         .withColumn("davies_bouldin", F.avg("worst_ratio").over(labeling))
     )
 
 
+def davies_bouldin(labelled: DataFrame, per_list: int = _CLUSTERS_PER_LIST) -> DataFrame:
+    """Per cluster its ``scatter`` and ``worst_ratio`` of overlap, and the labeling's mean. Lower is better.
+
+    One scan finds the means and a second the distances to them. Each cluster then runs through
+    the others in lists of bounded length, so their pairs never become rows.
+    """
+    return _davies_bouldin(labelled, checkpoint(moments(labelled, CLUSTER_KEYS)), per_list)
+
+
 @dataclass(frozen=True)
 class Comparison:
-    """``ranking`` has a row per labeling that can be scored; ``coverage`` has one for every labeling."""
+    """``scores`` has one row for every labeling: its coverage and its three unrounded scores."""
 
-    ranking: DataFrame
-    coverage: DataFrame
+    scores: DataFrame
+
+    @property
+    def ranking(self) -> DataFrame:
+        """The labelings that can be scored, numbered by falling silhouette as rounded."""
+        return self.scores.where("scorable").selectExpr(
+            "labeling",
+            "row_number() OVER (ORDER BY bround(silhouette, 4) DESC, labeling) AS position",
+            "n_clusters",
+            "bround(silhouette, 4) AS silhouette",
+            "bround(davies_bouldin, 4) AS davies_bouldin",
+            "bround(calinski_harabasz, 1) AS calinski_harabasz",
+            "noise_pct",
+        )
 
     @property
     def skipped(self) -> DataFrame:
-        return self.coverage.where("NOT scorable").drop("scorable")
+        """The labelings with fewer than two clusters, or with nothing but clusters of one."""
+        return self.scores.where("NOT scorable").select("labeling", "n_customers", "n_clusters", "n_noise", "noise_pct")
 
 
 def compare(labelled: DataFrame) -> Comparison:
-    """Score every labeling on all three measures and rank them by falling silhouette."""
-    coverage, *scores = concurrently(
-        labelled.sparkSession,
-        lambda: checkpoint(labelings.coverage(labelings.sizes(labelled))),
-        lambda: silhouette.by_labeling(labelled),
-        lambda: checkpoint(davies_bouldin(labelled).select("labeling", "davies_bouldin").distinct()),
-        lambda: checkpoint(calinski_harabasz(labelled).select("labeling", "calinski_harabasz")),
-    )
-    scored = coverage.where("scorable")
-    for score in scores:
-        scored = scored.join(score, "labeling")
-    ranking = scored.selectExpr(
-        "labeling",
-        "row_number() OVER (ORDER BY bround(silhouette, 4) DESC, labeling) AS position",
-        "n_clusters",
-        "bround(silhouette, 4) AS silhouette",
-        "bround(davies_bouldin, 4) AS davies_bouldin",
-        "bround(calinski_harabasz, 1) AS calinski_harabasz",
-        "noise_pct",
+    """Score every labeling on all three measures."""
+
+    def from_means() -> DataFrame:
+        clusters = checkpoint(moments(labelled, CLUSTER_KEYS))
+        overlaps = _davies_bouldin(labelled, clusters, _CLUSTERS_PER_LIST).select("labeling", "davies_bouldin")
+        return checkpoint(
+            labelings.coverage(clusters.withColumnRenamed("weight", "n_customers"))
+            .join(overlaps.distinct(), "labeling", "left")
+            .join(_calinski_harabasz(clusters).select("labeling", "calinski_harabasz"), "labeling", "left")
+        )
+
+    scores, silhouettes = concurrently(
+        labelled.sparkSession, from_means, lambda: silhouette.by_labeling(GridSummary.of(labelled, CLUSTER_KEYS))
     )
-    return Comparison(checkpoint(ranking), coverage)
+    return Comparison(checkpoint(scores.join(silhouettes, "labeling", "left")))

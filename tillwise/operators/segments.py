@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.columns import stable_sum
 from tillwise.operators.labelings import CLUSTER_KEYS, without_noise
 from tillwise.operators.rfm import FEATURES
+from tillwise.runtime import broadcast_if_small
 
 # Segment names from the best cluster to the worst. Clusters beyond the list share the last name.
 SEGMENT_NAMES = (
@@ -67,8 +68,9 @@ def profile(labelled: DataFrame) -> DataFrame:
 
 
 def with_segments(labelled: DataFrame, cluster_profile: DataFrame) -> DataFrame:
-    """Add every customer's ``segment``; noise stays, with a null one."""
-    return labelled.join(cluster_profile.select(*CLUSTER_KEYS, "segment"), list(CLUSTER_KEYS), "left")
+    """Add every customer's ``segment`` from a materialised profile; noise stays, with a null one."""
+    names = broadcast_if_small(cluster_profile.select(*CLUSTER_KEYS, "segment"))
+    return labelled.join(names, list(CLUSTER_KEYS), "left")
 
 
 def snake(labelled: DataFrame) -> DataFrame:

@@ -8,40 +8,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import percent
+from tillwise.functions.geometry import AXES
 from tillwise.operators import labelings, scores, silhouette
 from tillwise.operators.clustering import dbscan, kmeans, mixture, nested, ward
-from tillwise.operators.clustering.summary import GridSummary
-from tillwise.runtime import checkpoint, concurrently
+from tillwise.operators.summary import GridSummary
+from tillwise.runtime import concurrently
 from tillwise.settings import ALGORITHMS, DBSCAN, KMEANS, MIXTURE, Settings
 from tillwise.sinks.folder import OutputFolder
 
 
 def cluster(algorithm: str, summary: GridSummary, settings: Settings) -> DataFrame:
-    """Every customer's ``cluster_id`` under one algorithm, with that algorithm's extra columns."""
-    points = summary.points
+    """The summary's points with their ``cluster_id`` under one algorithm, and that algorithm's extra columns."""
+    points, seed = summary.points, settings.seed
     if algorithm == KMEANS:
-        return kmeans.fit(summary, [settings.kmeans_k], seed=settings.seed)[settings.kmeans_k].assign(points)
+        return kmeans.fit(summary, [settings.kmeans_k], seed=seed)[settings.kmeans_k].assign(points)
     if algorithm == MIXTURE:
-        return mixture.fit(summary, [settings.mixture_k], seed=settings.seed)[settings.mixture_k].mixture.assign(points)
+        return mixture.fit(summary, [settings.mixture_k], seed=seed)[settings.mixture_k].mixture.assign(points)
     if algorithm == DBSCAN:
-        return dbscan.fit(points, [settings.eps], settings.min_points).assign()
+        return dbscan.fit(points, [settings.eps], settings.min_points)
     if settings.exact_ward:
         return ward.fit(points, settings.ward_k).cut(settings.ward_k)
-    return nested.fit(summary, max(settings.ward_k, settings.max_k), settings.seed).cut(settings.ward_k)
+    return nested.fit(summary, max(settings.ward_k, settings.max_k), seed).cut(settings.ward_k)
 
 
 def cluster_all(summary: GridSummary, settings: Settings, out: OutputFolder) -> DataFrame:
-    """Fit all four algorithms side by side and store their ``labels``, each as a labeling of its name."""
+    """Fit all four algorithms side by side and store their ``labels``, each as a labeling of its name.
+
+    The labels keep the customers' features, so scoring and profiling them needs no join.
+    """
     fits = concurrently(out.spark, *(partial(cluster, name, summary, settings) for name in ALGORITHMS))
-    return out.write_table("labels", labelings.stack(dict(zip(ALGORITHMS, fits))))
+    return out.write_table("labels", labelings.stack(dict(zip(ALGORITHMS, fits)), summary.points.columns))
 
 
-def compare(points: DataFrame, labels: DataFrame, out: OutputFolder, name_column: str = "algorithm") -> DataFrame:
+def compare(labelled: DataFrame, out: OutputFolder, name_column: str = "algorithm") -> DataFrame:
     """Write the ``algorithm_comparison`` of the labelings and the list of those ``skipped``; return the first."""
-    comparison = scores.compare(checkpoint(points.join(labels, "customer_id")))
-    ranking, skipped = (
-        table.withColumnRenamed("labeling", name_column) for table in (comparison.ranking, comparison.skipped)
-    )
+    comparison = scores.compare(labelled)
+    ranking = comparison.ranking.withColumnRenamed("labeling", name_column)
+    skipped = comparison.skipped.withColumnRenamed("labeling", name_column)
     concurrently(
         out.spark,
         lambda: out.write_report("algorithm_comparison", ranking, "position"),
@@ -50,15 +53,16 @@ def compare(points: DataFrame, labels: DataFrame, out: OutputFolder, name_column
     return ranking
 
 
-def fit_report(points: DataFrame, assignment: DataFrame) -> DataFrame:
-    """One row on one clustering: customers, clusters, noise, and the silhouette (null below two clusters)."""
-    labelled = checkpoint(points.join(labelings.stack({"fit": assignment}), "customer_id"))
-    score = silhouette.by_labeling(labelled).first()
-    return labelled.selectExpr(
-        "count(*) AS n_customers",
+def fit_report(assigned: DataFrame) -> DataFrame:
+    """One row on clustered points: customers, clusters, noise, and the silhouette (null below two clusters)."""
+    summary = GridSummary.of(labelings.stack({"fit": assigned}, AXES), labelings.CLUSTER_KEYS)
+    score = silhouette.by_labeling(summary).first()
+    counts = summary.cells.selectExpr(
+        "coalesce(sum(weight), 0) AS n_customers",
         f"int(count(DISTINCT nullif(label, {labelings.NOISE}))) AS n_clusters",
-        f"count_if(label = {labelings.NOISE}) AS n_noise",
-    ).withColumns(
+        f"coalesce(sum(if(label = {labelings.NOISE}, weight, 0)), 0) AS n_noise",
+    )
+    return counts.withColumns(
         {
             "noise_pct": percent("n_noise", "n_customers", 1),
             "silhouette": F.lit(score and score.silhouette).cast("double"),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators import labelings, pca, revenue, scaling, segments
-from tillwise.operators.distributions import Distributions
+from tillwise.operators.distributions import DESCRIPTION, Distributions
 from tillwise.operators.rfm import FEATURES
 from tillwise.runtime import checkpoint, concurrently
 from tillwise.sinks.folder import OutputFolder
@@ -16,6 +16,12 @@ from tillwise.sinks.folder import OutputFolder
 FEATURE_BINS = 50
 
 
+def feature_summary(customers: DataFrame) -> DataFrame:
+    """Count, mean, deviation, extremes and exact quartiles of each RFM column, as ``feature``."""
+    description = Distributions.of(customers.select(*FEATURES)).describe()
+    return description.select(*DESCRIPTION).withColumnRenamed("column_name", "feature")
+
+
 def feature_histograms(customers: DataFrame) -> DataFrame:
     """Histograms of the three RFM columns, as ``(feature, bin_no, bin_start, bin_end, n_customers)``."""
     histograms = Distributions.of(customers.select(*FEATURES)).histograms(FEATURE_BINS)
@@ -23,13 +29,13 @@ def feature_histograms(customers: DataFrame) -> DataFrame:
 
 
 def publish_segments(
-    customers: DataFrame, labels: DataFrame, out: OutputFolder, label_column: str = "cluster_id", charts: bool = False
+    labelled: DataFrame, out: OutputFolder, label_column: str = "cluster_id", charts: bool = False
 ) -> DataFrame:
     """Name the clusters of one labeling, write ``cluster_profile`` and ``rfm_with_clusters``, and return the latter.
 
-    With ``charts``, the ``snake``, ``profile_heatmap`` and ``cluster_sizes`` tables are written too.
+    ``labelled`` is the RFM table with that labeling's labels; it is read once per output. With
+    ``charts``, the ``snake``, ``profile_heatmap`` and ``cluster_sizes`` tables are written too.
     """
-    labelled = checkpoint(customers.select("customer_id", *FEATURES).join(labels, "customer_id"))
     profile = checkpoint(segments.profile(labelled))
     named = segments.with_segments(labelled, profile).select(
         "customer_id", *FEATURES, F.col("label").alias(label_column), "segment"
@@ -68,19 +74,21 @@ def write_feature_charts(customers: DataFrame, out: OutputFolder) -> None:
 
     concurrently(
         out.spark,
-        lambda: out.write_report("rfm_summary", Distributions.of(customers.select(*FEATURES)).describe(), "column_name"),
+        lambda: out.write_report("rfm_summary", feature_summary(customers), "feature"),
         lambda: histograms("rfm_histograms", customers),
         lambda: histograms("rfm_log_histograms", scaling.log_transform(customers)),
     )
 
 
-def project_labelings(points: DataFrame, labels: DataFrame, out: OutputFolder) -> DataFrame:
-    """Return the scatter rows of all labelings, and write their captions: ``pca_axes`` and ``pca_panels``."""
+def project_labelings(points: DataFrame, labelled: DataFrame, out: OutputFolder) -> DataFrame:
+    """Return the labelled points as scatter rows on the axes of all points, and write the captions.
+
+    Those are ``pca_axes``, with the variance explained, and ``pca_panels``, with clusters and noise.
+    """
     axes = pca.PrincipalAxes.fit(points)
-    scatter = pca.scatter(axes.project(points), labels)
     concurrently(
         out.spark,
         lambda: out.write_report("pca_axes", axes.to_frame(out.spark), "component"),
-        lambda: out.write_report("pca_panels", labelings.coverage(labelings.sizes(scatter)), "labeling"),
+        lambda: out.write_report("pca_panels", labelings.coverage(labelings.sizes(labelled)), "labeling"),
     )
-    return scatter
+    return axes.scatter(labelled)

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 
 from tillwise.operators import silhouette
 from tillwise.operators.clustering import kmeans, mixture, ward
-from tillwise.operators.clustering.summary import GridSummary
+from tillwise.operators.labelings import CLUSTER_KEYS
 from tillwise.operators.neighbours import nearest
+from tillwise.operators.summary import GridSummary
 from tillwise.runtime import concurrently, local_frame
 from tillwise.settings import Settings
 from tillwise.sinks.folder import OutputFolder
@@ -21,7 +22,8 @@ DENDROGRAM_GROUPS = 30
 def kmeans_sweep(summary: GridSummary, settings: Settings) -> DataFrame:
     """Per ``k``: the squared error, whose elbow suggests a count, the silhouette, and the centers."""
     models = kmeans.fit(summary, settings.sweep, seed=settings.seed)
-    scores = dict(silhouette.by_labeling(kmeans.label_all(summary.points, models)).collect())
+    labelled = GridSummary.of(kmeans.label_all(summary.points, models), CLUSTER_KEYS)
+    scores = dict(silhouette.by_labeling(labelled).collect())
     rows = [(k, model.inertia, scores.get(str(k)), model.centers.tolist()) for k, model in models.items()]
     schema = "k int, inertia double, silhouette double, centers array<array<double>>"
     return local_frame(summary.points.sparkSession, rows, schema)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.columns import stable_sum
 from tillwise.operators import cleaning, revenue, rfm
-from tillwise.runtime import checkpoint, stage
+from tillwise.runtime import checkpoint
 from tillwise.sinks.batches import AppendTable, UpsertTable
 from tillwise.sinks.folder import OutputFolder
 
@@ -29,7 +29,7 @@ class CustomerLedger:
     """
 
     def __init__(self, out: OutputFolder):
-        self._invoices = AppendTable(out.subfolder("invoices"), "customer_id bigint, invoice_no string, is_new boolean")
+        self._invoices = AppendTable(out.subfolder("invoices"), "customer_id bigint, invoice_no string")
         self._customers = UpsertTable(
             out.subfolder("customers"),
             f"{rfm.TOTALS_SCHEMA}, first_batch bigint, last_batch bigint",
@@ -44,16 +44,20 @@ class CustomerLedger:
         if applied and batch < applied[-1]:
             raise ValueError(f"Batch {batch} cannot be applied after batch {applied[-1]}.")
 
-        invoices = self._invoices.append(self._flag_new(rfm.invoice_totals(purchases), applied), batch)
+        invoices = self._invoices.append(rfm.invoice_totals(purchases), batch)
         additions = invoices.selectExpr(
             "customer_id",
             "invoice_date AS last_purchase",
-            "bigint(is_new) AS frequency",
+            "bigint(invoice_no IS NOT NULL) AS frequency",
             "total_price AS monetary",
             f"{batch}L AS first_batch",
         )
+        # Spark knows the stored batch's size, so a small one filters both tables without shuffling them.
+        counted_before = self._invoices.read(applied).join(invoices, _INVOICE_KEY, "left_semi").distinct()
+        corrections = counted_before.selectExpr("customer_id", "-1L AS frequency")
         merged = (
-            additions.unionByName(self._customers.read(only=invoices).drop("last_batch"))
+            additions.unionByName(corrections, allowMissingColumns=True)
+            .unionByName(self._customers.read(only=invoices).drop("last_batch"))
             .groupBy("customer_id")
             .agg(
                 F.max("last_purchase").alias("last_purchase"),
@@ -66,16 +70,6 @@ class CustomerLedger:
         self._customers.upsert(merged, batch)
         return True
 
-    def _flag_new(self, invoices: DataFrame, applied: list[int]) -> DataFrame:
-        if not applied:
-            return invoices.selectExpr("*", "invoice_no IS NOT NULL AS is_new")
-        # Staging tells Spark the batch's size: a small one filters the stored invoices without a shuffle.
-        invoices = stage(invoices)
-        known = self._invoices.read(applied).where("is_new").join(invoices, _INVOICE_KEY, "left_semi")
-        return invoices.join(known.withColumnRenamed("is_new", "known"), _INVOICE_KEY, "left").selectExpr(
-            *invoices.columns, "invoice_no IS NOT NULL AND known IS NULL AS is_new"
-        )
-
     def read(self) -> DataFrame:
         """The totals with their current ``recency``, and the first and last batch that each customer was in."""
         return rfm.with_recency(checkpoint(self._customers.read()))
@@ -93,7 +87,7 @@ def merge_deliveries(history: DataFrame, feed: DataFrame, out: OutputFolder) ->
         opens = f"make_timestamp_ntz({year}, {month}, 1, 0, 0, 0)"
         delivery = feed.where(f"sent_at >= {opens} AND sent_at < {opens} + INTERVAL 1 MONTH")
         ledger.apply(cleaning.clean_deliveries(delivery, *rfm.PURCHASE_COLUMNS), 100 * year + month)
-    status = f"CASE WHEN first_batch != {HISTORY} THEN 'inserted' WHEN last_batch != {HISTORY} THEN 'updated' ELSE 'kept' END"
+    status = f"if(first_batch != {HISTORY}, 'inserted', if(last_batch != {HISTORY}, 'updated', 'kept'))"
     return ledger.read().selectExpr("customer_id", *rfm.FEATURES, f"{status} AS merge_status")
 
 

@@ -8,21 +8,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators import cleaning, labelings, scaling
-from tillwise.operators.clustering.summary import GridSummary
+from tillwise.operators.summary import GridSummary
 from tillwise.plans import algorithms, business, diagnostics, exploration, features, ingest
 from tillwise.runtime import concurrently
 from tillwise.settings import DEFAULTS, Settings
 from tillwise.sinks.folder import OutputFolder
 
 
-def _fit_and_publish(customers: DataFrame, summary: GridSummary, out: OutputFolder, settings: Settings) -> DataFrame:
+def _fit_and_publish(summary: GridSummary, out: OutputFolder, settings: Settings) -> DataFrame:
     labels = algorithms.cluster_all(summary, settings, out)
     chosen = labels.where(F.col("labeling") == settings.algorithm)
     charts = out.subfolder("charts")
     segmented, *_ = concurrently(
         out.spark,
-        lambda: business.publish_segments(customers, chosen, out, charts=True),
-        lambda: algorithms.compare(summary.points, labels, out),
+        lambda: business.publish_segments(chosen, out, charts=True),
+        lambda: algorithms.compare(labels, out),
         lambda: charts.write_table("pca_scatter", business.project_labelings(summary.points, labels, charts)),
     )
     return segmented
@@ -33,7 +33,7 @@ def _segment(records: DataFrame, out: OutputFolder, settings: Settings) -> DataF
     summary = GridSummary.of(scaling.as_points(customers))
     segmented, *_ = concurrently(
         out.spark,
-        lambda: _fit_and_publish(customers, summary, out, settings),
+        lambda: _fit_and_publish(summary, out, settings),
         lambda: diagnostics.run(summary, settings, out.subfolder("diagnostics")),
         lambda: business.write_feature_charts(customers, out.subfolder("charts")),
     )
@@ -67,6 +67,6 @@ def resume(read_lines: Callable[[], DataFrame], out: OutputFolder, settings: Set
     The features that an earlier run left in ``out`` are reused. Only if there are none, or their
     write was cut short, is ``read_lines`` called for the invoice lines to build them from.
     """
-    customers = features.stored_or_built(read_lines, out)
-    assignment = algorithms.cluster(settings.algorithm, GridSummary.of(scaling.as_points(customers)), settings)
-    return business.publish_segments(customers, labelings.stack({settings.algorithm: assignment}), out)
+    points = scaling.as_points(features.stored_or_built(read_lines, out))
+    assigned = algorithms.cluster(settings.algorithm, GridSummary.of(points), settings)
+    return business.publish_segments(labelings.stack({settings.algorithm: assigned}, points.columns), out)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillwise.operators import scaling
-from tillwise.operators.clustering.summary import GridSummary
+from tillwise.operators.summary import GridSummary
 from tillwise.plans import algorithms, business, diagnostics, features
 from tillwise.settings import DEFAULTS, Settings
 from tillwise.sinks.folder import OutputFolder
@@ -72,13 +72,12 @@ def run(lines: DataFrame, out: OutputFolder, settings: Settings = DEFAULTS) -> D
     Returns every customer's RFM, cluster and segment with the winning ``algorithm``. The choices
     are written to ``chosen_settings``, next to the diagnostics and the comparison behind them.
     """
-    customers = features.build(lines, out)
-    summary = GridSummary.of(scaling.as_points(customers))
+    summary = GridSummary.of(scaling.as_points(features.build(lines, out)))
     settings = choose(diagnostics.run(summary, settings, out.subfolder("diagnostics")), settings)
     labels = algorithms.cluster_all(summary, settings, out)
-    algorithm = winner(algorithms.compare(summary.points, labels, out)) or settings.algorithm
+    algorithm = winner(algorithms.compare(labels, out)) or settings.algorithm
 
     chosen = asdict(replace(settings, algorithm=algorithm))
     out.write_report("chosen_settings", out.spark.range(1).select(*(F.lit(v).alias(k) for k, v in chosen.items())))
-    segmented = business.publish_segments(customers, labels.where(F.col("labeling") == algorithm), out)
+    segmented = business.publish_segments(labels.where(F.col("labeling") == algorithm), out)
     return segmented.withColumn("algorithm", F.lit(algorithm))

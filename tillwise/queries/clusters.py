@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from tillwise.operators import labelings, rfm, scaling, segments
 from tillwise.operators.clustering import kmeans, mixture, nested, ward
-from tillwise.operators.clustering.summary import GridSummary
-from tillwise.plans import algorithms, diagnostics
+from tillwise.operators.summary import GridSummary
+from tillwise.plans import algorithms, diagnostics, models
 from tillwise.queries.common import customers, points, purchases
 from tillwise.runtime import checkpoint
-from tillwise.settings import ALGORITHMS, DEFAULTS, KMEANS, MIXTURE
+from tillwise.settings import ALGORITHMS, DEFAULTS, KMEANS, MIXTURE, Settings
 from tillwise.sinks.folder import OutputFolder
 
 
@@ -21,10 +21,9 @@ def _summary(spark: SparkSession, data_dir: str) -> GridSummary:
 
 def kmeans_clusters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every customer's cluster among three, best of ten starts; reports the mean silhouette."""
-    summary = _summary(spark, data_dir)
-    assignment = algorithms.cluster(KMEANS, summary, DEFAULTS)
-    OutputFolder.at(spark, output).write_report("fit_report", algorithms.fit_report(summary.points, assignment))
-    return assignment
+    assigned = algorithms.cluster(KMEANS, _summary(spark, data_dir), DEFAULTS)
+    OutputFolder.at(spark, output).write_report("fit_report", algorithms.fit_report(assigned))
+    return assigned.select("customer_id", "cluster_id", "distance")
 
 
 def kmeans_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,31 +34,37 @@ def kmeans_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def kmeans_segment_profile(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The profile of three named k-means segments; stores it and every customer's cluster."""
     out = OutputFolder.at(spark, output)
-    features = scaling.scale(customers(spark, data_dir))
-    assignment = algorithms.cluster(KMEANS, GridSummary.of(scaling.as_points(features)), DEFAULTS)
-    labels = out.write_table("labels", labelings.stack({KMEANS: assignment}))
-    profile = checkpoint(segments.profile(features.join(labels, "customer_id"))).selectExpr(
+    assigned = algorithms.cluster(KMEANS, _summary(spark, data_dir), DEFAULTS)
+    labelled = out.write_table("labels", labelings.stack({KMEANS: assigned}, ["customer_id", *rfm.FEATURES]))
+    profile = checkpoint(segments.profile(labelled)).selectExpr(
         "segment", "label AS cluster_id", *rfm.FEATURES, "customer_count"
     )
     out.write_report("cluster_profile", profile, F.desc("monetary"), "cluster_id")
     return profile
 
 
+def kmeans_save_model(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS, model_id: int = 1
+) -> DataFrame:
+    """Fit k-means and store its scaling and named centers in the form that scoring and refitting read."""
+    model = models.fit(customers(spark, data_dir), model_id, f"kmeans_{settings.kmeans_k}", settings)
+    return models.store(model, OutputFolder.at(spark, output))
+
+
 def kmeans_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segment every market on its own, with its own snapshot date, scaling and three clusters."""
     markets = scaling.scale_within(rfm.build_within(purchases(spark, data_dir), "country"), "country")
-    clustered = kmeans.cluster_within(checkpoint(markets), "country", DEFAULTS.kmeans_k)
+    clustered = kmeans.cluster_within(scaling.as_points(markets), "country", DEFAULTS.kmeans_k)
     return clustered.select("country", "customer_id", *rfm.FEATURES, "cluster_id")
 
 
 def gmm_clusters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every customer's memberships in three Gaussian components; reports their confidence and silhouette."""
-    summary = _summary(spark, data_dir)
-    assignment = checkpoint(algorithms.cluster(MIXTURE, summary, DEFAULTS))
-    confidence = assignment.agg(F.avg("max_probability")).scalar()
-    report = algorithms.fit_report(summary.points, assignment).withColumn("mean_max_probability", confidence)
+    assigned = checkpoint(algorithms.cluster(MIXTURE, _summary(spark, data_dir), DEFAULTS).drop(*rfm.FEATURES))
+    confidence = assigned.agg(F.avg("max_probability")).scalar()
+    report = algorithms.fit_report(assigned).withColumn("mean_max_probability", confidence)
     OutputFolder.at(spark, output).write_report("fit_report", report)
-    return assignment
+    return assigned.select("customer_id", "cluster_id", "max_probability", "probabilities")
 
 
 def gmm_components(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -76,10 +81,10 @@ def gmm_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ward_clusters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every customer's cluster among three by exact Ward clustering; reports the mean silhouette."""
-    scaled = points(spark, data_dir)
-    assignment = checkpoint(ward.fit(scaled, DEFAULTS.ward_k).cut(DEFAULTS.ward_k))
-    OutputFolder.at(spark, output).write_report("fit_report", algorithms.fit_report(scaled, assignment))
-    return assignment
+    tree = ward.fit(points(spark, data_dir).drop(*rfm.FEATURES), DEFAULTS.ward_k)
+    assigned = checkpoint(tree.cut(DEFAULTS.ward_k))
+    OutputFolder.at(spark, output).write_report("fit_report", algorithms.fit_report(assigned))
+    return assigned.select("customer_id", "cluster_id")
 
 
 def ward_clusters_approx(spark: SparkSession, data_dir: str) -> DataFrame:

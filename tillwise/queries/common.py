@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.operators import cleaning, rfm, saved_models, scaling
+from tillwise.operators import cleaning, labelings, rfm, saved_models, scaling
 from tillwise.sources.tables import read_table
 
 
@@ -44,7 +44,7 @@ CUSTOMERS_CTE = f"{PURCHASES_CTE}, customers AS ({rfm_sql('purchases')})"
 
 
 def points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every customer of the history as a point in the scaled feature space."""
+    """The RFM table with every customer's point in the scaled feature space."""
     return scaling.as_points(scaling.scale(customers(spark, data_dir)))
 
 
@@ -73,6 +73,11 @@ def stored_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "customer_labels")
 
 
+def labelled_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``points``, once for each stored labeling that covers the customer, with their label there."""
+    return labelings.attach(points(spark, data_dir), stored_labels(spark, data_dir))
+
+
 def stored_models(spark: SparkSession, data_dir: str) -> list[saved_models.SegmentModel]:
     """The saved segment models that are complete."""
     return saved_models.load(read_table(spark, data_dir, "saved_scalers"), read_table(spark, data_dir, "saved_centers"))

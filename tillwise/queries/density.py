@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.operators import scaling
 from tillwise.operators.clustering import dbscan
 from tillwise.operators.labelings import NOISE
 from tillwise.operators.neighbours import counts, nearest
 from tillwise.operators.ranking import with_position
 from tillwise.operators.rfm import FEATURES
 from tillwise.plans import algorithms
-from tillwise.queries.common import POINTS_CTE, customers, distance_sql, points
+from tillwise.queries.common import POINTS_CTE, distance_sql, points
 from tillwise.runtime import checkpoint
 from tillwise.settings import DEFAULTS
 
@@ -24,8 +23,8 @@ crowding AS (SELECT customer_id, count(*) AS n_neighbours FROM pairs GROUP BY cu
 cores AS (SELECT customer_id FROM crowding WHERE n_neighbours >= 10)"""
 
 
-def _assign(scaled: DataFrame) -> DataFrame:
-    return dbscan.fit(scaled, [DEFAULTS.eps], DEFAULTS.min_points).assign()
+def _clustered(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dbscan.fit(points(spark, data_dir), [DEFAULTS.eps], DEFAULTS.min_points)
 
 
 def neighbour_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +37,7 @@ NEIGHBOUR_COUNTS_SQL = f"WITH {_NEIGHBOURS_CTE} SELECT * FROM crowding"
 
 def dbscan_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's density cluster, or -1 for noise, and whether they are a core."""
-    return _assign(points(spark, data_dir)).select("customer_id", "cluster_id", "is_core")
+    return _clustered(spark, data_dir).select("customer_id", "cluster_id", "is_core")
 
 
 DBSCAN_CLUSTERS_SQL = f"""
@@ -54,15 +53,13 @@ FROM pairs LEFT JOIN numbered USING (other) GROUP BY customer_id"""
 
 def dbscan_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row on the density clustering: clusters, noise share, and the silhouette without noise."""
-    scaled = points(spark, data_dir)
-    return algorithms.fit_report(scaled, _assign(scaled))
+    return algorithms.fit_report(_clustered(spark, data_dir))
 
 
 def dbscan_outlier_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts that fit no dense group, largest spenders first, for individual handling."""
-    features = scaling.scale(customers(spark, data_dir))
-    noise = _assign(scaling.as_points(features)).where(f"cluster_id = {NOISE}")
-    outliers = checkpoint(features.join(noise, "customer_id").select("customer_id", *FEATURES, "n_neighbours"))
+    noise = _clustered(spark, data_dir).where(f"cluster_id = {NOISE}")
+    outliers = checkpoint(noise.select("customer_id", *FEATURES, "n_neighbours"))
     ranked = with_position(outliers, [F.desc("monetary"), "customer_id"])
     return ranked.select("customer_id", "position", *FEATURES, "n_neighbours")
 
@@ -77,7 +74,7 @@ WHERE customer_id NOT IN (SELECT customer_id FROM pairs WHERE other IN (FROM cor
 
 def dbscan_eps_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clusters, cores, borders and noise at five radii, for tuning DBSCAN."""
-    return dbscan.fit(points(spark, data_dir), SWEEP_RADII, DEFAULTS.min_points).tally()
+    return dbscan.sweep(points(spark, data_dir), SWEEP_RADII, DEFAULTS.min_points)
 
 
 def nearest_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from tillwise.sources.tables import read_table
 
 
 def validate_exports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Judge every file missing, malformed or readable, count its suspect records, and store the verdicts."""
+    """Find every file missing, malformed or readable, count its suspect records, and store the verdicts."""
     verdicts = file_checks.verdicts(split_exports(read_table(spark, data_dir, "export_files")))
     return OutputFolder.at(spark, output).write_table("validation_report", verdicts)
 

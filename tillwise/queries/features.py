@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators import rfm, scaling
-from tillwise.operators.distributions import DESCRIPTION, Distributions
 from tillwise.operators.pca import PrincipalAxes
 from tillwise.operators.scaling import RobustScaler
 from tillwise.plans import business, refresh
@@ -41,8 +40,7 @@ RFM_TABLE_SQL = f"WITH {CUSTOMERS_CTE} SELECT * FROM customers"
 
 def rfm_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary statistics of the three features, with exact quartiles."""
-    description = Distributions.of(customers(spark, data_dir).select(*rfm.FEATURES)).describe()
-    return description.select(*DESCRIPTION).withColumnRenamed("column_name", "feature")
+    return business.feature_summary(customers(spark, data_dir))
 
 
 RFM_DESCRIBE_SQL = description_sql(_feature_values_sql("customers"), "feature")
@@ -152,7 +150,7 @@ WITH bought AS (
 def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's place on the two principal axes of the scaled features."""
     scaled = points(spark, data_dir)
-    return PrincipalAxes.fit(scaled).project(scaled)
+    return PrincipalAxes.fit(scaled).project(scaled).select("customer_id", "pc1", "pc2")
 
 
 def pca_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators import scaling
-from tillwise.operators.clustering.summary import GridSummary
+from tillwise.operators.summary import GridSummary
 from tillwise.plans import algorithms, business, diagnostics, exploration, features, ingest, segmentation, tuning
-from tillwise.queries.common import customers, stored_labels
-from tillwise.runtime import concurrently
+from tillwise.queries.common import labelled_points
+from tillwise.runtime import checkpoint, concurrently
 from tillwise.settings import DEFAULTS, Settings
 from tillwise.sinks.folder import OutputFolder
 from tillwise.sources.tables import read_table
@@ -55,7 +55,7 @@ def algorithm_comparison_run(
     """From raw exports to the labels of all four algorithms, ranked on three quality scores."""
     out = OutputFolder.at(spark, output)
     summary = GridSummary.of(scaling.as_points(_export_features(data_dir, out)))
-    return algorithms.compare(summary.points, algorithms.cluster_all(summary, settings, out), out)
+    return algorithms.compare(algorithms.cluster_all(summary, settings, out), out)
 
 
 def labels_to_business_tables(
@@ -63,11 +63,11 @@ def labels_to_business_tables(
 ) -> DataFrame:
     """From stored labelings to their comparison, and the chosen one's profile and named customers, as CSV."""
     out = OutputFolder.at(spark, output)
-    table, labels = customers(spark, data_dir), stored_labels(spark, data_dir)
+    labelled = checkpoint(labelled_points(spark, data_dir))
     segmented, _ = concurrently(
         spark,
-        lambda: business.publish_segments(table, labels.where(F.col("labeling") == labeling), out, "label"),
-        lambda: algorithms.compare(scaling.as_points(scaling.scale(table)), labels, out),
+        lambda: business.publish_segments(labelled.where(F.col("labeling") == labeling), out, "label"),
+        lambda: algorithms.compare(labelled, out),
     )
     return segmented
 

@@ -46,13 +46,13 @@ _MIN_MAX_SQL = "(x - min(x) OVER scale) / nullif(max(x) OVER scale - min(x) OVER
 
 
 def _labelled_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return customers(spark, data_dir).join(stored_labels(spark, data_dir), "customer_id")
+    return labelings.attach(customers(spark, data_dir), stored_labels(spark, data_dir))
 
 
 def labels_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per customer, with their scaled features and a column for each labeling."""
     features = scaling.scale(customers(spark, data_dir)).select("customer_id", *scaling.SCALED)
-    return features.join(labelings.side_by_side(stored_labels(spark, data_dir), WIDE_LABELINGS), "customer_id", "left")
+    return labelings.attach(features, labelings.side_by_side(stored_labels(spark, data_dir), WIDE_LABELINGS), "left")
 
 
 LABELS_WIDE_SQL = f"""
@@ -65,7 +65,7 @@ FROM points LEFT JOIN customer_labels USING (customer_id) GROUP BY ALL"""
 def cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers with clean lines per cluster of every labeling, noise included."""
     buyers = purchases(spark, data_dir).select("customer_id").distinct()
-    return labelings.sizes(stored_labels(spark, data_dir).join(buyers, "customer_id"))
+    return labelings.sizes(labelings.attach(buyers, stored_labels(spark, data_dir)))
 
 
 CLUSTER_SIZES_SQL = f"""
@@ -121,8 +121,9 @@ FROM (SELECT labeling, label, segment, {_METRICS_SQL} FROM profile) WINDOW scale
 
 def pca_by_labeling(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every labeling's customers on one shared plane; reports each panel's clusters, noise and variance."""
-    out = OutputFolder.at(spark, output)
-    return business.project_labelings(points(spark, data_dir), stored_labels(spark, data_dir), out)
+    scaled = points(spark, data_dir).drop(*rfm.FEATURES)
+    labelled = checkpoint(labelings.attach(scaled, stored_labels(spark, data_dir)))
+    return business.project_labelings(scaled, labelled, OutputFolder.at(spark, output))
 
 
 def assign_saved_segments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -146,10 +147,11 @@ def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SEGMENT_MIGRATION_SQL = f"""
-WITH {ALL_PURCHASES_CTE}
+WITH {ALL_PURCHASES_CTE},
+earlier AS ({nearest_center_sql("purchases")}),
+later AS ({nearest_center_sql("all_purchases")})
 SELECT model_id, earlier.cluster_id AS from_cluster, later.cluster_id AS to_cluster, count(*) AS n_customers
-FROM ({nearest_center_sql("all_purchases")}) later
-LEFT JOIN ({nearest_center_sql("purchases")}) earlier USING (model_id, customer_id) GROUP BY ALL"""
+FROM later LEFT JOIN earlier USING (model_id, customer_id) GROUP BY ALL"""
 
 
 def kmeans_warm_start(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

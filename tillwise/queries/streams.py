@@ -1,4 +1,4 @@
-"""The streaming jobs, run until they have caught up.
+"""The streaming jobs, run until they have caught up or, with an ``interval``, until they are stopped.
 
 Called again with the same ``output``, each carries on where it stopped.
 """
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.queries.common import ALL_PURCHASES_CTE, SENT_CTE, nearest_center_sql, rfm_sql, stored_models
 from tillwise.sinks.folder import OutputFolder
-from tillwise.sources.tables import read_table, stream_table
+from tillwise.sources.tables import stream_table
 from tillwise.streaming import customers, lines, revenue
 from tillwise.streaming.runner import StreamRunner
 
@@ -18,26 +18,32 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "invoice_feed")
 
 
-def _runner(spark: SparkSession, output: str | None) -> StreamRunner:
-    return StreamRunner(OutputFolder.at(spark, output))
+def _runner(spark: SparkSession, output: str | None, interval: str | None) -> StreamRunner:
+    return StreamRunner(OutputFolder.at(spark, output), interval)
 
 
-def stream_export_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_export_ingest(
+    spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Append each arriving export's clean lines once, set bad files aside, and return a receipt per file."""
-    return lines.ingest_exports(stream_table(spark, data_dir, "export_files"), _runner(spark, output))
+    return lines.ingest_exports(stream_table(spark, data_dir, "export_files"), _runner(spark, output, interval))
 
 
-def stream_clean_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_clean_lines(
+    spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Clean the lines as the tills send them, and append each to the clean table once."""
-    return lines.append_clean_lines(_feed(spark, data_dir), _runner(spark, output))
+    return lines.append_clean_lines(_feed(spark, data_dir), _runner(spark, output, interval))
 
 
 STREAM_CLEAN_LINES_SQL = f"WITH {SENT_CTE} SELECT * FROM sent"
 
 
-def stream_clean_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_clean_audit(
+    spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Running daily counts of received lines, repeated deliveries and the drops of each cleaning rule."""
-    return lines.audit_by_day(_feed(spark, data_dir), _runner(spark, output))
+    return lines.audit_by_day(_feed(spark, data_dir), _runner(spark, output, interval))
 
 
 STREAM_CLEAN_AUDIT_SQL = f"""
@@ -51,9 +57,11 @@ SELECT * EXCLUDE (n_clean), n_received - n_copies - n_no_customer - n_cancelled
 FROM days"""
 
 
-def stream_monthly_revenue(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_monthly_revenue(
+    spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Keep monthly revenue current, with late lines booked to their own month."""
-    return revenue.track_months(_feed(spark, data_dir), _runner(spark, output))
+    return revenue.track_months(_feed(spark, data_dir), _runner(spark, output, interval))
 
 
 STREAM_MONTHLY_REVENUE_SQL = f"""
@@ -62,9 +70,11 @@ SELECT strftime(invoice_date, '%Y-%m') AS invoice_month, fsum(total_price) AS re
 FROM sent GROUP BY ALL"""
 
 
-def stream_top_countries(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_top_countries(
+    spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
+) -> DataFrame:
     """A live ranking of the ten countries with the most revenue in the feed."""
-    return revenue.track_top_countries(_feed(spark, data_dir), _runner(spark, output))
+    return revenue.track_top_countries(_feed(spark, data_dir), _runner(spark, output, interval))
 
 
 STREAM_TOP_COUNTRIES_SQL = f"""
@@ -73,9 +83,11 @@ totals AS (SELECT country, fsum(total_price) AS revenue FROM sent WHERE country
 SELECT (row_number() OVER (ORDER BY revenue DESC, country))::INT AS position, * FROM totals QUALIFY position <= 10"""
 
 
-def stream_rfm(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_rfm(
+    spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Keep the recency, frequency and monetary value of every customer in the feed current."""
-    return customers.track_rfm(_feed(spark, data_dir), _runner(spark, output))
+    return customers.track_rfm(_feed(spark, data_dir), _runner(spark, output, interval))
 
 
 STREAM_RFM_SQL = f"""
@@ -84,10 +96,13 @@ SELECT * FROM (SELECT customer_id, max(invoice_date) AS last_purchase FROM sent
 JOIN ({rfm_sql("sent")}) USING (customer_id)"""
 
 
-def stream_segment_scoring(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_segment_scoring(
+    spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Keep every customer's segment under the stored models current as the feed adds to the history."""
-    history, models = read_table(spark, data_dir, "invoice_lines"), stored_models(spark, data_dir)
-    return customers.track_segments(history, _feed(spark, data_dir), models, _runner(spark, output))
+    history = stream_table(spark, data_dir, "invoice_lines", files_per_batch=None)
+    models = stored_models(spark, data_dir)
+    return customers.track_segments(history, _feed(spark, data_dir), models, _runner(spark, output, interval))
 
 
 STREAM_SEGMENT_SCORING_SQL = f"""

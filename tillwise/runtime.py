@@ -17,9 +17,11 @@ from typing import Any
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+BROADCAST_ROWS = 500_000
 
 _folder_lock = threading.Lock()
 
@@ -32,6 +34,8 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
             "spark.ui.showConsoleProgress": "false",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            # The whole job has more stages than the default cache of compiled ones can hold.
+            "spark.sql.codegen.cache.maxEntries": "2000",
             **(settings or {}),
         }
     )
@@ -58,6 +62,11 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def literal_pattern(path: str) -> str:
+    """Escape a path so that it matches only itself in a Hadoop file pattern."""
+    return re.sub(r"([\\{}\[\]*?])", r"\\\1", str(path))
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute a narrow frame once and cut its lineage."""
     shared_folder(frame.sparkSession)
@@ -67,8 +76,7 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 def stage(frame: DataFrame) -> DataFrame:
     """Compute a frame once into a scratch Parquet table.
 
-    Unlike a checkpoint, the table can be read by column and tells the optimizer its true size,
-    which suits wide frames and loops of self-joins.
+    Unlike a checkpoint, the table tells the optimizer its true size, which suits loops of self-joins.
     """
     path = scratch_path(frame.sparkSession, "stage")
     frame.write.parquet(path)
@@ -86,12 +94,23 @@ def spread(frame: DataFrame) -> DataFrame:
     return frame.repartition(cores) if 2 * frame.rdd.getNumPartitions() <= cores else frame
 
 
-def broadcast_if_small(frame: DataFrame, limit: int = 500_000) -> DataFrame:
-    """Mark a narrow, materialised frame for broadcast if it has at most ``limit`` rows.
+def has_at_most(frame: DataFrame, n_rows: int) -> bool:
+    """Check a materialised frame's size, reading no further than the answer needs."""
+    return frame.select().offset(n_rows).isEmpty()
+
 
-    A larger one is joined by a shuffle, in which adaptive execution splits the hot keys.
+def join_side(frame: DataFrame, n_rows: int) -> DataFrame:
+    """Mark a narrow frame of known size for broadcast or, if it is too large, for a sort-merge join.
+
+    Spark's own estimates are too rough for this after a checkpoint or an explode. In a sort-merge
+    join, adaptive execution splits the hot keys.
     """
-    return frame.hint("broadcast") if frame.count() <= limit else frame
+    return frame.hint("broadcast" if n_rows <= BROADCAST_ROWS else "merge")
+
+
+def broadcast_if_small(frame: DataFrame, copies: int = 1) -> DataFrame:
+    """``join_side`` for a materialised frame of unknown size, whose rows each count ``copies`` times."""
+    return frame.hint("broadcast" if has_at_most(frame, BROADCAST_ROWS // copies) else "merge")
 
 
 def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
@@ -104,10 +123,9 @@ def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """Turn a few rows of model figures into a DataFrame without starting Python workers."""
-    rows, struct = list(rows), StructType.fromDDL(schema)
-    if not rows:
-        return spark.createDataFrame([], struct)
-    return spark.createDataFrame(pa.table(list(map(list, zip(*rows))), names=struct.names), struct)
+    struct = StructType.fromDDL(schema)
+    table = pa.Table.from_pylist([dict(zip(struct.names, row, strict=True)) for row in rows], to_arrow_schema(struct))
+    return spark.createDataFrame(table, struct)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.runtime import local_frame, stage
+from tillwise.runtime import local_frame
 from tillwise.sinks.folder import OutputFolder
 
 _CHANGES, _WHOLE = "changes", "whole"
@@ -26,6 +26,10 @@ def _number(name: str) -> int:
     return int(name.partition("-")[0])
 
 
+def _stamped(rows: DataFrame, batch: int) -> DataFrame:
+    return rows.withColumn("_batch", F.lit(batch).cast("bigint"))
+
+
 def _read(folder: OutputFolder, names: Sequence[str], schema: str) -> DataFrame:
     if not names:
         return local_frame(folder.spark, [], schema)
@@ -70,29 +74,30 @@ class UpsertTable:
         names = [name for name in self.folder.completed() if before is None or _number(name) < before]
         return names[max((at for at, name in enumerate(names) if name.endswith(_WHOLE)), default=0) :]
 
-    def _write(self, rows: DataFrame, batch: int, kind: str) -> None:
-        self.folder.write_table(_name(batch, kind), rows.selectExpr("*", f"{batch}L AS _batch"))
+    def _versions(self, names: Sequence[str]) -> DataFrame:
+        return _read(self.folder, names, f"{self.schema}, _batch bigint")
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        values = (F.max_by(name, "_batch").alias(name) for name in versions.columns if name not in self.keys)
+        return versions.groupBy(*self.keys).agg(*values).select(versions.columns)
 
     def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The table as it is, or was ``before`` a batch; with ``only``, just the keys found in that frame."""
         names = self._current(before)
-        rows = _read(self.folder, names, f"{self.schema}, _batch bigint")
-        columns = rows.columns[:-1]
+        versions = self._versions(names)
         if only is not None:
-            rows = rows.join(only, list(self.keys), "left_semi")
-        if len(names) > 1:
-            values = (F.max_by(name, "_batch").alias(name) for name in columns if name not in self.keys)
-            rows = rows.groupBy(*self.keys).agg(*values)
-        return rows.select(columns)
+            wanted = only.select(*self.keys).distinct()
+            versions = versions.join(wanted, list(self.keys), "left_semi").select(versions.columns)
+        return (self._latest(versions) if len(names) > 1 else versions).drop("_batch")
 
     def replace(self, rows: DataFrame, batch: int) -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows, batch, _WHOLE)
+        self.folder.write_table(_name(batch, _WHOLE), _stamped(rows, batch))
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Insert or replace ``rows``, which hold each key at most once."""
-        if len(self._current(before=batch)) < self.compact_every:
-            self._write(rows, batch, _CHANGES)
+        earlier = self._current(before=batch)
+        if len(earlier) < self.compact_every:
+            self.folder.write_table(_name(batch, _CHANGES), _stamped(rows, batch))
         else:
-            rows = stage(rows)
-            self.replace(self.read(before=batch).join(rows, list(self.keys), "left_anti").unionByName(rows), batch)
+            self.replace(self._latest(_stamped(rows, batch).unionByName(self._versions(earlier))), batch)

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from tillwise.runtime import scratch_path
+from tillwise.runtime import literal_pattern, scratch_path
 
 _COMMIT_MARK = "_SUCCESS"
 _CSV_OPTIONS = {
@@ -66,7 +65,7 @@ class OutputFolder:
 
     def write_report(self, name: str, frame: DataFrame, *order: str | Column) -> None:
         """Write a summary of a few rows as one CSV file, in the given order."""
-        single = frame.repartition(1)
+        single = frame.coalesce(1)
         self.write_csv(name, single.sortWithinPartitions(*order) if order else single)
 
     def read_table(self, name: str, schema: StructType | str | None = None) -> DataFrame:
@@ -77,7 +76,6 @@ class OutputFolder:
 
     def completed(self, pattern: str = "*") -> list[str]:
         """List the outputs matching a name or pattern whose write ran to its end."""
-        literal_root = re.sub(r"([\\{}\[\]*?])", r"\\\1", self.root)
-        marks = self.spark._jvm.org.apache.hadoop.fs.Path(f"{literal_root}/{pattern}/{_COMMIT_MARK}")
+        marks = self.spark._jvm.org.apache.hadoop.fs.Path(f"{literal_pattern(self.root)}/{pattern}/{_COMMIT_MARK}")
         found = marks.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(marks)
         return sorted(status.getPath().getParent().getName() for status in found or ())

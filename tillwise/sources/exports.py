@@ -51,7 +51,7 @@ def _split_records(content: bytes, encoding: str, delimiter: str) -> list[list[s
     return records
 
 
-def _judge(content: bytes | None, encoding: str, delimiter: str) -> tuple[str, str | None, list]:
+def _read_file(content: bytes | None, encoding: str, delimiter: str) -> tuple[str, str | None, list]:
     if content is None:
         return MISSING, "the file has no content", []
     try:
@@ -63,20 +63,20 @@ def _judge(content: bytes | None, encoding: str, delimiter: str) -> tuple[str, s
 def _split_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     csv.field_size_limit(2**31 - 1)
     for batch in batches:
-        judged, n_records = [], 0
+        pending, n_records = [], 0
         for done, file in enumerate(zip(batch["content"], batch["encoding"], batch["delimiter"]), 1):
-            judged.append(_judge(*(value.as_py() for value in file)))
-            n_records += len(judged[-1][2])
+            pending.append(_read_file(*(value.as_py() for value in file)))
+            n_records += len(pending[-1][2])
             if n_records >= _RECORDS_PER_BATCH or done == batch.num_rows:
-                statuses, reasons, records = zip(*judged)
+                statuses, reasons, records = zip(*pending)
                 yield (
                     batch.select(["file_id", "file_name"])
-                    .slice(done - len(judged), len(judged))
+                    .slice(done - len(pending), len(pending))
                     .append_column("status", pa.array(statuses, pa.string()))
                     .append_column("reason", pa.array(reasons, pa.string()))
                     .append_column("records", pa.array(records, pa.list_(pa.list_(pa.string()))))
                 )
-                judged, n_records = [], 0
+                pending, n_records = [], 0
 
 
 def split_exports(files: DataFrame) -> DataFrame:

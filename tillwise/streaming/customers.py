@@ -10,24 +10,27 @@ from pyspark.sql import functions as F
 from tillwise.functions.columns import stable_sum
 from tillwise.operators import cleaning, rfm, saved_models
 from tillwise.operators.saved_models import SegmentModel
-from tillwise.plans.refresh import HISTORY, CustomerLedger
 from tillwise.sinks.batches import UpsertTable
 from tillwise.streaming.runner import StreamRunner
 
+_AMOUNT = ["customer_id", "invoice_date", "total_price"]
+_INVOICE = ["customer_id", "invoice_no"]
 _SEGMENT_KEY = ["model_id", "customer_id"]
 _SEGMENT_SCHEMA = "model_id bigint, customer_id bigint, cluster_id int, segment string"
 
 
-def track_rfm(feed: DataFrame, runner: StreamRunner) -> DataFrame:
-    """Upsert the totals of the customers in each batch, and return all of them with their recency.
+def _running_totals(feed: DataFrame, history: DataFrame | None = None) -> DataFrame:
+    """The stream of every customer's totals. The history's lines have no ids, and all of them count.
 
     Seen lines and seen invoices are separate keyed states, and a customer's own state is three
     numbers. So no state value grows, not even for an account with millions of invoices.
     """
-    amounts = cleaning.clean_deliveries(feed, "customer_id", "invoice_date", "total_price").drop("line_id")
-    invoices = cleaning.clean(feed).select("customer_id", "invoice_no").dropna().dropDuplicates()
-    totals = (
-        amounts.unionByName(invoices, allowMissingColumns=True)
+    amounts, invoices = cleaning.clean_deliveries(feed, *_AMOUNT).select(_AMOUNT), cleaning.clean(feed).select(_INVOICE)
+    if history is not None:
+        earlier = cleaning.clean(history)
+        amounts, invoices = amounts.union(earlier.select(_AMOUNT)), invoices.union(earlier.select(_INVOICE))
+    return (
+        amounts.unionByName(invoices.dropna().dropDuplicates(), allowMissingColumns=True)
         .groupBy("customer_id")
         .agg(
             F.max("invoice_date").alias("last_purchase"),
@@ -35,37 +38,41 @@ def track_rfm(feed: DataFrame, runner: StreamRunner) -> DataFrame:
             stable_sum("total_price").alias("monetary"),
         )
     )
-    table = UpsertTable(runner.out.subfolder("customers"), rfm.TOTALS_SCHEMA, keys=["customer_id"])
-    runner.run_batches(totals, "update", table.upsert)
-    return rfm.with_recency(table.read()).select("customer_id", "last_purchase", *rfm.FEATURES)
+
+
+def _customer_table(runner: StreamRunner) -> UpsertTable:
+    return UpsertTable(runner.out.subfolder("customers"), rfm.TOTALS_SCHEMA, keys=["customer_id"])
+
+
+def track_rfm(feed: DataFrame, runner: StreamRunner) -> DataFrame:
+    """Upsert the totals of the ``customers`` in each batch, and return all of them with their recency.
+
+    Recency is derived on reading: stored, it would change for everyone with each new sale.
+    """
+    customers = _customer_table(runner)
+    runner.run_batches(_running_totals(feed), "update", customers.upsert)
+    return rfm.with_recency(customers.read()).select("customer_id", "last_purchase", *rfm.FEATURES)
 
 
 def track_segments(
     history: DataFrame, feed: DataFrame, models: Sequence[SegmentModel], runner: StreamRunner
 ) -> DataFrame:
-    """Start from the history, add the feed, and keep each customer's segment under every model.
+    """Keep each customer's ``segments`` under every model, as the feed adds to the history.
 
-    A new sale makes all quiet customers older, so everyone is scored after each batch, but only
-    the customers who changed segment are written.
+    The history is a stream too, whose one batch seeds the state, so it is never read again. A new
+    sale makes all quiet customers older, so everyone is scored after each batch, but only those
+    who changed segment are written.
     """
-    ledger = CustomerLedger(runner.out)
-    table = UpsertTable(runner.out.subfolder("segments"), _SEGMENT_SCHEMA, _SEGMENT_KEY)
+    customers = _customer_table(runner)
+    segments = UpsertTable(runner.out.subfolder("segments"), _SEGMENT_SCHEMA, _SEGMENT_KEY)
 
-    def rescore(batch: int) -> None:
-        before = table.read(before=batch)
-        now = saved_models.assign(ledger.read(), models).select(before.columns)
+    def rescore(changed_totals: DataFrame, batch: int) -> None:
+        customers.upsert(changed_totals, batch)
+        before = segments.read(before=batch)
+        now = saved_models.assign(rfm.with_recency(customers.read()), models).select(before.columns)
         same = " AND ".join(f"now.{name} <=> before.{name}" for name in before.columns)
-        table.upsert(now.alias("now").join(before.alias("before"), F.expr(same), "left_anti"), batch)
-
-    def take(lines: DataFrame, number: int) -> None:
-        batch = HISTORY + 1 + number
-        if not ledger.apply(lines, batch):
-            # A replayed batch must still be read, or the stream would not save the line ids it saw.
-            lines.write.format("noop").mode("append").save()
-        rescore(batch)
-
-    if not table.batches():
-        ledger.apply(cleaning.clean(history), HISTORY)
-        rescore(HISTORY)
-    runner.run_batches(cleaning.clean_deliveries(feed, *rfm.PURCHASE_COLUMNS), "append", take)
-    return table.read().join(ledger.read(), "customer_id").select(*_SEGMENT_KEY, *rfm.FEATURES, "cluster_id", "segment")
+        segments.upsert(now.alias("now").join(before.alias("before").hint("merge"), F.expr(same), "left_anti"), batch)
+
+    runner.run_batches(_running_totals(feed, history), "update", rescore)
+    current = rfm.with_recency(customers.read()).join(segments.read().hint("merge"), "customer_id")
+    return current.select(*_SEGMENT_KEY, *rfm.FEATURES, "cluster_id", "segment")

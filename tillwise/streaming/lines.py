@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.columns import stable_sum
 from tillwise.operators import cleaning
 from tillwise.plans.ingest import RECORD_KEY, as_lines
-from tillwise.runtime import concurrently, stage
+from tillwise.runtime import concurrently
 from tillwise.sinks.batches import AppendTable, UpsertTable
 from tillwise.sinks.folder import OutputFolder
 from tillwise.sources.exports import READABLE, split_exports, with_types
@@ -35,7 +35,7 @@ class ExportTables:
 
     def take(self, files: DataFrame, batch: int) -> None:
         """Parse a batch of files once and append it to all three tables."""
-        records = stage(cleaning.with_total(as_lines(with_types(split_exports(files)))))
+        records = cleaning.with_total(as_lines(with_types(split_exports(files)))).persist()
         clean_lines = records.where(cleaning.is_clean()).select(*RECORD_KEY, *LINE_COLUMNS, "total_price")
         refused = records.where(F.col("status") != READABLE).select("file_id", "file_name", "status", "reason")
         receipts = (
@@ -43,12 +43,15 @@ class ExportTables:
             .groupBy("file_id", "status", "n_records")
             .agg(F.count("counted").alias("n_clean"), stable_sum("coalesce(counted, 0D)").alias("revenue"))
         )
-        concurrently(
-            files.sparkSession,
-            lambda: self.clean_lines.append(clean_lines, batch),
-            lambda: self.quarantine.append(refused, batch),
-            lambda: self.receipts.append(receipts, batch),
-        )
+        try:
+            self.clean_lines.append(clean_lines, batch)
+            concurrently(
+                files.sparkSession,
+                lambda: self.quarantine.append(refused, batch),
+                lambda: self.receipts.append(receipts, batch),
+            )
+        finally:
+            records.unpersist()
 
 
 def ingest_exports(files: DataFrame, runner: StreamRunner) -> DataFrame:
@@ -67,7 +70,7 @@ def append_clean_lines(feed: DataFrame, runner: StreamRunner) -> DataFrame:
 
 def audit_by_day(feed: DataFrame, runner: StreamRunner) -> DataFrame:
     """Keep, per day sent, the lines received, the copies among them, and what cleaning makes of the rest."""
-    arrivals = feed.select("line_id", F.col("sent_at").cast("date").alias("sent_day"), cleaning.outcome().alias("outcome"))
+    arrivals = feed.select("line_id", F.expr("date(sent_at) AS sent_day"), cleaning.outcome().alias("outcome"))
     events = arrivals.dropDuplicates(["line_id"]).unionByName(arrivals.withColumn("outcome", F.lit("received")))
     counts = {
         "n_received": "count_if(outcome = 'received')",
