@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
 from collections.abc import Iterable, Sequence
+from datetime import datetime
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import numpy as np
@@ -12,6 +16,61 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.runtime import checkpoint, local_frame
+from tillwise.sources.exports import HEADER
+from tillwise.sources.tables import LINE_SCHEMA, SCHEMAS
+
+NOON = datetime(2024, 6, 1, 12)
+HEADER_LINE = ",".join(HEADER) + "\n"
+
+
+class History(NamedTuple):
+    ids: np.ndarray
+    rfm: np.ndarray
+    points: np.ndarray
+
+
+class Line(NamedTuple):
+    """An invoice line that is clean unless a field says otherwise."""
+
+    invoice_no: str | None = "1"
+    stock_code: str = "K1"
+    description: str | None = "Mug"
+    quantity: int = 1
+    invoice_date: datetime = NOON
+    unit_price: float | None = 2.0
+    customer_id: int | None = 1
+    country: str | None = "Home"
+
+
+def lines_frame(spark: SparkSession, lines: Iterable[Line]) -> DataFrame:
+    return local_frame(spark, lines, LINE_SCHEMA)
+
+
+def files_frame(spark: SparkSession, contents: Iterable[bytes | None], encoding="utf-8", delimiter=",") -> DataFrame:
+    """The contents as delivered files 0, 1, 2, ..."""
+    rows = [(at, f"{at}.csv", NOON, encoding, delimiter, content) for at, content in enumerate(contents)]
+    return local_frame(spark, rows, SCHEMAS["export_files"])
+
+
+def shopper_points(n: int, seed: int, copies: int = 0) -> np.ndarray:
+    """Points shaped like scaled RFM values, with a far outlier and ``copies`` customers who are all alike."""
+    random = np.random.default_rng(seed)
+    visits = random.geometric(0.4, n)
+    spend = np.log(visits) + random.normal(0, 0.5, n)
+    points = np.column_stack([random.integers(0, 60, n) / 23.7, np.log1p(visits) / 1.07, spend])
+    points[:copies], points[-1] = points[0], (0.1, 7.3, 9.2)
+    return random.permutation(points)
+
+
+def labelled_frame(spark: SparkSession, points: np.ndarray, **labelings: np.ndarray) -> DataFrame:
+    """The points as customers 0, 1, 2, ..., once for each named array of labels."""
+    rows = [
+        (name, int(label), customer, *point)
+        for name, labels in labelings.items()
+        for customer, (label, point) in enumerate(zip(labels, points.astype(float)))
+    ]
+    schema = "labeling string, label int, customer_id bigint, x double, y double, z double"
+    return checkpoint(local_frame(spark, rows, schema).repartition(3))
 
 
 def points_frame(spark: SparkSession, points: np.ndarray, partitions: int = 3) -> DataFrame:
@@ -29,7 +88,9 @@ def by_customer(frame: DataFrame, *columns: str) -> np.ndarray:
 
 def read_report(folder: Path) -> pd.DataFrame:
     """All CSV files of an output, in file order."""
-    return pd.concat([pd.read_csv(part) for part in sorted(Path(folder).glob("*.csv"))], ignore_index=True)
+    parts = [pd.read_csv(part) for part in sorted(Path(folder).glob("*.csv"))]
+    # A file with only a header has no types, and would turn the others' numbers into objects.
+    return pd.concat([part for part in parts if len(part)] or parts, ignore_index=True)
 
 
 def _close(left: object, right: object) -> bool:
@@ -54,12 +115,24 @@ def assert_same_rows(found: DataFrame | Iterable[Sequence], expected: DataFrame
         assert len(left) == len(right) and all(map(_close, left, right)), f"{left} instead of {right}"
 
 
-def assert_matches_sql(found: DataFrame, sql: str, data_dir: str | Path) -> None:
-    """Compare a result with what DuckDB makes of the SQL over the tables in a folder."""
+def run_sql(sql: str, data_dir: str | Path) -> tuple[list[str], list[tuple]]:
+    """The columns and rows that DuckDB makes of the SQL over the tables in a folder."""
     with duckdb.connect() as database:
         for table in Path(data_dir).glob("*.parquet"):
             files = table / "*.parquet" if table.is_dir() else table
             database.execute(f"CREATE VIEW {table.stem} AS FROM '{files}'")
-        expected = database.sql(sql)
-        assert found.columns == list(expected.columns)
-        assert_same_rows(found, expected.fetchall())
+        result = database.sql(sql)
+        return list(result.columns), result.fetchall()
+
+
+def assert_matches_sql(found: DataFrame, sql: str, data_dir: str | Path) -> None:
+    columns, rows = run_sql(sql, data_dir)
+    assert found.columns == columns
+    assert_same_rows(found, rows)
+
+
+def physical_plan(frame: DataFrame) -> str:
+    """The plan as ``explain`` prints it."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
