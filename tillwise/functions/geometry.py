@@ -5,7 +5,12 @@ A point's coordinates ``x``, ``y`` and ``z`` are its scaled recency, frequency a
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillwise.functions.columns import double_literal
 
 AXES = ("x", "y", "z")
 
@@ -23,11 +28,33 @@ def squared_distance(left: Sequence[str], right: Sequence[str]) -> str:
     return "(" + " + ".join(f"({a} - {b}) * ({a} - {b})" for a, b in zip(left, right)) + ")"
 
 
-def nearest_center(centers: str, point: Sequence[str] = AXES) -> str:
-    """A struct with the ``squared`` distance to the nearest of an array of centers and its ``place`` there.
+def squared_distances_to(centers: Iterable[Sequence[float]]) -> str:
+    """An array of a point's squared distances to fixed centers."""
+    return f"array({', '.join(squared_distance(AXES, [*map(double_literal, center)]) for center in centers)})"
+
+
+def squared_distances_by(key: str, centers: Mapping[int, Iterable[Sequence[float]]]) -> str:
+    """``squared_distances_to`` the centers that are listed under the row's ``key``."""
+    cases = " ".join(f"WHEN {value}L THEN {squared_distances_to(own)}" for value, own in centers.items())
+    return f"CASE {key} {cases} END" if centers else "array(0D)"
+
+
+def never_null(points: DataFrame) -> DataFrame:
+    """Let Spark know that no coordinate is null.
 
-    Ties go to the first center. A loop over the array keeps the plan small for any number of
-    centers; written out one by one, a dozen already exceed what the JVM compiles to machine code.
+    With a null check at every step, the code for a dozen clusters grows too long for the JVM to compile.
     """
-    squared = squared_distance(point, [f"center[{at}]" for at in range(len(AXES))])
-    return f"array_min(transform({centers}, (center, place) -> named_struct('squared', {squared}, 'place', place)))"
+    return points.withColumns({axis: F.expr(f"coalesce({axis}, 0D)") for axis in AXES})
+
+
+def with_nearest(points: DataFrame, squared_distances: str) -> DataFrame:
+    """Add the ``place``, from 0, of the first least of an array of squared distances, and that ``distance``."""
+    return (
+        never_null(points)
+        .selectExpr("*", f"{squared_distances} AS squares")
+        .selectExpr(
+            *points.columns,
+            "int(array_position(squares, array_min(squares))) - 1 AS place",
+            "sqrt(array_min(squares)) AS distance",
+        )
+    )

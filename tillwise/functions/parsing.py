@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillwise.functions.columns import text_literal
+
 # Field texts that stand for "no value" in an export.
 NULL_TOKENS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan")
 
@@ -14,9 +16,9 @@ _WHOLE_NUMBER_PATTERN = r"\A[ \t]*([+-]?[0-9]+)(?:\.0*)?[ \t]*\z"
 _SALE_TIME_PATTERN = r"\A[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4} [0-9]{1,2}:[0-9]{2}\z"
 
 
-def text_or_null(text: Column) -> Column:
+def text_or_null(text: str) -> Column:
     """The text itself, untrimmed, unless it is a null token."""
-    return F.when(~text.isin(*NULL_TOKENS), text)
+    return F.expr(f"if(array_contains(array({', '.join(map(text_literal, NULL_TOKENS))}), {text}), NULL, {text})")
 
 
 def whole_number(text: str) -> Column:

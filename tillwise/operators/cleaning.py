@@ -45,8 +45,9 @@ def clean_deliveries(feed: DataFrame, *columns: str) -> DataFrame:
     Copies are equal in every column, so cleaning and narrowing to ``columns`` can come first and
     only what is needed gets shuffled. A stream gets no watermark: a copy may come at any time.
     """
-    lines = clean(feed)
-    return (lines.select("line_id", *columns) if columns else lines).dropDuplicates(["line_id"])
+    lines = clean(feed).select("line_id", *columns) if columns else clean(feed)
+    # A stream should remember only the ids. In a batch, keeping one row per id would cost a sort.
+    return lines.dropDuplicates(["line_id"]) if lines.isStreaming else lines.distinct()
 
 
 def positive_quantities(lines: DataFrame) -> DataFrame:

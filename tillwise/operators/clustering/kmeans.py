@@ -15,10 +15,17 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from tillwise.functions.arrays import column, matrix, squared_distances
-from tillwise.functions.columns import array_literal
-from tillwise.functions.geometry import AXES, nearest_center
+from tillwise.functions.geometry import (
+    AXES,
+    coordinates,
+    squared_distance,
+    squared_distances_by,
+    squared_distances_to,
+    with_nearest,
+)
 from tillwise.operators.summary import CellFit, GridSummary, sum_over
 from tillwise.runtime import broadcast_if_small, checkpoint
 
@@ -44,16 +51,9 @@ class KMeansModel:
     centers: np.ndarray
     inertia: float
 
-    @property
-    def nearest(self) -> str:
-        """SQL for a point's nearest center, as a struct ``(squared, place)``."""
-        return nearest_center(array_literal(self.centers))
-
     def assign(self, points: DataFrame) -> DataFrame:
         """Add every customer's ``cluster_id`` and ``distance`` to that center."""
-        return points.selectExpr("*", f"{self.nearest} AS nearest").selectExpr(
-            *points.columns, "nearest.place AS cluster_id", "sqrt(nearest.squared) AS distance"
-        )
+        return with_nearest(points, squared_distances_to(self.centers)).withColumnRenamed("place", "cluster_id")
 
 
 def _cluster_sums(points: np.ndarray, weights: np.ndarray, centers: np.ndarray) -> np.ndarray:
@@ -181,8 +181,9 @@ def fit(
 
 def label_all(points: DataFrame, models: dict[int, KMeansModel]) -> DataFrame:
     """The points as one labeling per model, named by its ``k``, in a single scan."""
-    entries = (f"struct('{k}' AS labeling, {model.nearest}.place AS label)" for k, model in models.items())
-    return points.selectExpr("*", f"inline(array({', '.join(entries)}))")
+    copies = points.withColumn("k", F.explode(F.lit(list(models))))
+    nearest = with_nearest(copies, squared_distances_by("k", {k: model.centers for k, model in models.items()}))
+    return nearest.selectExpr(*points.columns, "string(k) AS labeling", "place AS label")
 
 
 def cluster_within(points: DataFrame, key: str, k: int, n_starts: int = KMEANS_STARTS, seed: int = SEED) -> DataFrame:
@@ -195,6 +196,8 @@ def cluster_within(points: DataFrame, key: str, k: int, n_starts: int = KMEANS_S
         starts = checkpoint(grid.fit_each([k], partial(_best_start_row, seed=seed, n_starts=n_starts), START_SCHEMA))
         if starts.where("too_coarse").isEmpty():
             break
-    models = broadcast_if_small(starts.where(f"size(centers) = {k}").select(key, "centers"))
-    cluster_id = f"{nearest_center('centers')}.place AS cluster_id"
-    return points.join(models, key, "left").selectExpr(*points.columns, cluster_id)
+    centers = [coordinates(f"center_{place}_") for place in range(k)]
+    unpacked = (f"centers[{place}][{at}] AS {name}" for place in range(k) for at, name in enumerate(centers[place]))
+    models = broadcast_if_small(starts.where(f"size(centers) = {k}").selectExpr(key, *unpacked))
+    distances = f"array({', '.join(squared_distance(AXES, center) for center in centers)})"
+    return with_nearest(points.join(models, key, "left"), distances).selectExpr(*points.columns, "place AS cluster_id")

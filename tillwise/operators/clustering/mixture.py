@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.arrays import column, matrix, squared_distances
-from tillwise.functions.columns import array_literal, stable_sum
-from tillwise.functions.geometry import AXES
+from tillwise.functions.columns import double_literal, stable_sum
+from tillwise.functions.geometry import AXES, never_null
 from tillwise.operators.clustering.kmeans import DECIMALS, KMEANS_STARTS, SEED, best_start, fetch_starts, random_start
 from tillwise.operators.summary import COVARIANCES, GridSummary, sum_over
 from tillwise.runtime import local_frame
@@ -101,17 +101,23 @@ class Mixture:
 
     def assign(self, points: DataFrame) -> DataFrame:
         """Add every customer's membership ``probabilities``, the largest of them, and its ``cluster_id``."""
-        log_density = " + ".join(f"terms[{at}] * ({monomial})" for at, monomial in enumerate(_MONOMIALS))
+        components = range(len(self.weights))
+        log_densities = (
+            " + ".join(f"{double_literal(factor)} * ({monomial})" for factor, monomial in zip(terms, _MONOMIALS))
+            for terms in self._log_density_terms()
+        )
         steps = {
-            "logs": f"transform({array_literal(self._log_density_terms())}, terms -> {log_density})",
-            "densities": "transform(logs, value -> exp(value - array_max(logs)))",
-            "probabilities": "transform(densities, value -> value / aggregate(densities, 0D, (a, b) -> a + b))",
+            "logs": f"array({', '.join(log_densities)})",
+            "densities": f"array({', '.join(f'exp(logs[{at}] - array_max(logs))' for at in components)})",
+            "total": " + ".join(f"densities[{at}]" for at in components),
+            "probabilities": f"array({', '.join(f'densities[{at}] / total' for at in components)})",
             "max_probability": "array_max(probabilities)",
             "cluster_id": "int(array_position(probabilities, max_probability)) - 1",
         }
+        scored = never_null(points)
         for name, sql in steps.items():
-            points = points.withColumn(name, F.expr(sql))
-        return points.drop("logs", "densities")
+            scored = scored.withColumn(name, F.expr(sql))
+        return scored.drop("logs", "densities", "total")
 
 
 @dataclass(frozen=True)

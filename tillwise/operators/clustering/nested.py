@@ -14,17 +14,8 @@ import numpy as np
 import pyarrow as pa
 
 from tillwise.functions.arrays import column, matrix
-from tillwise.functions.geometry import AXES
-from tillwise.operators.clustering.kmeans import (
-    DECIMALS,
-    SEED,
-    KMeansModel,
-    LloydRun,
-    fetch_starts,
-    iterate,
-    random_start,
-    settle,
-)
+from tillwise.functions.geometry import AXES, squared_distances_to, with_nearest
+from tillwise.operators.clustering.kmeans import DECIMALS, SEED, LloydRun, fetch_starts, iterate, random_start, settle
 from tillwise.operators.clustering.ward import Merge, WardTree, merge_last_tile, merges_between
 from tillwise.operators.summary import GridSummary
 
@@ -61,5 +52,5 @@ def fit(summary: GridSummary, n_groups: int, seed: int = SEED) -> WardTree:
     trees = [merges_between(_merge(run.centers, run.sizes, n_groups)) for run in runs]
     errors = np.array([_level_errors(run.inertia, merges) for run, merges in zip(runs, trees)]).clip(1e-300)
     best = (errors / errors.min(axis=0)).max(axis=1).round(DECIMALS).argmin()
-    nearest = KMeansModel(runs[best].assigned_to, runs[best].inertia).nearest
-    return WardTree(summary.points.selectExpr("*", f"bigint({nearest}.place) AS group"), trees[best])
+    members = with_nearest(summary.points, squared_distances_to(runs[best].assigned_to))
+    return WardTree(members.selectExpr(*summary.points.columns, "bigint(place) AS group"), trees[best])

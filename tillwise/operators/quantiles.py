@@ -6,9 +6,10 @@ Spark's own ``percentile`` gives the same figures but holds every distinct value
 
 from __future__ import annotations
 
+import itertools
 import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 from typing import NamedTuple
 
 import pandas as pd
@@ -23,9 +24,10 @@ QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 # A sketch of accuracy A misplaces a quantile by at most n / A ranks.
 _SKETCH_ACCURACY = 2500
 
-# On this logarithmic scale all doubles fit into 360,000 buckets, and typical columns into a few thousand.
-_FIRST_BUCKET = "rint(256 * signum(value) * log1p(abs(value)))"
-_PARTS_PER_BUCKET = 4096
+# Nested buckets on a logarithmic scale. The coarsest sort all doubles into 372,000 buckets and a
+# typical column into a thousand. Each further level cuts a bucket into a few thousand parts.
+_SCALE = "if(value = 0, 0D, signum(value) * (ln(abs(value)) + 745))"
+_LEVELS = (*(f"floor({_SCALE} * {2**bits}D)" for bits in (7, 18, 29, 40)), "value")
 
 
 def approximate_quartiles(value: str) -> str:
@@ -55,11 +57,11 @@ class ColumnQuantiles(NamedTuple):
     quantiles: list[float]
 
 
-@dataclass(frozen=True, order=True)
-class _Bucket:
+class _Bucket(NamedTuple):
     """The ``n_rows`` values of a column from ``low`` to ``high``, which come after ``n_before`` smaller ones."""
 
-    column: str
+    column_name: str
+    number: float = 0
     low: float = -math.inf
     high: float = math.inf
     n_before: int = 0
@@ -67,29 +69,25 @@ class _Bucket:
 
     def part_with(self, rank: int, tally: pd.DataFrame) -> _Bucket:
         """The part of this bucket, among those tallied, that holds the value of the given rank."""
-        parts = tally[(tally.column_name == self.column) & tally.low.between(self.low, self.high)].sort_values("low")
+        if self.low == self.high:
+            return self
+        inside = (tally.column_name == self.column_name) & tally.low.between(self.low, self.high)
+        parts = tally[inside].sort_values("low")
         parts = parts.assign(n_before=self.n_before + parts.n_rows.cumsum() - parts.n_rows)
-        part = parts[parts.n_before <= rank].iloc[-1]
-        return _Bucket(self.column, float(part.low), float(part.high), int(part.n_before), int(part.n_rows))
+        return _Bucket(**parts[parts.n_before <= rank].iloc[-1].to_dict())
 
 
-def _tally(bucketed: DataFrame) -> pd.DataFrame:
-    figures = F.min("value").alias("low"), F.max("value").alias("high"), F.sum("n_rows").alias("n_rows")
-    return bucketed.groupBy("column_name", "bucket").agg(*figures).toArrow().to_pandas()
+def _tally(counts: DataFrame, level: str) -> pd.DataFrame:
+    figures = map(F.expr, ("min(value) AS low", "max(value) AS high", "sum(n_rows) AS n_rows"))
+    return counts.groupBy("column_name", F.expr(f"{level} AS number")).agg(*figures).toArrow().to_pandas()
 
 
-def _tally_parts(counts: DataFrame, buckets: Sequence[_Bucket], fetch_limit: int) -> pd.DataFrame:
-    """Cut the buckets into equal parts or, if they hold few enough values, into single ones."""
-    cases = []
-    for number, bucket in enumerate(buckets):
-        low, high = double_literal(bucket.low), double_literal(bucket.high)
-        inside = f"column_name = {text_literal(bucket.column)} AND value >= {low} AND value <= {high}"
-        part = f"width_bucket(value, {low}, {high}, {_PARTS_PER_BUCKET})"
-        cases.append(f"WHEN {inside} THEN {part} * {len(buckets)} + {number}")
-    parts = counts.selectExpr("*", f"CASE {' '.join(cases)} END AS bucket").where("bucket IS NOT NULL")
-    if sum(bucket.n_rows for bucket in buckets) > fetch_limit:
-        return _tally(parts)
-    return parts.selectExpr("column_name", "value AS low", "value AS high", "n_rows").toArrow().to_pandas()
+def _inside(buckets: set[_Bucket], level: str) -> str:
+    """SQL that is true for the values in the given buckets of a level."""
+    numbers = defaultdict(list)
+    for bucket in sorted(buckets):
+        numbers[text_literal(bucket.column_name)].append(f"{bucket.number}L")
+    return " OR ".join(f"column_name = {name} AND {level} IN ({', '.join(own)})" for name, own in numbers.items())
 
 
 def column_quantiles(
@@ -98,25 +96,27 @@ def column_quantiles(
     """Quantiles of a few columns, from materialised rows ``(column_name, value, n_rows)`` without nulls or NaN.
 
     One scan counts the values per bucket, which tells in which bucket each wanted rank lies. Every
-    further scan cuts those buckets some thousand times finer, so even a trillion distinct values
-    take about four scans. Nothing but the buckets' totals is shuffled.
+    further scan looks only inside those buckets, until they hold one value each or at most
+    ``fetch_limit`` in all. That takes two to five scans, and only the buckets' totals are shuffled.
     """
-    tally = _tally(counts.withColumn("bucket", F.expr(_FIRST_BUCKET)))
+    tally = _tally(counts, _LEVELS[0])
     totals = tally.groupby("column_name").n_rows.sum().to_dict()
     positions = {name: [fraction * (total - 1) for fraction in fractions] for name, total in totals.items()}
     ranks = {(name, end(at)) for name in totals for at in positions[name] for end in (math.floor, math.ceil)}
+    found = {(name, rank): _Bucket(name).part_with(rank, tally) for name, rank in ranks}
 
-    values, searching = {}, {(name, rank): _Bucket(name) for name, rank in ranks}
-    while True:
-        narrowed = {(name, rank): bucket.part_with(rank, tally) for (name, rank), bucket in searching.items()}
-        values |= {wanted: bucket.low for wanted, bucket in narrowed.items() if bucket.low == bucket.high}
-        searching = {wanted: bucket for wanted, bucket in narrowed.items() if wanted not in values}
-        if not searching:
+    for level, finer in itertools.pairwise(_LEVELS):
+        if not (wide := {bucket for bucket in found.values() if bucket.low < bucket.high}):
             break
-        tally = _tally_parts(counts, sorted(set(searching.values())), fetch_limit)
+        inside = counts.where(_inside(wide, level))
+        if sum(bucket.n_rows for bucket in wide) > fetch_limit:
+            tally = _tally(inside, finer)
+        else:
+            tally = inside.selectExpr("column_name", "value AS low", "value AS high", "n_rows").toArrow().to_pandas()
+        found = {(name, rank): bucket.part_with(rank, tally) for (name, rank), bucket in found.items()}
 
     def interpolate(name: str, position: float) -> float:
-        below, above = values[name, math.floor(position)], values[name, math.ceil(position)]
+        below, above = (found[name, end(position)].low for end in (math.floor, math.ceil))
         return below if below == above else below + (above - below) * (position % 1)
 
     return {name: ColumnQuantiles(totals[name], [interpolate(name, at) for at in positions[name]]) for name in totals}

@@ -10,15 +10,15 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.geometry import AXES, nearest_center
+from tillwise.functions.geometry import AXES, squared_distances_by, with_nearest
 from tillwise.operators import scaling
 from tillwise.operators.clustering import kmeans
 from tillwise.operators.rfm import FEATURES
 from tillwise.runtime import collect_bounded, local_frame
 from tillwise.sources.tables import SCHEMAS
 
-# Every customer meets every model, so the models are broadcast and scoring needs no shuffle.
-MAX_CENTERS = 100_000
+# Models become part of the query plan, so scoring needs no shuffle. This bounds the plan's size.
+MAX_CENTERS = 10_000
 
 _MODEL_SCHEMA = (
     "model_id bigint, model_name string, offsets array<double>, scales array<double>, "
@@ -77,21 +77,19 @@ def _with_models(customers: DataFrame, models: Sequence[SegmentModel]) -> DataFr
     return customers.withColumn("model_id", F.explode(ids)).join(F.broadcast(table), "model_id")
 
 
-def _with_nearest(rows: DataFrame, suffix: str = "") -> DataFrame:
-    """Add ``nearest<suffix>``: the model's center nearest to the RFM columns with that suffix."""
-    point = dict(zip(AXES, map(F.expr, scaling.scaled_point("offsets", "scales", suffix))))
-    return rows.withColumns(point).withColumn(f"nearest{suffix}", F.expr(nearest_center("centers")))
+def _score(rows: DataFrame, models: Sequence[SegmentModel], suffix: str = "") -> DataFrame:
+    """Add the ``cluster_id``, ``segment`` and ``distance`` of the center nearest to the features with that suffix."""
+    points = rows.withColumns(dict(zip(AXES, map(F.expr, scaling.scaled_point("offsets", "scales", suffix)))))
+    distances = squared_distances_by("model_id", {model.model_id: model.centers for model in models})
+    return with_nearest(points, distances).selectExpr(
+        *rows.columns, "get(cluster_ids, place) AS cluster_id", "get(segments, place) AS segment", "distance"
+    )
 
 
 def assign(rfm: DataFrame, models: Sequence[SegmentModel]) -> DataFrame:
     """For every model, add each customer's ``cluster_id``, stored ``segment`` name and ``distance``."""
-    return _with_nearest(_with_models(rfm, models)).selectExpr(
-        "model_id",
-        *rfm.columns,
-        "cluster_ids[nearest.place] AS cluster_id",
-        "segments[nearest.place] AS segment",
-        "sqrt(nearest.squared) AS distance",
-    )
+    scored = _score(_with_models(rfm, models), models)
+    return scored.select("model_id", *rfm.columns, "cluster_id", "segment", "distance")
 
 
 def with_default_names(assignments: DataFrame) -> DataFrame:
@@ -101,11 +99,11 @@ def with_default_names(assignments: DataFrame) -> DataFrame:
 
 def migration(before_and_after: DataFrame, models: Sequence[SegmentModel]) -> DataFrame:
     """Count customers per model, ``from_cluster`` (null for newcomers) and ``to_cluster``."""
-    moves = _with_nearest(_with_nearest(_with_models(before_and_after, models), "_before")).selectExpr(
-        "model_id",
-        "if(recency_before IS NULL, NULL, cluster_ids[nearest_before.place]) AS from_cluster",
-        "cluster_ids[nearest.place] AS to_cluster",
+    rows = _with_models(before_and_after, models)
+    before = _score(rows, models, "_before").selectExpr(
+        *rows.columns, "if(recency_before IS NULL, NULL, cluster_id) AS from_cluster"
     )
+    moves = _score(before, models).selectExpr("model_id", "from_cluster", "cluster_id AS to_cluster")
     return moves.groupBy(moves.columns).agg(F.count("*").alias("n_customers"))
 
 

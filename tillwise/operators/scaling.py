@@ -38,7 +38,8 @@ def log_transform(rfm: DataFrame) -> DataFrame:
 
 def scaled_point(centers: str, scales: str, suffix: str = "") -> list[str]:
     """SQL for a customer's three coordinates, given SQL for an array of centers and one of scales."""
-    return [f"({value} - {centers}[{at}]) / {scales}[{at}]" for at, value in enumerate(transformed(suffix).values())]
+    values = transformed(suffix).values()
+    return [f"({value} - get({centers}, {at})) / get({scales}, {at})" for at, value in enumerate(values)]
 
 
 @dataclass(frozen=True)

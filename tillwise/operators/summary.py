@@ -21,7 +21,7 @@ from tillwise.functions.geometry import AXES
 from tillwise.runtime import broadcast_if_small, checkpoint, parallelism
 
 COVARIANCES = ("xx", "xy", "xz", "yy", "yz", "zz")
-GRID_BINS = 64
+GRID_BINS = 80
 
 _MAX_REFINEMENTS = 12
 _SPLITS_PER_REFINEMENT = 2048
@@ -31,6 +31,11 @@ _MAX_PARTIAL_SUMS = 8192
 CellFit = Callable[[pa.Table, int], list[dict]]
 
 
+def _bin(axis: str) -> str:
+    """Bins are 0.12 wide near zero and grow with the distance from it; the outermost reach from 17 to infinity."""
+    return f"greatest(0, least({GRID_BINS - 1}, floor(12.5D * asinh({axis} / 1.5D) + {GRID_BINS // 2})))"
+
+
 def moments(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each group's ``weight``, mean, covariances and ``spread`` (mean squared distance to the mean)."""
     figures = (
@@ -53,7 +58,7 @@ class GridSummary:
     @classmethod
     def of(cls, points: DataFrame, keys: Sequence[str] = ()) -> GridSummary:
         """Summarise the points in one scan."""
-        i, j, k = (f"floor({GRID_BINS} * (atan({axis} / 2) / 3.1416D + 0.5D))" for axis in AXES)
+        i, j, k = map(_bin, AXES)
         members = points.withColumn("cell", F.expr(f"({i} * {GRID_BINS} + {j}) * {GRID_BINS} + {k}"))
         return cls(points, tuple(keys), members, checkpoint(moments(members, (*keys, "cell"))))
 

@@ -10,6 +10,7 @@ from tillwise.operators.rfm import FEATURES
 from tillwise.operators.saved_models import SegmentModel
 from tillwise.operators.scaling import RobustScaler
 from tillwise.operators.summary import GridSummary
+from tillwise.runtime import checkpoint
 from tillwise.settings import DEFAULTS, KMEANS, Settings
 from tillwise.sinks.folder import OutputFolder
 
@@ -19,7 +20,7 @@ def fit(customers: DataFrame, model_id: int, model_name: str, settings: Settings
     scaler, k = RobustScaler.fit(customers), settings.kmeans_k
     points = scaling.as_points(scaler.transform(customers))
     fitted = kmeans.fit(GridSummary.of(points), [k], seed=settings.seed)[k]
-    profile = segments.profile(labelings.stack({KMEANS: fitted.assign(points)}, FEATURES))
+    profile = segments.profile(checkpoint(labelings.stack({KMEANS: fitted.assign(points)}, FEATURES)))
     names = dict(sorted(profile.select("label", "segment").collect()))
     return SegmentModel(
         model_id,

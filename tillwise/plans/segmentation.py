@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators import cleaning, labelings, scaling
+from tillwise.operators.rfm import FEATURES
 from tillwise.operators.summary import GridSummary
 from tillwise.plans import algorithms, business, diagnostics, exploration, features, ingest
-from tillwise.runtime import concurrently
+from tillwise.runtime import checkpoint, concurrently
 from tillwise.settings import DEFAULTS, Settings
 from tillwise.sinks.folder import OutputFolder
 
@@ -69,4 +70,5 @@ def resume(read_lines: Callable[[], DataFrame], out: OutputFolder, settings: Set
     """
     points = scaling.as_points(features.stored_or_built(read_lines, out))
     assigned = algorithms.cluster(settings.algorithm, GridSummary.of(points), settings)
-    return business.publish_segments(labelings.stack({settings.algorithm: assigned}, points.columns), out)
+    labelled = checkpoint(labelings.stack({settings.algorithm: assigned}, ["customer_id", *FEATURES]))
+    return business.publish_segments(labelled, out)

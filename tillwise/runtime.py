@@ -36,6 +36,8 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             # The whole job has more stages than the default cache of compiled ones can hold.
             "spark.sql.codegen.cache.maxEntries": "2000",
+            # The JVM interprets longer methods, such as those for very many centers; Spark can split them.
+            "spark.sql.codegen.hugeMethodLimit": "8000",
             **(settings or {}),
         }
     )

@@ -61,7 +61,7 @@ def read_csv(
         .select(
             F.xxhash64("_metadata.file_path").alias("file_id"),
             (F.monotonically_increasing_id() + 1).alias("record_no"),
-            *(parsing.text_or_null(F.col(header)).alias(name) for header, name in zip(HEADER, LINE_COLUMNS)),
+            *(parsing.text_or_null(header).alias(name) for header, name in zip(HEADER, LINE_COLUMNS)),
         )
     )
     return with_types(records)

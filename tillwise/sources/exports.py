@@ -9,12 +9,14 @@ from __future__ import annotations
 
 import csv
 import io
+import itertools
 import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillwise.functions import parsing
 from tillwise.runtime import spread
@@ -25,58 +27,82 @@ HEADER = ("InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate", "U
 
 READABLE, MALFORMED, MISSING = "readable", "malformed", "missing"
 
-_SPLIT_SCHEMA = "file_id bigint, file_name string, status string, reason string, records array<array<string>>"
-_RECORDS_PER_BATCH = 20_000
+_FILE_COLUMNS = ("file_id", "file_name", "status", "reason", "n_records")
+_SPLIT_SCHEMA = (
+    "file_id bigint, file_name string, status string, reason string, n_records bigint, "
+    f"record_no bigint, n_fields int, {', '.join(f'{name} string' for name in LINE_COLUMNS)}"
+)
+_RECORDS_PER_BATCH = 5000
 
 # Lone surrogates never come out of a decoder, so they can mark places in decoded text.
 _END_MARK, _CARRIAGE_MARK = "\ud800", "\ud801"
 
 
-def _split_records(content: bytes, encoding: str, delimiter: str) -> list[list[str]]:
+class _File(NamedTuple):
+    status: str
+    reason: str | None
+    records: list[tuple[str, ...]]
+
+
+def _split_records(content: bytes, encoding: str, delimiter: str) -> list[tuple[str, ...]]:
     """Cut one file into the records after its header, or raise with what is wrong with it."""
-    text = content.decode(encoding).removeprefix("﻿")
+    text = content.decode(encoding).removeprefix("\N{BYTE ORDER MARK}")
+    # A carriage return on its own is text, but the csv module would end a record there.
     text, n_carriages = re.subn("\r(?!\n)", _CARRIAGE_MARK, text)
     lines = io.StringIO(f"{text}\n{_END_MARK}", newline="")
-    records = list(filter(None, csv.reader(lines, delimiter=delimiter)))
-    if records.pop() != [_END_MARK]:
+    records = list(map(tuple, filter(None, csv.reader(lines, delimiter=delimiter))))
+    if records.pop() != (_END_MARK,):
         raise ValueError("the file ends inside a quoted field")
     if not records:
         raise ValueError("the file is empty")
-    if tuple(records.pop(0)) != HEADER:
+    if records.pop(0) != HEADER:
         raise ValueError(f"the header is not {', '.join(HEADER)}")
     if max(map(len, records), default=0) > len(HEADER):
         raise ValueError(f"a record has more than {len(HEADER)} fields")
     if n_carriages:
-        return [[field.replace(_CARRIAGE_MARK, "\r") for field in record] for record in records]
+        return [tuple(field.replace(_CARRIAGE_MARK, "\r") for field in record) for record in records]
     return records
 
 
-def _read_file(content: bytes | None, encoding: str, delimiter: str) -> tuple[str, str | None, list]:
+def _read_file(content: bytes | None, encoding: str, delimiter: str) -> _File:
     if content is None:
-        return MISSING, "the file has no content", []
+        return _File(MISSING, "the file has no content", [])
     try:
-        return READABLE, None, _split_records(content, encoding, delimiter)
+        return _File(READABLE, None, _split_records(content, encoding, delimiter))
     except (ValueError, LookupError, TypeError, csv.Error) as error:
-        return MALFORMED, str(error), []
+        return _File(MALFORMED, str(error), [])
+
+
+def _to_rows(deliveries: pa.RecordBatch, files: list[_File]) -> pa.RecordBatch:
+    """A row for each record of the files, and one without fields for each file that has none."""
+    statuses, reasons, records = zip(*files)
+    n_records = np.array([*map(len, records)])
+    owner = np.arange(len(files)).repeat(n_records.clip(1))
+    record_no = pa.array(np.arange(len(owner)) - owner.searchsorted(owner) + 1, mask=n_records[owner] == 0)
+    per_file = (deliveries["file_id"], deliveries["file_name"], pa.array(statuses), pa.array(reasons, pa.string()))
+
+    rows = [row for own in records for row in own or [()]]
+    n_fields = np.fromiter(map(len, rows), np.int32)
+    fields, first = pa.array(list(itertools.chain.from_iterable(rows)), pa.string()), n_fields.cumsum() - n_fields
+    columns = [
+        *(values.take(owner) for values in (*per_file, n_records)),
+        record_no,
+        n_fields,
+        *(fields.take(pa.array(first + at, mask=n_fields <= at)) for at in range(len(HEADER))),
+    ]
+    return pa.record_batch(columns, [*_FILE_COLUMNS, "record_no", "n_fields", *LINE_COLUMNS])
 
 
 def _split_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     csv.field_size_limit(2**31 - 1)
     for batch in batches:
-        pending, n_records = [], 0
-        for done, file in enumerate(zip(batch["content"], batch["encoding"], batch["delimiter"]), 1):
-            pending.append(_read_file(*(value.as_py() for value in file)))
-            n_records += len(pending[-1][2])
-            if n_records >= _RECORDS_PER_BATCH or done == batch.num_rows:
-                statuses, reasons, records = zip(*pending)
-                yield (
-                    batch.select(["file_id", "file_name"])
-                    .slice(done - len(pending), len(pending))
-                    .append_column("status", pa.array(statuses, pa.string()))
-                    .append_column("reason", pa.array(reasons, pa.string()))
-                    .append_column("records", pa.array(records, pa.list_(pa.list_(pa.string()))))
-                )
-                pending, n_records = [], 0
+        files, n_records = [], 0
+        for n_done, delivery in enumerate(zip(batch["content"], batch["encoding"], batch["delimiter"]), 1):
+            files.append(_read_file(*(value.as_py() for value in delivery)))
+            n_records += len(files[-1].records)
+            if n_records >= _RECORDS_PER_BATCH or n_done == batch.num_rows:
+                yield _to_rows(batch[n_done - len(files) : n_done], files)
+                files, n_records = [], 0
 
 
 def split_exports(files: DataFrame) -> DataFrame:
@@ -86,20 +112,9 @@ def split_exports(files: DataFrame) -> DataFrame:
     ``n_records``, and its own ``record_no`` (from 1) and ``n_fields``. A file that is refused or
     has only a header leaves one row with a null ``record_no``, so no delivery goes unaccounted.
     """
-    split = spread(files.select("file_id", "file_name", "encoding", "delimiter", "content")).mapInArrow(
-        _split_batches, _SPLIT_SCHEMA
-    )
-    file_columns = ("file_id", "file_name", "status", "reason", "n_records")
-    return (
-        split.withColumn("n_records", F.expr("bigint(size(records))"))
-        .select(*file_columns, F.posexplode_outer("records").alias("offset", "fields"))
-        .select(
-            *file_columns,
-            F.expr("offset + 1L AS record_no"),
-            F.expr("array_size(fields) AS n_fields"),
-            *(parsing.text_or_null(F.get("fields", at)).alias(name) for at, name in enumerate(LINE_COLUMNS)),
-        )
-    )
+    deliveries = spread(files.select("file_id", "file_name", "encoding", "delimiter", "content"))
+    nulls = {name: parsing.text_or_null(name) for name in LINE_COLUMNS}
+    return deliveries.mapInArrow(_split_batches, _SPLIT_SCHEMA).withColumns(nulls)
 
 
 def with_types(records: DataFrame) -> DataFrame:

@@ -36,10 +36,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = 1000) -> DataFrame:
-    """Read the same table as a stream that picks up each of its files once; without a limit, all in one batch."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
+    """Read the same table as a stream that picks up each of its files once."""
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     # The file source wants a folder or a pattern; a one-choice pattern also matches a single file.
     return reader.parquet(f"{literal_pattern(data_dir)}/{{{name}.parquet}}")

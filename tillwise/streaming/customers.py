@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,15 +20,22 @@ _SEGMENT_KEY = ["model_id", "customer_id"]
 _SEGMENT_SCHEMA = "model_id bigint, customer_id bigint, cluster_id int, segment string"
 
 
-def _running_totals(feed: DataFrame, history: DataFrame | None = None) -> DataFrame:
-    """The stream of every customer's totals. The history's lines have no ids, and all of them count.
+def _drop_nearby_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+
+def _running_totals(feed: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """The stream of every customer's totals, on top of a stream of ``earlier`` purchases.
 
     Seen lines and seen invoices are separate keyed states, and a customer's own state is three
     numbers. So no state value grows, not even for an account with millions of invoices.
     """
-    amounts, invoices = cleaning.clean_deliveries(feed, *_AMOUNT).select(_AMOUNT), cleaning.clean(feed).select(_INVOICE)
-    if history is not None:
-        earlier = cleaning.clean(history)
+    amounts = cleaning.clean_deliveries(feed, *_AMOUNT).select(_AMOUNT)
+    # A stream drops duplicates only after its shuffle, which would send a huge invoice to one task.
+    invoices = cleaning.clean(feed).select(_INVOICE)
+    invoices = invoices.mapInArrow(_drop_nearby_repeats, invoices.schema)
+    if earlier is not None:
         amounts, invoices = amounts.union(earlier.select(_AMOUNT)), invoices.union(earlier.select(_INVOICE))
     return (
         amounts.unionByName(invoices.dropna().dropDuplicates(), allowMissingColumns=True)
@@ -59,9 +67,9 @@ def track_segments(
 ) -> DataFrame:
     """Keep each customer's ``segments`` under every model, as the feed adds to the history.
 
-    The history is a stream too, whose one batch seeds the state, so it is never read again. A new
-    sale makes all quiet customers older, so everyone is scored after each batch, but only those
-    who changed segment are written.
+    The first run sums the history per invoice and streams those sums in with its first batch, so
+    the history is never read again. A new sale makes all quiet customers older, so everyone is
+    scored after each batch, but only those who changed segment are written.
     """
     customers = _customer_table(runner)
     segments = UpsertTable(runner.out.subfolder("segments"), _SEGMENT_SCHEMA, _SEGMENT_KEY)
@@ -73,6 +81,10 @@ def track_segments(
         same = " AND ".join(f"now.{name} <=> before.{name}" for name in before.columns)
         segments.upsert(now.alias("now").join(before.alias("before").hint("merge"), F.expr(same), "left_anti"), batch)
 
-    runner.run_batches(_running_totals(feed, history), "update", rescore)
+    invoices = rfm.invoice_totals(cleaning.clean(history))
+    if not runner.out.completed("history"):
+        runner.out.write_table("history", invoices)
+    earlier = feed.sparkSession.readStream.schema(invoices.schema).parquet(runner.out.path("history"))
+    runner.run_batches(_running_totals(feed, earlier), "update", rescore)
     current = rfm.with_recency(customers.read()).join(segments.read().hint("merge"), "customer_id")
     return current.select(*_SEGMENT_KEY, *rfm.FEATURES, "cluster_id", "segment")
