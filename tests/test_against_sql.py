@@ -1,6 +1,7 @@
 """Every query that SQL can state gives the rows that DuckDB makes of that SQL."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -13,26 +14,29 @@ STATED = {
     for name, query in all_queries().items()
     if (sql := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
 }
+# The streams meet the odd rows in their own tests, spread over batches and restarts.
+CASES = [(name, "sample") for name in STATED] + [(name, "odd") for name in STATED if not name.startswith("stream_")]
 
 
-@pytest.fixture(scope="module")
-def odd(spark, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("odd")
-    odd_tables.write_all(spark, folder)
-    return str(folder)
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_sample(spark, tables, name):
+def check(spark, name, folder):
     query, sql = STATED[name]
-    result = query(spark, tables)
-    assert_matches_sql(result, sql, tables)
-    plan = physical_plan(result)
-    assert "Cartesian" not in plan and "NestedLoop" not in plan and "BatchEvalPython" not in plan
+    result = query(spark, str(folder))
+    assert_matches_sql(result, sql, folder)
+    return result
 
 
-# The streams meet these rows in their own tests, spread over batches and restarts.
-@pytest.mark.parametrize("name", [name for name in STATED if not name.startswith("stream_")])
-def test_on_odd_rows(spark, odd, name):
-    query, sql = STATED[name]
-    assert_matches_sql(query(spark, odd), sql, odd)
+@pytest.fixture(scope="module")
+def checks(request, spark, tables, tmp_path_factory):
+    """Starts all selected cases, a few at a time: on tables this small, one query leaves most cores idle."""
+    folders = {"sample": tables, "odd": tmp_path_factory.mktemp("odd")}
+    odd_tables.write_all(spark, folders["odd"])
+    selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {(name, data): pool.submit(check, spark, name, folders[data]) for name, data in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_rows_match_without_cross_joins_or_row_by_row_python(checks, case):
+    plan = physical_plan(checks[case].result())
+    assert "Cartesian" not in plan and "NestedLoop" not in plan and "BatchEvalPython" not in plan

@@ -45,7 +45,11 @@ def test_customers_alone_or_at_no_distance_score_zero(spark):
     labelled = labelled_frame(spark, np.full((3, 3), 1.7), tied=[0, 0, 1])
     expected = [("tied", 0, 0, 0.0, 0.0, 0.0), ("tied", 1, 0, 0.0, 0.0, 0.0), ("tied", 2, 1, None, 0.0, 0.0)]
     assert_same_rows(silhouette.exact(labelled), expected)
-    assert_same_rows(scores.compare(labelled).ranking, [("tied", 1, 2, 0.0, 0.0, 1.0, 0.0)])
+
+
+def test_rounding_in_the_sums_does_not_set_equal_points_apart(spark):
+    labelled = labelled_frame(spark, np.tile(POINTS[7], (100, 1)), tied=np.sqrt(np.arange(100)).astype(int))
+    assert_same_rows(scores.compare(labelled).ranking, [("tied", 1, 10, 0.0, 0.0, 1.0, 0.0)])
 
 
 @pytest.mark.parametrize("points", [POINTS, POINTS / 500 + 3, POINTS * 40], ids=["scaled", "in one cell", "far out"])

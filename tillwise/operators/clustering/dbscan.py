@@ -52,8 +52,13 @@ def _fan_out(frame: DataFrame, steps: range) -> DataFrame:
 
 def _outlines(points: DataFrame, *keys: str | Column) -> DataFrame:
     """Per group: customers, lowest id, bounding box, and the six ``marks``, points that touch its faces."""
-    ends = [(end, axis) for axis in AXES for end in ("min", "max")]
-    marks = ", ".join(f"struct({', '.join(f'{end}_by({c}, {axis}) AS {c}' for c in AXES)})" for end, axis in ends)
+
+    def mark(end: str, axis: str) -> str:
+        values = (f"{end}({axis})" if other == axis else f"{end}_by({other}, {axis})" for other in AXES)
+        return f"struct({', '.join(f'{value} AS {name}' for value, name in zip(values, AXES))})"
+
+    ends = list(itertools.product(("min", "max"), AXES))
+    marks = ", ".join(itertools.starmap(mark, ends))
     box = (f"{end}({axis}) AS {end}_{axis}" for end, axis in ends)
     figures = ("count(*) AS weight", "min(customer_id) AS id", *box, f"array({marks}) AS marks")
     return points.groupBy(*keys).agg(*map(F.expr, figures))

@@ -30,6 +30,8 @@ from tillwise.operators.summary import CellFit, GridSummary, sum_over
 from tillwise.runtime import broadcast_if_small, checkpoint
 
 KMEANS_STARTS = 10
+# In a group of a few dozen customers, as few as one start in five comes near the best clustering.
+GROUP_STARTS = 40
 SEED = 42
 MAX_ITERATIONS = 300
 
@@ -186,7 +188,7 @@ def label_all(points: DataFrame, models: dict[int, KMeansModel]) -> DataFrame:
     return nearest.selectExpr(*points.columns, "string(k) AS labeling", "place AS label")
 
 
-def cluster_within(points: DataFrame, key: str, k: int, n_starts: int = KMEANS_STARTS, seed: int = SEED) -> DataFrame:
+def cluster_within(points: DataFrame, key: str, k: int, n_starts: int = GROUP_STARTS, seed: int = SEED) -> DataFrame:
     """Add ``cluster_id`` from a separate fit for every group; null in groups of under ``k`` distinct points.
 
     All groups are fitted at once, each on its own cells, so a group that holds most customers

@@ -35,7 +35,8 @@ from tillwise.runtime import broadcast_if_small, checkpoint, join_side, local_fr
 _CLUSTER_SCHEMA = "id bigint, weight bigint, x double, y double, z double, rise double"
 _CLUSTER_COLUMNS = ("id", "weight", *AXES, "rise")
 
-_LAST_TILE_POINTS = 4096
+# In a smaller tile most clusters lie at the edge, where they cannot merge.
+_MIN_TILE_CLUSTERS = 2560
 _MAX_GROWTH = 16
 
 
@@ -230,15 +231,16 @@ def merge_clusters(clusters: DataFrame, n_groups: int, per_tile: int | None = No
     size, and the merges between those groups.
     """
     clusters = clusters.selectExpr("id", "weight", *AXES, "0D AS rise")
+    smallest = max(per_tile or _MIN_TILE_CLUSTERS, 4 * n_groups)
     n_clusters, growth, passes = clusters.count(), 1, []
-    while n_clusters > growth * max(per_tile or _LAST_TILE_POINTS, 4 * n_groups):
-        size = growth * max(per_tile or tiles.tile_points(clusters, n_clusters), 4 * n_groups)
+    while n_clusters > 2 * growth * smallest:
+        size = growth * max(per_tile or tiles.tile_points(clusters, n_clusters), smallest)
         merged = checkpoint(_merge_in_tiles(clusters, size, n_groups, len(passes)))
         passes.append((merged, n_clusters))
         clusters = merged.where("id = root").select(*_CLUSTER_COLUMNS)
         n_before, n_clusters = n_clusters, clusters.count()
         # Long chains of one-sided preferences stall small tiles; larger ones get through them.
-        if n_clusters > 0.6 * n_before:
+        if n_clusters > n_before / 3:
             growth = min(2 * growth, _MAX_GROWTH)
 
     last = checkpoint(clusters.groupBy().applyInArrow(lambda rows: merge_last_tile(rows, n_groups), _MERGED_SCHEMA))

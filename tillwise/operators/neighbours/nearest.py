@@ -20,24 +20,30 @@ from tillwise.operators.quantiles import column_quantiles
 from tillwise.operators.ranking import with_position
 from tillwise.runtime import broadcast_if_small, checkpoint, local_frame
 
-_VISIT_SCHEMA = "customer_id bigint, x double, y double, z double, asks boolean, tile int, resident boolean"
-_ANSWER_SCHEMA = "customer_id bigint, found array<struct<distance: double, neighbour_id: bigint>>"
+_VISIT_SCHEMA = (
+    "customer_id bigint, x double, y double, z double, asks boolean, tile int, travels boolean, resident boolean"
+)
+_ANSWER_SCHEMA = "customer_id bigint, travels boolean, found array<struct<distance: double, neighbour_id: bigint>>"
 
 
 def _plan_visits(tile: pa.Table, tiling: Tiling, k: int) -> pa.Table:
-    """A tile's own rows, plus a copy of each asking row for every other tile within its bound."""
-    asking = tile.filter(tile["asks"])
-    queries = matrix(asking)
-    bound = distance_bounds(queries, matrix(tile), k)
+    """A tile's own rows, plus a copy of each row that ``travels`` for every other tile within its bound."""
+    points, asks = matrix(tile), column(tile, "asks")
+    bound = np.where(asks, distance_bounds(points, k), 0.0)
 
     def within_bound(rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        return squared_gap(queries[rows], tiling.low[nodes], tiling.high[nodes]) < bound[rows]
+        return squared_gap(points[rows], tiling.low[nodes], tiling.high[nodes]) < bound[rows]
 
-    rows, tiles = tiling.reach(len(queries), within_bound)
+    rows, tiles = tiling.reach(len(points), within_bound)
     away = tiles != tile["tile"][0].as_py()
-    visitors = asking.take(rows[away]).drop_columns("tile").append_column("tile", pa.array(tiles[away]))
-    visits = pa.concat_tables([tile, visitors])
-    return visits.append_column("resident", pa.array(np.arange(visits.num_rows) < tile.num_rows))
+    origins = np.append(np.arange(len(points)), rows[away])
+    return (
+        tile.take(origins)
+        .drop_columns("tile")
+        .append_column("tile", pa.array(np.append(column(tile, "tile"), tiles[away])))
+        .append_column("travels", pa.array(np.isin(origins, rows[away])))
+        .append_column("resident", pa.array(np.arange(len(origins)) < len(points)))
+    )
 
 
 def _answer_visits(tile: pa.Table, k: int) -> pa.Table:
@@ -48,7 +54,7 @@ def _answer_visits(tile: pa.Table, k: int) -> pa.Table:
         [np.sqrt(squared).ravel(), column(residents, "customer_id")[rows].ravel()], ["distance", "neighbour_id"]
     )
     offsets = np.arange(asking.num_rows + 1, dtype=np.int32) * rows.shape[1]
-    return asking.select(["customer_id"]).append_column("found", pa.ListArray.from_arrays(offsets, entries))
+    return asking.select(["customer_id", "travels"]).append_column("found", pa.ListArray.from_arrays(offsets, entries))
 
 
 def _neighbour_lists(points: DataFrame, k: int, per_tile: int | None) -> DataFrame:
@@ -70,10 +76,10 @@ def _neighbour_lists(points: DataFrame, k: int, per_tile: int | None) -> DataFra
     tiling = Tiling.of(matrix(sample_for_tiles(sites.select(*AXES), per_tile or tile_points(sites, sites.count()))))
     residents = tiling.with_tile(sites.selectExpr("explode(ids) AS customer_id", *AXES, f"size(ids) < {k} AS asks"))
     visits = tiling.per_tile(residents, lambda tile: _plan_visits(tile, tiling, k), _VISIT_SCHEMA)
-    answers = tiling.per_tile(visits, lambda tile: _answer_visits(tile, k), _ANSWER_SCHEMA)
-    merged = F.expr(f"slice(sort_array(flatten(collect_list(found))), 1, {k}) AS found")
-    # A task holds one answer per customer, so combining them before the shuffle would gain nothing.
-    return answers.repartition("customer_id").groupBy("customer_id").agg(merged).unionByName(crowded)
+    answers = checkpoint(tiling.per_tile(visits, lambda tile: _answer_visits(tile, k), _ANSWER_SCHEMA))
+    best = F.expr(f"slice(sort_array(flatten(collect_list(found))), 1, {k}) AS found")
+    merged = answers.where("travels").groupBy("customer_id").agg(best)
+    return answers.where("NOT travels").drop("travels").unionByName(merged).unionByName(crowded)
 
 
 def nearest_neighbours(points: DataFrame, k: int, per_tile: int | None = None) -> DataFrame:

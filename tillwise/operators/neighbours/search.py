@@ -117,10 +117,10 @@ def nearest_points(queries: np.ndarray, points: np.ndarray, k: int) -> tuple[np.
     return cheapest_points(queries, points, k, np.ones(len(queries)), np.zeros(len(points)))
 
 
-def distance_bounds(queries: np.ndarray, points: np.ndarray, k: int) -> np.ndarray:
-    """For each query, a cheaply found squared distance within which at least ``k`` points lie."""
+def distance_bounds(points: np.ndarray, k: int) -> np.ndarray:
+    """For each point, a cheaply found squared distance within which at least ``k`` of the points lie."""
     if len(points) < k:
-        return np.full(len(queries), np.inf)
+        return np.full(len(points), np.inf)
     tree = _BoxTree(points, np.zeros(len(points)), _LEAF_POINTS)
-    parts = np.array_split(queries, 1 + len(queries) // _QUERIES_AT_ONCE)
+    parts = np.array_split(points, 1 + len(points) // _QUERIES_AT_ONCE)
     return np.concatenate([tree.bounds(part, np.ones(len(part)), k) for part in parts])

@@ -39,7 +39,9 @@ def _named(means: DataFrame) -> DataFrame:
 
     Tied clusters share the midpoint of the places they cover; the lowest sum of ranks is best.
     """
-    rounded = without_noise(means).selectExpr("*", *(f"bround(mean_{name}, 2) AS {name}" for name in FEATURES))
+    # Cutting to nine decimals first lets an exact half be seen as one, whatever the sum's last bits were.
+    two_decimals = (f"bround(bround(mean_{name}, 9), 2) AS {name}" for name in FEATURES)
+    rounded = without_noise(means).selectExpr("*", *two_decimals)
     orders = (f"(PARTITION BY labeling ORDER BY {name} {direction})" for name, direction in _BEST_FIRST.items())
     rank_sum = " + ".join(f"(rank() OVER {order} + count(*) OVER {order}) / 2" for order in orders)
     place = F.row_number().over(Window.partitionBy("labeling").orderBy("rank_sum", "label"))

@@ -23,6 +23,7 @@ from tillwise.runtime import broadcast_if_small, checkpoint, parallelism
 COVARIANCES = ("xx", "xy", "xz", "yy", "yz", "zz")
 GRID_BINS = 80
 
+_ROUNDING_SPREAD = 1e-24
 _MAX_REFINEMENTS = 12
 _SPLITS_PER_REFINEMENT = 2048
 _MAX_PARTIAL_SUMS = 8192
@@ -32,18 +33,25 @@ CellFit = Callable[[pa.Table, int], list[dict]]
 
 
 def _bin(axis: str) -> str:
-    """Bins are 0.12 wide near zero and grow with the distance from it; the outermost reach from 17 to infinity."""
-    return f"greatest(0, least({GRID_BINS - 1}, floor(12.5D * asinh({axis} / 1.5D) + {GRID_BINS // 2})))"
+    """Bins are 0.1 wide near zero and grow with the distance from it; the outermost reach from 14 to infinity."""
+    return f"greatest(0, least({GRID_BINS - 1}, floor(12.5D * asinh({axis} / 1.25D) + {GRID_BINS // 2})))"
 
 
 def moments(points: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each group's ``weight``, mean, covariances and ``spread`` (mean squared distance to the mean)."""
+    """Each group's ``weight``, mean, covariances and ``spread`` (mean squared distance to the mean).
+
+    Equal points have exactly themselves as mean and no spread. Scores divide one distance by
+    another, so they could not tell a rounding error from a real distance.
+    """
+    spread = " + ".join(f"covar_pop({axis}, {axis})" for axis in AXES)
+    is_one_point = f"{spread} < {_ROUNDING_SPREAD}D"
     figures = (
         "count(*) AS weight",
-        *(f"avg({axis}) AS {axis}" for axis in AXES),
+        *(f"if({is_one_point}, min({axis}), avg({axis})) AS {axis}" for axis in AXES),
         *(f"covar_pop({a}, {b}) AS {a}{b}" for a, b in COVARIANCES),
+        f"if({is_one_point}, 0D, {spread}) AS spread",
     )
-    return points.groupBy(*keys).agg(*map(F.expr, figures)).selectExpr("*", "xx + yy + zz AS spread")
+    return points.groupBy(*keys).agg(*map(F.expr, figures))
 
 
 @dataclass(frozen=True)

@@ -43,7 +43,8 @@ def publish_segments(
     reports = {"cluster_profile": (profile, "position")}
     if charts:
         reports["charts/snake"] = (segments.snake(labelled), label_column, "metric")
-        reports["charts/profile_heatmap"] = (segments.heatmap(profile), label_column, "metric")
+        heatmap = segments.heatmap(profile).withColumn("caption", F.bround("mean_value", 1))
+        reports["charts/profile_heatmap"] = (heatmap, label_column, "metric")
         reports["charts/cluster_sizes"] = (labelings.sizes(labelled), label_column)
     concurrently(
         out.spark,

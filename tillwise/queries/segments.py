@@ -26,11 +26,11 @@ from tillwise.sources.tables import read_table
 WIDE_LABELINGS = ("account_tier", "crm_persona", "risk_review", "sales_territory", "newsletter", "pending_review")
 
 _SEGMENT_NAMES_SQL = ", ".join(f"$${name}$$" for name in segments.SEGMENT_NAMES)
+_MEANS_SQL = ", ".join(f"round_even(avg({name})::DECIMAL(30, 9), 2)::DOUBLE AS {name}" for name in rfm.FEATURES)
 _PROFILE_CTE = f"""{CUSTOMERS_CTE},
 labelled AS (FROM customers JOIN customer_labels USING (customer_id)),
 means AS (
-    SELECT labeling, label, round_even(avg(recency), 2) AS recency, round_even(avg(frequency), 2) AS frequency,
-           round_even(avg(monetary), 2) AS monetary, count(*) AS customer_count
+    SELECT labeling, label, {_MEANS_SQL}, count(*) AS customer_count
     FROM labelled WHERE label != -1 GROUP BY labeling, label),
 ranked AS (
     SELECT a.*, sum(sign(a.recency - b.recency) + sign(b.frequency - a.frequency) + sign(b.monetary - a.monetary))

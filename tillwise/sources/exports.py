@@ -78,7 +78,7 @@ def _to_rows(deliveries: pa.RecordBatch, files: list[_File]) -> pa.RecordBatch:
     statuses, reasons, records = zip(*files)
     n_records = np.array([*map(len, records)])
     owner = np.arange(len(files)).repeat(n_records.clip(1))
-    record_no = pa.array(np.arange(len(owner)) - owner.searchsorted(owner) + 1, mask=n_records[owner] == 0)
+    record_no, is_blank = np.arange(len(owner)) - owner.searchsorted(owner) + 1, n_records[owner] == 0
     per_file = (deliveries["file_id"], deliveries["file_name"], pa.array(statuses), pa.array(reasons, pa.string()))
 
     rows = [row for own in records for row in own or [()]]
@@ -86,8 +86,7 @@ def _to_rows(deliveries: pa.RecordBatch, files: list[_File]) -> pa.RecordBatch:
     fields, first = pa.array(list(itertools.chain.from_iterable(rows)), pa.string()), n_fields.cumsum() - n_fields
     columns = [
         *(values.take(owner) for values in (*per_file, n_records)),
-        record_no,
-        n_fields,
+        *(pa.array(values, mask=is_blank) for values in (record_no, n_fields)),
         *(fields.take(pa.array(first + at, mask=n_fields <= at)) for at in range(len(HEADER))),
     ]
     return pa.record_batch(columns, [*_FILE_COLUMNS, "record_no", "n_fields", *LINE_COLUMNS])

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillwise.functions.columns import stable_sum
 
 
 def _positive(name: str) -> str:
@@ -18,10 +21,17 @@ def from_events(events: DataFrame) -> DataFrame:
 
 
 def from_orders(orders: DataFrame, order_lines: DataFrame) -> DataFrame:
-    """The unreturned lines of a warehouse's orders, at their price before discount and tax."""
+    """A warehouse's orders, each worth its unreturned lines before discount and tax.
+
+    The lines are summed before the join, so an order of any size is one row in it.
+    """
     kept = f"l_returnflag IS DISTINCT FROM 'R' AND {_positive('l_quantity')} AND {_positive('l_extendedprice')}"
-    lines = order_lines.where(kept).selectExpr("l_orderkey AS invoice_no", "l_extendedprice AS total_price")
+    amounts = (
+        order_lines.where(kept)
+        .groupBy(F.col("l_orderkey").alias("invoice_no"))
+        .agg(stable_sum("l_extendedprice").alias("total_price"))
+    )
     headers = orders.where("o_custkey IS NOT NULL AND o_orderdate IS NOT NULL").selectExpr(
         "o_custkey AS customer_id", "o_orderkey AS invoice_no", "o_orderdate AS invoice_date"
     )
-    return lines.join(headers, "invoice_no")
+    return amounts.join(headers, "invoice_no")

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillwise.sinks.folder import OutputFolder
@@ -18,6 +20,21 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_settings_lock = threading.Lock()
+
+
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Lend the session the state settings while a stream starts, which is when it copies them."""
+    with _settings_lock:
+        unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+        try:
+            for key in unset:
+                spark.conf.set(key, _STATE_SETTINGS[key])
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
 
 
 @dataclass(frozen=True)
@@ -33,15 +50,8 @@ class StreamRunner:
 
     def run(self, writer: DataStreamWriter) -> None:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        conf = self.out.spark.conf
-        unset = [key for key in _STATE_SETTINGS if conf.get(key, None) is None]
-        try:
-            for key in unset:
-                conf.set(key, _STATE_SETTINGS[key])
+        with _state_settings(self.out.spark):
             query = writer.option("checkpointLocation", self.out.path("progress")).trigger(**trigger).start()
-        finally:
-            for key in unset:
-                conf.unset(key)
         query.awaitTermination()
 
     def run_batches(self, stream: DataFrame, mode: str, handle: Callable[[DataFrame, int], object]) -> None:
