@@ -113,7 +113,10 @@ def test_business_tables_replace_those_of_an_earlier_run(spark, tables, tmp_path
 
 
 def test_a_restart_reuses_finished_features_but_never_half_written_ones(spark, tables, history, tmp_path):
-    (tmp_path / "features").mkdir()
+    out = OutputFolder.at(spark, tmp_path)
+    with pytest.raises(Exception, match="cut short"):
+        out.write_table("features", spark.range(1).where("raise_error('cut short') IS NULL"))
+    (tmp_path / "features").mkdir(exist_ok=True)
     pd.DataFrame({"customer_id": [1]}).to_parquet(tmp_path / "features" / "part-0.parquet")
     four = by_customer(jobs.segmentation_resume(spark, tables, tmp_path), "cluster_id")
     best = brute_force.squared_error(history.points, brute_force.best_kmeans(history.points, 4))
@@ -121,7 +124,7 @@ def test_a_restart_reuses_finished_features_but_never_half_written_ones(spark, t
     assert set(read_report(tmp_path / "cluster_profile").segment) == set(SEGMENT_NAMES[:4])
 
     settings = Settings(algorithm="Agglomerative", ward_k=2, exact_ward=False)
-    segmentation.resume(lambda: pytest.fail("the lines were read again"), OutputFolder.at(spark, tmp_path), settings)
+    segmentation.resume(lambda: pytest.fail("the lines were read again"), out, settings)
     written = read_report(tmp_path / "rfm_with_clusters")
     assert len(written) == len(history.ids) and set(written.segment) == set(SEGMENT_NAMES[:2])
 

@@ -43,6 +43,16 @@ def test_fewer_distinct_points_than_clusters(spark):
     assert (model.centers.tolist(), model.inertia) == ([[0, 0, 1], [1, 0, 0]], 0)
 
 
+def test_a_group_that_needs_finer_cells_changes_nothing_for_the_others(spark):
+    groups = {"usual": shopper_points(3000, seed=2), "tight": SHAPES["tight groups far apart"], "two": np.eye(3)[:2]}
+    frames = [points_frame(spark, points).selectExpr("*", f"'{name}' AS market") for name, points in groups.items()]
+    together = kmeans.cluster_within(frames[0].union(frames[1]).union(frames[2]), "market", k=4)
+    labels = {name: by_customer(together.where(f"market = '{name}'"), "cluster_id") for name in groups}
+    assert (labels["usual"] == by_customer(kmeans.cluster_within(frames[0], "market", k=4), "cluster_id")).all()
+    assert_near_best(groups["tight"], labels["tight"], k=4, slack=0.03)
+    assert labels["two"].tolist() == [None, None]
+
+
 def test_three_clusters_of_the_sample(spark, tables, history, tmp_path):
     found = by_customer(clusters.kmeans_clusters(spark, tables, tmp_path), "cluster_id", "distance")
     labels, points = found[:, 0].astype(int), history.points

@@ -117,8 +117,12 @@ def test_sketched_distinct_counts(spark, tables, raw):
     found = profiles.distinct_counts_approx(spark, tables).toPandas().set_index("column_name")
     assert found.n_values.to_dict() == raw.count().to_dict()
     assert found.n_distinct.to_dict() == pytest.approx(raw.nunique().to_dict(), rel=0.03)
-    beyond_the_sketch = profiling.estimate_distinct(spark.range(400_000)).first()
-    assert beyond_the_sketch.n_distinct == pytest.approx(400_000, rel=0.03)
+
+
+def test_order_and_repeats_do_not_move_a_full_sketch(spark):
+    once, backwards = spark.range(400_000, numPartitions=1), spark.range(399_999, -1, -1, numPartitions=5)
+    first, second = (profiling.estimate_distinct(ids).first().n_distinct for ids in (once, backwards.union(once)))
+    assert first == second == pytest.approx(400_000, rel=0.03)
 
 
 def test_sketched_frequent_values(spark, tables, raw):

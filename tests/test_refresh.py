@@ -28,6 +28,15 @@ def test_an_output_replaces_only_itself(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
+@pytest.mark.parametrize("writer", ["write_table", "write_csv", "write_report"])
+def test_a_folder_that_somebody_else_made_is_never_replaced(spark, tmp_path, writer):
+    (tmp_path / "features").mkdir()
+    (tmp_path / "features" / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError, match="features"):
+        getattr(OutputFolder.at(spark, tmp_path), writer)("features", spark.range(1))
+    assert (tmp_path / "features" / "notes.txt").read_text() == "keep me"
+
+
 def test_upserts_survive_replays_and_compaction(spark, tmp_path):
     table = UpsertTable(OutputFolder.at(spark, tmp_path), "name string, key int", keys=["key"], compact_every=2)
     assert table.read().isEmpty()

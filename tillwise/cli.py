@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from dataclasses import fields
 
@@ -135,5 +136,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, function in all_queries().items():
             print(f"{name:28} {inspect.getdoc(function).splitlines()[0]}")
         return
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tillwise").setLevel(logging.INFO)
     with build_session() as spark:
         run(spark, options)

@@ -27,7 +27,7 @@ from tillwise.functions.geometry import (
     with_nearest,
 )
 from tillwise.operators.summary import CellFit, GridSummary, sum_over
-from tillwise.runtime import broadcast_if_small, checkpoint
+from tillwise.runtime import broadcast_if_small
 
 KMEANS_STARTS = 10
 # In a group of a few dozen customers, as few as one start in five comes near the best clustering.
@@ -120,10 +120,9 @@ def _best_start_row(cells: pa.Table, k: int, seed: int, n_starts: int) -> list[d
 
 def fetch_starts(summary: GridSummary, ks: Sequence[int], fit_cells: CellFit, schema: str = START_SCHEMA) -> list[Row]:
     """The few rows of ``summary.fit_each``, on a grid refined until none of them is ``too_coarse``."""
-    for grid in summary.refinements():
-        starts = grid.fit_each(ks, fit_cells, schema).collect()
-        if not any(start.too_coarse for start in starts):
-            break
+    starts = summary.fit_each(ks, fit_cells, schema).collect()
+    if any(start.too_coarse for start in starts) and summary.may_refine():
+        return fetch_starts(summary.refined(), ks, fit_cells, schema)
     return starts
 
 
@@ -194,10 +193,8 @@ def cluster_within(points: DataFrame, key: str, k: int, n_starts: int = GROUP_ST
     All groups are fitted at once, each on its own cells, so a group that holds most customers
     costs a task no more than a small one does. The models never leave the cluster.
     """
-    for grid in GridSummary.of(points, [key]).refinements():
-        starts = checkpoint(grid.fit_each([k], partial(_best_start_row, seed=seed, n_starts=n_starts), START_SCHEMA))
-        if starts.where("too_coarse").isEmpty():
-            break
+    fit_cells = partial(_best_start_row, seed=seed, n_starts=n_starts)
+    starts = GridSummary.of(points, [key]).until_fine(key, lambda grid: grid.fit_each([k], fit_cells, START_SCHEMA))
     centers = [coordinates(f"center_{place}_") for place in range(k)]
     unpacked = (f"centers[{place}][{at}] AS {name}" for place in range(k) for at, name in enumerate(centers[place]))
     models = broadcast_if_small(starts.where(f"size(centers) = {k}").selectExpr(key, *unpacked))

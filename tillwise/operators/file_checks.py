@@ -26,11 +26,12 @@ def verdicts(records: DataFrame) -> DataFrame:
 
 
 def _needed_type(name: str) -> Column:
+    """The place in ``_TYPES`` of the narrowest type that holds a value."""
     text = F.col(name)
     return (
-        F.when(text.rlike(parsing.INTEGER_PATTERN) & text.try_cast("bigint").isNotNull(), 0)
-        .when(text.isNull() | text.rlike(parsing.DECIMAL_PATTERN), 1)
-        .otherwise(2)
+        F.when(~text.rlike(parsing.DECIMAL_PATTERN), _TYPES.index("string"))
+        .when(text.rlike(parsing.INTEGER_PATTERN) & text.try_cast("bigint").isNotNull(), _TYPES.index("bigint"))
+        .otherwise(_TYPES.index("double"))
     )
 
 

@@ -8,8 +8,9 @@ only partial totals are shuffled, and their spread tells how much detail they hi
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,8 @@ from tillwise.functions.arrays import column, matrix
 from tillwise.functions.geometry import AXES
 from tillwise.runtime import broadcast_if_small, checkpoint, parallelism
 
+logger = logging.getLogger(__name__)
+
 COVARIANCES = ("xx", "xy", "xz", "yy", "yz", "zz")
 GRID_BINS = 80
 
@@ -62,6 +65,7 @@ class GridSummary:
     keys: tuple[str, ...]
     members: DataFrame
     cells: DataFrame
+    level: int = 0
 
     @classmethod
     def of(cls, points: DataFrame, keys: Sequence[str] = ()) -> GridSummary:
@@ -84,13 +88,28 @@ class GridSummary:
         members = self.members.join(broadcast_if_small(pivots), keys, "left").selectExpr(
             *self.points.columns, f"8 * cell + {octant} AS cell"
         )
-        return GridSummary(self.points, self.keys, members, checkpoint(moments(members, keys)))
+        return replace(self, members=members, cells=checkpoint(moments(members, keys)), level=self.level + 1)
+
+    def may_refine(self) -> bool:
+        """Whether a caller that needs finer cells can have them; warns if not."""
+        if self.level == _MAX_REFINEMENTS:
+            logger.warning("The grid is still coarse after %d refinements; results may be imprecise.", self.level)
+        return self.level < _MAX_REFINEMENTS
 
-    def refinements(self) -> Iterator[GridSummary]:
-        """This summary and then ever finer ones, each made only if the caller asks on."""
-        yield (summary := self)
-        for _ in range(_MAX_REFINEMENTS):
-            yield (summary := summary.refined())
+    def until_fine(self, key: str, evaluate: Callable[[GridSummary], DataFrame]) -> DataFrame:
+        """The materialised rows of ``evaluate``, for each value of ``key`` from the first grid that suits it.
+
+        ``evaluate`` marks all rows of a value as ``too_coarse`` to ask for finer cells. Only those
+        values are refined, so they change nothing for the others.
+        """
+        rows = checkpoint(evaluate(self))
+        coarse = rows.where("too_coarse").select(key)
+        if coarse.isEmpty() or not self.may_refine():
+            return rows.drop("too_coarse")
+        coarse = broadcast_if_small(coarse)
+        members, cells = (frame.join(coarse, key, "left_semi") for frame in (self.members, self.cells))
+        again = replace(self, members=members, cells=cells).refined().until_fine(key, evaluate)
+        return rows.where("NOT too_coarse").drop("too_coarse").unionByName(again)
 
     def fit_each(self, ks: Sequence[int], fit: CellFit, schema: str) -> DataFrame:
         """Call ``fit(cells, k)`` for every group and ``k``, spread over the cluster.

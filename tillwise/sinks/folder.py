@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from tillwise.runtime import literal_pattern, scratch_path
 
+logger = logging.getLogger(__name__)
+
 _COMMIT_MARK = "_SUCCESS"
+# Holds an empty folder for the name of every output that was written here.
+_OWN_NAMES = "_tillwise"
 _CSV_OPTIONS = {
     "header": True,
     "escape": '"',
@@ -18,20 +24,12 @@ _CSV_OPTIONS = {
 }
 
 
-def _replacing(frame: DataFrame) -> DataFrameWriter:
-    return (
-        frame.write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-    )
-
-
 @dataclass(frozen=True)
 class OutputFolder:
     """Named outputs under one root on any Hadoop file system.
 
-    Writing a name again replaces that output alone; the root and whatever else it holds are
-    never touched.
+    Writing a name again has Spark replace that output alone. The root and whatever else it holds
+    are never touched, not even a folder that happens to have an output's name.
     """
 
     spark: SparkSession
@@ -50,25 +48,26 @@ class OutputFolder:
 
     def write_table(self, name: str, frame: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write a Parquet table and return it as stored, so later steps do not compute it again."""
-        _replacing(frame).parquet(self.path(name), partitionBy=partition_by)
+        self._writer(name, frame).parquet(self.path(name), partitionBy=partition_by)
         return self.read_table(name, frame.schema)
 
     def replace_partitions(self, name: str, frame: DataFrame, partition_by: str) -> DataFrame:
         """Replace only the partitions that ``frame`` has rows for, and return the whole table."""
-        writer = _replacing(frame).option("partitionOverwriteMode", "dynamic")
+        writer = self._writer(name, frame).option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path(name), partitionBy=partition_by)
         return self.read_table(name, frame.schema)
 
     def write_csv(self, name: str, frame: DataFrame) -> None:
         """Write a table of any size as UTF-8 CSV files with headers, in parallel."""
-        _replacing(frame).csv(self.path(name), **_CSV_OPTIONS)
+        self._writer(name, frame).csv(self.path(name), **_CSV_OPTIONS)
 
     def write_report(self, name: str, frame: DataFrame, *order: str | Column) -> None:
-        """Write a summary of a few rows as one CSV file, in the given order."""
+        """Write an aggregated summary of a few rows as one CSV file, in the given order."""
         single = frame.coalesce(1)
         self.write_csv(name, single.sortWithinPartitions(*order) if order else single)
 
     def read_table(self, name: str, schema: StructType | str | None = None) -> DataFrame:
+        """Read a stored table; with a schema, in that order of columns and even if it has no rows."""
         if schema is None:
             return self.spark.read.parquet(self.path(name))
         struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -76,6 +75,23 @@ class OutputFolder:
 
     def completed(self, pattern: str = "*") -> list[str]:
         """List the outputs matching a name or pattern whose write ran to its end."""
-        marks = self.spark._jvm.org.apache.hadoop.fs.Path(f"{literal_pattern(self.root)}/{pattern}/{_COMMIT_MARK}")
-        found = marks.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(marks)
-        return sorted(status.getPath().getParent().getName() for status in found or ())
+        files, marks = self._locate(f"{literal_pattern(self.root)}/{pattern}/{_COMMIT_MARK}")
+        return sorted(status.getPath().getParent().getName() for status in files.globStatus(marks) or ())
+
+    def _locate(self, *paths: str) -> tuple[JavaObject, ...]:
+        """The Hadoop file system of some paths, followed by the paths in its terms."""
+        located = [*map(getattr(self.spark._jvm, "org.apache.hadoop.fs.Path"), paths)]
+        return located[0].getFileSystem(self.spark._jsc.hadoopConfiguration()), *located
+
+    def _writer(self, name: str, frame: DataFrame) -> DataFrameWriter:
+        files, output, claim = self._locate(self.path(name), self.path(f"{_OWN_NAMES}/{name}"))
+        exists = files.exists(output)
+        if exists and not files.exists(claim):
+            raise FileExistsError(f"{self.path(name)} was not written by tillwise; choose another output folder.")
+        files.mkdirs(claim)
+        logger.info("Writing %s", self.path(name))
+        return (
+            frame.write.mode("overwrite" if exists else "errorifexists")
+            .option("partitionOverwriteMode", "static")
+            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        )
