@@ -80,21 +80,24 @@ def _dense_pairs(dense: DataFrame) -> DataFrame:
     return _test_outlines(nearby, "a.id AS src", "b.id AS dst")
 
 
-def _surroundings(placed: DataFrame) -> DataFrame:
+def _surroundings(placed: DataFrame, min_points: int) -> DataFrame:
     """Every sparse point's ``n_neighbours`` and ``contacts``: the nodes that they belong to, its own included.
 
-    A ball overlaps at most two search cells per axis, so each sparse point looks into eight.
+    A ball overlaps at most two search cells per axis, so each sparse point looks into eight. Two
+    sparse cores find each other, so only the one with the higher id keeps the contact.
     """
     sparse = checkpoint(placed.where("NOT dense").select(*_NODE, *AXES))
     probes = _fan_out(_on_grid(broadcast_if_small(sparse, copies=8), _SEARCH_SIDE, shift=-0.5), range(2))
     within_reach = f"{squared_distance(coordinates('a.'), coordinates('b.'))} <= {_REACH}"
+    of_a_core = "collect_list(contact) FILTER (WHERE dense OR contact <= node)"
+    contacts = f"if(sum(count) < {min_points}, collect_list(contact), {of_a_core})"
     return (
         probes.alias("a")
         .join(_on_grid(placed, _SEARCH_SIDE).alias("b"), F.expr(f"{_SAME_CELL} AND {within_reach}"))
-        .groupBy("a.eps", "a.node", F.col("b.node").alias("contact"))
+        .groupBy("a.eps", "a.node", F.col("b.node").alias("contact"), "b.dense")
         .count()
         .groupBy(_NODE)
-        .agg(F.sum("count").alias("n_neighbours"), F.collect_list("contact").alias("contacts"))
+        .agg(F.sum("count").alias("n_neighbours"), F.expr(contacts).alias("contacts"))
     )
 
 
@@ -163,7 +166,9 @@ def fit(points: DataFrame, radii: Sequence[float], min_points: int) -> DataFrame
         *points.columns, "eps", "coalesce(cell_id, customer_id) AS node", "cell_id IS NOT NULL AS dense"
     )
     sparse, dense_pairs = concurrently(
-        points.sparkSession, lambda: checkpoint(_surroundings(placed)), lambda: checkpoint(_dense_pairs(dense))
+        points.sparkSession,
+        lambda: checkpoint(_surroundings(placed, min_points)),
+        lambda: checkpoint(_dense_pairs(dense)),
     )
 
     outsiders = sparse.where(f"n_neighbours < {min_points}")

@@ -40,8 +40,8 @@ DECIMALS = 10
 
 START_SCHEMA = "centers array<array<double>>, mean_error double, too_coarse boolean"
 
-# A fit ends when its centers' squared moves total less than this share of the mean squared error.
-_RELATIVE_TOLERANCE = 5e-5
+# A fit ends when its centers' squared moves total less than this, and than this share of the mean squared error.
+_TOLERANCE, _RELATIVE_TOLERANCE = 5e-5, 2e-4
 # The grid is refined while its cells hide more than this share of a start's squared error.
 _HIDDEN_SHARE = 0.05
 
@@ -171,7 +171,7 @@ def fit(
 ) -> dict[int, KMeansModel]:
     """Fit one model per ``k``. A model has fewer centers only if there are fewer distinct points."""
     runs = {
-        start.k: LloydRun(np.array(start.centers), _RELATIVE_TOLERANCE * min(start.mean_error, 1.0))
+        start.k: LloydRun(np.array(start.centers), min(_TOLERANCE, _RELATIVE_TOLERANCE * start.mean_error))
         for start in fetch_starts(summary, ks, partial(_best_start_row, seed=seed, n_starts=n_starts))
     }
     if not runs:

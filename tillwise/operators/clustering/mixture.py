@@ -101,23 +101,24 @@ class Mixture:
 
     def assign(self, points: DataFrame) -> DataFrame:
         """Add every customer's membership ``probabilities``, the largest of them, and its ``cluster_id``."""
-        components = range(len(self.weights))
-        log_densities = (
-            " + ".join(f"{double_literal(factor)} * ({monomial})" for factor, monomial in zip(terms, _MONOMIALS))
-            for terms in self._log_density_terms()
-        )
-        steps = {
-            "logs": f"array({', '.join(log_densities)})",
-            "densities": f"array({', '.join(f'exp(logs[{at}] - array_max(logs))' for at in components)})",
-            "total": " + ".join(f"densities[{at}]" for at in components),
-            "probabilities": f"array({', '.join(f'densities[{at}] / total' for at in components)})",
-            "max_probability": "array_max(probabilities)",
-            "cluster_id": "int(array_position(probabilities, max_probability)) - 1",
+        logs = {
+            f"log_{at}": " + ".join(f"{double_literal(factor)} * ({term})" for factor, term in zip(factors, _MONOMIALS))
+            for at, factors in enumerate(self._log_density_terms())
         }
-        scored = never_null(points)
-        for name, sql in steps.items():
-            scored = scored.withColumn(name, F.expr(sql))
-        return scored.drop("logs", "densities", "total")
+        # Measured from the largest, the densities cannot all underflow to zero.
+        densities = [f"exp({name} - peak)" for name in logs]
+        return (
+            never_null(points)
+            .selectExpr("*", *(f"{sql} AS {name}" for name, sql in logs.items()))
+            .selectExpr("*", f"array_max(array({', '.join(logs)})) AS peak")
+            .selectExpr("*", f"1 / ({' + '.join(densities)}) AS max_probability")
+            .selectExpr(
+                *points.columns,
+                f"int(array_position(array({', '.join(logs)}), peak)) - 1 AS cluster_id",
+                "max_probability",
+                f"array({', '.join(f'{density} * max_probability' for density in densities)}) AS probabilities",
+            )
+        )
 
 
 @dataclass(frozen=True)

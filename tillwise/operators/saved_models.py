@@ -20,10 +20,8 @@ from tillwise.sources.tables import SCHEMAS
 # Models become part of the query plan, so scoring needs no shuffle. This bounds the plan's size.
 MAX_CENTERS = 10_000
 
-_MODEL_SCHEMA = (
-    "model_id bigint, model_name string, offsets array<double>, scales array<double>, "
-    "cluster_ids array<int>, segments array<string>, centers array<array<double>>"
-)
+_SCALING_SCHEMA = ", ".join(f"{name} double" for name in (*scaling.CENTER_COLUMNS, *scaling.SCALE_COLUMNS))
+_MODEL_SCHEMA = f"model_id bigint, cluster_ids array<int>, segments array<string>, {_SCALING_SCHEMA}"
 
 
 class SegmentModel(NamedTuple):
@@ -71,15 +69,16 @@ def to_frames(spark: SparkSession, models: Sequence[SegmentModel]) -> tuple[Data
 
 
 def _with_models(customers: DataFrame, models: Sequence[SegmentModel]) -> DataFrame:
-    """One row per customer and model, with the model's fields."""
+    """One row per customer and model, with the model's cluster ids, names and scaling."""
     ids = F.lit([model.model_id for model in models]).cast("array<bigint>")
-    table = local_frame(customers.sparkSession, models, _MODEL_SCHEMA)
+    rows = [(model.model_id, model.cluster_ids, model.segments, *model.offsets, *model.scales) for model in models]
+    table = local_frame(customers.sparkSession, rows, _MODEL_SCHEMA)
     return customers.withColumn("model_id", F.explode(ids)).join(F.broadcast(table), "model_id")
 
 
 def _score(rows: DataFrame, models: Sequence[SegmentModel], suffix: str = "") -> DataFrame:
     """Add the ``cluster_id``, ``segment`` and ``distance`` of the center nearest to the features with that suffix."""
-    points = rows.withColumns(dict(zip(AXES, map(F.expr, scaling.scaled_point("offsets", "scales", suffix)))))
+    points = rows.withColumns(dict(zip(AXES, map(F.expr, scaling.scaled_point(suffix=suffix)))))
     distances = squared_distances_by("model_id", {model.model_id: model.centers for model in models})
     return with_nearest(points, distances).selectExpr(
         *rows.columns, "get(cluster_ids, place) AS cluster_id", "get(segments, place) AS segment", "distance"

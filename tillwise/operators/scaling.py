@@ -6,19 +6,21 @@ then centered on its median and divided by its interquartile range, which outlie
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.columns import array_literal
+from tillwise.functions.columns import double_literal
 from tillwise.functions.geometry import AXES
 from tillwise.operators import quantiles
 from tillwise.operators.rfm import FEATURES
 from tillwise.runtime import broadcast_if_small, checkpoint, local_frame
 
 SCALED = tuple(f"{name}_scaled" for name in FEATURES)
+CENTER_COLUMNS = tuple(f"{name}_center" for name in FEATURES)
+SCALE_COLUMNS = tuple(f"{name}_scale" for name in FEATURES)
 SCALER_SCHEMA = "feature string, n_customers bigint, center double, q25 double, q75 double, scale double"
 
 
@@ -36,10 +38,12 @@ def log_transform(rfm: DataFrame) -> DataFrame:
     return rfm.withColumns({name: F.expr(value) for name, value in transformed().items()})
 
 
-def scaled_point(centers: str, scales: str, suffix: str = "") -> list[str]:
-    """SQL for a customer's three coordinates, given SQL for an array of centers and one of scales."""
-    values = transformed(suffix).values()
-    return [f"({value} - get({centers}, {at})) / get({scales}, {at})" for at, value in enumerate(values)]
+def scaled_point(
+    centers: Iterable[str] = CENTER_COLUMNS, scales: Iterable[str] = SCALE_COLUMNS, suffix: str = ""
+) -> list[str]:
+    """SQL for a customer's three coordinates, given SQL for each feature's center and scale."""
+    terms = zip(transformed(suffix).values(), centers, scales)
+    return [f"({value} - {center}) / {scale}" for value, center, scale in terms]
 
 
 @dataclass(frozen=True)
@@ -90,7 +94,8 @@ class RobustScaler:
 
     def transform(self, rfm: DataFrame) -> DataFrame:
         """Add the three ``*_scaled`` columns."""
-        point = scaled_point(array_literal(map(self.center, FEATURES)), array_literal(map(self.scale, FEATURES)))
+        centers = [double_literal(self.center(name)) for name in FEATURES]
+        point = scaled_point(centers, [double_literal(self.scale(name)) for name in FEATURES])
         return rfm.selectExpr("*", *(f"{value} AS {name}" for value, name in zip(point, SCALED)))
 
 
@@ -103,18 +108,17 @@ def scale_within(rfm: DataFrame, key: str) -> DataFrame:
     """``scale`` for every group of ``key`` by its own quartiles, for any number of groups."""
     counts = (
         log_transform(rfm)
-        .select(key, F.posexplode(F.array(*FEATURES)).alias("feature", "value"))
+        .unpivot(key, list(FEATURES), "feature", "value")
         .groupBy(key, "feature", "value")
         .agg(F.count("*").alias("n_rows"))
     )
-    figures = "struct(feature, q50 AS center, if(q75 = q25, 1D, q75 - q25) AS scale)"
     scalers = (
         quantiles.grouped_quantiles(counts, [key, "feature"])
         .groupBy(key)
-        .agg(F.expr(f"sort_array(collect_list({figures})) AS features"))
-        .selectExpr(key, "features.center AS centers", "features.scale AS scales")
+        .pivot("feature", list(FEATURES))
+        .agg(F.max("q50").alias("center"), F.max(F.expr("if(q75 = q25, 1D, q75 - q25)")).alias("scale"))
     )
-    point = (f"{value} AS {name}" for value, name in zip(scaled_point("centers", "scales"), SCALED))
+    point = (f"{value} AS {name}" for value, name in zip(scaled_point(), SCALED))
     return rfm.join(broadcast_if_small(checkpoint(scalers)), key).selectExpr(*rfm.columns, *point)
 
 
