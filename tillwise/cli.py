@@ -131,6 +131,7 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the command line in a session of its own."""
     options = parse(arguments)
     if options.job is None:
         for name, function in all_queries().items():

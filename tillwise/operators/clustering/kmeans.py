@@ -144,9 +144,11 @@ class LloydRun:
     n_iterations: int = 0
 
     def statistics(self, block: np.ndarray) -> np.ndarray:
+        """What one block of points contributes to the next iteration."""
         return _cluster_sums((block - self.offset) / self.scale, np.ones(len(block)), self.centers).ravel()
 
     def advance(self, statistics: np.ndarray) -> None:
+        """Move the centers, given the ``statistics`` summed over all points."""
         sums = statistics.reshape(len(self.centers), -1)
         self.assigned_to, self.centers = self.centers, _moved(self.centers, sums)
         self.sizes, self.inertia = sums[:, 0].astype(np.int64), float(sums[:, 1].sum())
@@ -154,6 +156,7 @@ class LloydRun:
 
     @property
     def finished(self) -> bool:
+        """Whether the last iteration moved the centers by no more than the tolerance, or was the last allowed."""
         moves = ((self.centers - self.assigned_to) ** 2).sum()
         return moves <= self.tolerance or self.n_iterations >= MAX_ITERATIONS
 

@@ -97,6 +97,7 @@ class Mixture:
         return np.append([weights.sum(), likelihood], (densities * (weights / total)) @ monomials.T)
 
     def statistics(self, block: np.ndarray) -> np.ndarray:
+        """The ``step`` of a block of single points."""
         return self.step(_monomials(block), np.ones(len(block)))
 
     def assign(self, points: DataFrame) -> DataFrame:
@@ -132,14 +133,17 @@ class MixtureFit:
 
     @property
     def n_parameters(self) -> int:
+        """Ten per component, less one because the weights sum to 1."""
         return len(self.mixture.weights) * len(_MONOMIALS) - 1
 
     @property
     def bic(self) -> float:
+        """The Bayesian information criterion."""
         return self.n_parameters * math.log(max(self.n_points, 1)) - 2 * self.log_likelihood
 
     @property
     def aic(self) -> float:
+        """Akaike's information criterion."""
         return 2 * self.n_parameters - 2 * self.log_likelihood
 
 
@@ -164,6 +168,7 @@ def _fit_cells(cells: pa.Table, k: int, seed: int, n_starts: int) -> list[dict]:
 
 
 def _score(points: DataFrame, mixtures: Sequence[Mixture]) -> list[MixtureFit]:
+    """Evaluate and re-estimate all mixtures in one scan of the points."""
     totals = sum_over(points, [mixture.statistics for mixture in mixtures])
     return [
         MixtureFit(mixture, int(total[0]), float(total[1]), Mixture.estimate(total[2:]))

@@ -14,9 +14,10 @@ import numpy as np
 import pyarrow as pa
 
 from tillwise.functions.arrays import column, matrix
-from tillwise.functions.geometry import AXES, squared_distances_to, with_nearest
+from tillwise.functions.geometry import squared_distances_to, with_nearest
 from tillwise.operators.clustering.kmeans import DECIMALS, SEED, LloydRun, fetch_starts, iterate, random_start, settle
-from tillwise.operators.clustering.ward import Merge, WardTree, merge_last_tile, merges_between
+from tillwise.operators.clustering.ward import Merge, WardTree, merges_between
+from tillwise.operators.clustering.ward_tiles import CLUSTER_COLUMNS, merge_last_tile
 from tillwise.operators.summary import GridSummary
 
 _RIVALS = 15
@@ -24,10 +25,11 @@ _RIVALS = 15
 
 def _merge(means: np.ndarray, weights: np.ndarray, n_groups: int) -> pa.Table:
     figures = [np.arange(len(means)), weights, *means.T, np.zeros(len(means))]
-    return merge_last_tile(pa.table(figures, ["id", "weight", *AXES, "rise"]).filter(weights > 0), n_groups)
+    return merge_last_tile(pa.table(figures, list(CLUSTER_COLUMNS)).filter(weights > 0), n_groups)
 
 
 def _propose(cells: pa.Table, k: int, seed: int) -> list[dict]:
+    """Candidate groups: Ward's own, and those of several k-means starts."""
     means, weights = matrix(cells), column(cells, "weight")
     groups = column(_merge(means, weights, k), "root")
     centers = [np.average(means, axis=0, weights=weights * (groups == group)) for group in np.unique(groups)]
@@ -36,6 +38,7 @@ def _propose(cells: pa.Table, k: int, seed: int) -> list[dict]:
 
 
 def _level_errors(inertia: float, merges: list[Merge]) -> np.ndarray:
+    """The squared error before the merges and after each of them."""
     return inertia + np.cumsum([0.0, *(merge.height**2 / 2 for merge in merges)])
 
 

@@ -1,40 +1,29 @@
-"""Exact Ward clustering, merged tile by tile.
+"""Exact Ward clustering.
 
 Ward's method always joins the two clusters whose union raises the squared error least. That rise
-is ``distance² / (1 / size + 1 / other size)``. Two clusters that are each other's cheapest partner
-end up joined whatever happens elsewhere, so such pairs can be merged anywhere and in any order
-without changing the tree.
+is ``distance² / (1 / size + 1 / other size)``.
 
-Each pass cuts space into tiles. A tile also sees, as frozen *guests*, the outside clusters with
-``size * gap² < horizon``. No unseen cluster can then cost a resident less than
-``min(horizon, size * depth²)``, where depth is the resident's distance from the tile's edge.
-Mutual partners below that bound are merged, again and again, until none are left. The next pass
-cuts elsewhere, and the last few clusters are finished in one tile.
+Each pass cuts space into tiles and makes every merge that a tile can prove on its own, which
+leaves a fraction of the clusters. The next pass cuts elsewhere, and the last few thousand clusters
+are finished in one tile. Following the passes backwards then gives every customer their group.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.arrays import column, follow_to_roots, matrix, squared_gap
 from tillwise.functions.geometry import AXES
-from tillwise.operators.neighbours import tiling as tiles
-from tillwise.operators.neighbours.search import cheapest_points
-from tillwise.operators.neighbours.tiling import Tiling
+from tillwise.operators.clustering.ward_tiles import CLUSTER_COLUMNS, MERGED_SCHEMA, merge_in_tiles, merge_last_tile
+from tillwise.operators.neighbours.tiling import distinct_points, tile_points
 from tillwise.runtime import broadcast_if_small, checkpoint, join_side, local_frame
 
-# A cluster: its lowest member id, size, mean, and the rise in squared error of its last merge.
-_CLUSTER_SCHEMA = "id bigint, weight bigint, x double, y double, z double, rise double"
-_CLUSTER_COLUMNS = ("id", "weight", *AXES, "rise")
-
 # In a smaller tile most clusters lie at the edge, where they cannot merge.
 _MIN_TILE_CLUSTERS = 2560
 _MAX_GROWTH = 16
@@ -50,137 +39,6 @@ class Merge(NamedTuple):
     height: float
 
 
-class _Tile:
-    """The clusters of one tile in order of id, so that a lower row wins a tie as a lower id must."""
-
-    def __init__(self, rows: pa.Table):
-        rows = rows.sort_by("id")
-        self.ids, self.means = column(rows, "id"), matrix(rows)
-        self.weights, self.rises = column(rows, "weight").copy(), column(rows, "rise").copy()
-        self.resident = column(rows, "resident")
-        self.rows = np.arange(rows.num_rows)
-        self.parent, self.partner, self.cost = self.rows.copy(), self.rows.copy(), np.full(rows.num_rows, np.inf)
-
-    def _find_partners(self, seekers: np.ndarray) -> None:
-        live, ease = np.flatnonzero(self.parent == self.rows), 1 / self.weights
-        if len(live) > 1:
-            # One of the two cheapest is the seeker itself, at no cost, unless two others cost nothing either.
-            rows, costs = cheapest_points(self.means[seekers], self.means[live], 2, ease[seekers], ease[live])
-            first, second = live[rows].T
-            self.partner[seekers], self.cost[seekers] = np.where(first == seekers, second, first), costs[:, 1]
-
-    def _join(self, left: np.ndarray, right: np.ndarray) -> None:
-        self.weights[left] += self.weights[right]
-        self.means[left] += (self.means[right] - self.means[left]) * (self.weights[right] / self.weights[left])[:, None]
-        # Rounding must not rank a merge before the merges that it builds on.
-        before, cost = np.maximum(self.rises[left], self.rises[right]), self.cost[left]
-        self.rises[left] = self.rises[right] = np.where(cost > before, cost, np.nextafter(before, np.inf))
-        self.parent[right] = left
-
-    def merge(self, bound: Callable[[np.ndarray, np.ndarray], np.ndarray], spared: int) -> None:
-        """Merge mutual partners whose cost is below ``bound(means, sizes)`` until there are none.
-
-        The ``spared`` dearest residents sit out each step. That proves that at least ``spared - 1``
-        later merges cost more, so the top of the tree is left for the last tile.
-        """
-        stale = self.rows
-        while len(stale):
-            active = self.resident & (self.parent == self.rows)
-            self._find_partners(stale[active[stale]])
-            rows = np.flatnonzero(active)
-            partner, limit = self.partner[rows], bound(self.means[rows], self.weights[rows])
-            ready = np.zeros_like(active)
-            ready[rows] = self.cost[rows] < limit
-            if spared:
-                order = (np.maximum(rows, partner), np.minimum(rows, partner), np.minimum(self.cost[rows], limit))
-                ready[rows[np.lexsort(order)[-spared:]]] = False
-            left = rows[ready[rows] & ready[partner] & (self.partner[partner] == rows) & (rows < partner)]
-            self._join(left, self.partner[left])
-            changed = np.zeros_like(active)
-            changed[left] = changed[self.partner[left]] = True
-            stale = rows[changed[partner]]
-
-    def to_table(self, parent: np.ndarray) -> pa.Table:
-        """The residents as they stand, or stood when absorbed, with the ``root`` that ``parent`` leads to."""
-        figures = (self.ids, self.weights, *self.means.T, self.rises, self.ids[self.parent])
-        roots = self.ids[follow_to_roots(parent)]
-        return pa.table([*figures, roots], [*_CLUSTER_COLUMNS, "parent", "root"]).filter(self.resident)
-
-
-_MERGED_SCHEMA = f"{_CLUSTER_SCHEMA}, parent bigint, root bigint"
-
-
-def _guests(tiling: Tiling, horizons: np.ndarray, clusters: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The ``(rows, tiles)`` at which clusters are guests, given the largest horizon under each node."""
-    means, weights = matrix(clusters), column(clusters, "weight")
-
-    def in_sight(rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        gaps = squared_gap(means[rows], tiling.low[nodes], tiling.high[nodes])
-        return weights[rows] * gaps <= horizons[nodes]
-
-    rows, hosts = tiling.reach(len(means), in_sight)
-    away = hosts != tiling.locate(means)[rows]
-    return rows[away], hosts[away]
-
-
-def _horizons(tiling: Tiling, sample: pa.Table) -> np.ndarray:
-    """Per node, a horizon that lets a tile see about half as many guests as it has residents."""
-    means, weights, wanted = matrix(sample), column(sample, "weight"), tiles.SAMPLES_PER_TILE // 2
-
-    def admitting(rows: np.ndarray, hosts: np.ndarray) -> np.ndarray:
-        boxes = tiling.low[tiling.leaves[hosts]], tiling.high[tiling.leaves[hosts]]
-        levels = weights[rows] * squared_gap(means[rows], *boxes)
-        order = np.lexsort((levels, hosts))
-        last = order[np.arange(len(order)) - hosts[order].searchsorted(hosts[order]) == wanted]
-        horizons = np.full(len(tiling.leaves), np.inf)
-        horizons[hosts[last]] = levels[last]
-        return tiling.fold(horizons, np.maximum)
-
-    # The tiles next in order give a first, generous horizon; everything inside it gives the final one.
-    home, n_tiles = tiling.locate(means), len(tiling.leaves)
-    steps = np.array(sorted({step % n_tiles for step in (-2, -1, 1, 2)} - {0}), dtype=np.int64)
-    generous = admitting(np.arange(len(home)).repeat(len(steps)), ((home[:, None] + steps) % n_tiles).ravel())
-    return admitting(*_guests(tiling, generous, sample))
-
-
-def _merge_in_tiles(clusters: DataFrame, per_tile: int, n_groups: int, pass_no: int) -> DataFrame:
-    sample = tiles.sample_for_tiles(clusters, per_tile, seed=pass_no)
-    tiling = Tiling.of(matrix(sample), shift=0.15 * math.sin(2 * pass_no))
-    horizons = _horizons(tiling, sample)
-
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, hosts = _guests(tiling, horizons, batch)
-            for part, tile, resident in ((batch, tiling.locate(matrix(batch)), True), (batch.take(rows), hosts, False)):
-                addressed = part.append_column("tile", pa.array(tile))
-                yield addressed.append_column("resident", pa.repeat(resident, len(tile)))
-
-    def merge(rows: pa.Table) -> pa.Table:
-        node = tiling.leaves[rows["tile"][0].as_py()]
-
-        def bound(means: np.ndarray, weights: np.ndarray) -> np.ndarray:
-            depth = np.minimum(means - tiling.low[node], tiling.high[node] - means).min(axis=1)
-            return np.minimum(weights * depth**2, horizons[node]) * (1 - 1e-9)
-
-        tile = _Tile(rows)
-        tile.merge(bound, spared=n_groups)
-        return tile.to_table(tile.parent)
-
-    routed = clusters.mapInArrow(route, f"{_CLUSTER_SCHEMA}, tile int, resident boolean")
-    return tiling.per_tile(routed, merge, _MERGED_SCHEMA)
-
-
-def merge_last_tile(clusters: pa.Table, n_groups: int) -> pa.Table:
-    """Merge a bounded table of clusters into one. ``root`` is each one's group before the last merges."""
-    tile = _Tile(clusters.append_column("resident", pa.repeat(True, clusters.num_rows)))
-    while np.count_nonzero(tile.parent == tile.rows) > 1:
-        tile.merge(lambda means, weights: np.inf, spared=0)
-    latest_first = 1 + np.lexsort((tile.rows[1:], tile.parent[1:], tile.rises[1:]))[::-1]
-    undone, parent = latest_first[: n_groups - 1], tile.parent.copy()
-    parent[undone] = undone
-    return tile.to_table(parent)
-
-
 def merges_between(groups: pa.Table) -> list[Merge]:
     """The merges between the roots of ``merge_last_tile``, in order. Undoing them recovers the sizes."""
     rows = groups.to_pylist()
@@ -188,6 +46,7 @@ def merges_between(groups: pa.Table) -> list[Merge]:
     for rise, left, right in sorted(((row["rise"], row["parent"], row["id"]) for row in rows), reverse=True):
         if left != right:
             sizes[left] -= sizes[right]
+            # Rounding gives merges of equal points, which were nudged apart to order them, a height of zero.
             merges.append(Merge(left, right, sizes[left], sizes[right], round(math.sqrt(2 * rise), 20)))
     return merges[::-1]
 
@@ -224,7 +83,7 @@ class WardTree:
         return local_frame(self.members.sparkSession, rows, f"step int, n_clusters int, {sides}, height double")
 
 
-def merge_clusters(clusters: DataFrame, n_groups: int, per_tile: int | None = None) -> tuple[DataFrame, list[Merge]]:
+def _merge_in_passes(clusters: DataFrame, n_groups: int, per_tile: int | None = None) -> tuple[DataFrame, list[Merge]]:
     """Run Ward's method on materialised clusters ``(id, weight, x, y, z)``.
 
     Returns each ``id``'s ``group`` among the last ``n_groups``, marked for the join that suits its
@@ -234,16 +93,16 @@ def merge_clusters(clusters: DataFrame, n_groups: int, per_tile: int | None = No
     smallest = max(per_tile or _MIN_TILE_CLUSTERS, 4 * n_groups)
     n_clusters, growth, passes = clusters.count(), 1, []
     while n_clusters > 2 * growth * smallest:
-        size = growth * max(per_tile or tiles.tile_points(clusters, n_clusters), smallest)
-        merged = checkpoint(_merge_in_tiles(clusters, size, n_groups, len(passes)))
+        size = growth * max(per_tile or tile_points(clusters, n_clusters), smallest)
+        merged = checkpoint(merge_in_tiles(clusters, size, n_groups, len(passes)))
         passes.append((merged, n_clusters))
-        clusters = merged.where("id = root").select(*_CLUSTER_COLUMNS)
+        clusters = merged.where("id = root").select(*CLUSTER_COLUMNS)
         n_before, n_clusters = n_clusters, clusters.count()
         # Long chains of one-sided preferences stall small tiles; larger ones get through them.
         if n_clusters > n_before / 3:
             growth = min(2 * growth, _MAX_GROWTH)
 
-    last = checkpoint(clusters.groupBy().applyInArrow(lambda rows: merge_last_tile(rows, n_groups), _MERGED_SCHEMA))
+    last = checkpoint(clusters.groupBy().applyInArrow(lambda rows: merge_last_tile(rows, n_groups), MERGED_SCHEMA))
     groups = join_side(last.selectExpr("id", "root AS group"), n_clusters)
     for merged, n_rows in reversed(passes):
         groups = join_side(merged.join(groups.toDF("root", "group"), "root").select("id", "group"), n_rows)
@@ -256,8 +115,8 @@ def fit(points: DataFrame, n_groups: int, per_tile: int | None = None) -> WardTr
     Equal points are one leaf from the start, unless that leaves fewer leaves than groups. Among
     equal rises the lowest customer ids go first.
     """
-    sites = checkpoint(tiles.distinct_points(points))
-    groups, merges = merge_clusters(sites, n_groups, per_tile)
+    sites = checkpoint(distinct_points(points))
+    groups, merges = _merge_in_passes(sites, n_groups, per_tile)
     shared = broadcast_if_small(sites.where("weight > 1"))
     leaves = points.join(shared, list(AXES), "left").withColumn("id", F.coalesce("id", "customer_id"))
     members = leaves.join(groups, "id").select(*points.columns, "group")
@@ -283,5 +142,5 @@ def fit_sample(points: DataFrame, size: int, seed: int) -> WardTree:
     """The whole Ward tree of a uniform, repeatable sample of customers: as many as a dendrogram can show."""
     sample = points.orderBy(F.xxhash64("customer_id", F.lit(seed)), "customer_id").limit(size)
     leaves = sample.selectExpr("customer_id AS id", "1L AS weight", *AXES, "0D AS rise")
-    tree = leaves.groupBy().applyInArrow(lambda rows: merge_last_tile(rows, size), _MERGED_SCHEMA)
+    tree = leaves.groupBy().applyInArrow(lambda rows: merge_last_tile(rows, size), MERGED_SCHEMA)
     return WardTree(sample.withColumn("group", F.col("customer_id")), merges_between(tree.toArrow()))

@@ -36,6 +36,7 @@ class Distributions:
 
     @classmethod
     def of(cls, frame: DataFrame) -> Distributions:
+        """Count the values of all of a frame's numeric columns."""
         names = numeric_columns(frame)
         counts = (
             frame.selectExpr(*(f"{_finite(name)} AS `{name}`" for name in names))

@@ -19,6 +19,7 @@ CLUSTER_KEYS = ("labeling", "label")
 
 
 def without_noise(labelled: DataFrame) -> DataFrame:
+    """The rows that belong to a cluster."""
     return labelled.where(f"label != {NOISE}")
 
 

@@ -1,4 +1,9 @@
-"""The search for nearest points inside one tile, which is the only part of it that a task does alone."""
+"""The search for nearest points inside one tile; Spark decides which points meet in a tile.
+
+One search serves neighbour lists and Ward's method. Every point has an *ease*, and a pair costs its
+squared distance divided by the sum of its two eases. With one over a cluster's size as its ease,
+that cost is the rise in squared error from joining the two.
+"""
 
 from __future__ import annotations
 
@@ -9,6 +14,7 @@ import numpy as np
 from tillwise.functions.arrays import squared_gap, squared_length
 
 _LEAF_POINTS = 12
+# Bounds the working arrays, and lets the queries be numbered in 16 bits, which sort fastest.
 _QUERIES_AT_ONCE = 2048
 
 # Takes equally long arrays of row numbers and tree nodes; says which rows go on into their node.
@@ -97,10 +103,7 @@ class _BoxTree:
 def cheapest_points(
     queries: np.ndarray, points: np.ndarray, k: int, query_ease: np.ndarray, point_ease: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The rows and costs of each query's ``k`` cheapest points (all, if fewer), by cost and then by row.
-
-    A pair costs its squared distance divided by the sum of its two eases.
-    """
+    """The rows and costs of each query's ``k`` cheapest points (all, if fewer), by cost and then by row."""
     k = min(k, len(points))
     rows, costs = np.zeros((len(queries), k), dtype=np.int64), np.zeros((len(queries), k))
     if rows.size:

@@ -18,10 +18,12 @@ _DISTINCT_SKETCH_BITS = 16
 
 
 def numeric_columns(frame: DataFrame) -> list[str]:
+    """The names of the columns that hold numbers."""
     return [field.name for field in frame.schema if isinstance(field.dataType, NumericType)]
 
 
 def text_columns(frame: DataFrame) -> list[str]:
+    """The names of the columns that hold text."""
     return [field.name for field in frame.schema if isinstance(field.dataType, StringType)]
 
 

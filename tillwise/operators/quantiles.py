@@ -53,6 +53,8 @@ def grouped_quantiles(counts: DataFrame, keys: Sequence[str], fractions: Mapping
 
 
 class ColumnQuantiles(NamedTuple):
+    """A column's number of values, and its quantiles in the order in which they were asked for."""
+
     n_values: int
     quantiles: list[float]
 

@@ -77,6 +77,7 @@ class RobustScaler:
         return cls(rows[0].n_customers if rows else 0, quartiles)
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
+        """One row per feature, for storing."""
         rows = [
             (name, self.n_customers, q50, q25, q75, self.scale(name))
             for name, (q25, q50, q75) in self.quartiles.items()

@@ -23,6 +23,7 @@ _CLUSTERS_PER_LIST = 1024
 
 
 def _calinski_harabasz(clusters: DataFrame) -> DataFrame:
+    """The index from the clusters' ``moments``."""
     labeling = Window.partitionBy("labeling")
     n_customers = F.sum("weight").over(labeling)
     overall = {f"all_{axis}": F.sum(F.expr(f"weight * {axis}")).over(labeling) / n_customers for axis in AXES}
@@ -48,6 +49,7 @@ def calinski_harabasz(labelled: DataFrame) -> DataFrame:
 
 
 def _davies_bouldin(labelled: DataFrame, clusters: DataFrame, per_list: int) -> DataFrame:
+    """The index, given the clusters' materialised ``moments``."""
     labeling = Window.partitionBy("labeling")
     means = broadcast_if_small(without_noise(clusters).select(*CLUSTER_KEYS, F.struct(*AXES).alias("mean")))
     center = coordinates("mean_")

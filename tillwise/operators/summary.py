@@ -123,12 +123,14 @@ class GridSummary:
             return pa.Table.from_pylist([group | row for row in fit(cells.sort_by("cell"), group["k"])])
 
         work = self.cells.withColumn("k", F.explode(F.lit(list(ks)).cast("array<bigint>")))
+        # Consecutive task numbers give each k a core of its own, where hashing would double some up.
         task = F.col("k") + F.shiftright(F.hash(F.lit(0), *self.keys), 1)
+        key_schema = ", ".join(f"{name} {kind}" for name, kind in work.select(keys).dtypes)
         return (
             work.withColumn("task", task.cast("int"))
             .repartitionById(parallelism(work) if self.keys else len(ks), "task")
             .groupBy("task", *keys)
-            .applyInArrow(run, f"{', '.join(map(' '.join, work.select(keys).dtypes))}, {schema}")
+            .applyInArrow(run, f"{key_schema}, {schema}")
         )
 
 

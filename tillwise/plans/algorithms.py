@@ -13,7 +13,7 @@ from tillwise.operators import labelings, scores, silhouette
 from tillwise.operators.clustering import dbscan, kmeans, mixture, nested, ward
 from tillwise.operators.summary import GridSummary
 from tillwise.runtime import concurrently
-from tillwise.settings import ALGORITHMS, DBSCAN, KMEANS, MIXTURE, Settings
+from tillwise.settings import ALGORITHMS, DBSCAN, KMEANS, MIXTURE, WARD, Settings
 from tillwise.sinks.folder import OutputFolder
 
 
@@ -24,11 +24,13 @@ def cluster(algorithm: str, summary: GridSummary, settings: Settings) -> DataFra
         return kmeans.fit(summary, [settings.kmeans_k], seed=seed)[settings.kmeans_k].assign(points)
     if algorithm == MIXTURE:
         return mixture.fit(summary, [settings.mixture_k], seed=seed)[settings.mixture_k].mixture.assign(points)
+    if algorithm == WARD and settings.exact_ward:
+        return ward.fit(points, settings.ward_k).cut(settings.ward_k)
+    if algorithm == WARD:
+        return nested.fit(summary, max(settings.ward_k, settings.max_k), seed).cut(settings.ward_k)
     if algorithm == DBSCAN:
         return dbscan.fit(points, [settings.eps], settings.min_points)
-    if settings.exact_ward:
-        return ward.fit(points, settings.ward_k).cut(settings.ward_k)
-    return nested.fit(summary, max(settings.ward_k, settings.max_k), seed).cut(settings.ward_k)
+    raise ValueError(f"There is no algorithm called {algorithm!r}.")
 
 
 def cluster_all(summary: GridSummary, settings: Settings, out: OutputFolder) -> DataFrame:

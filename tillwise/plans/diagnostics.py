@@ -44,6 +44,8 @@ def mixture_sweep(summary: GridSummary, settings: Settings) -> DataFrame:
 
 @dataclass(frozen=True)
 class Diagnostics:
+    """The tables that ``run`` wrote; ``sweep`` holds both the k-means and the mixture figures."""
+
     sweep: DataFrame
     dendrogram: DataFrame
     k_distance_curve: DataFrame

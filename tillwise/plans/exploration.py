@@ -35,6 +35,7 @@ def summarise(records: DataFrame, out: OutputFolder) -> None:
 
 
 def _explore_numbers(raw: DataFrame, out: OutputFolder) -> DataFrame:
+    """Write the reports on the numeric columns and return their key figures."""
     numbers = Distributions.of(raw)
     box_plots = numbers.box_plots()
     description, *_ = concurrently(
@@ -47,6 +48,7 @@ def _explore_numbers(raw: DataFrame, out: OutputFolder) -> DataFrame:
 
 
 def _explore_text(raw: DataFrame, out: OutputFolder) -> DataFrame:
+    """Write the value counts of the text columns and return their key figures."""
     counts = out.write_table("value_counts", profiling.ranked_values(profiling.text_counts(raw)))
     description = profiling.describe_text(counts, profiling.text_columns(raw))
     return description.selectExpr("column_name", "'text' AS kind", "n_distinct", "top_value", "top_count")

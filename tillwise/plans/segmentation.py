@@ -17,6 +17,7 @@ from tillwise.sinks.folder import OutputFolder
 
 
 def _fit_and_publish(summary: GridSummary, out: OutputFolder, settings: Settings) -> DataFrame:
+    """Fit all algorithms, then compare them, chart them and name the chosen one's clusters."""
     labels = algorithms.cluster_all(summary, settings, out)
     chosen = labels.where(F.col("labeling") == settings.algorithm)
     charts = out.subfolder("charts")
@@ -30,6 +31,7 @@ def _fit_and_publish(summary: GridSummary, out: OutputFolder, settings: Settings
 
 
 def _segment(records: DataFrame, out: OutputFolder, settings: Settings) -> DataFrame:
+    """Build the features, then do everything that depends on them."""
     customers = features.from_records(records, out)
     summary = GridSummary.of(scaling.as_points(customers))
     segmented, *_ = concurrently(

@@ -14,6 +14,7 @@ def purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_sql(lines: str) -> str:
+    """SQL for the clean rows of a table of lines."""
     return f"""
     SELECT *, quantity * unit_price AS total_price FROM {lines}
     WHERE customer_id IS NOT NULL AND NOT coalesce(starts_with(invoice_no, 'C'), false)
@@ -32,6 +33,7 @@ def customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rfm_sql(source: str) -> str:
+    """SQL for the RFM table of a table of purchases."""
     return f"""
     SELECT customer_id,
            1 + (epoch_us(max(max(invoice_date)) OVER ()) - epoch_us(max(invoice_date))) // 86400000000 AS recency,
@@ -65,6 +67,7 @@ points AS (
 
 
 def distance_sql(a: str, b: str) -> str:
+    """SQL for the distance between the points of two table aliases."""
     return f"sqrt(({a}.x - {b}.x) ** 2 + ({a}.y - {b}.y) ** 2 + ({a}.z - {b}.z) ** 2)"
 
 
@@ -84,6 +87,7 @@ def stored_models(spark: SparkSession, data_dir: str) -> list[saved_models.Segme
 
 
 def nearest_center_sql(source: str) -> str:
+    """SQL for every stored model's nearest center to each customer of a table of purchases."""
     return f"""
     SELECT model_id, r.*, c.cluster_id, c.segment, sqrt(
         ((r.recency - recency_center) / if(recency_scale = 0, 1, recency_scale) - c.recency) ** 2

@@ -17,6 +17,7 @@ _NUMBERS_SQL = """
 
 
 def description_sql(values: str, name: str) -> str:
+    """SQL for the summary statistics of ``x`` per ``name`` in the query ``values``."""
     return f"""
     SELECT {name}, count(*) AS n_values, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS min_value,
            quantile_cont(x, 0.25) AS q25, quantile_cont(x, 0.5) AS q50, quantile_cont(x, 0.75) AS q75,
@@ -25,6 +26,7 @@ def description_sql(values: str, name: str) -> str:
 
 
 def histogram_sql(values: str, name: str, bins: int, count: str) -> str:
+    """SQL for the histogram of ``x`` per ``name`` in the query ``values``."""
     return f"""
     WITH numbers AS ({values}),
     ranges AS (

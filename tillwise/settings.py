@@ -42,6 +42,7 @@ class Settings:
 
     @property
     def sweep(self) -> range:
+        """The cluster counts that the diagnostics try."""
         return range(self.min_k, self.max_k + 1)
 
 

@@ -41,9 +41,11 @@ class OutputFolder:
         return cls(spark, str(root) if root else scratch_path(spark, "output"))
 
     def path(self, name: str) -> str:
+        """Where the output of that name lies."""
         return f"{self.root}/{name}"
 
     def subfolder(self, name: str) -> OutputFolder:
+        """A folder of outputs inside this one."""
         return OutputFolder(self.spark, self.path(name))
 
     def write_table(self, name: str, frame: DataFrame, partition_by: str | None = None) -> DataFrame:
@@ -84,6 +86,7 @@ class OutputFolder:
         return located[0].getFileSystem(self.spark._jsc.hadoopConfiguration()), *located
 
     def _writer(self, name: str, frame: DataFrame) -> DataFrameWriter:
+        """Claim a name, unless something foreign has it, and return the writer for it."""
         files, output, claim = self._locate(self.path(name), self.path(f"{_OWN_NAMES}/{name}"))
         exists = files.exists(output)
         if exists and not files.exists(claim):

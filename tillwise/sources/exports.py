@@ -93,6 +93,7 @@ def _to_rows(deliveries: pa.RecordBatch, files: list[_File]) -> pa.RecordBatch:
 
 
 def _split_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Read a task's files one by one, passing their records on a few thousand at a time."""
     csv.field_size_limit(2**31 - 1)
     for batch in batches:
         files, n_records = [], 0

@@ -49,6 +49,7 @@ class StreamRunner:
     interval: str | None = None
 
     def run(self, writer: DataStreamWriter) -> None:
+        """Start the stream and wait until it ends."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         with _state_settings(self.out.spark):
             query = writer.option("checkpointLocation", self.out.path("progress")).trigger(**trigger).start()
