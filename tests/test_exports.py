@@ -150,6 +150,20 @@ def test_both_readers_of_plain_files_agree(spark, tmp_path):
     assert_same_rows(delivered.select(*LINE_COLUMNS), expected)
 
 
+@pytest.mark.parametrize(("description", "is_split"), [('Café "bleu", large', True), ('two "\n" lines', False)])
+def test_a_large_file_is_split_between_tasks_whenever_that_is_safe(spark, tmp_path, description, is_split):
+    quoted = RECORD.replace("Mug", '"' + description.replace('"', '""') + '"')
+    with_an_inch_mark = RECORD.replace("Mug", '7" plate')
+    (tmp_path / "till.csv").write_bytes((HEADER_LINE + (with_an_inch_mark + quoted) * 200).encode("latin1"))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 4096)
+    try:
+        records = csv_files.read_csv(spark, tmp_path / "till.csv", encoding="latin1")
+        assert (records.rdd.getNumPartitions() > 1) == is_split
+        assert [row.description for row in records.orderBy("record_no").collect()] == ['7" plate', description] * 200
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 @pytest.mark.parametrize("multiline", [True, False])
 @pytest.mark.parametrize(
     ("text", "complaint"),

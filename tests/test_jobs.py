@@ -12,6 +12,7 @@ from tillwise.operators.rfm import FEATURES
 from tillwise.operators.scaling import SCALED
 from tillwise.operators.segments import SEGMENT_NAMES
 from tillwise.plans import segmentation, tuning
+from tillwise.plans.diagnostics import Diagnostics
 from tillwise.queries import exports, jobs, segments
 from tillwise.queries.common import rfm_sql
 from tillwise.runtime import local_frame
@@ -135,7 +136,11 @@ def test_the_tuning_rules(spark):
     merges = local_frame(spark, enumerate([9.0, 8.0, 7.5, 2.0, 1.9], 1), "n_clusters int, height double")
     assert tuning.widest_gap(merges, range(2, 9)) == 4
     curve = [(position, 0.001 * position + 0.1 * max(position - 180, 0)) for position in range(1, 201)]
-    assert tuning.knee(local_frame(spark, curve, "position bigint, k_distance double")) == 0.18
+    curve = local_frame(spark, curve, "position bigint, k_distance double")
+    assert tuning.knee(curve) == 0.18
+    crowded = curve.selectExpr("position", "k_distance / 50 AS k_distance")
+    chosen = tuning.choose(Diagnostics(sweep.selectExpr("*", "-k AS bic"), merges, crowded), Settings())
+    assert chosen == Settings(kmeans_k=3, ward_k=4, mixture_k=5, eps=tuning.MIN_EPS)
     scores = [("discards", 1, 0.9, 0.1, 999, 60), ("narrow", 2, 0.5, 0.9, 10, 0), ("even", 3, 0.4, 0.5, 50, 5)]
     schema = "algorithm string, position int, silhouette double, davies_bouldin double, calinski_harabasz double"
     assert tuning.winner(local_frame(spark, scores, f"{schema}, noise_pct double")) == "even"
@@ -147,6 +152,6 @@ def test_auto_tuning_segments_everyone_with_the_choices_it_reports(spark, tables
     assert (chosen.kmeans_k, chosen.mixture_k) == (sweep.k[sweep.silhouette.idxmax()], sweep.k[sweep.bic.idxmin()])
     labels = pd.read_parquet(tmp_path / "labels").pivot(index="customer_id", columns="labeling", values="label")
     assert labels["K-Means"].nunique() == chosen.kmeans_k and labels["Agglomerative"].nunique() == chosen.ward_k
-    assert (labels["DBSCAN"] == brute_force.dbscan(history.points, chosen.eps + 1e-13, 10)[0]).all()
+    assert (labels["DBSCAN"] == brute_force.dbscan(history.points, chosen.eps, 10)[0]).all()
     assert result.customer_id.tolist() == history.ids.tolist() and set(result.algorithm) == {chosen.algorithm}
     assert result.cluster_id.tolist() == labels[chosen.algorithm].tolist()

@@ -81,8 +81,8 @@ def _add_export_options(parser: argparse.ArgumentParser) -> None:
     source.add_argument("--tables", metavar="FOLDER", help="a folder that holds export_files.parquet")
     parser.add_argument("--delimiter", default=",")
     parser.add_argument("--encoding", default="utf-8")
-    splittable = "no field holds a line break, so a large file can be split between tasks"
-    parser.add_argument("--no-multiline", dest="multiline", action="store_false", help=splittable)
+    line_breaks = "whether fields of --csv files hold line breaks; saves a scan to find out"
+    parser.add_argument("--multiline", action=argparse.BooleanOptionalAction, help=line_breaks)
 
 
 def _add_query_options(parser: argparse.ArgumentParser) -> None:

@@ -29,7 +29,7 @@ def _solve_in_task(edges: pa.Table, keys: Sequence[str]) -> pa.Table:
 
 
 def _components(edges: DataFrame, keys: list[str], task_edges: int, level: int) -> DataFrame:
-    """Contract the materialised graph once, solve the smaller one, and carry its answer back."""
+    """Shrink the materialised graph once, solve the smaller one, and carry its answer back."""
     if has_at_most(edges, task_edges):
         schema = edges.selectExpr(*keys, "src AS node", "dst AS component").schema.simpleString()
         return edges.groupBy(*keys).applyInArrow(lambda group: _solve_in_task(group, keys), schema)

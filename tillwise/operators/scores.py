@@ -15,11 +15,13 @@ from tillwise.functions.geometry import AXES, coordinates, squared_distance
 from tillwise.operators import labelings, silhouette
 from tillwise.operators.labelings import CLUSTER_KEYS, without_noise
 from tillwise.operators.summary import GridSummary, moments
-from tillwise.runtime import broadcast_if_small, checkpoint, concurrently
+from tillwise.runtime import broadcast_if_small, checkpoint, concurrently, has_at_most, parallelism
 
 # Means closer than this differ only by rounding.
 _COINCIDENT = 1e-12
-_CLUSTERS_PER_LIST = 1024
+_CLUSTERS_PER_LIST = 256
+_MEAN = coordinates("mean_")
+_OTHERS = f"collect_list(struct({', '.join(_MEAN)}, scatter))"
 
 
 def _calinski_harabasz(clusters: DataFrame) -> DataFrame:
@@ -48,29 +50,34 @@ def calinski_harabasz(labelled: DataFrame) -> DataFrame:
     return _calinski_harabasz(moments(without_noise(labelled), CLUSTER_KEYS))
 
 
+def _with_lists(scatters: DataFrame, per_list: int) -> DataFrame:
+    """Deal each labeling's many clusters into lists, and give every cluster one row per list of ``others``."""
+    keys, n_lists = ["labeling", "list_no"], f"ceil(n_clusters / {per_list})"
+    dealt = scatters.selectExpr("*", f"pmod(xxhash64(label), {n_lists}) AS list_no")
+    readers = scatters.selectExpr("*", f"explode(sequence(0L, {n_lists} - 1)) AS list_no")
+    lists = dealt.groupBy(keys).agg(F.expr(f"{_OTHERS} AS others"))
+    return readers.repartition(4 * parallelism(readers), *keys).join(lists.hint("merge"), keys)
+
+
 def _davies_bouldin(labelled: DataFrame, clusters: DataFrame, per_list: int) -> DataFrame:
     """The index, given the clusters' materialised ``moments``."""
     labeling = Window.partitionBy("labeling")
-    means = broadcast_if_small(without_noise(clusters).select(*CLUSTER_KEYS, F.struct(*AXES).alias("mean")))
-    center = coordinates("mean_")
+    means = without_noise(clusters).select(*CLUSTER_KEYS, *AXES).toDF(*CLUSTER_KEYS, *_MEAN)
     scatters = (
-        labelled.join(means, list(CLUSTER_KEYS))
-        .groupBy(*CLUSTER_KEYS)
-        .agg(
-            *(F.first(f"mean.{axis}").alias(name) for axis, name in zip(AXES, center)),
-            F.expr(f"avg(sqrt({squared_distance(AXES, coordinates('mean.'))})) AS scatter"),
-        )
+        labelled.join(broadcast_if_small(means), list(CLUSTER_KEYS))
+        .groupBy(means.columns)
+        .agg(F.expr(f"avg(sqrt({squared_distance(AXES, _MEAN)})) AS scatter"))
         .withColumn("n_clusters", F.count("*").over(labeling))
         .where("n_clusters >= 2")
     )
-    lists = scatters.groupBy("labeling", F.expr(f"pmod(xxhash64(label), ceil(n_clusters / {per_list}))")).agg(
-        F.collect_list(F.struct(*center, "scatter")).alias("others")
-    )
-    distance = f"sqrt({squared_distance(center, coordinates('other.mean_'))})"
+    if has_at_most(means, per_list):
+        with_others = scatters.selectExpr("*", f"{_OTHERS} OVER (PARTITION BY labeling) AS others")
+    else:
+        with_others = _with_lists(checkpoint(scatters), per_list)
+    distance = f"sqrt({squared_distance(_MEAN, coordinates('other.mean_'))})"
     ratio = f"if({distance} < {_COINCIDENT}D, 0D, (scatter + other.scatter) / {distance})"
     return (
-        scatters.join(lists.hint("merge"), "labeling")
-        .groupBy(*CLUSTER_KEYS, "scatter")
+        with_others.groupBy(*CLUSTER_KEYS, "scatter")
         .agg(F.expr(f"max(array_max(transform(others, other -> {ratio}))) AS worst_ratio"))
         .withColumn("davies_bouldin", F.avg("worst_ratio").over(labeling))
     )

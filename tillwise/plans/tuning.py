@@ -15,6 +15,8 @@ from tillwise.sinks.folder import OutputFolder
 
 # Scores ignore noise, so an algorithm could win by discarding its hard cases.
 MAX_NOISE_PCT = 20.0
+# The knee falls as customers are added. A radius of a few days would make each day's customers a cluster.
+MIN_EPS = 0.1
 # The last percent of the k-distance curve is lone outliers, which would drag the knee to its end.
 _CURVE_SHARE = 0.99
 
@@ -57,11 +59,12 @@ def winner(comparison: DataFrame) -> str | None:
 
 def choose(found: diagnostics.Diagnostics, settings: Settings) -> Settings:
     """Read the diagnostics. A setting stays as it is where they have nothing to say."""
+    radius = knee(found.k_distance_curve)
     choices = {
         "kmeans_k": best_k(found.sweep, "silhouette"),
         "mixture_k": best_k(found.sweep, "-bic"),
         "ward_k": widest_gap(found.dendrogram, settings.sweep),
-        "eps": knee(found.k_distance_curve),
+        "eps": radius and max(round(radius, 3), MIN_EPS),
     }
     return replace(settings, **{name: value for name, value in choices.items() if value is not None})
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -35,15 +37,28 @@ def read_deliveries(spark: SparkSession, path: str, delimiter: str = ",", encodi
     )
 
 
+def _has_multiline_records(spark: SparkSession, path: str, delimiter: str) -> bool:
+    """Whether some line ends inside a quoted field. The files are searched in parallel, up to the first such line."""
+    comma = re.escape(delimiter)
+    field = f'(?:"[^"]*+(?:""[^"]*+)*+"|(?!"))[^{comma}]*+'
+    lines = _load(spark.read.format("text"), path).where(F.col("value").contains('"'))
+    return not lines.where(~F.col("value").rlike(rf"\A{field}(?:{comma}{field})*+\z")).isEmpty()
+
+
 def read_csv(
-    spark: SparkSession, path: str, delimiter: str = ",", encoding: str = "utf-8", multiline: bool = True
+    spark: SparkSession, path: str, delimiter: str = ",", encoding: str = "utf-8", multiline: bool | None = None
 ) -> DataFrame:
     """Read large exports with Spark's own CSV reader, as typed records like those of ``ingest.load``.
 
     Short records are padded with nulls; a wrong header or an over-long record fails the job.
-    ``record_no`` rises in file order but has gaps. If no field holds a line break, pass
-    ``multiline=False`` so that Spark can split each file between tasks.
+    ``record_no`` rises in file order but has gaps.
+
+    Spark can split a file between tasks only if no field holds a line break. Unless ``multiline``
+    says whether any does, the files are searched for one first.
     """
+    if multiline is None:
+        # Lines can be found without decoding only in encodings that write these characters as ASCII does.
+        multiline = '"\n'.encode(encoding) != b'"\n' or _has_multiline_records(spark, path, delimiter)
     dialect = {"sep": delimiter, "escape": '"'}
     fields = ", ".join(f"{name} string" for name in HEADER)
     reader = (
