@@ -7,17 +7,19 @@ import pandas as pd
 import pytest
 
 from tests import brute_force
-from tests.support import assert_matches_sql, assert_same_rows, by_customer, read_report
+from tests.support import assert_matches_sql, assert_same_rows, by_customer, files_frame, read_report
 from tillwise.operators.rfm import FEATURES
 from tillwise.operators.scaling import SCALED
 from tillwise.operators.segments import SEGMENT_NAMES
 from tillwise.plans import segmentation, tuning
 from tillwise.plans.diagnostics import Diagnostics
-from tillwise.queries import exports, jobs, segments
+from tillwise.plans.features import stored_or_built
+from tillwise.queries import clusters, exports, jobs, segments
 from tillwise.queries.common import rfm_sql
 from tillwise.runtime import local_frame
 from tillwise.settings import ALGORITHMS, Settings
 from tillwise.sinks.folder import OutputFolder
+from tillwise.sources.tables import read_table
 
 OUTPUTS = {
     "": "transactions refused_files invalid_dates cleaning_audit scaler features labels skipped "
@@ -113,23 +115,42 @@ def test_business_tables_replace_those_of_an_earlier_run(spark, tables, tmp_path
     assert "crm_persona" in set(read_report(tmp_path / "algorithm_comparison").algorithm)
 
 
-def test_a_restart_reuses_finished_features_but_never_half_written_ones(spark, tables, history, tmp_path):
-    out = OutputFolder.at(spark, tmp_path)
-    with pytest.raises(Exception, match="cut short"):
-        out.write_table("features", spark.range(1).where("raise_error('cut short') IS NULL"))
-    (tmp_path / "features").mkdir(exist_ok=True)
-    pd.DataFrame({"customer_id": [1]}).to_parquet(tmp_path / "features" / "part-0.parquet")
+def test_a_restart_reuses_the_features_and_replaces_the_business_files(spark, tables, history, tmp_path):
     four = by_customer(jobs.segmentation_resume(spark, tables, tmp_path), "cluster_id")
     best = brute_force.squared_error(history.points, brute_force.best_kmeans(history.points, 4))
     assert brute_force.squared_error(history.points, four) <= 1.03 * best
     assert set(read_report(tmp_path / "cluster_profile").segment) == set(SEGMENT_NAMES[:4])
 
     settings = Settings(algorithm="Agglomerative", ward_k=2, exact_ward=False)
-    segmentation.resume(lambda: pytest.fail("the lines were read again"), out, settings)
+    segmentation.resume(lambda: pytest.fail("the lines were read again"), OutputFolder.at(spark, tmp_path), settings)
     written = read_report(tmp_path / "rfm_with_clusters")
     assert len(written) == len(history.ids) and set(written.segment) == set(SEGMENT_NAMES[:2])
 
 
+def test_half_written_features_are_built_again(spark, tables, history, tmp_path):
+    out = OutputFolder.at(spark, tmp_path)
+    with pytest.raises(Exception, match="cut short"):
+        out.write_table("features", spark.range(1).where("raise_error('cut short') IS NULL"))
+    (tmp_path / "features").mkdir(exist_ok=True)
+    pd.DataFrame({"customer_id": [1]}).to_parquet(tmp_path / "features" / "part-0.parquet")
+    rebuilt = stored_or_built(lambda: read_table(spark, tables, "invoice_lines"), out)
+    np.testing.assert_allclose(by_customer(rebuilt, *SCALED), history.points, atol=1e-9)
+
+
+def test_the_whole_job_ends_cleanly_when_every_file_is_refused(spark, tmp_path):
+    assert segmentation.run_on_exports(files_frame(spark, [None, b""]), OutputFolder.at(spark, tmp_path)).isEmpty()
+    assert len(read_report(tmp_path / "refused_files")) == 2 and read_report(tmp_path / "cluster_profile").empty
+
+
+def test_all_four_labels_side_by_side(spark, tables, history):
+    labels = clusters.all_algorithm_labels(spark, tables).toPandas().sort_values("customer_id")
+    assert labels.customer_id.tolist() == history.ids.tolist()
+    assert (labels.dbscan == brute_force.dbscan(history.points, 0.3, 10)[0]).all()
+    assert (labels.ward == brute_force.cut_merges(brute_force.ward_merges(history.points), 3)).all()
+    errors = {name: brute_force.squared_error(history.points, labels[name].values) for name in ("kmeans", "gmm")}
+    assert set(labels.kmeans) == set(labels.gmm) == {0, 1, 2} and errors["kmeans"] < errors["gmm"]
+
+
 def test_the_tuning_rules(spark):
     sweep = local_frame(spark, [(2, None), (3, 0.4), (4, 0.4), (5, 0.1)], "k int, silhouette double")
     assert tuning.best_k(sweep, "silhouette") == 3

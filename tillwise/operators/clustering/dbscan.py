@@ -26,7 +26,7 @@ from tillwise.functions.columns import array_literal, double_literal
 from tillwise.functions.geometry import AXES, INCLUSIVE, coordinates, squared_distance
 from tillwise.operators.clustering.components import connected_components
 from tillwise.operators.labelings import NOISE
-from tillwise.runtime import broadcast_if_small, checkpoint, concurrently, local_frame
+from tillwise.runtime import broadcast_if_small, checkpoint, concurrently, join_side, local_frame
 
 _GRID = dict(zip("ijk", AXES))
 _CELL = ["eps", *_GRID]
@@ -73,21 +73,21 @@ def _test_outlines(pairs: DataFrame, *columns: str) -> DataFrame:
     )
 
 
-def _dense_pairs(dense: DataFrame) -> DataFrame:
+def _dense_pairs(dense: DataFrame, n_dense: int) -> DataFrame:
     """The pairs of dense cells that may be linked. Every cell is paired with itself too."""
-    others = broadcast_if_small(dense, copies=8)
+    # An outline is as wide as several ordinary rows.
+    others = join_side(dense, 8 * n_dense)
     nearby = _fan_out(dense, range(-2, 3)).alias("a").join(others.alias("b"), F.expr(f"{_SAME_CELL} AND a.id <= b.id"))
     return _test_outlines(nearby, "a.id AS src", "b.id AS dst")
 
 
-def _surroundings(placed: DataFrame, min_points: int) -> DataFrame:
+def _surroundings(sparse: DataFrame, n_sparse: int, placed: DataFrame, min_points: int) -> DataFrame:
     """Every sparse point's ``n_neighbours`` and ``contacts``: the nodes that they belong to, its own included.
 
     A ball overlaps at most two search cells per axis, so each sparse point looks into eight. Two
     sparse cores find each other, so only the one with the higher id keeps the contact.
     """
-    sparse = checkpoint(placed.where("NOT dense").select(*_NODE, *AXES))
-    probes = _fan_out(_on_grid(broadcast_if_small(sparse, copies=8), _SEARCH_SIDE, shift=-0.5), range(2))
+    probes = _fan_out(_on_grid(join_side(sparse, 8 * n_sparse), _SEARCH_SIDE, shift=-0.5), range(2))
     within_reach = f"{squared_distance(coordinates('a.'), coordinates('b.'))} <= {_REACH}"
     of_a_core = "collect_list(contact) FILTER (WHERE dense OR contact <= node)"
     contacts = f"if(sum(count) < {min_points}, collect_list(contact), {of_a_core})"
@@ -124,10 +124,10 @@ def _settle(doubtful: DataFrame, placed: DataFrame) -> DataFrame:
             return links
 
 
-def _core_components(placed: DataFrame, sparse_links: DataFrame, dense_pairs: DataFrame) -> DataFrame:
+def _core_components(placed: DataFrame, sparse_links: DataFrame, dense_pairs: DataFrame, n_nodes: int) -> DataFrame:
     """Rows ``(eps, node, component)`` for all core nodes; a component is named by its lowest customer id."""
     components = connected_components(sparse_links.union(dense_pairs.where("linked").select(_LINK)), ["eps"])
-    unproven, lookup = dense_pairs.where("NOT linked"), broadcast_if_small(components)
+    unproven, lookup = dense_pairs.where("NOT linked"), join_side(components, n_nodes)
     for end in ("src", "dst"):
         unproven = unproven.join(lookup.toDF("eps", end, f"{end}_component"), ["eps", end])
     doubtful = checkpoint(unproven.where("src_component != dst_component").select(_LINK))
@@ -136,13 +136,13 @@ def _core_components(placed: DataFrame, sparse_links: DataFrame, dense_pairs: Da
     return connected_components(components.toDF(*_LINK).union(_settle(doubtful, placed)), ["eps"])
 
 
-def _label_nodes(components: DataFrame, outsiders: DataFrame) -> DataFrame:
+def _label_nodes(components: DataFrame, outsiders: DataFrame, n_nodes: int) -> DataFrame:
     """Every node's ``cluster_id``, and the ``n_neighbours`` of the ``outsiders``, which are no cores."""
     number = F.row_number().over(Window.partitionBy("eps").orderBy("component")) - 1
     numbers = components.where("node = component").select("eps", "component", number.alias("cluster_id"))
     borders = (
         outsiders.withColumn("contact", F.explode("contacts"))
-        .join(broadcast_if_small(components).withColumnRenamed("node", "contact"), ["eps", "contact"], "left")
+        .join(join_side(components, n_nodes).withColumnRenamed("node", "contact"), ["eps", "contact"], "left")
         .groupBy(*_NODE, "n_neighbours")
         .agg(F.min("component").alias("component"))
     )
@@ -162,23 +162,28 @@ def fit(points: DataFrame, radii: Sequence[float], min_points: int) -> DataFrame
     """
     gridded = _on_grid(points.selectExpr("*", f"explode({array_literal(sorted(set(radii)))}) AS eps"), _CELL_SIDE)
     dense = checkpoint(_outlines(gridded, *_CELL).where(f"weight >= {min_points}"))
-    placed = gridded.join(broadcast_if_small(dense.selectExpr(*_CELL, "id AS cell_id")), _CELL, "left").selectExpr(
+    n_dense = dense.count()
+    placed = gridded.join(join_side(dense.selectExpr(*_CELL, "id AS cell_id"), n_dense), _CELL, "left").selectExpr(
         *points.columns, "eps", "coalesce(cell_id, customer_id) AS node", "cell_id IS NOT NULL AS dense"
     )
-    sparse, dense_pairs = concurrently(
+    sparse = checkpoint(placed.where("NOT dense").select(*_NODE, *AXES))
+    n_sparse = sparse.count()
+    surroundings, dense_pairs = concurrently(
         points.sparkSession,
-        lambda: checkpoint(_surroundings(placed, min_points)),
-        lambda: checkpoint(_dense_pairs(dense)),
+        lambda: checkpoint(_surroundings(sparse, n_sparse, placed, min_points)),
+        lambda: checkpoint(_dense_pairs(dense, n_dense)),
     )
 
-    outsiders = sparse.where(f"n_neighbours < {min_points}")
+    outsiders = surroundings.where(f"n_neighbours < {min_points}")
     sparse_links = (
-        sparse.where(f"n_neighbours >= {min_points}")
+        surroundings.where(f"n_neighbours >= {min_points}")
         .selectExpr("eps", "node AS src", "explode(contacts) AS dst")
-        .join(broadcast_if_small(outsiders.selectExpr("eps", "node AS dst")), ["eps", "dst"], "left_anti")
+        .join(join_side(outsiders.selectExpr("eps", "node AS dst"), n_sparse), ["eps", "dst"], "left_anti")
+        .select(_LINK)
     )
-    nodes = checkpoint(_label_nodes(_core_components(placed, sparse_links.select(_LINK), dense_pairs), outsiders))
-    return placed.join(broadcast_if_small(nodes), _NODE).selectExpr(
+    n_nodes = n_dense + n_sparse
+    nodes = checkpoint(_label_nodes(_core_components(placed, sparse_links, dense_pairs, n_nodes), outsiders, n_nodes))
+    return placed.join(join_side(nodes, n_nodes), _NODE).selectExpr(
         *points.columns, "eps", "cluster_id", "n_neighbours IS NULL AS is_core", "n_neighbours"
     )
 

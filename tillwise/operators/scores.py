@@ -15,7 +15,7 @@ from tillwise.functions.geometry import AXES, coordinates, squared_distance
 from tillwise.operators import labelings, silhouette
 from tillwise.operators.labelings import CLUSTER_KEYS, without_noise
 from tillwise.operators.summary import GridSummary, moments
-from tillwise.runtime import broadcast_if_small, checkpoint, concurrently, has_at_most, parallelism
+from tillwise.runtime import checkpoint, concurrently, join_side, parallelism
 
 # Means closer than this differ only by rounding.
 _COINCIDENT = 1e-12
@@ -63,14 +63,15 @@ def _davies_bouldin(labelled: DataFrame, clusters: DataFrame, per_list: int) ->
     """The index, given the clusters' materialised ``moments``."""
     labeling = Window.partitionBy("labeling")
     means = without_noise(clusters).select(*CLUSTER_KEYS, *AXES).toDF(*CLUSTER_KEYS, *_MEAN)
+    n_means = means.count()
     scatters = (
-        labelled.join(broadcast_if_small(means), list(CLUSTER_KEYS))
+        labelled.join(join_side(means, n_means), list(CLUSTER_KEYS))
         .groupBy(means.columns)
         .agg(F.expr(f"avg(sqrt({squared_distance(AXES, _MEAN)})) AS scatter"))
         .withColumn("n_clusters", F.count("*").over(labeling))
         .where("n_clusters >= 2")
     )
-    if has_at_most(means, per_list):
+    if n_means <= per_list:
         with_others = scatters.selectExpr("*", f"{_OTHERS} OVER (PARTITION BY labeling) AS others")
     else:
         with_others = _with_lists(checkpoint(scatters), per_list)

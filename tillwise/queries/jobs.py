@@ -79,7 +79,7 @@ def segmentation_resume(spark: SparkSession, data_dir: str, output: str | None =
     def read_lines() -> DataFrame:
         return read_table(spark, data_dir, "invoice_lines")
 
-    features.stored_or_built(read_lines, out)
+    features.build(read_lines(), out)
     return segmentation.resume(read_lines, out, replace(DEFAULTS, kmeans_k=k))
 
 

@@ -53,7 +53,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _folder_lock:
         if context.getCheckpointDir() is None:
             folder = spark.conf.get(CHECKPOINT_SETTING, None)
-            if not folder and not re.fullmatch(r"local(\[.*\])?", context.master):
+            if not folder and not re.fullmatch(r"local(-cluster)?(\[.*\])?", context.master):
                 raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
             context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="tillwise-"))
         return context.getCheckpointDir()
@@ -96,13 +96,8 @@ def spread(frame: DataFrame) -> DataFrame:
     return frame.repartition(cores) if 2 * frame.rdd.getNumPartitions() <= cores else frame
 
 
-def has_at_most(frame: DataFrame, n_rows: int) -> bool:
-    """Check a materialised frame's size, reading no further than the answer needs."""
-    return frame.select().offset(n_rows).isEmpty()
-
-
 def join_side(frame: DataFrame, n_rows: int) -> DataFrame:
-    """Mark a narrow frame of known size for broadcast or, if it is too large, for a sort-merge join.
+    """Mark a narrow frame of at most ``n_rows`` for broadcast or, if that is too many, for a sort-merge join.
 
     Spark's own estimates are too rough for this after a checkpoint or an explode. In a sort-merge
     join, adaptive execution splits the hot keys.
@@ -110,9 +105,9 @@ def join_side(frame: DataFrame, n_rows: int) -> DataFrame:
     return frame.hint("broadcast" if n_rows <= BROADCAST_ROWS else "merge")
 
 
-def broadcast_if_small(frame: DataFrame, copies: int = 1) -> DataFrame:
-    """``join_side`` for a materialised frame of unknown size, whose rows each count ``copies`` times."""
-    return frame.hint("broadcast" if has_at_most(frame, BROADCAST_ROWS // copies) else "merge")
+def broadcast_if_small(frame: DataFrame) -> DataFrame:
+    """``join_side`` for a materialised frame, whose rows are counted first."""
+    return join_side(frame, frame.count())
 
 
 def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
