@@ -123,21 +123,44 @@ def test_cleaning_accounts_for_every_file_and_record(spark, tmp_path):
     assert_same_rows(out.read_table("invalid_dates").select("record_no", "date_text"), [(1, "6/31/2024 9:05")])
 
 
-def test_the_sample_loads_as_pandas_reads_it(spark, tables, tmp_path):
-    loaded = exports.load_exports(spark, tables, tmp_path)
-    refused, expected = set(read_report(tmp_path / "refused_files").file_id), []
-    options = {"dtype": str, "keep_default_na": False, "na_values": parsing.NULL_TOKENS}
-    for file in pd.read_parquet(f"{tables}/export_files.parquet").itertuples():
-        if file.file_id not in refused:
-            table = pd.read_csv(io.BytesIO(file.content), sep=file.delimiter, encoding=file.encoding, **options)
-            for name, kind in {"Quantity": "Int64", "UnitPrice": float, "CustomerID": "Int64"}.items():
-                table[name] = pd.to_numeric(table[name], errors="coerce").astype(kind)
-            rows = table.astype(object).where(table.notna(), None).values
-            expected += [(file.file_id, at, *row) for at, row in enumerate(rows, 1)]
-    assert_same_rows(loaded, expected)
+@pytest.fixture(scope="module")
+def readable(spark, tables):
+    """The sample's readable files, each with its verdict."""
+    files = pd.read_parquet(f"{tables}/export_files.parquet").merge(exports.validate_exports(spark, tables).toPandas())
+    assert (files.status != "readable").mean() < 0.1
+    return list(files[files.status == "readable"].itertuples())
+
+
+def read_with_pandas(file, **options):
+    dialect = {"sep": file.delimiter, "encoding": file.encoding, "keep_default_na": False}
+    return pd.read_csv(io.BytesIO(file.content), na_values=parsing.NULL_TOKENS, **dialect, **options)
+
+
+def test_the_sample_loads_as_pandas_reads_it(spark, tables, readable, tmp_path):
+    expected = []
+    for file in readable:
+        table = read_with_pandas(file, dtype=str)
+        undated = pd.to_datetime(table.InvoiceDate, format="%m/%d/%Y %H:%M", errors="coerce").isna()
+        assert (file.n_records, file.n_bad_dates) == (len(table), undated.sum())
+        for name, kind in {"Quantity": "Int64", "UnitPrice": float, "CustomerID": "Int64"}.items():
+            table[name] = pd.to_numeric(table[name], errors="coerce").astype(kind)
+        rows = table.astype(object).where(table.notna(), None).values
+        expected += [(file.file_id, at, *row) for at, row in enumerate(rows, 1)]
+    assert_same_rows(exports.load_exports(spark, tables, tmp_path), expected)
     assert read_report(tmp_path / "shape").values.tolist() == [[len(expected), len(HEADER)]]
-    verdicts = exports.validate_exports(spark, tables).toPandas()
-    assert verdicts.n_records.sum() == len(expected) and 0 < len(refused) < 0.1 * len(verdicts)
+    accounted_for = [*read_report(tmp_path / "refused_files").file_id, *(file.file_id for file in readable)]
+    assert sorted(accounted_for) == sorted(pd.read_parquet(f"{tables}/export_files.parquet").file_id)
+
+
+def test_the_sample_gets_the_types_that_pandas_infers(spark, tables, readable):
+    types = {"int64": "bigint", "float64": "double", "object": "string"}
+    expected = [
+        (file.file_id, name, types[values.dtype.name], int(values.isna().sum()))
+        for file in readable
+        for name, values in read_with_pandas(file).items()
+        if len(values)
+    ]
+    assert_same_rows(exports.infer_export_types(spark, tables), expected)
 
 
 def test_both_readers_of_plain_files_agree(spark, tmp_path):

@@ -5,8 +5,9 @@ from unittest.mock import Mock
 
 import pytest
 
-from tests.support import physical_plan
+from tests.support import assert_same_rows, physical_plan
 from tillwise import runtime
+from tillwise.queries import density, profiles
 
 
 def cluster_session(settings):
@@ -29,6 +30,14 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
     assert len(set(shared.glob("*/*")) - before) == 2 and [frame.count() for frame in frames] == [3, 3]
 
 
+@pytest.mark.parametrize("query", [profiles.value_counts, density.k_distance_curve])
+def test_a_result_is_the_same_after_all_shuffle_files_are_lost(spark, tables, query):
+    result, environment = query(spark, tables), spark.sparkContext._jsc.sc().env()
+    before = result.collect()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_same_rows(result, before)
+
+
 @pytest.mark.parametrize(("n_rows", "join"), [(100, "BroadcastHashJoin"), (101, "SortMergeJoin")])
 def test_only_a_side_of_checked_size_is_broadcast(spark, monkeypatch, n_rows, join):
     monkeypatch.setattr(runtime, "BROADCAST_ROWS", 100)

@@ -31,4 +31,4 @@ def from_records(records: DataFrame, out: OutputFolder) -> DataFrame:
 
 def stored_or_built(read_lines: Callable[[], DataFrame], out: OutputFolder) -> DataFrame:
     """The features of an earlier run. The lines are read only if there are none or their write was cut short."""
-    return out.read_table("features") if out.completed("features") else build(read_lines(), out)
+    return out.read_table("features") if out.is_complete("features") else build(read_lines(), out)

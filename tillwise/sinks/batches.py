@@ -71,8 +71,14 @@ class UpsertTable:
         return [*map(_number, self.folder.completed())]
 
     def _current(self, before: int | None) -> list[str]:
-        names = [name for name in self.folder.completed() if before is None or _number(name) < before]
-        return names[max((at for at, name in enumerate(names) if name.endswith(_WHOLE)), default=0) :]
+        """The folders that make up the table: the last whole one, and the changes since."""
+        names = []
+        for name in self.folder.completed_backwards():
+            if before is None or _number(name) < before:
+                names.append(name)
+                if name.endswith(_WHOLE):
+                    break
+        return names
 
     def _versions(self, names: Sequence[str]) -> DataFrame:
         return _read(self.folder, names, f"{self.schema}, _batch bigint")

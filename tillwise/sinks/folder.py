@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from py4j.java_gateway import JavaObject
@@ -75,10 +76,21 @@ class OutputFolder:
         struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         return self.spark.read.schema(struct).parquet(self.path(name)).select(*struct.names)
 
-    def completed(self, pattern: str = "*") -> list[str]:
-        """List the outputs matching a name or pattern whose write ran to its end."""
-        files, marks = self._locate(f"{literal_pattern(self.root)}/{pattern}/{_COMMIT_MARK}")
-        return sorted(status.getPath().getParent().getName() for status in files.globStatus(marks) or ())
+    def is_complete(self, name: str) -> bool:
+        """Whether there is such an output and its write ran to its end."""
+        files, mark = self._locate(self.path(f"{name}/{_COMMIT_MARK}"))
+        return files.exists(mark)
+
+    def completed_backwards(self) -> Iterator[str]:
+        """The complete outputs by falling name. Each is looked at only when the caller gets to it."""
+        files, everything = self._locate(f"{literal_pattern(self.root)}/*")
+        for status in reversed(files.globStatus(everything) or ()):
+            if self.is_complete(name := status.getPath().getName()):
+                yield name
+
+    def completed(self) -> list[str]:
+        """All complete outputs, by name."""
+        return sorted(self.completed_backwards())
 
     def _locate(self, *paths: str) -> tuple[JavaObject, ...]:
         """The Hadoop file system of some paths, followed by the paths in its terms."""

@@ -82,7 +82,7 @@ def track_segments(
         segments.upsert(now.alias("now").join(before.alias("before").hint("merge"), F.expr(same), "left_anti"), batch)
 
     invoices = rfm.invoice_totals(cleaning.clean(history))
-    if not runner.out.completed("history"):
+    if not runner.out.is_complete("history"):
         runner.out.write_table("history", invoices)
     earlier = feed.sparkSession.readStream.schema(invoices.schema).parquet(runner.out.path("history"))
     runner.run_batches(_running_totals(feed, earlier), "update", rescore)
