@@ -124,11 +124,15 @@ def test_cleaning_accounts_for_every_file_and_record(spark, tmp_path):
 
 
 @pytest.fixture(scope="module")
-def readable(spark, tables):
-    """The sample's readable files, each with its verdict."""
-    files = pd.read_parquet(f"{tables}/export_files.parquet").merge(exports.validate_exports(spark, tables).toPandas())
-    assert (files.status != "readable").mean() < 0.1
-    return list(files[files.status == "readable"].itertuples())
+def delivered(spark, tables):
+    """The sample's files, each with its verdict."""
+    verdicts = exports.validate_exports(spark, tables).toPandas()
+    return list(pd.read_parquet(f"{tables}/export_files.parquet").merge(verdicts, how="left").itertuples())
+
+
+@pytest.fixture
+def readable(delivered):
+    return [file for file in delivered if file.status == "readable"]
 
 
 def read_with_pandas(file, **options):
@@ -136,6 +140,20 @@ def read_with_pandas(file, **options):
     return pd.read_csv(io.BytesIO(file.content), na_values=parsing.NULL_TOKENS, **dialect, **options)
 
 
+def status_by_pandas(file):
+    if file.content is None:
+        return "missing"
+    try:
+        first_row = read_with_pandas(file, header=None, dtype=str).iloc[0]
+    except ValueError:
+        return "malformed"
+    return "readable" if tuple(first_row) == HEADER else "malformed"
+
+
+def test_the_files_refused_are_those_that_pandas_cannot_read(delivered):
+    assert [file.status for file in delivered] == [status_by_pandas(file) for file in delivered]
+
+
 def test_the_sample_loads_as_pandas_reads_it(spark, tables, readable, tmp_path):
     expected = []
     for file in readable:
