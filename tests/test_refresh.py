@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 
 from tests import odd_tables
-from tests.support import NOON, Line, assert_matches_sql, assert_same_rows, lines_frame, read_report
+from tests.support import NOON, Line, assert_matches_sql, assert_same_rows, lines_frame, physical_plan, read_report
 from tillwise.operators import cleaning
 from tillwise.plans import refresh
 from tillwise.queries import features
@@ -38,17 +38,17 @@ def test_a_folder_that_somebody_else_made_is_never_replaced(spark, tmp_path, wri
 
 
 def test_upserts_survive_replays_and_compaction(spark, tmp_path):
-    table = UpsertTable(OutputFolder.at(spark, tmp_path), "name string, key int", keys=["key"], compact_every=2)
+    table = UpsertTable(OutputFolder.at(spark, tmp_path), "name string, key int", keys=["key"], compact_every=3)
     assert table.read().isEmpty()
     latest = {}
-    for batch, changes in enumerate([{1: "a", 2: "b"}, {2: None, 3: "c"}, {1: "d"}, {}]):
+    for batch, changes in enumerate([{1: "a", 2: "b"}, {2: None, 3: "c"}, {1: "x", 3: "e"}, {1: "d"}, {}]):
         assert_same_rows(table.read(before=batch), [(name, key) for key, name in latest.items()])
         for _ in range(2):
             table.upsert(local_frame(spark, changes.items(), "key int, name string"), batch)
         latest |= changes
-    assert_same_rows(table.read(), [("d", 1), (None, 2), ("c", 3)])
-    assert_same_rows(table.read(only=local_frame(spark, zip([3, 3, 4]), "key int")), [("c", 3)])
+    assert_same_rows(table.read(), [("d", 1), (None, 2), ("e", 3)])
     assert len({path.split("/")[-2] for path in table.read().inputFiles()}) <= 2
+    assert "hashpartitioning" not in physical_plan(table.read())
 
 
 def test_a_stopped_merge_goes_on_with_the_first_unfinished_delivery(spark, tmp_path, monkeypatch):

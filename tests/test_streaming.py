@@ -3,13 +3,14 @@
 import inspect
 import threading
 import time
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import odd_tables
-from tests.support import Line, assert_matches_sql, assert_same_rows
+from tests.support import NOON, Line, assert_matches_sql, assert_same_rows
 from tillwise.queries import exports, streams
 from tillwise.sinks.folder import OutputFolder
 from tillwise.streaming.lines import ExportTables
@@ -47,6 +48,20 @@ def test_late_lines_and_copies_across_a_stop_and_a_crash(spark, tmp_path, name):
     assert_matches_sql(stream(*arguments), sql, folder)
 
 
+def test_a_batch_scores_only_its_buyers_and_those_who_aged(spark, tmp_path):
+    arguments = spark, str(tmp_path), tmp_path / "output"
+    history = [Line(customer_id=hours, invoice_date=NOON - timedelta(hours=hours)) for hours in (0, 5, 23, 47, 50)]
+    odd_tables.write_rows(spark, tmp_path, "invoice_lines", history)
+    odd_tables.write_models(spark, tmp_path)
+    for part, sold_at in enumerate([NOON, NOON + timedelta(hours=1), NOON - timedelta(days=9)]):
+        sent = (part, NOON, *Line(customer_id=100 + part, invoice_date=sold_at))
+        odd_tables.write_rows(spark, tmp_path, "invoice_feed", [sent], part)
+        assert_matches_sql(streams.stream_segment_scoring(*arguments), streams.STREAM_SEGMENT_SCORING_SQL, tmp_path)
+    folder = OutputFolder.at(spark, tmp_path / "output" / "segments")
+    written = [{row.customer_id for row in folder.read_table(name).collect()} for name in folder.completed()]
+    assert written[1:] == [{101, 23, 47}, {102}]
+
+
 def test_exports_are_taken_in_once_across_a_stop_and_a_crash(spark, tables, tmp_path):
     files, arrivals = pq.read_table(f"{tables}/export_files.parquet"), tmp_path / "export_files.parquet"
     arguments = spark, str(tmp_path), tmp_path / "output"

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.columns import month_label, month_start, recency_days, stable_sum
+from tillwise.functions.columns import month_label, month_start, recency_days, stable_sum, text_literal
 from tillwise.runtime import broadcast_if_small, checkpoint
 
 FEATURES = ("recency", "frequency", "monetary")
@@ -34,12 +34,16 @@ def customer_totals(purchases: DataFrame, *keys: str) -> DataFrame:
     )
 
 
+def latest_purchase(totals: DataFrame, last_purchase: str = "last_purchase") -> str:
+    """The latest purchase in materialised totals as SQL text, which Python's own time zone cannot touch."""
+    row = totals.orderBy(F.desc(last_purchase)).selectExpr(f"string({last_purchase})").first()
+    time = text_literal(row[0]) if row and row[0] else "NULL"
+    return f"CAST({time} AS {totals.schema[last_purchase].dataType.simpleString()})"
+
+
 def with_recency(totals: DataFrame, last_purchase: str = "last_purchase", name: str = "recency") -> DataFrame:
     """Add to materialised totals the recency as of one day after the latest purchase of all."""
-    # The time travels as text, so that Python's own time zone cannot touch it.
-    latest = totals.orderBy(F.desc(last_purchase)).selectExpr(f"string({last_purchase})").first()
-    dated = totals.withColumn("_latest", F.lit(latest and latest[0]).cast(totals.schema[last_purchase].dataType))
-    return dated.select(*totals.columns, recency_days(last_purchase, "_latest").alias(name))
+    return totals.withColumn(name, recency_days(last_purchase, latest_purchase(totals, last_purchase)))
 
 
 def build(purchases: DataFrame) -> DataFrame:

@@ -55,9 +55,11 @@ class CustomerLedger:
         # Spark knows the stored batch's size, so a small one filters both tables without shuffling them.
         counted_before = self._invoices.read(applied).join(invoices, _INVOICE_KEY, "left_semi").distinct()
         corrections = counted_before.selectExpr("customer_id", "-1L AS frequency")
+        buyers = invoices.select("customer_id").distinct()
+        totals_so_far = self._customers.read().join(buyers, "customer_id", "left_semi")
         merged = (
             additions.unionByName(corrections, allowMissingColumns=True)
-            .unionByName(self._customers.read(only=invoices).drop("last_batch"))
+            .unionByName(totals_so_far.drop("last_batch"))
             .groupBy("customer_id")
             .agg(
                 F.max("last_purchase").alias("last_purchase"),

@@ -55,7 +55,7 @@ class AppendTable:
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """The latest row for every key.
+    """The latest row for every key. Keys are never null.
 
     A batch stores only its changed rows. Every ``compact_every`` batches the whole table is stored
     instead, so a read opens a bounded number of folders and older ones can be expired.
@@ -71,7 +71,7 @@ class UpsertTable:
         return [*map(_number, self.folder.completed())]
 
     def _current(self, before: int | None) -> list[str]:
-        """The folders that make up the table: the last whole one, and the changes since."""
+        """The folders that make up the table: the changes, newest first, and the whole one before them."""
         names = []
         for name in self.folder.completed_backwards():
             if before is None or _number(name) < before:
@@ -87,23 +87,29 @@ class UpsertTable:
         values = (F.max_by(name, "_batch").alias(name) for name in versions.columns if name not in self.keys)
         return versions.groupBy(*self.keys).agg(*values).select(versions.columns)
 
-    def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
-        """The table as it is, or was ``before`` a batch; with ``only``, just the keys found in that frame."""
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table as it is, or was ``before`` a batch.
+
+        The oldest folder holds nearly all rows. While the changes are few, it is filtered and not shuffled.
+        """
         names = self._current(before)
-        versions = self._versions(names)
-        if only is not None:
-            wanted = only.select(*self.keys).distinct()
-            versions = versions.join(wanted, list(self.keys), "left_semi").select(versions.columns)
-        return (self._latest(versions) if len(names) > 1 else versions).drop("_batch")
-
-    def replace(self, rows: DataFrame, batch: int) -> None:
-        """Make ``rows`` the whole table."""
-        self.folder.write_table(_name(batch, _WHOLE), _stamped(rows, batch))
-
-    def upsert(self, rows: DataFrame, batch: int) -> None:
-        """Insert or replace ``rows``, which hold each key at most once."""
+        oldest, newer = self._versions(names[-1:]), names[:-1]
+        if not newer:
+            return oldest.drop("_batch")
+        changes = self._versions(newer)
+        unchanged = oldest.join(changes, list(self.keys), "left_anti")
+        return (self._latest(changes) if len(newer) > 1 else changes).unionByName(unchanged).drop("_batch")
+
+    def replace(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Make ``rows`` the whole table, and return them as stored."""
+        return self.folder.write_table(_name(batch, _WHOLE), _stamped(rows, batch)).drop("_batch")
+
+    def upsert(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Insert or replace ``rows``, which hold each key at most once.
+
+        Returns what was stored for the batch: these rows or, when it was due, the whole table.
+        """
         earlier = self._current(before=batch)
         if len(earlier) < self.compact_every:
-            self.folder.write_table(_name(batch, _CHANGES), _stamped(rows, batch))
-        else:
-            self.replace(self._latest(_stamped(rows, batch).unionByName(self._versions(earlier))), batch)
+            return self.folder.write_table(_name(batch, _CHANGES), _stamped(rows, batch)).drop("_batch")
+        return self.replace(self._latest(_stamped(rows, batch).unionByName(self._versions(earlier))), batch)

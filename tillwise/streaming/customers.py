@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.columns import stable_sum
+from tillwise.functions.columns import recency_days, stable_sum
 from tillwise.operators import cleaning, rfm, saved_models
 from tillwise.operators.saved_models import SegmentModel
 from tillwise.sinks.batches import UpsertTable
@@ -17,7 +17,10 @@ from tillwise.streaming.runner import StreamRunner
 _AMOUNT = ["customer_id", "invoice_date", "total_price"]
 _INVOICE = ["customer_id", "invoice_no"]
 _SEGMENT_KEY = ["model_id", "customer_id"]
-_SEGMENT_SCHEMA = "model_id bigint, customer_id bigint, cluster_id int, segment string"
+_SEGMENT_SCHEMA = (
+    "model_id bigint, customer_id bigint, recency bigint, frequency bigint, monetary double, "
+    "cluster_id int, segment string"
+)
 
 
 def _drop_nearby_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,23 +71,23 @@ def track_segments(
     """Keep each customer's ``segments`` under every model, as the feed adds to the history.
 
     The first run sums the history per invoice and streams those sums in with its first batch, so
-    the history is never read again. A new sale makes all quiet customers older, so everyone is
-    scored after each batch, but only those who changed segment are written.
+    the history is never read again. Each batch scores its own customers, and those quiet ones whom
+    its latest sale has made another day older.
     """
     customers = _customer_table(runner)
     segments = UpsertTable(runner.out.subfolder("segments"), _SEGMENT_SCHEMA, _SEGMENT_KEY)
 
     def rescore(changed_totals: DataFrame, batch: int) -> None:
-        customers.upsert(changed_totals, batch)
-        before = segments.read(before=batch)
-        now = saved_models.assign(rfm.with_recency(customers.read()), models).select(before.columns)
-        same = " AND ".join(f"now.{name} <=> before.{name}" for name in before.columns)
-        segments.upsert(now.alias("now").join(before.alias("before").hint("merge"), F.expr(same), "left_anti"), batch)
+        buyers, known = customers.upsert(changed_totals, batch), customers.read(before=batch)
+        then = rfm.latest_purchase(known)
+        recency = recency_days("last_purchase", f"greatest({then}, {rfm.latest_purchase(buyers)})")
+        aged = known.where(recency != recency_days("last_purchase", then)).join(buyers, "customer_id", "left_anti")
+        scored = saved_models.assign(buyers.unionByName(aged).withColumn("recency", recency), models)
+        segments.upsert(scored.drop("last_purchase", "distance"), batch)
 
     invoices = rfm.invoice_totals(cleaning.clean(history))
     if not runner.out.is_complete("history"):
         runner.out.write_table("history", invoices)
     earlier = feed.sparkSession.readStream.schema(invoices.schema).parquet(runner.out.path("history"))
     runner.run_batches(_running_totals(feed, earlier), "update", rescore)
-    current = rfm.with_recency(customers.read()).join(segments.read().hint("merge"), "customer_id")
-    return current.select(*_SEGMENT_KEY, *rfm.FEATURES, "cluster_id", "segment")
+    return segments.read()
