@@ -8,6 +8,8 @@ from typing import Any, NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 from xxhash import xxh3_64_intdigest
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -51,13 +53,38 @@ def places_in_runs(starts: np.ndarray) -> np.ndarray:
     return places - np.maximum.accumulate(places * starts)
 
 
+def spread_spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All places of the given spans, one span after the other."""
+    return np.repeat(starts + lengths - np.cumsum(lengths), lengths) + np.arange(lengths.sum())
+
+
+def shared_counts(owner: np.ndarray, values: np.ndarray, n_sets: int, chunk: int = 4096) -> np.ndarray:
+    """How many values each two different sets have in common, given ``(owner, value)`` without repeats."""
+    order = np.argsort(values)
+    starts = run_starts(values[order])
+    shared = ~(starts & np.roll(starts, -1))
+    owner, value_no = owner[order[shared]], np.cumsum(starts[shared]) - 1
+    counts = np.zeros((n_sets, n_sets))
+    for part in np.split(np.arange(len(owner)), np.flatnonzero(run_starts(value_no // chunk)))[1:]:
+        places = value_no[part] % chunk
+        incidence = np.zeros((n_sets, places[-1] + 1), np.float32)
+        incidence[owner[part], places] = 1
+        counts += incidence @ incidence.T
+    return counts
+
+
+def arrow_type(ddl: str) -> pa.DataType:
+    """The Arrow type in which a task returns values of a Spark type."""
+    return to_arrow_type(DataType.fromDDL(ddl))
+
+
 def list_array(values: np.ndarray | pa.Array, lengths: np.ndarray | list[int]) -> pa.ListArray:
     """Cut values into consecutive lists of the given lengths."""
     return pa.ListArray.from_arrays(np.cumulative_sum(lengths, include_initial=True, dtype=np.int32), values)
 
 
 class Words(NamedTuple):
-    """The words of a batch, end to end: word ``i`` belongs to text ``owner[i]``, which starts at ``bounds[owner[i]]``."""
+    """The words of a batch, end to end. Word ``i`` is in text ``owner[i]``; text ``t`` starts at ``bounds[t]``."""
 
     strings: pa.Array
     owner: np.ndarray

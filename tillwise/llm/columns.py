@@ -40,15 +40,18 @@ def literal(rows: Iterable[Sequence], fields: str) -> Column:
     return F.from_json(F.lit(json.dumps(records)), ArrayType(struct), {"mode": "FAILFAST"})
 
 
-def _quoted(name: str) -> str:
+def quoted(name: str) -> str:
+    """A column's name as Spark reads it whole, dots and blanks included."""
     return "`" + name.replace("`", "``") + "`"
 
 
 def with_fields(frame: DataFrame, struct: Column) -> DataFrame:
     """Compute a struct once per row and add its fields as columns, replacing those of the same names."""
     fields = F.inline(F.array(struct))
-    others = frame.drop(*frame.select(fields).columns).columns
-    return frame.select(*map(_quoted, others), fields)
+    names = frame.select(fields).columns
+    others = frame.drop(*names).columns
+    in_place = [name for name in frame.columns if name in others or name in names]
+    return frame.select(*map(quoted, others), fields).select(*map(quoted, dict.fromkeys(in_place + names)))
 
 
 def attach(frame: DataFrame, table: DataFrame, keys: Sequence[str | Column], how: str = "inner") -> DataFrame:
@@ -62,5 +65,5 @@ def attach(frame: DataFrame, table: DataFrame, keys: Sequence[str | Column], how
     matches = [F.col(f"own.{name}").eqNullSafe(F.col(f"other.{name}")) for name in names]
     added = [] if how in ("semi", "anti") else table.drop(*names).columns
     return left.join(table.alias("other"), matches, how).select(
-        *(f"own._row.{_quoted(name)}" for name in frame.drop(*added).columns), *(f"other.{name}" for name in added)
+        *(f"own._row.{quoted(name)}" for name in frame.drop(*added).columns), *(f"other.{name}" for name in added)
     )

@@ -6,6 +6,7 @@ Vocabulary files are read from ``tokenizer_dir``, by default the folder that ``T
 from __future__ import annotations
 
 import hashlib
+import logging
 import os
 from pathlib import Path
 
@@ -13,7 +14,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.llm import bpe, mixing, quality_rules, token_counts
+from tillwise.llm import (
+    bpe,
+    embedding_duplicates,
+    licenses,
+    mixing,
+    near_duplicates,
+    pseudonyms,
+    quality_classifier,
+    quality_rules,
+    substrings,
+    token_counts,
+)
+from tillwise.llm.columns import whole_text, words
 from tillwise.llm.execution import spread_small_file
 from tillwise.sources.tables import read_table
 
@@ -21,6 +34,10 @@ SOURCE_WEIGHTS = (5, 2, 1)
 MIX_VOLUME = 1.5
 BPE_FILE = "byte_bpe_50k.json"
 WORD_PIECE_FILE = "piece_bpe_32k.model"
+PSEUDONYM_KEY_SETTING = "spark.tillwise.pseudonym.secret"
+
+_PUBLIC_KEY = "a public key for trial runs"
+_log = logging.getLogger(__name__)
 
 
 def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> Path:
@@ -28,6 +45,19 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> Path:
     return Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
+def pseudonym_key(spark: SparkSession) -> bytes:
+    """The key in the session's ``PSEUDONYM_KEY_SETTING``, or a public one with a warning."""
+    key = spark.conf.get(PSEUDONYM_KEY_SETTING, None)
+    if not key:
+        _log.warning("%s is not set, so anyone can reverse these pseudonyms.", PSEUDONYM_KEY_SETTING)
+    return (key or _PUBLIC_KEY).encode()
+
+
+def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids that the table ``labels`` vouches for."""
+    return quality_classifier.trusted_ids(read_table(spark, data_dir, "labels"))
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_small_file(read_table(spark, data_dir, "documents"))
 
@@ -63,3 +93,49 @@ def word_piece_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
     """Each document's number of words, greedy word-piece tokens and unknown tokens."""
     pieces = token_counts.read_pieces(tokenizer_file(WORD_PIECE_FILE, tokenizer_dir))
     return token_counts.count(_documents(spark, data_dir), pieces).select("doc_id", *token_counts.COUNTS)
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licences and rights statements, and where it names the MIT, Apache or GPL licence."""
+    return licenses.scan(_documents(spark, data_dir)).selectExpr(
+        "doc_id",
+        "n_words",
+        "bigint(size(base_hits)) AS n_base",
+        "array_min(base_hits.first_word) AS first_word",
+        "array_max(base_hits.first_word) AS last_word",
+        "array_join(sort_array(array_distinct(base_hits.label)), ',') AS base_labels",
+        "array_join(labels, ',') AS labels",
+        "score",
+    )
+
+
+def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text with pseudonyms in place of personal data, and how many of which kinds."""
+    return pseudonyms.pseudonymize(_documents(spark, data_dir), pseudonym_key(spark)).selectExpr(
+        "doc_id",
+        "text",
+        "bigint(size(replacements)) AS n_replaced",
+        "array_join(sort_array(array_distinct(replacements.kind)), ',') AS kinds",
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that each document loses to 20-word windows that stand earlier, and a digest of the rest."""
+    kept = F.sha2(F.array_join(words(whole_text()), " "), 256).alias("kept_sha256")
+    return substrings.remove_repeats(_documents(spark, data_dir)).select("doc_id", "n_words", "n_removed", kept)
+
+
+def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links at a cosine of 0.98 or more within its label, and its component."""
+    return embedding_duplicates.find(read_table(spark, data_dir, "embeddings"))
+
+
+def perplexity_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's perplexity under a model of the well-labelled ones, and its verdict."""
+    judged = quality_classifier.classify(_documents(spark, data_dir), trusted_documents(spark, data_dir))
+    return judged.select("doc_id", "lang", "n_words", "perplexity", "threshold", "kept")
+
+
+def text_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of exact and near copies, at a similarity of 0.8 on five-word shingles."""
+    return near_duplicates.find(_documents(spark, data_dir))
