@@ -27,16 +27,31 @@ def export(*records: str) -> bytes:
     return "".join([HEADER_LINE, *records]).encode()
 
 
+MALFORMED = {
+    b"": "empty",
+    b"\n\n": "empty",
+    RECORD.encode(): "header",
+    export().replace(b",", b";"): "header",
+    export(RECORD).replace(b"Country", b"Land"): "header",
+    export(RECORD) + b"\xe9": "decode",
+    export(RECORD * 50, RECORD.replace("Home", "Réunion")).decode().encode("latin1"): "decode",
+    export(RECORD, '1,K1,"never closed\n'): "inside a quoted field",
+    export(RECORD, RECORD.replace("Mug", '"Mug'), RECORD * 50): "inside a quoted field",
+    export(RECORD, RECORD.replace("\n", ",\n")): "more than 8 fields",
+    export(RECORD * 50, RECORD.replace("\n", ",extra\n")): "more than 8 fields",
+    export("2,A,m,1,12/1/2010 8:26,2.5,2,,,x\n"): "more than 8 fields",
+}
+
+
+@pytest.fixture(params=[2**27, 700], ids=["whole", "split"])
+def block_bytes(request, spark):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", request.param)
+    yield request.param
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_every_file_gets_a_verdict(spark):
-    malformed = [
-        b"",
-        b"\n\n",
-        RECORD.encode(),
-        export().replace(b",", b";"),
-        export(RECORD) + b"\xe9",
-        export(RECORD, '1,K1,"never closed\n'),
-        export(RECORD, RECORD.replace("\n", ",\n")),
-    ]
+    malformed = list(MALFORMED)
     readable = {
         export().strip(): (0, 0, 0),
         export("\n", RECORD, "\r\n", RECORD.strip()): (2, 0, 0),
@@ -191,33 +206,80 @@ def test_both_readers_of_plain_files_agree(spark, tmp_path):
     assert_same_rows(delivered.select(*LINE_COLUMNS), expected)
 
 
-@pytest.mark.parametrize(("description", "is_split"), [('Café "bleu", large', True), ('two "\n" lines', False)])
-def test_a_large_file_is_split_between_tasks_whenever_that_is_safe(spark, tmp_path, description, is_split):
-    quoted = RECORD.replace("Mug", '"' + description.replace('"', '""') + '"')
-    with_an_inch_mark = RECORD.replace("Mug", '7" plate')
-    (tmp_path / "till.csv").write_bytes((HEADER_LINE + (with_an_inch_mark + quoted) * 200).encode("latin1"))
-    spark.conf.set("spark.sql.files.maxPartitionBytes", 4096)
-    try:
-        records = csv_files.read_csv(spark, tmp_path / "till.csv", encoding="latin1")
-        assert (records.rdd.getNumPartitions() > 1) == is_split
-        assert [row.description for row in records.orderBy("record_no").collect()] == ['7" plate', description] * 200
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+@pytest.mark.parametrize("encoding", ["cp1252", "utf-8-sig", "utf-16"])
+def test_a_large_file_is_split_between_tasks_whatever_its_fields_hold(spark, tmp_path, block_bytes, encoding):
+    draw, pieces = random.Random(0), [*'ab ,""\n\n\ré€', "\r\n", RECORD]
+    texts = ["x" + "".join(draw.choices(pieces, k=draw.randrange(30))) for _ in range(150)] + ["line\n" * 400]
+    quoted = [RECORD.replace("Mug", '"' + text.replace('"', '""') + '"') for text in texts]
+    with_an_inch_mark = RECORD.replace("Mug", '7" plate').replace("\n", "\r\n\n")
+    (tmp_path / "till 1.csv").write_bytes(with_an_inch_mark.join([HEADER_LINE, *quoted]).strip().encode(encoding))
+    records = csv_files.read_csv(spark, tmp_path, encoding=encoding)
+    assert (records.rdd.getNumPartitions() > 10) == (block_bytes < 1000 and encoding != "utf-16")
+    expected = enumerate((description for text in texts for description in ('7" plate', text)), start=1)
+    assert_same_rows(records.select("record_no", "description"), expected)
+
+
+def test_a_broken_large_file_fails_the_job_by_name(spark, tmp_path, block_bytes):
+    (tmp_path / "good.csv").write_bytes(export(RECORD))
+    for content, complaint in MALFORMED.items():
+        (tmp_path / "till.csv").write_bytes(content)
+        with pytest.raises(Exception, match=f"till.csv is malformed.*{complaint}"):
+            csv_files.read_csv(spark, tmp_path).select("quantity").collect()
+
+
+def test_the_columns_of_a_large_file_are_found_by_name(spark, tmp_path, block_bytes):
+    backwards = [",".join(["Note", *line.strip().split(",")[::-1]]) + "\n" for line in (HEADER_LINE, *[RECORD] * 40)]
+    (tmp_path / "a.csv").write_text("".join(backwards))
+    (tmp_path / "b.csv").write_bytes(export(RECORD))
+    assert_same_rows(csv_files.read_csv(spark, tmp_path).select(*LINE_COLUMNS), [TYPED] * 41)
 
 
-@pytest.mark.parametrize("multiline", [True, False])
 @pytest.mark.parametrize(
-    ("text", "complaint"),
-    [
-        (HEADER_LINE + RECORD + RECORD.replace("\n", ",extra\n"), "more than 8 fields"),
-        (HEADER_LINE.replace("Country", "Land") + RECORD, "header"),
-    ],
-    ids=["long record", "wrong header"],
+    ("text", "pattern"),
+    [("2024-03-10 02:30:00", None), ("2024-03-10T2:30", None), ("3/10/2024 2:30", None), ("10.3.24 2:30", "d.M.yy H:mm")],
 )
-def test_a_broken_large_file_fails_the_job(spark, tmp_path, text, complaint, multiline):
-    (tmp_path / "till.csv").write_text(text)
-    with pytest.raises(Exception, match=complaint):
-        csv_files.read_csv(spark, tmp_path / "till.csv", multiline=multiline).collect()
+def test_the_dates_of_a_large_file_may_have_another_format(spark, tmp_path, text, pattern):
+    (tmp_path / "till.csv").write_bytes(export(*(RECORD.replace("6/1/2024 9:05", date) for date in (text, "soon"))))
+    records = ingest.load_records(csv_files.read_csv(spark, tmp_path, date_format=pattern), OutputFolder.at(spark))
+    assert_same_rows(records.select("sold_at"), [(datetime(2024, 3, 10, 2, 30),), (None,)])
+
+
+def test_a_large_file_without_a_readable_date_fails_the_job(spark, tmp_path):
+    (tmp_path / "good.csv").write_bytes(export(RECORD))
+    (tmp_path / "till.csv").write_bytes(export(RECORD.replace("/", ".")))
+    with pytest.raises(ValueError, match="No date in .*till.csv can be read, such as '6.1.2024 9:05'"):
+        ingest.load_records(csv_files.read_csv(spark, tmp_path), OutputFolder.at(spark))
+
+
+def test_exports_of_different_layouts_become_one_table(spark, tmp_path):
+    texts = [
+        "Note,InvoiceDate,Country,Quantity,Country\nx,NA,€, 2 ,y\nx,13/2/2024\nx,1/2/2024T0:05:09\nx,2024-01-02 3:04\n",
+        "InvoiceDate\n1/2/2024\n13/2/2024\n2024-1-2\n2024-01-02 1:00:60\n",
+        "InvoiceDate\n31/2/2024\n13/2/2024\n",
+        "Other\n",
+        "InvoiceDate\n1/2/2024,x\n",
+    ]
+    contents = [b"\xef\xbb\xbf" + text.encode("cp1252") for text in texts] + [b"\x81", None]
+    found = ingest.harmonize(files_frame(spark, contents, "cp1252"), OutputFolder.at(spark, tmp_path))
+    dates = {
+        0: [None, datetime(2024, 2, 13), datetime(2024, 2, 1, 0, 5, 9), datetime(2024, 1, 2, 3, 4)],
+        1: [datetime(2024, 1, 2), None, None, None],
+        2: [None, None],
+    }
+    expected = [(file, at, date) for file, own in dates.items() for at, date in enumerate(own, 1)]
+    assert_same_rows(found.select("file_id", "record_no", "invoice_date"), expected)
+    assert_same_rows(found.where("country IS NOT NULL"), [(0, 1, None, None, None, 2, None, None, None, "€")])
+    assert sorted(read_report(tmp_path / "refused_files").file_id) == [4, 5, 6]
+    assert read_report(tmp_path / "undated_files").file_id.tolist() == [2]
+    layout = read_report(tmp_path / "file_layouts").set_index("file_id").loc[0]
+    assert layout.extra_columns == "Note, Country" and layout.absent_columns.startswith("InvoiceNo, StockCode")
+    assert len(pd.read_parquet(tmp_path / "unreadable_dates")) == 5
+
+
+def test_harmonizing_the_sample_agrees_with_loading_it(spark, tables):
+    loaded = ingest.as_lines(ingest.load(spark.read.parquet(f"{tables}/export_files.parquet"), OutputFolder.at(spark)))
+    harmonized = exports.harmonize_exports(spark, tables)
+    assert harmonized.dtypes == loaded.dtypes and loaded.dropna(subset="invoice_date").exceptAll(harmonized).isEmpty()
 
 
 @pytest.mark.parametrize("reader", [csv_files.read_csv, csv_files.read_deliveries])

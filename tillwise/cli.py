@@ -38,7 +38,7 @@ def _records(options: argparse.Namespace, out: OutputFolder) -> DataFrame:
     dialect = options.delimiter, options.encoding
     if options.deliveries:
         return ingest.load(csv_files.read_deliveries(out.spark, options.deliveries, *dialect), out)
-    return out.write_table("transactions", csv_files.read_csv(out.spark, options.csv, *dialect, options.multiline))
+    return ingest.load_records(csv_files.read_csv(out.spark, options.csv, *dialect, options.date_format), out)
 
 
 def _segment_sizes(segmented: DataFrame) -> DataFrame:
@@ -81,8 +81,8 @@ def _add_export_options(parser: argparse.ArgumentParser) -> None:
     source.add_argument("--tables", metavar="FOLDER", help="a folder that holds export_files.parquet")
     parser.add_argument("--delimiter", default=",")
     parser.add_argument("--encoding", default="utf-8")
-    line_breaks = "whether fields of --csv files hold line breaks; saves a scan to find out"
-    parser.add_argument("--multiline", action=argparse.BooleanOptionalAction, help=line_breaks)
+    dates = "the Spark pattern of the dates in --csv files, such as 'd.M.yyyy H:mm' (ISO or month first)"
+    parser.add_argument("--date-format", metavar="PATTERN", help=dates)
 
 
 def _add_query_options(parser: argparse.ArgumentParser) -> None:

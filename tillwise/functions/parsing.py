@@ -14,6 +14,10 @@ INTEGER_PATTERN = r"\A[ \t]*[+-]?[0-9]+[ \t]*\z"
 DECIMAL_PATTERN = r"\A[ \t]*[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?[ \t]*\z"
 _WHOLE_NUMBER_PATTERN = r"\A[ \t]*([+-]?[0-9]+)(?:\.0*)?[ \t]*\z"
 _SALE_TIME_PATTERN = r"\A[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4} [0-9]{1,2}:[0-9]{2}\z"
+_ANY_TIME_PATTERN = (
+    r"\A(?:(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4})"
+    r"(?:[ T][0-9]{1,2}:[0-9]{2}(?::[0-5][0-9])?)?\z"
+)
 
 
 def text_or_null(text: str) -> Column:
@@ -47,3 +51,24 @@ def sale_time(text: str) -> Column:
     month, day, year, hour, minute = (f"try_cast({part} AS int)" for part in parts)
     built = F.expr(f"try_make_timestamp_ntz({year}, {month}, {day}, {hour}, {minute}, 0)")
     return F.when(F.col(text).rlike(_SALE_TIME_PATTERN), built)
+
+
+def any_time(text: str, day_first: str = "false") -> Column:
+    """A real wall-clock time written ``yyyy-MM-dd`` or ``M/d/yyyy``, alone or with ``H:mm`` or ``H:mm:ss``.
+
+    A blank or ``T`` stands before the time. Where the SQL condition ``day_first`` holds, ``d/M/yyyy``
+    takes the place of ``M/d/yyyy``.
+    """
+    first, second, third, *clock = (f"try_cast(get(split({text}, '[^0-9]'), {at}) AS int)" for at in range(6))
+    time = ", ".join(f"coalesce({part}, 0)" for part in clock)
+    is_iso = f"contains({text}, '-')"
+    year, month = f"if({is_iso}, {first}, {third})", f"if({is_iso} OR {day_first}, {second}, {first})"
+    day = f"if({is_iso}, {third}, if({day_first}, {first}, {second}))"
+    checked_year = f"if(rlike({text}, {text_literal(_ANY_TIME_PATTERN)}), {year}, NULL)"
+    return F.expr(f"try_make_timestamp_ntz({checked_year}, {month}, {day}, {time})")
+
+
+def formatted_time(text: str, pattern: str) -> Column:
+    """A wall-clock time written in a Spark date pattern. It is read as UTC, so the session's zone cannot move it."""
+    instant = f"try_to_timestamp(concat({text}, ' Z'), {text_literal(f'{pattern} X')})"
+    return F.expr(f"TIMESTAMP_NTZ '1970-01-01 00:00:00' + unix_micros({instant}) * INTERVAL '0.000001' SECOND")

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions import parsing
 from tillwise.operators import cleaning
-from tillwise.runtime import concurrently
+from tillwise.runtime import checkpoint, concurrently, stage
 from tillwise.sinks.folder import OutputFolder
-from tillwise.sources.exports import READABLE, split_exports, with_types
+from tillwise.sources.exports import READABLE, split_any_exports, split_exports, with_types
 from tillwise.sources.tables import LINE_COLUMNS
 
 RECORD_KEY = ("file_id", "record_no")
@@ -21,11 +22,55 @@ def load(files: DataFrame, out: OutputFolder) -> DataFrame:
     """
     readable = F.col("status") == READABLE
     parsed = with_types(split_exports(files)).where(F.col("record_no").isNotNull() | ~readable)
-    stored = out.write_table("transactions", parsed.drop("n_records", "n_fields"), partition_by="status")
+    stored = out.write_table("transactions", parsed.drop("n_records", "n_fields"))
     out.write_csv("refused_files", stored.where(~readable).select("file_id", "file_name", "status", "reason"))
     return stored.where(readable).select(*RECORD_KEY, *LINE_COLUMNS, "sold_at")
 
 
+def _date_tallies(records: DataFrame, *keys: str) -> DataFrame:
+    """Per file: whether it is ``undated``, having records but no readable date, and an ``example`` of its dates."""
+    return records.groupBy("file_id", "file_name", *keys).agg(
+        F.expr("count(record_no) > 0 AND count(sold_at) = 0 AS undated"), F.min("invoice_date").alias("example")
+    )
+
+
+def load_records(records: DataFrame, out: OutputFolder) -> DataFrame:
+    """Store the records of ``read_csv`` as ``transactions``. A file without any readable date fails the job."""
+    stored = out.write_table("transactions", records)
+    if file := _date_tallies(stored).where("undated").first():
+        raise ValueError(f"No date in {file.file_name} can be read, such as {file.example!r}; give their format.")
+    return stored.drop("file_name")
+
+
+def harmonize(files: DataFrame, out: OutputFolder) -> DataFrame:
+    """Store exports of any header and of ISO, month-first or day-first dates as one table of ``transactions``.
+
+    A file is day first if its first date is real only that way. Writes the ``refused_files``, the
+    ``file_layouts`` with each file's absent and extra columns, the ``unreadable_dates`` with their
+    text, and the ``undated_files`` in which no date can be read.
+    """
+    only_day_first = parsing.any_time("first_date").isNull() & parsing.any_time("first_date", "true").isNotNull()
+    parsed = stage(
+        with_types(split_any_exports(files))
+        .withColumn("day_first", only_day_first)
+        .withColumn("sold_at", parsing.any_time("invoice_date", "day_first"))
+    )
+    per_file = checkpoint(_date_tallies(parsed, "status", "reason", "absent_columns", "extra_columns", "day_first"))
+    file, readable = ("file_id", "file_name"), F.col("status") == READABLE
+    layout = (F.array_join(name, ", ").alias(name) for name in ("absent_columns", "extra_columns"))
+    records = parsed.where("record_no IS NOT NULL").select(*RECORD_KEY, *LINE_COLUMNS, "sold_at")
+    unreadable = records.where("sold_at IS NULL AND invoice_date IS NOT NULL")
+    transactions, *_ = concurrently(
+        out.spark,
+        lambda: out.write_table("transactions", as_lines(records)),
+        lambda: out.write_table("unreadable_dates", unreadable.selectExpr(*RECORD_KEY, "invoice_date AS date_text")),
+        lambda: out.write_csv("refused_files", per_file.where(~readable).select(*file, "status", "reason")),
+        lambda: out.write_csv("file_layouts", per_file.where(readable).select(*file, *layout, "day_first")),
+        lambda: out.write_csv("undated_files", per_file.where("undated").select(*file, "example")),
+    )
+    return transactions
+
+
 def as_lines(records: DataFrame) -> DataFrame:
     """Loaded records as invoice lines, whose ``invoice_date`` is a time, or null if it was invalid."""
     return records.withColumn("invoice_date", F.col("sold_at")).drop("sold_at")

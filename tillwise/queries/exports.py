@@ -35,6 +35,11 @@ def load_exports(spark: SparkSession, data_dir: str, output: str | None = None)
     return records
 
 
+def harmonize_exports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store exports whose headers, encodings and date formats differ as one table with real timestamps."""
+    return ingest.harmonize(read_table(spark, data_dir, "export_files"), OutputFolder.at(spark, output))
+
+
 def clean_exports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the clean lines of the exports, with an audit of the drops and the records with invalid dates."""
     out = OutputFolder.at(spark, output)

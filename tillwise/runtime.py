@@ -118,6 +118,11 @@ def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
+def arrow_schema(schema: str) -> pa.Schema:
+    """The Arrow schema in which a task returns rows with these Spark fields."""
+    return to_arrow_schema(StructType.fromDDL(schema))
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """Turn a few rows of model figures into a DataFrame without starting Python workers."""
     struct = StructType.fromDDL(schema)

@@ -1,19 +1,44 @@
-"""CSV exports that lie as plain files on any Hadoop file system."""
+"""CSV exports that lie as plain files on any Hadoop file system.
+
+Spark's CSV reader either splits a file or allows quoted line breaks, and it passes over unclosed
+quotes and undecodable bytes. So large files are read as lines, in two parallel scans. The first notes
+how each block of a file ends if it starts outside a quoted field and if it starts inside one. Chaining
+these notes tells every block which record it starts in, and the second scan parses the blocks apart.
+"""
 
 from __future__ import annotations
 
+import itertools
 import re
+from collections import deque
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, field
+from functools import partial
+from typing import NamedTuple
+from urllib.parse import urlparse
 
+import numpy as np
+import pyarrow as pa
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions import parsing
+from tillwise.functions.arrays import matrix
+from tillwise.runtime import arrow_schema, checkpoint, collect_bounded
+from tillwise.sources.csv_text import BYTE_ORDER_MARK, RECORDS_PER_BATCH, closed_records, field_columns
 from tillwise.sources.exports import HEADER, with_types
 from tillwise.sources.tables import LINE_COLUMNS
 
-# Common names of encodings that Spark knows only by their official ones.
-_CHARSETS = {"latin1": "ISO-8859-1", "latin-1": "ISO-8859-1", "utf8": "UTF-8", "ascii": "US-ASCII"}
+MAX_BLOCKS = 2_000_000
+# A quoted field that is still open at the end of a block after this many characters fails the job.
+MAX_OPEN_CHARACTERS = 2_000_000
+
+_SURVEY_SCHEMA = (
+    "file_id bigint, file_name string, block bigint, fault string, first_record array<string>, "
+    "endings array<struct<n_records: bigint, n_open: bigint, open_record: string>>"
+)
+_RECORD_SCHEMA = f"file_id bigint, file_name string, record_no bigint, {', '.join(f'{n} string' for n in LINE_COLUMNS)}"
 
 
 def _load(reader: DataFrameReader, path: str) -> DataFrame:
@@ -37,46 +62,161 @@ def read_deliveries(spark: SparkSession, path: str, delimiter: str = ",", encodi
     )
 
 
-def _has_multiline_records(spark: SparkSession, path: str, delimiter: str) -> bool:
-    """Whether some line ends inside a quoted field. The files are searched in parallel, up to the first such line."""
+def _raw_lines(spark: SparkSession, path: str, encoding: str) -> DataFrame:
+    """Undecoded lines by file and block. In encodings such as UTF-16, whose lines have no end byte, whole files."""
+    if b"\n".decode(encoding, errors="replace") == "\n":
+        files, content = _load(spark.read.format("text").option("lineSep", "\n"), path), "binary(value)"
+    else:
+        files, content = _load(spark.read.format("binaryFile"), path), "content"
+    return files.selectExpr(
+        "xxhash64(_metadata.file_path) AS file_id",
+        "_metadata.file_path AS file_name",
+        "_metadata.file_block_start AS block",
+        f"{content} AS line",
+    )
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], encoding: str) -> Iterator[tuple[dict, Iterator[str]]]:
+    """A task's blocks, each with the stream of its decoded lines."""
+
+    def runs() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            changes = np.flatnonzero(np.diff(matrix(batch, ("file_id", "block")), axis=0).any(axis=1)) + 1
+            yield from (batch[start:end] for start, end in itertools.pairwise([0, *changes, len(batch)]))
+
+    def lines(parts: Iterable[pa.RecordBatch], mark: str) -> Iterator[str]:
+        texts = (line.decode(encoding) for part in parts for line in part["line"].to_pylist())
+        decoded = (f"{line}\n" for text in texts for line in text.split("\n"))
+        yield next(decoded).removeprefix(mark)
+        yield from decoded
+
+    for block, parts in itertools.groupby(runs(), lambda run: run.drop_columns("line")[:1].to_pylist()[0]):
+        yield block, lines(parts, "" if block["block"] else BYTE_ORDER_MARK)
+
+
+@dataclass
+class _Reading:
+    """The records that end in a block, and what is left open, under one guess at how the block starts."""
+
+    is_open: bool
+    n_records: int = 0
+    n_open: int = 0
+    open_lines: list[str] = field(default_factory=list)
+
+    def add(self, line: str, whole_record: re.Pattern[str]) -> None:
+        """Read one more line."""
+        if '"' in line:
+            self.is_open = not whole_record.fullmatch('"' * self.is_open + line)
+        if self.is_open:
+            self.n_open += len(line)
+            if self.n_open <= MAX_OPEN_CHARACTERS:
+                self.open_lines.append(line)
+        elif line not in ("\n", "\r\n"):
+            self.n_records, self.n_open = self.n_records + 1, 0
+            self.open_lines.clear()
+
+    def ending(self) -> dict:
+        """What the next block needs to know."""
+        return {"n_records": self.n_records, "n_open": self.n_open, "open_record": "".join(self.open_lines)}
+
+
+def _survey(
+    batches: Iterator[pa.RecordBatch], encoding: str, delimiter: str, schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
     comma = re.escape(delimiter)
-    field = f'(?:"[^"]*+(?:""[^"]*+)*+"|(?!"))[^{comma}]*+'
-    lines = _load(spark.read.format("text"), path).where(F.col("value").contains('"'))
-    return not lines.where(~F.col("value").rlike(rf"\A{field}(?:{comma}{field})*+\z")).isEmpty()
+    one_field = f'(?:"[^"]*+(?:""[^"]*+)*+"|(?!"))[^{comma}]*+'
+    whole_record = re.compile(f"{one_field}(?:{comma}{one_field})*+")
+
+    def noted(lines: Iterator[str], readings: list[_Reading]) -> Iterator[str]:
+        for line in lines:
+            for reading in readings:
+                reading.add(line, whole_record)
+            yield line
+
+    for block, lines in _blocks(batches, encoding):
+        readings = [_Reading(False), _Reading(True)] if block["block"] else [_Reading(False)]
+        try:
+            lines = noted(lines, readings)
+            notes = {} if block["block"] else {"first_record": next(closed_records(lines, delimiter), None)}
+            deque(lines, maxlen=0)
+        except UnicodeError as error:
+            notes = {"fault": f"it cannot be decoded: {error}"}
+        yield pa.RecordBatch.from_pylist([block | notes | {"endings": [*map(_Reading.ending, readings)]}], schema)
+
+
+class _Start(NamedTuple):
+    """What precedes a block: its file's header, so many records with the header, and part of a record."""
+
+    header: list[str]
+    n_records: int
+    open_record: str
+
+
+def _chain(blocks: list[Row]) -> Iterator[_Start]:
+    """The start of each block of one file, or an error that says what is wrong with the file."""
+    start = _Start(blocks[0].first_record if blocks else [], 0, "")
+    for block in blocks:
+        yield start
+        ending = block.endings[bool(start.open_record)]
+        if block.fault:
+            raise ValueError(block.fault)
+        carried = ending.open_record if ending.n_records else start.open_record + ending.open_record
+        if max(ending.n_open, len(carried)) > MAX_OPEN_CHARACTERS:
+            raise ValueError(f"a quoted field is not closed within {MAX_OPEN_CHARACTERS:,} characters")
+        start = _Start(start.header, start.n_records + ending.n_records, carried)
+    if start.open_record:
+        raise ValueError(f"it ends inside a quoted field of record {start.n_records}")
+    if not start.header:
+        raise ValueError("it is empty")
+    if absent := [name for name in HEADER if name not in start.header]:
+        raise ValueError(f"its header lacks {', '.join(absent)}")
+
+
+def _block_starts(lines: DataFrame, encoding: str, delimiter: str) -> dict[tuple[int, int], _Start]:
+    survey = partial(_survey, encoding=encoding, delimiter=delimiter, schema=arrow_schema(_SURVEY_SCHEMA))
+    by_file = {urlparse(name).path: [] for name in lines.inputFiles()}
+    for block in collect_bounded(checkpoint(lines.mapInArrow(survey, _SURVEY_SCHEMA)), MAX_BLOCKS, "blocks of files"):
+        by_file[urlparse(block.file_name).path].append(block)
+    starts = {}
+    for name, blocks in by_file.items():
+        blocks.sort(key=lambda block: block.block)
+        try:
+            starts |= {(block.file_id, block.block): start for start, block in zip(_chain(blocks), blocks)}
+        except ValueError as fault:
+            raise ValueError(f"{name} is malformed: {fault}.") from None
+    return starts
+
+
+def _parse(
+    batches: Iterator[pa.RecordBatch], encoding: str, delimiter: str, starts: dict[tuple[int, int], _Start]
+) -> Iterator[pa.RecordBatch]:
+    for block, lines in _blocks(batches, encoding):
+        header, record_no, open_record = starts[block["file_id"], block["block"]]
+        records = closed_records(itertools.chain([open_record], lines), delimiter)
+        if record_no == 0:
+            records, record_no = itertools.islice(records, 1, None), 1
+        for some in itertools.batched(records, RECORDS_PER_BATCH):
+            if too_long := [record_no + at for at, record in enumerate(some) if len(record) > len(header)]:
+                fault = f"record {too_long[0]} has more than {len(header)} fields"
+                raise ValueError(f"{block['file_name']} is malformed: {fault}.")
+            keys = [pa.repeat(block[name], len(some)) for name in ("file_id", "file_name")]
+            columns = [*keys, record_no + np.arange(len(some)), *field_columns(some, map(header.index, HEADER))]
+            yield pa.record_batch(columns, ["file_id", "file_name", "record_no", *LINE_COLUMNS])
+            record_no += len(some)
 
 
 def read_csv(
-    spark: SparkSession, path: str, delimiter: str = ",", encoding: str = "utf-8", multiline: bool | None = None
+    spark: SparkSession, path: str, delimiter: str = ",", encoding: str = "utf-8", date_format: str | None = None
 ) -> DataFrame:
-    """Read large exports with Spark's own CSV reader, as typed records like those of ``ingest.load``.
+    """Read large exports, each split between tasks, as typed records like those of ``ingest.load``.
 
-    Short records are padded with nulls; a wrong header or an over-long record fails the job.
-    ``record_no`` rises in file order but has gaps.
-
-    Spark can split a file between tasks only if no field holds a line break. Unless ``multiline``
-    says whether any does, the files are searched for one first.
+    The eight columns are found by name and others are ignored. ``encoding`` is any that Python knows.
+    Dates follow ``date_format``, a Spark pattern, or else are ISO or month first. Short records are
+    padded with nulls. A file that is empty or undecodable, lacks a column, ends inside a quoted field
+    or has a record longer than its header fails the job by name.
     """
-    if multiline is None:
-        # Lines can be found without decoding only in encodings that write these characters as ASCII does.
-        multiline = '"\n'.encode(encoding) != b'"\n' or _has_multiline_records(spark, path, delimiter)
-    dialect = {"sep": delimiter, "escape": '"'}
-    fields = ", ".join(f"{name} string" for name in HEADER)
-    reader = (
-        spark.read.format("csv")
-        .schema(f"{fields}, ragged string")
-        .options(**dialect, encoding=_CHARSETS.get(encoding.lower(), encoding), multiLine=multiline)
-        .options(header=True, enforceSchema=False, columnPruning=False, columnNameOfCorruptRecord="ragged")
-    )
-    ninth_field = F.from_csv("ragged", f"{fields}, ninth string", dialect)["ninth"]
-    too_long = F.col("ragged").isNotNull() & F.coalesce(HEADER[-1], ninth_field).isNotNull()
-    complaint = F.concat(F.lit(f"A record has more than {len(HEADER)} fields: "), "ragged")
-    records = (
-        _load(reader, path)
-        .where(F.when(too_long, F.raise_error(complaint)).otherwise(True))
-        .select(
-            F.xxhash64("_metadata.file_path").alias("file_id"),
-            (F.monotonically_increasing_id() + 1).alias("record_no"),
-            *(parsing.text_or_null(header).alias(name) for header, name in zip(HEADER, LINE_COLUMNS)),
-        )
-    )
-    return with_types(records)
+    lines = _raw_lines(spark, path, encoding)
+    parse = partial(_parse, encoding=encoding, delimiter=delimiter, starts=_block_starts(lines, encoding, delimiter))
+    nulls = {name: parsing.text_or_null(name) for name in LINE_COLUMNS}
+    sold_at = parsing.formatted_time("invoice_date", date_format) if date_format else parsing.any_time("invoice_date")
+    return with_types(lines.mapInArrow(parse, _RECORD_SCHEMA).withColumns(nulls)).withColumn("sold_at", sold_at)

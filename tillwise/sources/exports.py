@@ -7,11 +7,10 @@ then read by Spark expressions.
 
 from __future__ import annotations
 
+import codecs
 import csv
-import io
-import itertools
-import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tillwise.functions import parsing
-from tillwise.runtime import spread
+from tillwise.functions.parsing import NULL_TOKENS
+from tillwise.runtime import arrow_schema, spread
+from tillwise.sources.csv_text import RECORDS_PER_BATCH, all_records, field_columns
 from tillwise.sources.tables import LINE_COLUMNS
 
 # The header of every export, in the order of LINE_COLUMNS.
@@ -27,84 +28,102 @@ HEADER = ("InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate", "U
 
 READABLE, MALFORMED, MISSING = "readable", "malformed", "missing"
 
-_FILE_COLUMNS = ("file_id", "file_name", "status", "reason", "n_records")
-_SPLIT_SCHEMA = (
-    "file_id bigint, file_name string, status string, reason string, n_records bigint, "
-    f"record_no bigint, n_fields int, {', '.join(f'{name} string' for name in LINE_COLUMNS)}"
-)
-_RECORDS_PER_BATCH = 5000
+_VERDICT_FIELDS = "status string, reason string"
+_LAYOUT_FIELDS = "absent_columns array<string>, extra_columns array<string>, first_date string"
+_RECORD_FIELDS = f"record_no bigint, n_fields int, {', '.join(f'{name} string' for name in LINE_COLUMNS)}"
 
-# Lone surrogates never come out of a decoder, so they can mark places in decoded text.
-_END_MARK, _CARRIAGE_MARK = "\ud800", "\ud801"
+_Records = list[tuple[str | None, ...]]
 
 
 class _File(NamedTuple):
-    status: str
-    reason: str | None
-    records: list[tuple[str, ...]]
-
-
-def _split_records(content: bytes, encoding: str, delimiter: str) -> list[tuple[str, ...]]:
-    """Cut one file into the records after its header, or raise with what is wrong with it."""
-    text = content.decode(encoding).removeprefix("\N{BYTE ORDER MARK}")
-    # A carriage return on its own is text, but the csv module would end a record there.
-    text, n_carriages = re.subn("\r(?!\n)", _CARRIAGE_MARK, text)
-    lines = io.StringIO(f"{text}\n{_END_MARK}", newline="")
-    records = list(map(tuple, filter(None, csv.reader(lines, delimiter=delimiter))))
-    if records.pop() != (_END_MARK,):
-        raise ValueError("the file ends inside a quoted field")
-    if not records:
-        raise ValueError("the file is empty")
-    if records.pop(0) != HEADER:
-        raise ValueError(f"the header is not {', '.join(HEADER)}")
-    if max(map(len, records), default=0) > len(HEADER):
-        raise ValueError(f"a record has more than {len(HEADER)} fields")
-    if n_carriages:
-        return [tuple(field.replace(_CARRIAGE_MARK, "\r") for field in record) for record in records]
-    return records
+    """A file's records, and the facts about it that every one of its rows carries."""
+
+    records: _Records
+    facts: dict
 
 
-def _read_file(content: bytes | None, encoding: str, delimiter: str) -> _File:
+def _header_and_records(text: str, delimiter: str, expected: tuple[str, ...] | None = None) -> tuple[tuple, _Records]:
+    """Cut one file into its header and the records after it, or raise with what is wrong with it."""
+    if not (records := all_records(text, delimiter)):
+        raise ValueError("the file is empty")
+    header = records.pop(0)
+    if expected not in (None, header):
+        raise ValueError(f"the header is not {', '.join(expected)}")
+    if max(map(len, records), default=0) > len(header):
+        raise ValueError(f"a record has more than {len(header)} fields")
+    return header, records
+
+
+def _read_standard(content: bytes, encoding: str, delimiter: str) -> _File:
+    return _File(_header_and_records(content.decode(encoding), delimiter, HEADER)[1], {"status": READABLE})
+
+
+def _read_any_layout(content: bytes, encoding: str, delimiter: str) -> _File:
+    header, records = _header_and_records(content.removeprefix(codecs.BOM_UTF8).decode(encoding), delimiter)
+    places = [header.index(name) if name in header else len(header) for name in HEADER]
+    if header != HEADER:
+        records = [tuple(record[at] if at < len(record) else None for at in places) for record in records]
+    date_at = HEADER.index("InvoiceDate")
+    dates = (record[date_at] for record in records if len(record) > date_at)
+    facts = {
+        "status": READABLE,
+        "absent_columns": [name for name in HEADER if name not in header],
+        "extra_columns": [name for at, name in enumerate(header) if at not in places],
+        "first_date": next((date for date in dates if date and date not in NULL_TOKENS), None),
+    }
+    return _File(records, facts)
+
+
+def _read_file(read: Callable[..., _File], content: bytes | None, encoding: str, delimiter: str) -> _File:
     if content is None:
-        return _File(MISSING, "the file has no content", [])
+        return _File([], {"status": MISSING, "reason": "the file has no content"})
     try:
-        return _File(READABLE, None, _split_records(content, encoding, delimiter))
+        return read(content, encoding, delimiter)
     except (ValueError, LookupError, TypeError, csv.Error) as error:
-        return _File(MALFORMED, str(error), [])
+        return _File([], {"status": MALFORMED, "reason": str(error)})
 
 
-def _to_rows(deliveries: pa.RecordBatch, files: list[_File]) -> pa.RecordBatch:
+def _to_rows(deliveries: pa.RecordBatch, files: list[_File], fact_schema: pa.Schema) -> pa.RecordBatch:
     """A row for each record of the files, and one without fields for each file that has none."""
-    statuses, reasons, records = zip(*files)
+    records, facts = zip(*files)
     n_records = np.array([*map(len, records)])
     owner = np.arange(len(files)).repeat(n_records.clip(1))
     record_no, is_blank = np.arange(len(owner)) - owner.searchsorted(owner) + 1, n_records[owner] == 0
-    per_file = (deliveries["file_id"], deliveries["file_name"], pa.array(statuses), pa.array(reasons, pa.string()))
+    per_file = (deliveries["file_id"], deliveries["file_name"], *pa.RecordBatch.from_pylist(facts, fact_schema).columns)
 
     rows = [row for own in records for row in own or [()]]
-    n_fields = np.fromiter(map(len, rows), np.int32)
-    fields, first = pa.array(list(itertools.chain.from_iterable(rows)), pa.string()), n_fields.cumsum() - n_fields
     columns = [
         *(values.take(owner) for values in (*per_file, n_records)),
-        *(pa.array(values, mask=is_blank) for values in (record_no, n_fields)),
-        *(fields.take(pa.array(first + at, mask=n_fields <= at)) for at in range(len(HEADER))),
+        *(pa.array(values, mask=is_blank) for values in (record_no, np.fromiter(map(len, rows), np.int32))),
+        *field_columns(rows, range(len(HEADER))),
     ]
-    return pa.record_batch(columns, [*_FILE_COLUMNS, "record_no", "n_fields", *LINE_COLUMNS])
+    names = ["file_id", "file_name", *fact_schema.names, "n_records", "record_no", "n_fields", *LINE_COLUMNS]
+    return pa.record_batch(columns, names)
 
 
-def _split_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _split_batches(
+    batches: Iterator[pa.RecordBatch], read: Callable[..., _File], fact_schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
     """Read a task's files one by one, passing their records on a few thousand at a time."""
-    csv.field_size_limit(2**31 - 1)
     for batch in batches:
         files, n_records = [], 0
         for n_done, delivery in enumerate(zip(batch["content"], batch["encoding"], batch["delimiter"]), 1):
-            files.append(_read_file(*(value.as_py() for value in delivery)))
+            files.append(_read_file(read, *(value.as_py() for value in delivery)))
             n_records += len(files[-1].records)
-            if n_records >= _RECORDS_PER_BATCH or n_done == batch.num_rows:
-                yield _to_rows(batch[n_done - len(files) : n_done], files)
+            if n_records >= RECORDS_PER_BATCH or n_done == batch.num_rows:
+                yield _to_rows(batch[n_done - len(files) : n_done], files, fact_schema)
                 files, n_records = [], 0
 
 
+def _split(files: DataFrame, read: Callable[..., _File], facts: str) -> DataFrame:
+    deliveries = spread(files.select("file_id", "file_name", "encoding", "delimiter", "content"))
+    rows = deliveries.mapInArrow(
+        partial(_split_batches, read=read, fact_schema=arrow_schema(facts)),
+        f"file_id bigint, file_name string, {facts}, n_records bigint, {_RECORD_FIELDS}",
+    )
+    return rows.withColumns({name: parsing.text_or_null(name) for name in LINE_COLUMNS})
+
+
 def split_exports(files: DataFrame) -> DataFrame:
     """Return one row per record, with its eight fields as text and null tokens as nulls.
 
@@ -112,9 +131,15 @@ def split_exports(files: DataFrame) -> DataFrame:
     ``n_records``, and its own ``record_no`` (from 1) and ``n_fields``. A file that is refused or
     has only a header leaves one row with a null ``record_no``, so no delivery goes unaccounted.
     """
-    deliveries = spread(files.select("file_id", "file_name", "encoding", "delimiter", "content"))
-    nulls = {name: parsing.text_or_null(name) for name in LINE_COLUMNS}
-    return deliveries.mapInArrow(_split_batches, _SPLIT_SCHEMA).withColumns(nulls)
+    return _split(files, _read_standard, _VERDICT_FIELDS)
+
+
+def split_any_exports(files: DataFrame) -> DataFrame:
+    """``split_exports`` for files with any header: fields are found by name, the first if it is repeated.
+
+    Rows also carry their file's ``absent_columns``, ``extra_columns`` and ``first_date`` that is not null.
+    """
+    return _split(files, _read_any_layout, f"{_VERDICT_FIELDS}, {_LAYOUT_FIELDS}")
 
 
 def with_types(records: DataFrame) -> DataFrame:
