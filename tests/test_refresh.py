@@ -6,13 +6,12 @@ import pytest
 
 from tests import odd_tables
 from tests.support import NOON, Line, assert_matches_sql, assert_same_rows, lines_frame, physical_plan, read_report
-from tillwise.operators import cleaning
 from tillwise.plans import refresh
-from tillwise.queries import features
+from tillwise.queries import features, sales
 from tillwise.runtime import local_frame
-from tillwise.sinks.batches import UpsertTable
+from tillwise.sinks.batches import KeyLog, UpsertTable
 from tillwise.sinks.folder import OutputFolder
-from tillwise.sources.tables import SCHEMAS
+from tillwise.sources.tables import SCHEMAS, read_table
 
 
 def files_in(folder):
@@ -67,14 +66,48 @@ def test_a_stopped_merge_goes_on_with_the_first_unfinished_delivery(spark, tmp_p
         features.rfm_incremental_merge(*arguments)
     for _ in range(2):
         assert_matches_sql(features.rfm_incremental_merge(*arguments), features.RFM_INCREMENTAL_MERGE_SQL, tmp_path)
-    assert attempts == [refresh.HISTORY, 202405, 202406, 202406]
+    assert attempts == [refresh.HISTORY, 1, 2, 2]
 
 
-def test_deliveries_cannot_be_applied_out_of_order(spark):
-    ledger, purchases = refresh.CustomerLedger(OutputFolder.at(spark)), cleaning.clean(lines_frame(spark, [Line()]))
-    assert ledger.apply(purchases, 5) and not ledger.apply(purchases, 5)
-    with pytest.raises(ValueError, match="after batch 5"):
-        ledger.apply(purchases, 4)
+def test_a_delivery_cannot_come_before_the_history(spark):
+    out, feed = OutputFolder.at(spark), local_frame(spark, [(1, NOON, *Line())], SCHEMAS["invoice_feed"])
+    for deliver in (refresh.CustomerLedger(out).deliver, lambda sent: refresh.refresh_revenue(sent, out)):
+        with pytest.raises(ValueError, match="history"):
+            deliver(feed)
+
+
+def test_the_key_log_survives_replays_and_compaction_and_reads_only_ranges(spark, tmp_path):
+    log = KeyLog(OutputFolder.at(spark, tmp_path), "key string", compact_every=2)
+    for batch, keys in enumerate([["100", "A7"], ["101"], ["99", "102"], []]):
+        log.record(local_frame(spark, [("abandoned",)], "key string"), batch)
+        log.record(local_frame(spark, zip(keys), "key string"), batch)
+    asked = local_frame(spark, zip(["A7", "99", "101", "103", "abandoned"]), "key string")
+    assert_same_rows(log.unseen(asked, 2), zip(["99", "103", "abandoned"]))
+    assert_same_rows(unseen := log.unseen(asked, 4), zip(["103", "abandoned"]))
+    assert len({path.split("/")[-2] for path in unseen.inputFiles()}) <= 2
+    assert "GreaterThanOrEqual(key,101)" in physical_plan(unseen)
+
+
+def test_merging_part_of_a_month_and_then_the_rest_equals_a_rebuild(spark, tables):
+    history, feed = (read_table(spark, tables, name) for name in ("invoice_lines", "invoice_feed"))
+    out, unreadable = OutputFolder.at(spark), history.where("raise_error('the history was read again') IS NULL")
+    refresh.merge_deliveries(history, feed.where("day(sent_at) <= 3"), out)
+    assert_matches_sql(refresh.merge_deliveries(unreadable, feed, out), features.RFM_INCREMENTAL_MERGE_SQL, tables)
+
+
+def test_overlapping_revenue_deliveries_equal_one_even_after_a_stop(spark, tables, tmp_path, monkeypatch):
+    history, feed = (read_table(spark, tables, name) for name in ("invoice_lines", "invoice_feed"))
+    out = OutputFolder.at(spark, tmp_path)
+    refresh.store_revenue(history, out)
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(OutputFolder, "replace_partitions", None)
+        refresh.refresh_revenue(feed.where("day(sent_at) <= 20"), out)
+    assert_matches_sql(refresh.refresh_revenue(feed.where("day(sent_at) > 10"), out), sales.MONTHLY_REVENUE_REFRESH_SQL, tables)
+
+    files = sorted(tmp_path.rglob("*.parquet"))
+    refresh.store_revenue(history.where("raise_error('the history was read again') IS NULL"), out)
+    assert_matches_sql(sales.monthly_revenue_refresh(spark, tables, tmp_path), sales.MONTHLY_REVENUE_REFRESH_SQL, tables)
+    assert sorted(tmp_path.rglob("*.parquet")) == files
 
 
 def test_a_refresh_rewrites_only_the_touched_months_and_can_be_repeated(spark, tmp_path):

@@ -7,122 +7,151 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.columns import stable_sum
 from tillwise.operators import cleaning, revenue, rfm
-from tillwise.runtime import checkpoint
-from tillwise.sinks.batches import AppendTable, UpsertTable
+from tillwise.runtime import checkpoint, stage
+from tillwise.sinks.batches import AppendTable, KeyLog, UpsertTable
 from tillwise.sinks.folder import OutputFolder
 
 HISTORY = 0
 
-_INVOICE_KEY = ["customer_id", "invoice_no"]
 _REVENUE_TABLE = "revenue_by_month_and_country"
+_ADDITION_SCHEMA = "invoice_month string, country string, revenue double, batch bigint"
 _REVENUE_SCHEMA = (
     "invoice_month string, country string, revenue double, previous_revenue double, month_rewritten boolean"
 )
 
 
 class CustomerLedger:
-    """Every customer's running totals, fed with numbered batches of purchases.
+    """Every customer's running totals: the history's, and then those of any number of deliveries.
 
-    The invoices seen so far are kept too, so one whose lines come in several batches counts once.
+    The lines and invoices seen so far are kept too, so each counts once however often it comes.
     Recency is derived on reading: stored, it would change for everyone with each new sale.
     A batch's customer rows are written last, and are what marks it as applied.
     """
 
     def __init__(self, out: OutputFolder):
-        self._invoices = AppendTable(out.subfolder("invoices"), "customer_id bigint, invoice_no string")
+        self._lines = KeyLog(out.subfolder("merged_lines"), "line_id bigint")
+        self._invoices = KeyLog(out.subfolder("invoices"), "invoice_no string, customer_id bigint")
         self._customers = UpsertTable(
             out.subfolder("customers"),
             f"{rfm.TOTALS_SCHEMA}, first_batch bigint, last_batch bigint",
             keys=["customer_id"],
         )
 
-    def apply(self, purchases: DataFrame, batch: int) -> bool:
-        """Merge a batch, rewriting only its own customers. Returns False if it had been applied before."""
-        applied = self._customers.batches()
-        if batch in applied:
-            return False
-        if applied and batch < applied[-1]:
-            raise ValueError(f"Batch {batch} cannot be applied after batch {applied[-1]}.")
-
-        invoices = self._invoices.append(rfm.invoice_totals(purchases), batch)
-        additions = invoices.selectExpr(
-            "customer_id",
-            "invoice_date AS last_purchase",
-            "bigint(invoice_no IS NOT NULL) AS frequency",
-            "total_price AS monetary",
-            f"{batch}L AS first_batch",
+    def start(self, history: DataFrame) -> None:
+        """Store the totals of the history's invoice lines, unless an earlier run has."""
+        if not self._customers.batches():
+            self._merge(cleaning.clean(history), HISTORY)
+
+    def deliver(self, sent: DataFrame) -> None:
+        """Merge those of the sent lines that have not been merged before, rewriting only their customers."""
+        if not (applied := self._customers.batches()):
+            raise ValueError("Store the history before the first delivery.")
+        batch = applied[-1] + 1
+        purchases = _new_purchases(sent, self._lines, batch, *rfm.PURCHASE_COLUMNS)
+        if not purchases.isEmpty():
+            self._lines.record(purchases, batch)
+            self._merge(purchases, batch)
+
+    def _merge(self, purchases: DataFrame, batch: int) -> None:
+        # Spark knows a stored batch's size, so a small one filters the large tables without shuffling them.
+        invoices = stage(rfm.invoice_totals(purchases))
+        numbered = invoices.select("invoice_no", "customer_id").dropna()
+        first_seen = checkpoint(self._invoices.unseen(numbered, batch))
+        self._invoices.record(first_seen, batch)
+
+        amounts = invoices.selectExpr(
+            "customer_id", "invoice_date AS last_purchase", "total_price AS monetary", f"{batch}L AS first_batch"
         )
-        # Spark knows the stored batch's size, so a small one filters both tables without shuffling them.
-        counted_before = self._invoices.read(applied).join(invoices, _INVOICE_KEY, "left_semi").distinct()
-        corrections = counted_before.selectExpr("customer_id", "-1L AS frequency")
-        buyers = invoices.select("customer_id").distinct()
-        totals_so_far = self._customers.read().join(buyers, "customer_id", "left_semi")
+        totals_so_far = self._customers.read().join(invoices, "customer_id", "left_semi")
         merged = (
-            additions.unionByName(corrections, allowMissingColumns=True)
+            amounts.unionByName(first_seen.selectExpr("customer_id", "1L AS frequency"), allowMissingColumns=True)
             .unionByName(totals_so_far.drop("last_batch"))
             .groupBy("customer_id")
             .agg(
                 F.max("last_purchase").alias("last_purchase"),
-                F.sum("frequency").alias("frequency"),
+                F.expr("coalesce(sum(frequency), 0) AS frequency"),
                 stable_sum("monetary").alias("monetary"),
                 F.min("first_batch").alias("first_batch"),
                 F.expr(f"{batch}L AS last_batch"),
             )
         )
         self._customers.upsert(merged, batch)
-        return True
 
     def read(self) -> DataFrame:
         """The totals with their current ``recency``, and the first and last batch that each customer was in."""
         return rfm.with_recency(checkpoint(self._customers.read()))
 
 
+def _new_purchases(sent: DataFrame, seen: KeyLog, batch: int, *columns: str) -> DataFrame:
+    """One stored copy of each clean line that no earlier batch has brought."""
+    return stage(seen.unseen(cleaning.clean(sent).select("line_id", *columns), batch).distinct())
+
+
 def merge_deliveries(history: DataFrame, feed: DataFrame, out: OutputFolder) -> DataFrame:
     """Build the customer table from the history, then merge in the feed, one delivery per month sent.
 
-    Deliveries that an earlier run completed are skipped, so a month should be merged once it is
-    over. ``merge_status`` tells whether the feed ``inserted``, ``updated`` or ``kept`` a customer.
+    A later run may be given the grown feed or only its new part; it merges just the lines that are
+    new. ``merge_status`` tells whether deliveries ``inserted``, ``updated`` or ``kept`` a customer.
     """
     ledger = CustomerLedger(out)
-    ledger.apply(cleaning.clean(history), HISTORY)
+    ledger.start(history)
     for year, month in sorted(feed.selectExpr("year(sent_at)", "month(sent_at)").distinct().collect()):
         opens = f"make_timestamp_ntz({year}, {month}, 1, 0, 0, 0)"
-        delivery = feed.where(f"sent_at >= {opens} AND sent_at < {opens} + INTERVAL 1 MONTH")
-        ledger.apply(cleaning.clean_deliveries(delivery, *rfm.PURCHASE_COLUMNS), 100 * year + month)
+        ledger.deliver(feed.where(f"sent_at >= {opens} AND sent_at < {opens} + INTERVAL 1 MONTH"))
     status = f"if(first_batch != {HISTORY}, 'inserted', if(last_batch != {HISTORY}, 'updated', 'kept'))"
     return ledger.read().selectExpr("customer_id", *rfm.FEATURES, f"{status} AS merge_status")
 
 
-def _by_month_and_country(clean_lines: DataFrame) -> DataFrame:
-    return revenue.by_month(clean_lines.where("country IS NOT NULL"), "country").drop("n_lines")
+def _additions(out: OutputFolder) -> AppendTable:
+    """What the history and each delivery add per month and country. A batch counts once it is stored here."""
+    return AppendTable(out.subfolder("revenue_additions"), _ADDITION_SCHEMA)
+
+
+def _by_month_and_country(purchases: DataFrame, batch: int) -> DataFrame:
+    return revenue.by_month(purchases, "country").drop("n_lines").withColumn("batch", F.expr(f"{batch}L"))
+
+
+def _publish_revenue(out: OutputFolder) -> DataFrame:
+    """Rewrite, from the additions, the months of every batch that is not yet in the revenue table."""
+    additions, published = _additions(out), AppendTable(out.subfolder("revenue_published"), "invoice_month string")
+    for batch in sorted(set(additions.batches()) - set(published.batches())):
+        months = additions.read([batch]).select("invoice_month").distinct()
+        totals = (
+            additions.read()
+            .join(months, "invoice_month")
+            .groupBy("invoice_month", "country")
+            .agg(
+                stable_sum("revenue").alias("revenue"),
+                F.expr(f"max(if(batch = {HISTORY}, revenue, NULL)) AS previous_revenue"),
+                F.lit(batch != HISTORY).alias("month_rewritten"),
+            )
+        )
+        out.replace_partitions(_REVENUE_TABLE, totals, partition_by="invoice_month")
+        published.append(months, batch)
+    return out.read_table(_REVENUE_TABLE, _REVENUE_SCHEMA)
 
 
 def store_revenue(history: DataFrame, out: OutputFolder) -> DataFrame:
-    """Store the history's revenue by month and country, one partition per month."""
-    table = _by_month_and_country(cleaning.clean(history)).selectExpr(
-        "*", "revenue AS previous_revenue", "false AS month_rewritten"
-    )
-    return out.write_table(_REVENUE_TABLE, table, partition_by="invoice_month")
+    """Store the history's revenue by month and country, one partition per month, unless an earlier run has."""
+    if not _additions(out).batches():
+        purchases = cleaning.clean(history.where("country IS NOT NULL"))
+        _additions(out).append(_by_month_and_country(purchases, HISTORY), HISTORY)
+    return _publish_revenue(out)
 
 
-def refresh_revenue(feed: DataFrame, out: OutputFolder) -> DataFrame:
-    """Add all lines sent since the history to the stored revenue, rewriting only the months they fall in.
+def refresh_revenue(sent: DataFrame, out: OutputFolder) -> DataFrame:
+    """Add the sent lines that are new to the stored revenue, rewriting only the months they fall in.
 
-    Each row keeps the history's share as ``previous_revenue`` and the feed is added to that, so
-    running the refresh again, or with a longer feed, counts nothing twice.
+    ``sent`` may be one delivery or the whole feed so far. ``previous_revenue`` stays the history's share.
     """
-    lines = cleaning.clean_deliveries(feed, "invoice_date", "country", "total_price")
-    added = checkpoint(_by_month_and_country(lines).withColumnRenamed("revenue", "added"))
-    touched = [month for (month,) in added.select("invoice_month").distinct().collect()]
-    stored = out.read_table(_REVENUE_TABLE, _REVENUE_SCHEMA).where(F.col("invoice_month").isin(touched))
-    rewritten = stored.join(added, ["invoice_month", "country"], "full").selectExpr(
-        "invoice_month",
-        "country",
-        "coalesce(previous_revenue, 0D) + coalesce(added, 0D) AS revenue",
-        "previous_revenue",
-        "true AS month_rewritten",
-    )
-    return out.replace_partitions(_REVENUE_TABLE, checkpoint(rewritten), partition_by="invoice_month")
+    if not (applied := _additions(out).batches()):
+        raise ValueError("Store the history before the first delivery.")
+    seen, batch = KeyLog(out.subfolder("revenue_lines"), "line_id bigint"), applied[-1] + 1
+    purchases = _new_purchases(sent.where("country IS NOT NULL"), seen, batch, "invoice_date", "country", "total_price")
+    if not purchases.isEmpty():
+        seen.record(purchases, batch)
+        _additions(out).append(_by_month_and_country(purchases, batch), batch)
+    return _publish_revenue(out)
 
 
 def backfill_snapshots(lines: DataFrame, out: OutputFolder, months: list[str] | None = None) -> DataFrame:

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from tillwise.runtime import local_frame
 from tillwise.sinks.folder import OutputFolder
 
 _CHANGES, _WHOLE = "changes", "whole"
+_KEY_RANGES = 64
 
 
 def _name(batch: int, kind: str) -> str:
@@ -30,6 +33,17 @@ def _stamped(rows: DataFrame, batch: int) -> DataFrame:
     return rows.withColumn("_batch", F.lit(batch).cast("bigint"))
 
 
+def _current(folder: OutputFolder, before: int | None) -> list[str]:
+    """The folders that make up a table: the changes, newest first, and the whole one before them."""
+    names = []
+    for name in folder.completed_backwards():
+        if before is None or _number(name) < before:
+            names.append(name)
+            if name.endswith(_WHOLE):
+                break
+    return names
+
+
 def _read(folder: OutputFolder, names: Sequence[str], schema: str) -> DataFrame:
     if not names:
         return local_frame(folder.spark, [], schema)
@@ -43,6 +57,10 @@ class AppendTable:
     folder: OutputFolder
     schema: str
 
+    def batches(self) -> list[int]:
+        """The numbers of the completed batches, in order."""
+        return [*map(_number, self.folder.completed())]
+
     def append(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store a batch and return it as stored."""
         return self.folder.write_table(_name(batch, _CHANGES), rows)
@@ -70,16 +88,6 @@ class UpsertTable:
         """The numbers of the completed batches, in order."""
         return [*map(_number, self.folder.completed())]
 
-    def _current(self, before: int | None) -> list[str]:
-        """The folders that make up the table: the changes, newest first, and the whole one before them."""
-        names = []
-        for name in self.folder.completed_backwards():
-            if before is None or _number(name) < before:
-                names.append(name)
-                if name.endswith(_WHOLE):
-                    break
-        return names
-
     def _versions(self, names: Sequence[str]) -> DataFrame:
         return _read(self.folder, names, f"{self.schema}, _batch bigint")
 
@@ -92,7 +100,7 @@ class UpsertTable:
 
         The oldest folder holds nearly all rows. While the changes are few, it is filtered and not shuffled.
         """
-        names = self._current(before)
+        names = _current(self.folder, before)
         oldest, newer = self._versions(names[-1:]), names[:-1]
         if not newer:
             return oldest.drop("_batch")
@@ -109,7 +117,40 @@ class UpsertTable:
 
         Returns what was stored for the batch: these rows or, when it was due, the whole table.
         """
-        earlier = self._current(before=batch)
+        earlier = _current(self.folder, before=batch)
         if len(earlier) < self.compact_every:
             return self.folder.write_table(_name(batch, _CHANGES), _stamped(rows, batch)).drop("_batch")
         return self.replace(self._latest(_stamped(rows, batch).unionByName(self._versions(earlier))), batch)
+
+
+@dataclass(frozen=True)
+class KeyLog:
+    """The keys that batches have brought, none of them null.
+
+    Files are sorted by the first key column and a search names the ranges that it needs, so Parquet
+    skips the keys of long ago. Every ``compact_every`` batches all keys are rewritten in one order.
+    """
+
+    folder: OutputFolder
+    schema: str
+    compact_every: int = 16
+
+    def record(self, keys: DataFrame, batch: int) -> None:
+        """Add a batch's new keys."""
+        earlier = _current(self.folder, before=batch)
+        kind = _CHANGES if len(earlier) < self.compact_every else _WHOLE
+        stored = _read(self.folder, earlier if kind == _WHOLE else [], self.schema)
+        stored, order = stored.union(keys.select(stored.columns)), stored.columns
+        self.folder.write_table(_name(batch, kind), stored.repartitionByRange(*order).sortWithinPartitions(*order))
+
+    def unseen(self, rows: DataFrame, batch: int) -> DataFrame:
+        """The rows whose key no earlier batch has brought. ``rows`` is read three times."""
+        if not (earlier := _current(self.folder, before=batch)):
+            return rows
+        known = _read(self.folder, earlier, self.schema)
+        first = F.col(known.columns[0])
+        # Numbers with a letter in front, or of another length, sort far from the rest; each kind gets a range.
+        kind = F.pmod(F.hash(F.length(first), F.substring(first, 1, 1)), F.lit(_KEY_RANGES))
+        ranges = rows.where(first.isNotNull()).groupBy(kind).agg(F.min(first), F.max(first)).collect()
+        nearby = known.where(reduce(or_, (first.between(low, high) for _, low, high in ranges), F.lit(False)))
+        return rows.join(nearby.join(rows, known.columns, "left_semi"), known.columns, "left_anti")
