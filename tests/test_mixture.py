@@ -1,6 +1,7 @@
 """Gaussian mixtures, checked by evaluating and re-estimating them on all points."""
 
 import math
+from dataclasses import astuple
 
 import numpy as np
 import pytest
@@ -8,7 +9,7 @@ import pytest
 from tests import brute_force
 from tests.support import by_customer, points_frame, read_report
 from tillwise.operators.clustering import mixture
-from tillwise.operators.summary import GridSummary
+from tillwise.operators.summary import ConvergenceError, GridSummary
 from tillwise.queries import clusters, common
 
 
@@ -32,6 +33,21 @@ def test_held_out_points_go_to_the_component_that_made_them(spark):
     np.testing.assert_allclose(fitted.covariances.diagonal(axis1=1, axis2=2), widths**2 + 1e-6, rtol=0.15)
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_heavy_tails_get_a_converged_mixture_that_beats_kmeans(spark, seed):
+    points = np.random.default_rng(seed).standard_t(1.5 + seed / 2, (1200, 3))
+    fit = mixture.fit(GridSummary.of(points_frame(spark, points)), [3])[3]
+    likelihood, shares = brute_force.evaluate_mixture(points, *astuple(fit.mixture))
+    assert likelihood >= likelihood_of_kmeans(points, 3)
+    assert np.abs(reestimated(points, shares)[1] - shares).mean() < 0.01
+
+
+def test_a_mixture_that_is_still_improving_is_an_error(spark, history, monkeypatch):
+    monkeypatch.setattr(mixture, "_MAX_ITERATIONS", 1)
+    with pytest.raises(ConvergenceError, match="converge"):
+        mixture.fit(GridSummary.of(points_frame(spark, history.points)), [4])
+
+
 def test_more_components_than_distinct_points(spark):
     frame = points_frame(spark, np.ones((5, 3)))
     fit = mixture.fit(GridSummary.of(frame), [3])[3]

@@ -7,7 +7,8 @@ import pytest
 
 from tests import brute_force
 from tests.support import assert_same_rows, by_customer, points_frame, read_report, shopper_points
-from tillwise.operators.clustering import ward
+from tillwise.operators.clustering import nested, ward
+from tillwise.operators.summary import ConvergenceError, GridSummary
 from tillwise.queries import clusters
 
 SHAPES = {
@@ -36,6 +37,23 @@ def test_without_any_broadcast(spark, no_broadcasts):
     assert (labels == brute_force.cut_merges(brute_force.ward_merges(points), 3)).all()
 
 
+def test_passes_that_merge_nothing_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(ward, "_MAX_GROWTH", 1)
+    monkeypatch.setattr(ward, "merge_in_tiles", lambda clusters, *_: clusters.selectExpr("*", "id AS root"))
+    with pytest.raises(ConvergenceError, match="stuck at 400"):
+        ward.fit(points_frame(spark, SHAPES["no two share a coordinate"]), n_groups=3, per_tile=20)
+
+
+@pytest.mark.parametrize("seed", [11, 15, 25])
+def test_approximate_levels_stay_close_when_most_points_are_equal(spark, seed):
+    points = shopper_points(500, seed, copies=400)
+    tree, merges = nested.fit(GridSummary.of(points_frame(spark, points)), 8), brute_force.ward_merges(points)
+    levels = tree.cuts(range(2, 9)).toPandas().pivot(index="customer_id", columns="k", values="cluster_id")
+    for k in levels:
+        exact = brute_force.squared_error(points, brute_force.cut_merges(merges, k))
+        assert brute_force.squared_error(points, levels[k].values) <= 1.2 * exact
+
+
 @pytest.fixture(scope="module")
 def true_merges(history):
     return brute_force.ward_merges(history.points)

@@ -26,7 +26,7 @@ from tillwise.functions.columns import array_literal, double_literal
 from tillwise.functions.geometry import AXES, INCLUSIVE, coordinates, squared_distance
 from tillwise.operators.clustering.components import connected_components
 from tillwise.operators.labelings import NOISE
-from tillwise.runtime import broadcast_if_small, checkpoint, concurrently, join_side, local_frame
+from tillwise.runtime import broadcast_if_small, can_broadcast, checkpoint, concurrently, join_side, local_frame
 
 _GRID = dict(zip("ijk", AXES))
 _CELL = ["eps", *_GRID]
@@ -166,6 +166,9 @@ def fit(points: DataFrame, radii: Sequence[float], min_points: int) -> DataFrame
     placed = gridded.join(join_side(dense.selectExpr(*_CELL, "id AS cell_id"), n_dense), _CELL, "left").selectExpr(
         *points.columns, "eps", "coalesce(cell_id, customer_id) AS node", "cell_id IS NOT NULL AS dense"
     )
+    if not can_broadcast(n_dense):
+        # Each of the later scans would shuffle the customers again.
+        placed = checkpoint(placed)
     sparse = checkpoint(placed.where("NOT dense").select(*_NODE, *AXES))
     n_sparse = sparse.count()
     surroundings, dense_pairs = concurrently(

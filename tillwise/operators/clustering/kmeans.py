@@ -1,8 +1,8 @@
 """K-means, best of several starts, for any number of cluster counts at once.
 
-The starts are tried in tasks on the grid summary. The best start of each ``k`` is then iterated to
-convergence on all points, all models sharing each scan. A sweep of seventy fits thereby costs a
-handful of scans where separate fits would cost thousands.
+The starts are tried in tasks on the grid summary. Each distinct outcome is then iterated to
+convergence on all points, all models sharing each scan, and the best of a ``k`` is kept. A sweep of
+seventy fits thereby costs a handful of scans where separate fits would cost thousands.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillwise.functions.arrays import column, matrix, squared_distances
+from tillwise.functions.columns import stable_sum
 from tillwise.functions.geometry import (
     AXES,
     coordinates,
@@ -26,8 +27,8 @@ from tillwise.functions.geometry import (
     squared_distances_to,
     with_nearest,
 )
-from tillwise.operators.summary import CellFit, GridSummary, sum_over
-from tillwise.runtime import broadcast_if_small
+from tillwise.operators.summary import CellFit, ConvergenceError, GridSummary, sum_over
+from tillwise.runtime import broadcast_if_small, checkpoint
 
 KMEANS_STARTS = 10
 # In a group of a few dozen customers, as few as one start in five comes near the best clustering.
@@ -42,8 +43,10 @@ START_SCHEMA = "centers array<array<double>>, mean_error double, too_coarse bool
 
 # A fit ends when its centers' squared moves total less than this, and than this share of the mean squared error.
 _TOLERANCE, _RELATIVE_TOLERANCE = 5e-5, 2e-4
+_ROUNDING_MOVES = 1e-18
 # The grid is refined while its cells hide more than this share of a start's squared error.
 _HIDDEN_SHARE = 0.05
+_DRAWS_PER_START = 3
 
 
 @dataclass(frozen=True)
@@ -118,10 +121,21 @@ def _best_start_row(cells: pa.Table, k: int, seed: int, n_starts: int) -> list[d
     return [best_start(cells, k, seed, range(n_starts))._asdict()]
 
 
+def _distinct_start_rows(cells: pa.Table, k: int, seed: int, n_starts: int) -> list[dict]:
+    """The different places at which starts come to rest, best first. Starts that repeat another are drawn anew."""
+    distinct: dict[str, Start] = {}
+    for number in range(_DRAWS_PER_START * n_starts):
+        start = random_start(cells, k, seed, number)
+        distinct[repr(start.centers)] = start
+        if len(distinct) == n_starts:
+            break
+    return [start._asdict() for start in sorted(distinct.values(), key=lambda start: np.float32(start.mean_error))]
+
+
 def fetch_starts(summary: GridSummary, ks: Sequence[int], fit_cells: CellFit, schema: str = START_SCHEMA) -> list[Row]:
     """The few rows of ``summary.fit_each``, on a grid refined until none of them is ``too_coarse``."""
     starts = summary.fit_each(ks, fit_cells, schema).collect()
-    if any(start.too_coarse for start in starts) and summary.may_refine():
+    if any(start.too_coarse for start in starts):
         return fetch_starts(summary.refined(), ks, fit_cells, schema)
     return starts
 
@@ -155,32 +169,40 @@ class LloydRun:
         self.n_iterations += 1
 
     @property
-    def finished(self) -> bool:
-        """Whether the last iteration moved the centers by no more than the tolerance, or was the last allowed."""
-        moves = ((self.centers - self.assigned_to) ** 2).sum()
-        return moves <= self.tolerance or self.n_iterations >= MAX_ITERATIONS
+    def converged(self) -> bool:
+        """Whether the last iteration moved the centers by no more than the tolerance."""
+        return ((self.centers - self.assigned_to) ** 2).sum() <= self.tolerance
 
 
 def iterate(points: DataFrame, runs: Sequence[LloydRun]) -> None:
-    """Advance the runs by Lloyd's algorithm on all points, one shared scan per iteration, until each ends."""
+    """Advance the runs by Lloyd's algorithm on all points, one shared scan per iteration, at most ``MAX_ITERATIONS``."""
     while runs:
         for run, total in zip(runs, sum_over(points, [run.statistics for run in runs])):
             run.advance(total)
-        runs = [run for run in runs if not run.finished]
+        runs = [run for run in runs if not run.converged and run.n_iterations < MAX_ITERATIONS]
 
 
 def fit(
     summary: GridSummary, ks: Sequence[int], n_starts: int = KMEANS_STARTS, seed: int = SEED
 ) -> dict[int, KMeansModel]:
-    """Fit one model per ``k``. A model has fewer centers only if there are fewer distinct points."""
-    runs = {
-        start.k: LloydRun(np.array(start.centers), min(_TOLERANCE, _RELATIVE_TOLERANCE * start.mean_error))
-        for start in fetch_starts(summary, ks, partial(_best_start_row, seed=seed, n_starts=n_starts))
-    }
-    if not runs:
+    """Fit one model per ``k``. A model has fewer centers only if there are fewer distinct points.
+
+    Raises ``ConvergenceError`` rather than return a model that was still moving.
+    """
+    starts = fetch_starts(summary, ks, partial(_distinct_start_rows, seed=seed, n_starts=n_starts))
+    if not starts:
         return dict.fromkeys(ks, KMeansModel(np.zeros((1, len(AXES))), 0.0))
-    iterate(summary.points, list(runs.values()))
-    return {k: KMeansModel(runs[k].assigned_to.round(DECIMALS), runs[k].inertia) for k in ks}
+    tolerances = np.clip([_RELATIVE_TOLERANCE * start.mean_error for start in starts], _ROUNDING_MOVES, _TOLERANCE)
+    runs = [LloydRun(np.array(start.centers), tolerance) for start, tolerance in zip(starts, tolerances)]
+    iterate(summary.points, runs)
+
+    models = {}
+    for k in ks:
+        best = min((run for start, run in zip(starts, runs) if start.k == k), key=lambda run: np.float32(run.inertia))
+        if not best.converged:
+            raise ConvergenceError(f"K-means with {k} clusters did not converge in {MAX_ITERATIONS} iterations.")
+        models[k] = KMeansModel(best.assigned_to.round(DECIMALS), best.inertia)
+    return models
 
 
 def label_all(points: DataFrame, models: dict[int, KMeansModel]) -> DataFrame:
@@ -190,16 +212,46 @@ def label_all(points: DataFrame, models: dict[int, KMeansModel]) -> DataFrame:
     return nearest.selectExpr(*points.columns, "string(k) AS labeling", "place AS label")
 
 
+def _nearest_within(points: DataFrame, models: DataFrame, key: str, k: int, how: str = "inner") -> DataFrame:
+    """Add the ``place`` of, and the ``distance`` to, the nearest of the ``centers`` of each point's group."""
+    centers = [coordinates(f"center_{place}_") for place in range(k)]
+    unpacked = (f"centers[{place}][{at}] AS {name}" for place in range(k) for at, name in enumerate(centers[place]))
+    distances = f"array({', '.join(squared_distance(AXES, center) for center in centers)})"
+    return with_nearest(points.join(broadcast_if_small(models.selectExpr(key, *unpacked)), key, how), distances)
+
+
+def _converge_within(points: DataFrame, starts: DataFrame, key: str, k: int) -> DataFrame:
+    """Run Lloyd's algorithm on the points of all groups at once. Each group stops when its own centers rest."""
+    tolerance = f"greatest(least({_RELATIVE_TOLERANCE}D * mean_error, {_TOLERANCE}D), {_ROUNDING_MOVES}D) AS tolerance"
+    models = starts.selectExpr(key, "centers", tolerance, "true AS moving")
+    mean = F.array(*(F.round(stable_sum(axis) / F.count("*"), DECIMALS) for axis in AXES))
+    step = squared_distance(*([f"{side}[{at}]" for at in range(len(AXES))] for side in ("old", "new")))
+    moves = f"aggregate(zip_with(centers, moved, (old, new) -> {step}), 0D, (total, step) -> total + step)"
+    for _ in range(MAX_ITERATIONS):
+        means = (
+            _nearest_within(points, models.where("moving"), key, k)
+            .groupBy(key, "place")
+            .agg(mean.alias("mean"))
+            .groupBy(key)
+            .agg(F.expr("map_from_entries(collect_list(struct(place, mean))) AS means"))
+        )
+        models = checkpoint(
+            models.join(means, key, "left")
+            .withColumn("moved", F.expr("transform(centers, (center, place) -> coalesce(means[place], center))"))
+            .selectExpr(key, "moved AS centers", "tolerance", f"{moves} > tolerance AS moving")
+        )
+        if models.where("moving").isEmpty():
+            return models
+    raise ConvergenceError(f"K-means within each {key} did not converge in {MAX_ITERATIONS} iterations.")
+
+
 def cluster_within(points: DataFrame, key: str, k: int, n_starts: int = GROUP_STARTS, seed: int = SEED) -> DataFrame:
     """Add ``cluster_id`` from a separate fit for every group; null in groups of under ``k`` distinct points.
 
-    All groups are fitted at once, each on its own cells, so a group that holds most customers
-    costs a task no more than a small one does. The models never leave the cluster.
+    Each group's starts are tried on its own cells, so a group that holds most customers costs a task
+    no more than a small one does, and the best is finished on its points. The models never leave the cluster.
     """
     fit_cells = partial(_best_start_row, seed=seed, n_starts=n_starts)
     starts = GridSummary.of(points, [key]).until_fine(key, lambda grid: grid.fit_each([k], fit_cells, START_SCHEMA))
-    centers = [coordinates(f"center_{place}_") for place in range(k)]
-    unpacked = (f"centers[{place}][{at}] AS {name}" for place in range(k) for at, name in enumerate(centers[place]))
-    models = broadcast_if_small(starts.where(f"size(centers) = {k}").selectExpr(key, *unpacked))
-    distances = f"array({', '.join(squared_distance(AXES, center) for center in centers)})"
-    return with_nearest(points.join(models, key, "left"), distances).selectExpr(*points.columns, "place AS cluster_id")
+    models = _converge_within(points.select(key, *AXES), starts.where(f"size(centers) = {k}"), key, k)
+    return _nearest_within(points, models, key, k, "left").selectExpr(*points.columns, "place AS cluster_id")

@@ -3,7 +3,7 @@
 Many customers share one frequency exactly, so a component can flatten onto that plane and make
 the likelihood infinite. A floor under the variances prevents this; MLlib's mixture has none.
 
-As for k-means, the starts are tried on the grid summary and the best is finished on all points.
+As for k-means, the starts are tried on the grid summary and each is finished on all points.
 A Gaussian's log density and its re-estimation are both linear in the ten monomials
 ``1, x, y, z, xx, ..., zz``, so one step serves single points and whole cells alike.
 """
@@ -24,7 +24,7 @@ from tillwise.functions.arrays import column, matrix, squared_distances
 from tillwise.functions.columns import double_literal, stable_sum
 from tillwise.functions.geometry import AXES, never_null
 from tillwise.operators.clustering.kmeans import DECIMALS, KMEANS_STARTS, SEED, best_start, fetch_starts, random_start
-from tillwise.operators.summary import COVARIANCES, GridSummary, sum_over
+from tillwise.operators.summary import COVARIANCES, ConvergenceError, GridSummary, sum_over
 from tillwise.runtime import local_frame
 
 MIXTURE_STARTS = 5
@@ -164,7 +164,8 @@ def _fit_cells(cells: pa.Table, k: int, seed: int, n_starts: int) -> list[dict]:
 
     starts = [best_start(cells, k, seed, range(KMEANS_STARTS))]
     starts += [random_start(cells, k, seed, KMEANS_STARTS + number) for number in range(1, n_starts)]
-    return [{"sums": converged_sums(np.array(start.centers)), "too_coarse": start.too_coarse} for start in starts]
+    distinct = {repr(start.centers): start for start in starts}.values()
+    return [{"sums": converged_sums(np.array(start.centers)), "too_coarse": start.too_coarse} for start in distinct]
 
 
 def _score(points: DataFrame, mixtures: Sequence[Mixture]) -> list[MixtureFit]:
@@ -183,23 +184,28 @@ def _merit(candidate: MixtureFit) -> float:
 def fit(
     summary: GridSummary, ks: Sequence[int], n_starts: int = MIXTURE_STARTS, seed: int = SEED
 ) -> dict[int, MixtureFit]:
-    """Fit one mixture per ``k``. Starts are compared, and convergence is judged, on all points."""
+    """Fit one mixture per ``k``. Every distinct start converges on all points before the best is chosen.
+
+    Raises ``ConvergenceError`` rather than return a mixture that was still improving.
+    """
     fit_cells = partial(_fit_cells, seed=seed, n_starts=n_starts)
     starts = fetch_starts(summary, ks, fit_cells, "sums array<double>, too_coarse boolean")
     if not starts:
         unfitted = Mixture(np.ones(1), np.zeros((1, len(AXES))), np.eye(len(AXES))[None])
         return dict.fromkeys(ks, MixtureFit(unfitted, 0, 0.0, unfitted))
 
-    candidates = _score(summary.points, [Mixture.estimate(np.array(start.sums)) for start in starts])
-    fits = {k: max((found for start, found in zip(starts, candidates) if start.k == k), key=_merit) for k in ks}
+    fits = dict(enumerate(_score(summary.points, [Mixture.estimate(np.array(start.sums)) for start in starts])))
     improving = list(fits)
     for _ in range(_MAX_ITERATIONS):
-        stepped = zip(improving, _score(summary.points, [fits[k].successor for k in improving]))
-        gains = {k: new for k, new in stepped if _merit(new) - _merit(fits[k]) >= _POINT_TOLERANCE}
-        if not gains:
-            break
+        stepped = zip(improving, _score(summary.points, [fits[at].successor for at in improving]))
+        gains = {at: new for at, new in stepped if _merit(new) - _merit(fits[at]) >= _POINT_TOLERANCE}
         fits, improving = fits | gains, list(gains)
-    return fits
+        if not improving:
+            break
+    best = {k: max((at for at in fits if starts[at].k == k), key=lambda at: _merit(fits[at])) for k in ks}
+    if unfinished := [k for k in ks if best[k] in improving]:
+        raise ConvergenceError(f"The mixtures with {unfinished} components did not converge in {_MAX_ITERATIONS} steps.")
+    return {k: fits[at] for k, at in best.items()}
 
 
 def describe(fit: MixtureFit, points: DataFrame) -> DataFrame:

@@ -22,11 +22,13 @@ from pyspark.sql import functions as F
 from tillwise.functions.geometry import AXES
 from tillwise.operators.clustering.ward_tiles import CLUSTER_COLUMNS, MERGED_SCHEMA, merge_in_tiles, merge_last_tile
 from tillwise.operators.neighbours.tiling import distinct_points, tile_points
+from tillwise.operators.summary import ConvergenceError
 from tillwise.runtime import broadcast_if_small, checkpoint, join_side, local_frame
 
 # In a smaller tile most clusters lie at the edge, where they cannot merge.
 _MIN_TILE_CLUSTERS = 2560
 _MAX_GROWTH = 16
+_MAX_IDLE_PASSES = 8
 
 
 class Merge(NamedTuple):
@@ -98,6 +100,8 @@ def _merge_in_passes(clusters: DataFrame, n_groups: int, per_tile: int | None =
         passes.append((merged, n_clusters))
         clusters = merged.where("id = root").select(*CLUSTER_COLUMNS)
         n_before, n_clusters = n_clusters, clusters.count()
+        if [n_rows for _, n_rows in passes].count(n_clusters) >= _MAX_IDLE_PASSES:
+            raise ConvergenceError(f"Ward's method is stuck at {n_clusters:,} clusters; use its approximate form.")
         # Long chains of one-sided preferences stall small tiles; larger ones get through them.
         if n_clusters > n_before / 3:
             growth = min(2 * growth, _MAX_GROWTH)

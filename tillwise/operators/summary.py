@@ -8,7 +8,6 @@ only partial totals are shuffled, and their spread tells how much detail they hi
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
@@ -21,20 +20,24 @@ from tillwise.functions.arrays import column, matrix
 from tillwise.functions.geometry import AXES
 from tillwise.runtime import broadcast_if_small, checkpoint, parallelism
 
-logger = logging.getLogger(__name__)
-
 COVARIANCES = ("xx", "xy", "xz", "yy", "yz", "zz")
 GRID_BINS = 80
 
 _ROUNDING_SPREAD = 1e-24
-_MAX_REFINEMENTS = 12
-_SPLITS_PER_REFINEMENT = 2048
+_MAX_REFINEMENTS = 48
+# This many cells of a group are split at first, and twice as many after every second refinement.
+_FIRST_SPLITS = 2048
+_LEVELS_PER_CHECKPOINT = 6
 _MAX_PARTIAL_SUMS = 8192
 
 # Takes one group's cells and a cluster count; gives a few rows that describe the fits made.
 CellFit = Callable[[pa.Table, int], list[dict]]
 
 
+class ConvergenceError(RuntimeError):
+    """An iteration reached its limit, or stopped making progress, before its result was good."""
+
+
 def _bin(axis: str) -> str:
     """Bins are 0.1 wide near zero and grow with the distance from it; the outermost reach from 14 to infinity."""
     return f"greatest(0, least({GRID_BINS - 1}, floor(12.5D * asinh({axis} / 1.25D) + {GRID_BINS // 2})))"
@@ -75,27 +78,28 @@ class GridSummary:
         return cls(points, tuple(keys), members, checkpoint(moments(members, (*keys, "cell"))))
 
     def refined(self) -> GridSummary:
-        """Split the cells of each group that hide the most squared error, into octants about their mean."""
+        """Split the cells of each group that hide the most squared error, into octants about their mean.
+
+        A grid that is still not fine enough after many rounds is an error, never an imprecise result.
+        """
+        if self.level == _MAX_REFINEMENTS:
+            raise ConvergenceError(f"The grid is still too coarse after {self.level} refinements.")
         keys = [*self.keys, "cell"]
         worst_first = Window.partitionBy(*self.keys).orderBy(F.expr("float(weight * spread)").desc(), "cell")
         pivots = checkpoint(
             self.cells.withColumn("place", F.row_number().over(worst_first))
-            .where(f"place <= {_SPLITS_PER_REFINEMENT} AND spread > 0")
-            .select(*keys, F.struct(*AXES).alias("mean"))
+            .where(f"place <= {_FIRST_SPLITS << self.level // 2} AND spread > 0")
+            .select(*keys, F.struct(*AXES, "spread").alias("mean"))
         )
         # The nudge keeps points that lie exactly on the mean on one side, however the mean was rounded.
-        octant = " + ".join(f"if({axis} > mean.{axis} + 1e-10D, {2**at}, 0)" for at, axis in enumerate(AXES))
+        sides = ", ".join(f"{axis} > mean.{axis} + least(1e-10D, sqrt(mean.spread) / 100)" for axis in AXES)
         members = self.members.join(broadcast_if_small(pivots), keys, "left").selectExpr(
-            *self.points.columns, f"8 * cell + {octant} AS cell"
+            *self.points.columns, f"xxhash64(cell, {sides}) AS cell"
         )
+        if (self.level + 1) % _LEVELS_PER_CHECKPOINT == 0:
+            members = checkpoint(members)
         return replace(self, members=members, cells=checkpoint(moments(members, keys)), level=self.level + 1)
 
-    def may_refine(self) -> bool:
-        """Whether a caller that needs finer cells can have them; warns if not."""
-        if self.level == _MAX_REFINEMENTS:
-            logger.warning("The grid is still coarse after %d refinements; results may be imprecise.", self.level)
-        return self.level < _MAX_REFINEMENTS
-
     def until_fine(self, key: str, evaluate: Callable[[GridSummary], DataFrame]) -> DataFrame:
         """The materialised rows of ``evaluate``, for each value of ``key`` from the first grid that suits it.
 
@@ -104,7 +108,7 @@ class GridSummary:
         """
         rows = checkpoint(evaluate(self))
         coarse = rows.where("too_coarse").select(key)
-        if coarse.isEmpty() or not self.may_refine():
+        if coarse.isEmpty():
             return rows.drop("too_coarse")
         coarse = broadcast_if_small(coarse)
         members, cells = (frame.join(coarse, key, "left_semi") for frame in (self.members, self.cells))
@@ -119,8 +123,8 @@ class GridSummary:
         keys = [*self.keys, "k"]
 
         def run(cells: pa.Table) -> pa.Table:
-            group = {key: cells[key][0].as_py() for key in keys}
-            return pa.Table.from_pylist([group | row for row in fit(cells.sort_by("cell"), group["k"])])
+            group = {key: cells[key][0] for key in keys}
+            return pa.Table.from_pylist([group | row for row in fit(cells.sort_by("cell"), group["k"].as_py())])
 
         work = self.cells.withColumn("k", F.explode(F.lit(list(ks)).cast("array<bigint>")))
         # Consecutive task numbers give each k a core of its own, where hashing would double some up.

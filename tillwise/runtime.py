@@ -96,13 +96,18 @@ def spread(frame: DataFrame) -> DataFrame:
     return frame.repartition(cores) if 2 * frame.rdd.getNumPartitions() <= cores else frame
 
 
+def can_broadcast(n_rows: int) -> bool:
+    """Whether so many narrow rows may be sent to every executor."""
+    return n_rows <= BROADCAST_ROWS
+
+
 def join_side(frame: DataFrame, n_rows: int) -> DataFrame:
     """Mark a narrow frame of at most ``n_rows`` for broadcast or, if that is too many, for a sort-merge join.
 
     Spark's own estimates are too rough for this after a checkpoint or an explode. In a sort-merge
     join, adaptive execution splits the hot keys.
     """
-    return frame.hint("broadcast" if n_rows <= BROADCAST_ROWS else "merge")
+    return frame.hint("broadcast" if can_broadcast(n_rows) else "merge")
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
