@@ -4,47 +4,98 @@ A fixed radius holds a fixed share of all customers, so the pairs grow quadratic
 region wholly inside the radius is counted by its total, and a point is sent only to the tiles
 that the edge of its ball cuts. Recency and frequency are whole numbers, so within a tile the
 points line up in stacks that differ only in spend, and two binary searches count a whole stack.
+
+Tiles are as large as a task can hold, since a ball cuts fewer large ones. Neighbouring points travel
+together, as one row of arrays per tile that they visit, and a tile streams its visitors past its residents.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.arrays import column, matrix, squared_gap
+from tillwise.functions.arrays import column, matrix, squared_distances, squared_gap
 from tillwise.functions.geometry import AXES, INCLUSIVE
 from tillwise.operators.neighbours.tiling import Tiling, distinct_points, sample_for_tiles, tile_points
-from tillwise.runtime import broadcast_if_small, checkpoint
-
-_VISIT_SCHEMA = "x double, y double, z double, tile int, weight bigint, enclosed bigint, asks boolean"
-_COUNT_SCHEMA = "x double, y double, z double, n_neighbours bigint"
+from tillwise.runtime import arrow_schema, broadcast_if_small, checkpoint
 
+_TILE_POINTS, _PARTY_POINTS = 1 << 21, 1 << 15
+# Points in stacks of at most this height are measured directly, so many at a time.
+_LOW_STACK, _LOOSE_AT_ONCE = 4, 64
 
-def _count_in_tile(tile: pa.Table, radius: float) -> pa.Table:
-    """Add to each asking row its neighbours among the tile's residents, who are the rows with a weight."""
-    tile = tile.sort_by([(axis, "ascending") for axis in AXES])
-    asking, residents = tile.filter(tile["asks"]), tile.filter(column(tile, "weight") > 0)
-    x, y, z = (column(asking, axis) for axis in AXES)
-    points, running = matrix(residents), np.append(0, column(residents, "weight").cumsum())
-    starts = np.flatnonzero(np.diff(points[:, :2], axis=0, prepend=np.inf).any(axis=1))
+_COORDINATES = ", ".join(f"{axis} array<double>" for axis in AXES)
+# Residents have weights and the totals of the regions that their balls enclose. Visitors have their
+# places among the points of their home tile, each as the step from the one before.
+_PARTY_SCHEMA = f"tile int, home int, {_COORDINATES}, weights array<bigint>, enclosed array<bigint>, places array<int>"
+_ANSWER_SCHEMA = f"tile int, {_COORDINATES}, places array<int>, counts array<bigint>"
+_COUNT_SCHEMA = "x double, y double, z double, n_neighbours bigint"
 
-    found = np.zeros(asking.num_rows, dtype=np.int64)
-    for start, spends in zip(starts, np.split(column(residents, "z"), starts[1:])):
-        stack_x, stack_y, _ = points[start]
-        first, last = x.searchsorted([stack_x - 1.001 * radius, stack_x + 1.001 * radius])
-        slack = radius * radius * INCLUSIVE - (x[first:last] - stack_x) ** 2 - (y[first:last] - stack_y) ** 2
-        near = np.flatnonzero(slack >= 0)
-        middle, reach = z[first + near], np.sqrt(slack[near])
-        top, bottom = spends.searchsorted(middle + reach, "right"), spends.searchsorted(middle - reach)
-        found[first + near] += running[start + top] - running[start + bottom]
 
-    counts = column(tile, "enclosed").copy()
-    counts[column(tile, "asks")] += found
-    return tile.select(AXES).append_column("n_neighbours", pa.array(counts))
+class _Stacks:
+    """A tile's weighted points, in order of x, y and z, ready to be counted."""
+
+    def __init__(self, points: np.ndarray, weights: np.ndarray):
+        self.points, self.weights, self.running = points, weights, np.append(0, weights.cumsum())
+        self.spends = points[:, 2].copy()
+        starts = np.flatnonzero(np.diff(points[:, :2], axis=0, prepend=np.inf).any(axis=1))
+        heights = np.diff(starts, append=len(points))
+        self.tall = np.column_stack([starts, starts + heights])[heights > _LOW_STACK]
+        self.loose = np.flatnonzero(np.repeat(heights <= _LOW_STACK, heights))
+
+    def count(self, queries: np.ndarray, radius: float) -> np.ndarray:
+        """The weight within the radius of each query; these come in order of x."""
+        (x, y, z), found = queries.T.copy(), np.zeros(len(queries), dtype=np.int64)
+        squared_radius, margin = radius * radius * INCLUSIVE, 1.001 * radius
+        low, high = queries.min(axis=0), queries.max(axis=0)
+        feet = self.points[self.tall[:, 0], :2]
+        for start, end in self.tall[((feet >= low[:2] - margin) & (feet <= high[:2] + margin)).all(axis=1)]:
+            (stack_x, stack_y, _), spends = self.points[start], self.spends[start:end]
+            first, last = x.searchsorted([stack_x - margin, stack_x + margin])
+            slack = squared_radius - (x[first:last] - stack_x) ** 2 - (y[first:last] - stack_y) ** 2
+            near = np.flatnonzero(slack >= 0)
+            middle, reach = z[first + near], np.sqrt(slack[near])
+            top, bottom = spends.searchsorted(middle + reach, "right"), spends.searchsorted(middle - reach)
+            found[first + near] += self.running[start + top] - self.running[start + bottom]
+
+        loose = self.loose[squared_gap(self.points[self.loose], low, high) <= squared_radius]
+        for some in (loose[at : at + _LOOSE_AT_ONCE] for at in range(0, len(loose), _LOOSE_AT_ONCE)):
+            near = slice(*x.searchsorted(self.points[some[[0, -1]], 0] + [-margin, margin]))
+            found[near] += self.weights[some] @ (squared_distances(self.points[some], queries[near]) <= squared_radius)
+        return found
+
+
+def _values(row: pa.RecordBatch | pa.Table, name: str) -> np.ndarray:
+    return row[name][0].values.to_numpy()
+
+
+def _points(row: pa.RecordBatch | pa.Table) -> np.ndarray:
+    return np.column_stack([_values(row, axis) for axis in AXES])
+
+
+def _answer(batches: Iterator[pa.RecordBatch], radius: float, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Count one tile's residents, who arrive first, for each party. Their row is passed on for its points."""
+    for party in (batch[at : at + 1] for batch in batches for at in range(len(batch))):
+        if party["weights"][0].is_valid:
+            residents = _Stacks(_points(party), _values(party, "weights"))
+            answer = {axis: _values(party, axis) for axis in AXES} | {"counts": _values(party, "enclosed")}
+        else:
+            answer = {"places": _values(party, "places"), "counts": residents.count(_points(party), radius)}
+        yield pa.RecordBatch.from_pylist([answer | {"tile": party["home"][0].as_py()}], schema)
+
+
+def _add_up(answers: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add one tile's answers to the counts of its residents, who arrive first."""
+    rows = (batch[at : at + 1] for batch in answers for at in range(len(batch)))
+    if residents := next(rows, None):
+        counts = _values(residents, "counts").copy()
+        for answer in rows:
+            counts[_values(answer, "places").cumsum()] += _values(answer, "counts")
+        yield pa.record_batch([*_points(residents).T, counts], [*AXES, "n_neighbours"])
 
 
 def _contents(sites: DataFrame, tiling: Tiling) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -62,12 +113,11 @@ def neighbour_counts(points: DataFrame, radius: float, per_tile: int | None = No
     """``n_neighbours`` of every customer: all customers at most ``radius`` away, themself included."""
     squared_radius = radius * radius * INCLUSIVE
     sites = checkpoint(distinct_points(points).drop("id"))
-    tiling = Tiling.of(matrix(sample_for_tiles(sites, per_tile or tile_points(sites, sites.count()))))
+    tiling = Tiling.of(matrix(sample_for_tiles(sites, per_tile or tile_points(sites, sites.count(), _TILE_POINTS))))
     low, high, totals = _contents(tiling.with_tile(sites), tiling)
+    party_schema, answer_schema = arrow_schema(_PARTY_SCHEMA), arrow_schema(_ANSWER_SCHEMA)
 
-    def plan_visits(batch: pa.RecordBatch) -> pa.RecordBatch:
-        queries, enclosed = matrix(batch), np.zeros(batch.num_rows, dtype=np.int64)
-
+    def cut_tiles(queries: np.ndarray, enclosed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         def is_cut(rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
             at, box = queries[rows], (low[nodes], high[nodes])
             # With its corners swapped, the gap to a box is the distance to its farthest corner.
@@ -75,20 +125,28 @@ def neighbour_counts(points: DataFrame, radius: float, per_tile: int | None = No
             np.add.at(enclosed, rows[whole], totals[nodes[whole]])
             return ~whole & (squared_gap(at, *box) <= squared_radius)
 
-        rows, tiles = tiling.reach(len(queries), is_cut)
-        nothing = np.zeros(len(rows), dtype=np.int64)
-        visits = batch.select(AXES).take(np.append(np.arange(len(queries)), rows))
-        return (
-            visits.append_column("tile", pa.array(np.append(tiling.locate(queries), tiles)))
-            .append_column("weight", pa.array(np.append(column(batch, "weight"), nothing)))
-            .append_column("enclosed", pa.array(np.append(enclosed, nothing)))
-            .append_column("asks", pa.array(np.arange(visits.num_rows) >= len(queries)))
-        )
+        return tiling.reach(len(queries), is_cut)
 
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(plan_visits, batches)
+    def parties(tile: pa.Table) -> Iterator[dict]:
+        home, own, enclosed = tile["tile"][0].as_py(), matrix(tile), np.zeros(len(tile), dtype=np.int64)
+        for start in range(0, len(own), _PARTY_POINTS):
+            rows, tiles = cut_tiles(own[start : start + _PARTY_POINTS], enclosed[start : start + _PARTY_POINTS])
+            for visited in np.unique(tiles):
+                places = start + np.sort(rows[tiles == visited])
+                yield dict(zip(AXES, own[places].T), tile=visited, home=home, places=np.diff(places, prepend=0))
+        yield dict(zip(AXES, own.T), tile=home, home=home, weights=column(tile, "weight"), enclosed=enclosed)
 
-    visits = sites.mapInArrow(route, _VISIT_SCHEMA)
-    partial_counts = tiling.per_tile(visits, lambda tile: _count_in_tile(tile, radius), _COUNT_SCHEMA)
-    counts = checkpoint(partial_counts.groupBy(*AXES).agg(F.sum("n_neighbours").alias("n_neighbours")))
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if parts := list(batches):
+            tile = pa.Table.from_batches(parts).sort_by([(axis, "ascending") for axis in AXES])
+            yield from (pa.RecordBatch.from_pylist([party], party_schema) for party in parties(tile))
+
+    def by_tile(frame: DataFrame) -> DataFrame:
+        return frame.repartitionById(len(tiling.leaves), "tile")
+
+    residents_first = F.col("places").isNotNull()
+    visits = by_tile(by_tile(tiling.with_tile(sites)).mapInArrow(route, _PARTY_SCHEMA))
+    answer = partial(_answer, radius=radius, schema=answer_schema)
+    answers = by_tile(visits.sortWithinPartitions(residents_first).mapInArrow(answer, _ANSWER_SCHEMA))
+    counts = checkpoint(answers.sortWithinPartitions(residents_first).mapInArrow(_add_up, _COUNT_SCHEMA))
     return points.join(broadcast_if_small(counts), list(AXES)).select("customer_id", "n_neighbours")

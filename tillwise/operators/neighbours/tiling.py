@@ -32,9 +32,9 @@ def distinct_points(points: DataFrame) -> DataFrame:
     return points.groupBy(*AXES).agg(F.min("customer_id").alias("id"), F.count("*").alias("weight"))
 
 
-def tile_points(frame: DataFrame, n_points: int) -> int:
+def tile_points(frame: DataFrame, n_points: int, usual: int = _USUAL_TILE_POINTS) -> int:
     """How many points a tile should hold: enough tiles for all cores, but a bounded number of them."""
-    per_core = min(max(n_points / parallelism(frame), _MIN_TILE_POINTS), _USUAL_TILE_POINTS)
+    per_core = min(max(n_points / parallelism(frame), _MIN_TILE_POINTS), usual)
     return math.ceil(max(per_core, n_points / _MAX_TILES))
 
 
