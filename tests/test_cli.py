@@ -1,7 +1,9 @@
 """The command line."""
 
+import pandas as pd
 import pytest
 
+from tests import brute_force
 from tests.support import HEADER_LINE, read_report
 from tillwise import cli
 from tillwise.settings import Settings
@@ -48,6 +50,11 @@ def test_segment_a_csv_file_and_resume_with_other_settings(spark, export, tmp_pa
     cli.run(spark, cli.parse(["resume", "--csv", str(tmp_path / "gone.csv"), "--kmeans-k", "2", *common]))
     profile = read_report(tmp_path / "out" / "cluster_profile")
     assert len(profile) == 2 and profile.customer_count.sum() == 47
+    for chart in ("cluster_sizes", "snake", "profile_heatmap"):
+        assert set(read_report(tmp_path / "out" / "charts" / chart).cluster_id) == {0, 1}
+    for table in ("labels", "charts/pca_scatter"):
+        assert set(pd.read_parquet(tmp_path / "out" / table).query("labeling == 'K-Means'").label) == {0, 1}
+    assert read_report(tmp_path / "out" / "algorithm_comparison").set_index("algorithm").n_clusters["K-Means"] == 2
 
 
 def test_explore_delivered_files(spark, export, tmp_path, capsys):
@@ -59,3 +66,17 @@ def test_explore_delivered_files(spark, export, tmp_path, capsys):
 def test_a_named_query_stores_its_result(spark, tables, tmp_path):
     cli.run(spark, cli.parse(["query", "top_countries", "--tables", tables, "--output", str(tmp_path)]))
     assert spark.read.parquet(str(tmp_path / "result")).columns == ["position", "country", "revenue", "revenue_text"]
+
+
+def test_single_steps_take_their_settings(spark, tables, history, tmp_path):
+    def result(*arguments):
+        cli.run(spark, cli.parse(["query", *arguments, "--tables", tables, "--output", str(tmp_path)]))
+        return pd.read_parquet(tmp_path / "result")
+
+    by_density = result("dbscan_clusters", "--eps", "0.5", "--min-points", "7").sort_values("customer_id").cluster_id
+    assert (by_density == brute_force.dbscan(history.points, 0.5, 7)[0]).all()
+    five = result("kmeans_clusters", "--kmeans-k", "5").sort_values("customer_id").cluster_id.values
+    best = brute_force.squared_error(history.points, brute_force.best_kmeans(history.points, 5))
+    assert set(five) == set(range(5)) and brute_force.squared_error(history.points, five) <= 1.02 * best
+    assert len(result("top_countries", "--top-n", "3")) == 3
+    assert len(result("dendrogram_sample", "--dendrogram-size", "40")) == 39

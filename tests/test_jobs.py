@@ -7,12 +7,12 @@ import pandas as pd
 import pytest
 
 from tests import brute_force
-from tests.support import assert_matches_sql, assert_same_rows, by_customer, files_frame, read_report
+from tests.support import assert_matches_sql, assert_same_rows, by_customer, files_frame, points_frame, read_report
 from tillwise.operators.rfm import FEATURES
 from tillwise.operators.scaling import SCALED
 from tillwise.operators.segments import SEGMENT_NAMES
+from tillwise.operators.summary import GridSummary
 from tillwise.plans import segmentation, tuning
-from tillwise.plans.diagnostics import Diagnostics
 from tillwise.plans.features import stored_or_built
 from tillwise.queries import clusters, exports, jobs, segments
 from tillwise.queries.common import rfm_sql
@@ -55,6 +55,15 @@ def test_the_business_files_agree_with_the_result(run):
     pd.testing.assert_frame_equal(read_report(run.folder / "cluster_profile")[list(means)], expected)
 
 
+def test_the_overview_and_the_revenue_charts_agree_with_pandas(spark, tables, run):
+    records, lines = (query(spark, tables).toPandas() for query in (exports.load_exports, exports.clean_exports))
+    assert read_report(run.folder / "overview/null_report").n_nulls.tolist() == records.isna().sum().tolist()[2:]
+    months = lines.groupby(lines.invoice_date.dt.strftime("%Y-%m")).total_price.agg(["sum", "size"])
+    assert_same_rows(read_report(run.folder / "charts/monthly_revenue").itertuples(index=False), months.itertuples())
+    top = read_report(run.folder / "charts/top_countries")
+    assert_same_rows(zip(top.country, top.revenue), lines.groupby("country").total_price.sum().nlargest(10).items())
+
+
 def test_features_come_from_the_clean_lines(spark, tables, run, tmp_path):
     exports.clean_exports(spark, tables).write.parquet(str(tmp_path / "lines.parquet"))
     features = jobs.features_from_exports(spark, tables)
@@ -156,17 +165,26 @@ def test_the_tuning_rules(spark):
     assert tuning.best_k(sweep, "silhouette") == 3
     merges = local_frame(spark, enumerate([9.0, 8.0, 7.5, 2.0, 1.9], 1), "n_clusters int, height double")
     assert tuning.widest_gap(merges, range(2, 9)) == 4
-    curve = [(position, 0.001 * position + 0.1 * max(position - 180, 0)) for position in range(1, 201)]
-    curve = local_frame(spark, curve, "position bigint, k_distance double")
-    assert tuning.knee(curve) == 0.18
-    crowded = curve.selectExpr("position", "k_distance / 50 AS k_distance")
-    chosen = tuning.choose(Diagnostics(sweep.selectExpr("*", "-k AS bic"), merges, crowded), Settings())
-    assert chosen == Settings(kmeans_k=3, ward_k=4, mixture_k=5, eps=tuning.MIN_EPS)
+    curve = local_frame(spark, enumerate([0.0] * 7 + [0.001, 0.01, 0.064], 1), "position bigint, k_distance double")
+    assert tuning.candidate_radii(curve) == [0.001, 0.002, 0.004, 0.008, 0.016, 0.032]
+    assert tuning.candidate_radii(curve.limit(7)) == []
+    radii = [(0.1, 30.0, 0.99), (0.2, 15.0, 0.6), (0.3, 1.0, 0.55), (0.4, 0.0, None)]
+    assert tuning.best_radius(local_frame(spark, radii, "eps double, noise_pct double, silhouette double")) == 0.3
     scores = [("discards", 1, 0.9, 0.1, 999, 60), ("narrow", 2, 0.5, 0.9, 10, 0), ("even", 3, 0.4, 0.5, 50, 5)]
     schema = "algorithm string, position int, silhouette double, davies_bouldin double, calinski_harabasz double"
     assert tuning.winner(local_frame(spark, scores, f"{schema}, noise_pct double")) == "even"
 
 
+@pytest.mark.parametrize("n_customers", [800, 8000])
+def test_tuning_finds_planted_groups_at_any_size(spark, n_customers):
+    planted = np.arange(n_customers) % 4
+    points = np.random.default_rng(0).normal(0.06 * np.eye(4, 3)[planted], 0.003)
+    summary = GridSummary.of(points_frame(spark, points))
+    choices, fitted = tuning.choose(summary, Settings(max_k=5), OutputFolder.at(spark))
+    assert choices.pop("eps") < 0.03 and choices == {"kmeans_k": 4, "mixture_k": 4, "ward_k": 4}
+    assert all((by_customer(clustered, "cluster_id") == planted).mean() > 0.98 for clustered in fitted.values())
+
+
 def test_auto_tuning_segments_everyone_with_the_choices_it_reports(spark, tables, history, tmp_path):
     result = jobs.auto_tuned_segmentation(spark, tables, tmp_path).toPandas().sort_values("customer_id")
     chosen, sweep = read_report(tmp_path / "chosen_settings").iloc[0], read_report(tmp_path / "diagnostics/sweep")
@@ -176,3 +194,6 @@ def test_auto_tuning_segments_everyone_with_the_choices_it_reports(spark, tables
     assert (labels["DBSCAN"] == brute_force.dbscan(history.points, chosen.eps, 10)[0]).all()
     assert result.customer_id.tolist() == history.ids.tolist() and set(result.algorithm) == {chosen.algorithm}
     assert result.cluster_id.tolist() == labels[chosen.algorithm].tolist()
+    heights = [merge[-1] for merge in brute_force.ward_merges(history.points)[:-9:-1]]
+    assert chosen.ward_k == 2 + np.diff(heights).argmin()
+    assert [chosen[f"{name}_reason"] for name in tuning.REASONS] == list(tuning.REASONS.values())

@@ -6,16 +6,18 @@ import pytest
 
 from tests import brute_force
 from tests.support import assert_same_rows, by_customer, points_frame, read_report, shopper_points
-from tillwise.operators import saved_models
+from tillwise.operators import saved_models, summary
 from tillwise.operators.clustering import kmeans
 from tillwise.operators.rfm import FEATURES
-from tillwise.operators.summary import GridSummary
+from tillwise.operators.summary import ConvergenceError, GridSummary
 from tillwise.queries import clusters, common, segments
+from tillwise.settings import Settings
 
 RANDOM = np.random.default_rng(0)
 SHAPES = {
     "a third are alike": shopper_points(900, seed=1, copies=300),
     "tight groups far apart": RANDOM.normal(0, 0.01, (600, 3)) + RANDOM.choice([40.0, 300.0], (600, 1)),
+    **{f"heavy tails {seed}": np.random.default_rng(seed).standard_t(1.5 + seed / 2, (1200, 3)) for seed in range(3)},
 }
 
 
@@ -28,8 +30,31 @@ def assert_near_best(points, labels, k, slack):
 @pytest.mark.parametrize("shape", SHAPES)
 def test_awkward_shapes(spark, shape):
     frame = points_frame(spark, SHAPES[shape])
-    labels = by_customer(kmeans.fit(GridSummary.of(frame), [4])[4].assign(frame), "cluster_id")
-    assert_near_best(SHAPES[shape], labels, k=4, slack=0.02)
+    for k, model in kmeans.fit(GridSummary.of(frame), [3, 4]).items():
+        assert_near_best(SHAPES[shape], by_customer(model.assign(frame), "cluster_id"), k, slack=0.02)
+
+
+def test_a_grid_that_stays_coarse_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(summary, "_MAX_REFINEMENTS", 1)
+    with pytest.raises(ConvergenceError, match="coarse"):
+        kmeans.fit(GridSummary.of(points_frame(spark, SHAPES["tight groups far apart"])), [4])
+
+
+def test_a_fit_that_is_still_moving_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "MAX_ITERATIONS", 1)
+    frame = points_frame(spark, np.random.default_rng(0).normal(size=(2000, 3)))
+    with pytest.raises(ConvergenceError, match="converge"):
+        kmeans.fit(GridSummary.of(frame), [6])
+    with pytest.raises(ConvergenceError, match="converge"):
+        kmeans.cluster_within(frame.selectExpr("*", "1 AS market"), "market", k=6)
+
+
+def test_each_group_is_finished_on_its_own_customers(spark):
+    points = shopper_points(3000, seed=3) * 0.6
+    clustered = kmeans.cluster_within(points_frame(spark, points).selectExpr("*", "1 AS market"), "market", k=6)
+    labels = by_customer(clustered, "cluster_id")
+    to_means = brute_force.distances(points, brute_force.cluster_means(points, labels))
+    assert (to_means.argmin(axis=1) == labels).mean() >= 0.997
 
 
 def test_the_partitioning_does_not_show(spark):
@@ -101,14 +126,24 @@ def test_every_country_is_clustered_on_its_own(spark, tables):
             assert_near_best(points, market.cluster_id.values, k=3, slack=0.03 if len(points) >= 1000 else 0.2)
 
 
-def test_a_refit_follows_lloyd_step_by_step(spark, tables, history):
+def test_a_refit_follows_lloyd_step_by_step(spark, tables, history, tmp_path):
     logged, expected = np.column_stack([history.rfm[:, 0], np.log1p(history.rfm[:, 1:])]), []
     for model in common.stored_models(spark, tables):
         points = (logged - model.offsets) / model.scales
         centers, labels, n_steps = brute_force.lloyd(points, np.array(model.centers), tolerance=1e-4)
         for place, cluster_id in enumerate(model.cluster_ids):
             expected.append((model.model_id, cluster_id, *centers[place], int((labels == place).sum()), n_steps))
-    assert_same_rows(segments.kmeans_warm_start(spark, tables), expected)
+    assert_same_rows(segments.kmeans_warm_start(spark, tables, tmp_path), expected)
+    reloaded = common.stored_models(spark, str(tmp_path))
+    centers = [(m.model_id, cluster, *center) for m in reloaded for cluster, center in zip(m.cluster_ids, m.centers)]
+    assert_same_rows(centers, [row[:5] for row in expected])
+    assert saved_models.assign(common.customers(spark, tables), reloaded).count() == len(reloaded) * len(history.ids)
+
+
+def test_saving_a_model_replaces_only_the_one_of_its_id(spark, tables, tmp_path):
+    for model_id, k in ((1, 4), (2, 3), (1, 2)):
+        clusters.kmeans_save_model(spark, tables, tmp_path, Settings(kmeans_k=k), model_id)
+    assert [(m.model_id, len(m.centers)) for m in common.stored_models(spark, str(tmp_path))] == [(1, 2), (2, 3)]
 
 
 def test_a_saved_model_scores_customers_as_they_were_fitted(spark, tables, history, tmp_path):

@@ -69,9 +69,26 @@ def test_the_radius_is_inclusive(spark):
     assert by_customer(found, "n_neighbours").tolist() == [4, 2, 2, 2, 1]
 
 
-def test_too_few_customers_give_no_curve(spark):
-    distances = nearest.k_distances(points_frame(spark, SHAPES["fewer than k"]), k=10)
-    assert nearest.k_distance_curve(distances).isEmpty() and nearest.k_distance_percentiles(distances).isEmpty()
+def test_neighbour_counts_in_tall_stacks_with_several_parties_per_tile(spark, monkeypatch):
+    monkeypatch.setattr(counts, "_PARTY_POINTS", 100)
+    points = shopper_points(3000, seed=6, copies=500)
+    found = counts.neighbour_counts(points_frame(spark, points), 0.45, per_tile=400)
+    assert (by_customer(found, "n_neighbours") == (brute_force.distances(points, points) <= 0.45).sum(axis=1)).all()
+
+
+@pytest.mark.parametrize("n_customers", [0, 4])
+def test_too_few_customers_give_no_curve(spark, n_customers):
+    points = points_frame(spark, SHAPES["fewer than k"][:n_customers])
+    assert nearest.k_distance_curve(nearest.k_distances(points, k=10)).isEmpty()
+    assert nearest.k_distance_percentiles(points, k=10).isEmpty()
+
+
+def test_probes_among_more_customers_stay_within_two_percentiles(spark):
+    points = points_frame(spark, shopper_points(3 * nearest.CURVE_PROBES, seed=7, copies=nearest.CURVE_PROBES))
+    true = np.sort(nearest.k_distances(points, k=10).toPandas().k_distance)
+    percentiles, found = np.array(sorted(nearest.k_distance_percentiles(points, k=10).collect())).T
+    low, high = (np.percentile(true, (percentiles + slack).clip(0, 100)) for slack in (-2, 2))
+    assert len(found) == 99 and ((low <= found) & (found <= high)).all()
 
 
 def test_nearest_customers_of_the_sample(spark, tables, history):

@@ -29,6 +29,8 @@ _SETTING_HELP = {
     "min_k": "smallest cluster count of the sweeps",
     "max_k": "largest cluster count of the sweeps",
     "seed": "fixes the random starts and the dendrogram's sample",
+    "dendrogram_size": "customers in the drawn dendrogram",
+    "top_n": "countries in a ranking by revenue",
 }
 
 

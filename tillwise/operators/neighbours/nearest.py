@@ -7,6 +7,10 @@ the answers of those tiles are merged.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+from itertools import batched
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -16,10 +20,14 @@ from tillwise.functions.arrays import column, matrix, squared_gap
 from tillwise.functions.geometry import AXES
 from tillwise.operators.neighbours.search import distance_bounds, nearest_points
 from tillwise.operators.neighbours.tiling import Tiling, sample_for_tiles, tile_points
-from tillwise.operators.quantiles import column_quantiles
 from tillwise.operators.ranking import with_position
 from tillwise.runtime import broadcast_if_small, checkpoint, local_frame
 
+# By the Dvoretzky-Kiefer-Wolfowitz bound, the odds that this many randomly drawn customers put any
+# percentile more than two places off are one in four million, however many customers there are.
+CURVE_PROBES = 20_000
+
+_BATCHES_PER_SEARCH, _MAX_SEARCH_TASKS = 50, 8192
 _VISIT_SCHEMA = (
     "customer_id bigint, x double, y double, z double, asks boolean, tile int, travels boolean, resident boolean"
 )
@@ -107,9 +115,26 @@ def k_distance_curve(distances: DataFrame) -> DataFrame:
     return with_position(distances.select("k_distance"), ["k_distance"]).select("position", "k_distance")
 
 
-def k_distance_percentiles(distances: DataFrame) -> DataFrame:
-    """The same curve thinned to its 99 percentiles, without sorting it."""
-    values = distances.selectExpr("'k_distance' AS column_name", "k_distance AS value", "1L AS n_rows")
-    found = column_quantiles(values, [percentile / 100 for percentile in range(1, 100)])
-    rows = [row for curve in found.values() for row in enumerate(curve.quantiles, 1)]
-    return local_frame(distances.sparkSession, rows, "percentile int, k_distance double")
+def _nearest_in_task(batches: Iterator[pa.RecordBatch], probes: np.ndarray, k: int) -> Iterator[pa.RecordBatch]:
+    """Each probe's ``k`` least squared distances to a task's points; infinite where there are too few."""
+    least = np.full((len(probes), k), np.inf)
+    for some in batched(batches, _BATCHES_PER_SEARCH):
+        sites, copies = np.unique(matrix(pa.Table.from_batches(some)), axis=0, return_counts=True)
+        _, squared = nearest_points(probes, sites.repeat(copies.clip(max=k), axis=0), k)
+        least = np.sort(np.hstack([least, squared]), axis=1)[:, :k]
+    offsets = np.arange(len(probes) + 1, dtype=np.int32) * k
+    yield pa.record_batch({"probe": np.arange(len(probes)), "least": pa.ListArray.from_arrays(offsets, least.ravel())})
+
+
+def k_distance_percentiles(points: DataFrame, k: int, n_probes: int = CURVE_PROBES, seed: int = 0) -> DataFrame:
+    """The 99 percentiles of the k-distance curve, without shuffling the customers; none if they are under ``k``.
+
+    ``n_probes`` customers, drawn by hash, are sent to every task and get their exact k-distance among all.
+    """
+    probes = matrix(points.orderBy(F.xxhash64("customer_id", F.lit(seed)), "customer_id").limit(n_probes).toArrow())
+    search = partial(_nearest_in_task, probes=probes, k=k)
+    per_task = points.select(*AXES).coalesce(_MAX_SEARCH_TASKS).mapInArrow(search, "probe bigint, least array<double>")
+    merged = F.expr(f"sqrt(sort_array(flatten(collect_list(least)))[{k - 1}]) AS k_distance")
+    distances = column(per_task.groupBy("probe").agg(merged).toArrow(), "k_distance")
+    curve = np.percentile(distances, range(1, 100)) if np.isfinite(distances).any() else ()
+    return local_frame(points.sparkSession, enumerate(curve, 1), "percentile int, k_distance double")

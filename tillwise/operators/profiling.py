@@ -53,17 +53,25 @@ def first_and_last(frame: DataFrame, order: Sequence[str], n: int = 5) -> DataFr
     return end("head", F.asc).unionByName(end("tail", F.desc))
 
 
-def null_report(frame: DataFrame) -> DataFrame:
-    """Every column's place, type, and numbers of filled and missing values."""
+def fill_counts(frame: DataFrame) -> Column:
+    """The aggregate ``filled``: the number of rows, and then each column's number of values that are not missing."""
+    return F.array(F.count("*"), *(F.expr(f"count({_present(frame, name)})") for name in frame.columns)).alias("filled")
+
+
+def null_report(frame: DataFrame, tallies: DataFrame | None = None) -> DataFrame:
+    """Every column's place, type, and numbers of filled and missing values.
+
+    A scan that groups the rows anyway can take the ``fill_counts`` along and pass its groups as ``tallies``.
+    """
     types = dict(frame.dtypes)
     counts = per_column(
-        frame,
+        frame.agg(fill_counts(frame)) if tallies is None else tallies,
         frame.columns,
         lambda name: (
             f"{frame.columns.index(name) + 1} AS position",
             f"'{types[name]}' AS data_type",
-            "count(*) AS n_rows",
-            f"count({_present(frame, name)}) AS n_filled",
+            "coalesce(sum(filled[0]), 0) AS n_rows",
+            f"coalesce(sum(filled[{frame.columns.index(name) + 1}]), 0) AS n_filled",
         ),
     )
     return counts.withColumn("n_nulls", F.expr("n_rows - n_filled")).withColumn(

@@ -7,21 +7,24 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.geometry import AXES, squared_distances_by, with_nearest
+from tillwise.functions.columns import stable_sum
+from tillwise.functions.geometry import AXES, squared_distance, with_nearest
 from tillwise.operators import scaling
 from tillwise.operators.clustering import kmeans
 from tillwise.operators.rfm import FEATURES
 from tillwise.runtime import collect_bounded, local_frame
 from tillwise.sources.tables import SCHEMAS
 
-# Models become part of the query plan, so scoring needs no shuffle. This bounds the plan's size.
+# Models are broadcast, so scoring needs no shuffle. This bounds the broadcast.
 MAX_CENTERS = 10_000
 
 _SCALING_SCHEMA = ", ".join(f"{name} double" for name in (*scaling.CENTER_COLUMNS, *scaling.SCALE_COLUMNS))
-_MODEL_SCHEMA = f"model_id bigint, cluster_ids array<int>, segments array<string>, {_SCALING_SCHEMA}"
+_MODEL_SCHEMA = (
+    f"model_id bigint, cluster_ids array<int>, segments array<string>, centers array<array<double>>, {_SCALING_SCHEMA}"
+)
 
 
 class SegmentModel(NamedTuple):
@@ -69,9 +72,9 @@ def to_frames(spark: SparkSession, models: Sequence[SegmentModel]) -> tuple[Data
 
 
 def _with_models(customers: DataFrame, models: Sequence[SegmentModel]) -> DataFrame:
-    """One row per customer and model, with the model's cluster ids, names and scaling."""
+    """One row per customer and model, with the model's cluster ids, names, centers and scaling."""
     ids = F.lit([model.model_id for model in models]).cast("array<bigint>")
-    rows = [(model.model_id, model.cluster_ids, model.segments, *model.offsets, *model.scales) for model in models]
+    rows = [(m.model_id, m.cluster_ids, m.segments, m.centers, *m.offsets, *m.scales) for m in models]
     table = local_frame(customers.sparkSession, rows, _MODEL_SCHEMA)
     return customers.withColumn("model_id", F.explode(ids)).join(F.broadcast(table), "model_id")
 
@@ -79,7 +82,8 @@ def _with_models(customers: DataFrame, models: Sequence[SegmentModel]) -> DataFr
 def _score(rows: DataFrame, models: Sequence[SegmentModel], suffix: str = "") -> DataFrame:
     """Add the ``cluster_id``, ``segment`` and ``distance`` of the center nearest to the features with that suffix."""
     points = rows.withColumns(dict(zip(AXES, map(F.expr, scaling.scaled_point(suffix=suffix)))))
-    distances = squared_distances_by("model_id", {model.model_id: model.centers for model in models})
+    center = [f"center[{at}]" for at in range(len(AXES))]
+    distances = f"transform(centers, center -> {squared_distance(AXES, center)})"
     return with_nearest(points, distances).selectExpr(
         *rows.columns, "get(cluster_ids, place) AS cluster_id", "get(segments, place) AS segment", "distance"
     )
@@ -106,11 +110,34 @@ def migration(before_and_after: DataFrame, models: Sequence[SegmentModel]) -> Da
     return moves.groupBy(moves.columns).agg(F.count("*").alias("n_customers"))
 
 
-def refit(rfm: DataFrame, models: Sequence[SegmentModel], tolerance: float = 1e-4) -> DataFrame:
+def backtest(rfm: DataFrame, later_purchases: DataFrame, models: Sequence[SegmentModel]) -> DataFrame:
+    """Per model and cluster: its customers, those who bought again and what they spent.
+
+    ``revenue_lift`` is the cluster's later revenue per customer over that of all customers.
+    """
+    spend = later_purchases.groupBy("customer_id").agg(stable_sum("total_price").alias("spend"))
+    clusters = (
+        assign(rfm.join(spend, "customer_id", "left"), models)
+        .groupBy("model_id", "cluster_id")
+        .agg(
+            F.count("*").alias("n_customers"),
+            F.count("spend").alias("n_buyers"),
+            F.coalesce(stable_sum("spend"), F.lit(0.0)).alias("revenue"),
+        )
+    )
+    model = Window.partitionBy("model_id")
+    average = F.sum("revenue").over(model) / F.sum("n_customers").over(model)
+    lift = F.try_divide(F.expr("revenue / n_customers"), average)
+    return clusters.withColumns({"repeat_rate": F.expr("n_buyers / n_customers"), "revenue_lift": lift})
+
+
+def refit(
+    rfm: DataFrame, models: Sequence[SegmentModel], tolerance: float = 1e-4
+) -> tuple[list[SegmentModel], DataFrame]:
     """Run k-means from each model's own centers and scaling, so that cluster ids keep their meaning.
 
-    A model stops once its centers' squared moves total at most ``tolerance``. One row per center:
-    where it ended, its customers in the last assignment, and the model's number of iterations.
+    A model stops once its centers' squared moves total at most ``tolerance``. Returns the moved models,
+    and one row per center: where it ended, its customers in the last assignment, and the model's iterations.
     """
     runs = [kmeans.LloydRun(np.array(model.centers), tolerance, model.offsets, model.scales) for model in models]
     kmeans.iterate(scaling.log_transform(rfm).select(*FEATURES).toDF(*AXES), runs)
@@ -121,4 +148,5 @@ def refit(rfm: DataFrame, models: Sequence[SegmentModel], tolerance: float = 1e-
     ]
     position = ", ".join(f"{name} double" for name in scaling.SCALED)
     schema = f"model_id bigint, cluster_id int, {position}, n_customers bigint, n_rounds int"
-    return local_frame(rfm.sparkSession, rows, schema)
+    moved = [model._replace(centers=run.centers.tolist()) for model, run in zip(models, runs)]
+    return moved, local_frame(rfm.sparkSession, rows, schema)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -33,13 +34,18 @@ def cluster(algorithm: str, summary: GridSummary, settings: Settings) -> DataFra
     raise ValueError(f"There is no algorithm called {algorithm!r}.")
 
 
-def cluster_all(summary: GridSummary, settings: Settings, out: OutputFolder) -> DataFrame:
+def cluster_all(
+    summary: GridSummary, settings: Settings, out: OutputFolder, fitted: Mapping[str, DataFrame] | None = None
+) -> DataFrame:
     """Fit all four algorithms side by side and store their ``labels``, each as a labeling of its name.
 
-    The labels keep the customers' features, so scoring and profiling them needs no join.
+    The labels keep the customers' features, so scoring and profiling them needs no join. An
+    algorithm whose clustered points are in ``fitted`` is not fitted again.
     """
-    fits = concurrently(out.spark, *(partial(cluster, name, summary, settings) for name in ALGORITHMS))
-    return out.write_table("labels", labelings.stack(dict(zip(ALGORITHMS, fits)), summary.points.columns))
+    fits = dict(fitted or {})
+    missing = [name for name in ALGORITHMS if name not in fits]
+    fits.update(zip(missing, concurrently(out.spark, *(partial(cluster, name, summary, settings) for name in missing))))
+    return out.write_table("labels", labelings.stack(fits, summary.points.columns))
 
 
 def compare(labelled: DataFrame, out: OutputFolder, name_column: str = "algorithm") -> DataFrame:

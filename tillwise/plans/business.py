@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions.columns import month_label, stable_sum
 from tillwise.operators import labelings, pca, revenue, scaling, segments
 from tillwise.operators.distributions import DESCRIPTION, Distributions
 from tillwise.operators.rfm import FEATURES
@@ -16,16 +17,22 @@ from tillwise.sinks.folder import OutputFolder
 FEATURE_BINS = 50
 
 
+def _summary(values: Distributions) -> DataFrame:
+    return values.describe().select(*DESCRIPTION).withColumnRenamed("column_name", "feature")
+
+
+def _histograms(values: Distributions) -> DataFrame:
+    return values.histograms(FEATURE_BINS).withColumnsRenamed({"column_name": "feature", "n_values": "n_customers"})
+
+
 def feature_summary(customers: DataFrame) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of each RFM column, as ``feature``."""
-    description = Distributions.of(customers.select(*FEATURES)).describe()
-    return description.select(*DESCRIPTION).withColumnRenamed("column_name", "feature")
+    return _summary(Distributions.of(customers.select(*FEATURES)))
 
 
 def feature_histograms(customers: DataFrame) -> DataFrame:
     """Histograms of the three RFM columns, as ``(feature, bin_no, bin_start, bin_end, n_customers)``."""
-    histograms = Distributions.of(customers.select(*FEATURES)).histograms(FEATURE_BINS)
-    return histograms.withColumnsRenamed({"column_name": "feature", "n_values": "n_customers"})
+    return _histograms(Distributions.of(customers.select(*FEATURES)))
 
 
 def publish_segments(
@@ -57,27 +64,27 @@ def publish_segments(
     return named
 
 
-def write_revenue_charts(clean_lines: DataFrame, out: OutputFolder) -> None:
-    """Write ``monthly_revenue`` and ``top_countries``."""
-    top_countries = revenue.top_countries(revenue.by_country(clean_lines))
+def write_revenue_charts(totals: DataFrame, out: OutputFolder, top_n: int) -> None:
+    """Write ``monthly_revenue`` and ``top_countries`` from rows ``(month, country, revenue, n_lines)``."""
+    months = totals.groupBy(month_label("month").alias("invoice_month")).agg(
+        stable_sum("revenue").alias("revenue"), F.sum("n_lines").alias("n_lines")
+    )
+    top_countries = revenue.top_countries(revenue.by_country(totals.withColumnRenamed("revenue", "total_price")), top_n)
     concurrently(
         out.spark,
-        lambda: out.write_report("monthly_revenue", revenue.by_month(clean_lines), "invoice_month"),
+        lambda: out.write_report("monthly_revenue", months, "invoice_month"),
         lambda: out.write_report("top_countries", top_countries, "position"),
     )
 
 
 def write_feature_charts(customers: DataFrame, out: OutputFolder) -> None:
     """Write the ``rfm_summary`` and the histograms before and after the log transform."""
-
-    def histograms(name: str, values: DataFrame) -> None:
-        out.write_report(name, feature_histograms(values), "feature", "bin_no")
-
+    values, order = Distributions.of(customers.select(*FEATURES)), ("feature", "bin_no")
     concurrently(
         out.spark,
-        lambda: out.write_report("rfm_summary", feature_summary(customers), "feature"),
-        lambda: histograms("rfm_histograms", customers),
-        lambda: histograms("rfm_log_histograms", scaling.log_transform(customers)),
+        lambda: out.write_report("rfm_summary", _summary(values), "feature"),
+        lambda: out.write_report("rfm_histograms", _histograms(values), *order),
+        lambda: out.write_report("rfm_log_histograms", feature_histograms(scaling.log_transform(customers)), *order),
     )
 
 

@@ -15,7 +15,6 @@ from tillwise.runtime import concurrently, local_frame
 from tillwise.settings import Settings
 from tillwise.sinks.folder import OutputFolder
 
-DENDROGRAM_CUSTOMERS = 500
 DENDROGRAM_GROUPS = 30
 
 
@@ -55,7 +54,7 @@ def run(summary: GridSummary, settings: Settings, out: OutputFolder) -> Diagnost
     """Write the ``sweep`` over cluster counts, the top of a sampled ``dendrogram`` and the ``k_distance_curve``."""
 
     def dendrogram() -> DataFrame:
-        tree = ward.fit_sample(summary.points, DENDROGRAM_CUSTOMERS, settings.seed)
+        tree = ward.fit_sample(summary.points, settings.dendrogram_size, settings.seed)
         top = tree.merge_table().where(f"n_clusters < {DENDROGRAM_GROUPS}")
         out.write_report("dendrogram", top, "step")
         return top

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions.columns import month_start, stable_sum
 from tillwise.operators import cleaning, profiling
 from tillwise.operators.distributions import Distributions
-from tillwise.plans.ingest import RECORD_KEY
+from tillwise.plans.business import write_revenue_charts
+from tillwise.plans.ingest import RECORD_KEY, as_lines
 from tillwise.runtime import checkpoint, concurrently
 from tillwise.sinks.folder import OutputFolder
 from tillwise.sources.tables import LINE_COLUMNS
@@ -15,8 +17,8 @@ from tillwise.sources.tables import LINE_COLUMNS
 HISTOGRAM_BINS = 30
 
 
-def _report_nulls(raw: DataFrame, out: OutputFolder) -> DataFrame:
-    nulls = checkpoint(profiling.null_report(raw))
+def _report_nulls(raw: DataFrame, out: OutputFolder, tallies: DataFrame | None = None) -> DataFrame:
+    nulls = checkpoint(profiling.null_report(raw, tallies))
     out.write_report("null_report", nulls, "position")
     out.write_report("shape", nulls.selectExpr("max(n_rows) AS n_rows", "count(*) AS n_columns"))
     return nulls
@@ -28,10 +30,30 @@ def _report_numbers(numbers: Distributions, out: OutputFolder) -> DataFrame:
     return description
 
 
-def summarise(records: DataFrame, out: OutputFolder) -> None:
-    """Write the short overview: ``shape``, ``null_report`` and ``numeric_summary``."""
+def _report_nulls_and_revenue(records: DataFrame, overview: OutputFolder, charts: OutputFolder, top_n: int) -> None:
+    """One scan, grouped by the month and country of the clean lines, serves both."""
     raw = records.select(*LINE_COLUMNS)
-    concurrently(out.spark, lambda: _report_nulls(raw, out), lambda: _report_numbers(Distributions.of(raw), out))
+    lines = cleaning.with_total(as_lines(records.withColumn("date_text", F.col("invoice_date"))))
+    month = F.when(cleaning.is_clean(), month_start("invoice_date"))
+    tallies = checkpoint(
+        lines.withColumns({"month": month, "invoice_date": F.col("date_text")})
+        .groupBy("month", "country")
+        .agg(stable_sum("total_price").alias("revenue"), F.count("*").alias("n_lines"), profiling.fill_counts(raw))
+    )
+    concurrently(
+        overview.spark,
+        lambda: _report_nulls(raw, overview, tallies),
+        lambda: write_revenue_charts(tallies.where("month IS NOT NULL"), charts, top_n),
+    )
+
+
+def summarise(records: DataFrame, overview: OutputFolder, charts: OutputFolder, top_n: int) -> None:
+    """Write the overview (``shape``, ``null_report``, ``numeric_summary``) and the revenue charts, in two scans."""
+    concurrently(
+        overview.spark,
+        lambda: _report_nulls_and_revenue(records, overview, charts, top_n),
+        lambda: _report_numbers(Distributions.of(records.select(*LINE_COLUMNS)), overview),
+    )
 
 
 def _explore_numbers(raw: DataFrame, out: OutputFolder) -> DataFrame:

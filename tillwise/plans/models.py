@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from tillwise.operators import labelings, saved_models, scaling, segments
@@ -33,8 +35,12 @@ def fit(customers: DataFrame, model_id: int, model_name: str, settings: Settings
     )
 
 
-def store(model: SegmentModel, out: OutputFolder) -> DataFrame:
-    """Write the model as ``saved_scalers`` and ``saved_centers`` tables; return its centers with their scaling."""
-    scalers, centers = saved_models.to_frames(out.spark, [model])
-    stored_scalers = out.write_table("saved_scalers.parquet", scalers)
-    return out.write_table("saved_centers.parquet", centers).join(stored_scalers, "model_id")
+def store(models: Sequence[SegmentModel], out: OutputFolder) -> DataFrame:
+    """Put models into the ``saved_scalers`` and ``saved_centers`` tables, replacing only those of the same ids.
+
+    Returns their centers with their scaling.
+    """
+    scalers, centers = saved_models.to_frames(out.spark, models)
+    out.replace_partitions("saved_centers.parquet", centers.coalesce(1), partition_by="model_id")
+    out.replace_partitions("saved_scalers.parquet", scalers.coalesce(1), partition_by="model_id")
+    return centers.join(scalers, "model_id")

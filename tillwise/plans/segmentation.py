@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators import cleaning, labelings, scaling
+from tillwise.operators import labelings, scaling
 from tillwise.operators.rfm import FEATURES
 from tillwise.operators.summary import GridSummary
 from tillwise.plans import algorithms, business, diagnostics, exploration, features, ingest
@@ -53,8 +53,7 @@ def run(records: DataFrame, out: OutputFolder, settings: Settings = DEFAULTS) ->
     segmented, *_ = concurrently(
         out.spark,
         lambda: _segment(records, out, settings),
-        lambda: exploration.summarise(records, out.subfolder("overview")),
-        lambda: business.write_revenue_charts(cleaning.clean(ingest.as_lines(records)), out.subfolder("charts")),
+        lambda: exploration.summarise(records, out.subfolder("overview"), out.subfolder("charts"), settings.top_n),
     )
     return segmented
 
@@ -65,12 +64,17 @@ def run_on_exports(files: DataFrame, out: OutputFolder, settings: Settings = DEF
 
 
 def resume(read_lines: Callable[[], DataFrame], out: OutputFolder, settings: Settings = DEFAULTS) -> DataFrame:
-    """Segment with ``settings.algorithm`` alone and replace the two business files.
+    """Segment again with other settings, and replace every output in ``out`` that depends on the clusters.
+
+    After a whole run those are the labels of all algorithms, their comparison, their charts and the
+    two business files; otherwise only ``settings.algorithm`` is fitted, for the business files.
 
     The features that an earlier run left in ``out`` are reused. Only if there are none, or their
     write was cut short, is ``read_lines`` called for the invoice lines to build them from.
     """
-    points = scaling.as_points(features.stored_or_built(read_lines, out))
-    assigned = algorithms.cluster(settings.algorithm, GridSummary.of(points), settings)
+    summary = GridSummary.of(scaling.as_points(features.stored_or_built(read_lines, out)))
+    if out.was_begun("labels"):
+        return _fit_and_publish(summary, out, settings)
+    assigned = algorithms.cluster(settings.algorithm, summary, settings)
     labelled = checkpoint(labelings.stack({settings.algorithm: assigned}, ["customer_id", *FEATURES]))
     return business.publish_segments(labelled, out)

@@ -4,21 +4,31 @@ from __future__ import annotations
 
 from dataclasses import asdict, replace
 
+import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tillwise.operators import scaling
+from tillwise.functions.geometry import AXES
+from tillwise.operators import labelings, scaling, silhouette
+from tillwise.operators.clustering import dbscan, ward
 from tillwise.operators.summary import GridSummary
 from tillwise.plans import algorithms, business, diagnostics, features
-from tillwise.settings import DEFAULTS, Settings
+from tillwise.runtime import checkpoint, concurrently
+from tillwise.settings import DBSCAN, DEFAULTS, WARD, Settings
 from tillwise.sinks.folder import OutputFolder
 
 # Scores ignore noise, so an algorithm could win by discarding its hard cases.
 MAX_NOISE_PCT = 20.0
-# The knee falls as customers are added. A radius of a few days would make each day's customers a cluster.
-MIN_EPS = 0.1
-# The last percent of the k-distance curve is lone outliers, which would drag the knee to its end.
-_CURVE_SHARE = 0.99
+N_RADII = 6
+
+REASONS = {
+    "kmeans_k": "highest mean silhouette in diagnostics/sweep",
+    "mixture_k": "lowest BIC in diagnostics/sweep",
+    "ward_k": "widest gap between the merges of all customers in diagnostics/ward_merges",
+    "eps": "highest silhouette, with noise counted as 0, in diagnostics/radii",
+    "algorithm": "best sum of ranks in algorithm_comparison",
+}
+NO_EVIDENCE = "as given, because no candidate could be scored"
 
 
 def best_k(sweep: DataFrame, merit: str) -> int | None:
@@ -33,12 +43,26 @@ def widest_gap(dendrogram: DataFrame, ks: range) -> int | None:
     return max((k for k in ks if k in heights), key=lambda k: heights[k - 1] - heights[k], default=None)
 
 
-def knee(curve: DataFrame) -> float | None:
-    """The distance at which a k-distance curve lies farthest below the line between its ends."""
-    body = curve.where(f"k_distance > 0 AND position <= {_CURVE_SHARE * curve.count()}")
-    slope = body.selectExpr("try_divide(max(k_distance) - min(k_distance), max(position) - min(position))").first()[0]
-    sag = F.col("position") * (slope or 0.0) - F.col("k_distance")
-    return body.agg(F.max_by("k_distance", F.struct(sag, "position"))).first()[0]
+def candidate_radii(curve: DataFrame) -> list[float]:
+    """Radii in equal ratios along a k-distance curve, from where few enough customers are noise to its end."""
+    tail = curve.where(f"k_distance > 0 AND position >= {(1 - MAX_NOISE_PCT / 100) * curve.count()}")
+    low, high = tail.agg(F.min("k_distance"), F.max("k_distance")).first()
+    return sorted({float(f"{eps:.3g}") for eps in np.geomspace(low, high, N_RADII, endpoint=False)}) if low else []
+
+
+def score_radii(clustered: DataFrame) -> DataFrame:
+    """Per radius of a ``dbscan.fit``: its clusters, its noise, and its silhouette (null below two clusters)."""
+    labelled = clustered.selectExpr("string(eps) AS labeling", "cluster_id AS label", *AXES)
+    summary = GridSummary.of(labelled, labelings.CLUSTER_KEYS)
+    sizes = summary.cells.groupBy(*labelings.CLUSTER_KEYS).agg(F.sum("weight").alias("n_customers"))
+    scored = labelings.coverage(sizes).join(silhouette.by_labeling(summary), "labeling", "left")
+    return checkpoint(scored.selectExpr("double(labeling) AS eps", "n_clusters", "noise_pct", "silhouette"))
+
+
+def best_radius(scored: DataFrame) -> float | None:
+    """The radius whose silhouette, with noise counted as 0, is highest; the smallest such, on ties."""
+    entrants = scored.where(F.col("noise_pct") <= MAX_NOISE_PCT).withColumnRenamed("eps", "k")
+    return best_k(entrants, "silhouette * (1 - noise_pct / 100)")
 
 
 def winner(comparison: DataFrame) -> str | None:
@@ -57,30 +81,45 @@ def winner(comparison: DataFrame) -> str | None:
     return best and best.algorithm
 
 
-def choose(found: diagnostics.Diagnostics, settings: Settings) -> Settings:
-    """Read the diagnostics. A setting stays as it is where they have nothing to say."""
-    radius = knee(found.k_distance_curve)
-    choices = {
+def choose(summary: GridSummary, settings: Settings, out: OutputFolder) -> tuple[dict, dict[str, DataFrame]]:
+    """Write the diagnostics and read them.
+
+    Returns the settings on which they have something to say, and the Ward and DBSCAN clusters that
+    were fitted on the way.
+    """
+    found, tree = concurrently(
+        out.spark, lambda: diagnostics.run(summary, settings, out), lambda: ward.fit(summary.points, settings.max_k + 1)
+    )
+    radii = [*candidate_radii(found.k_distance_curve), settings.eps]
+    by_radius = dbscan.fit(summary.points, radii, settings.min_points)
+    scored = score_radii(by_radius)
+    out.write_report("radii", scored, "eps")
+    out.write_report("ward_merges", tree.merge_table(), "step")
+    readings = {
         "kmeans_k": best_k(found.sweep, "silhouette"),
         "mixture_k": best_k(found.sweep, "-bic"),
-        "ward_k": widest_gap(found.dendrogram, settings.sweep),
-        "eps": radius and max(round(radius, 3), MIN_EPS),
+        "ward_k": widest_gap(tree.merge_table(), settings.sweep),
+        "eps": best_radius(scored),
     }
-    return replace(settings, **{name: value for name, value in choices.items() if value is not None})
+    choices = {name: value for name, value in readings.items() if value is not None}
+    tuned = replace(settings, **choices)
+    return choices, {WARD: tree.cut(tuned.ward_k), DBSCAN: by_radius.where(F.col("eps") == tuned.eps)}
 
 
 def run(lines: DataFrame, out: OutputFolder, settings: Settings = DEFAULTS) -> DataFrame:
     """Diagnose, choose, fit all four algorithms and name the winner's clusters.
 
-    Returns every customer's RFM, cluster and segment with the winning ``algorithm``. The choices
-    are written to ``chosen_settings``, next to the diagnostics and the comparison behind them.
+    Returns every customer's RFM, cluster and segment with the winning ``algorithm``. The choices and
+    their reasons are written to ``chosen_settings``, next to the diagnostics and the comparison.
     """
     summary = GridSummary.of(scaling.as_points(features.build(lines, out)))
-    settings = choose(diagnostics.run(summary, settings, out.subfolder("diagnostics")), settings)
-    labels = algorithms.cluster_all(summary, settings, out)
-    algorithm = winner(algorithms.compare(labels, out)) or settings.algorithm
-
-    chosen = asdict(replace(settings, algorithm=algorithm))
-    out.write_report("chosen_settings", out.spark.range(1).select(*(F.lit(v).alias(k) for k, v in chosen.items())))
-    segmented = business.publish_segments(labels.where(F.col("labeling") == algorithm), out)
-    return segmented.withColumn("algorithm", F.lit(algorithm))
+    choices, fitted = choose(summary, settings, out.subfolder("diagnostics"))
+    labels = algorithms.cluster_all(summary, replace(settings, **choices), out, fitted)
+    if best := winner(algorithms.compare(labels, out)):
+        choices["algorithm"] = best
+
+    tuned = replace(settings, exact_ward=True, **choices)
+    report = asdict(tuned) | {f"{name}_reason": REASONS[name] if name in choices else NO_EVIDENCE for name in REASONS}
+    out.write_report("chosen_settings", out.spark.range(1).select(*(F.lit(v).alias(k) for k, v in report.items())))
+    segmented = business.publish_segments(labels.where(F.col("labeling") == tuned.algorithm), out)
+    return segmented.withColumn("algorithm", F.lit(tuned.algorithm))

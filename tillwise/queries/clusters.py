@@ -19,22 +19,26 @@ def _summary(spark: SparkSession, data_dir: str) -> GridSummary:
     return GridSummary.of(points(spark, data_dir))
 
 
-def kmeans_clusters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Every customer's cluster among three, best of ten starts; reports the mean silhouette."""
-    assigned = algorithms.cluster(KMEANS, _summary(spark, data_dir), DEFAULTS)
+def kmeans_clusters(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Every customer's k-means cluster, best of ten starts; reports the mean silhouette."""
+    assigned = algorithms.cluster(KMEANS, _summary(spark, data_dir), settings)
     OutputFolder.at(spark, output).write_report("fit_report", algorithms.fit_report(assigned))
     return assigned.select("customer_id", "cluster_id", "distance")
 
 
-def kmeans_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Squared error, silhouette and centers of k-means for every cluster count from 2 to 8."""
-    return diagnostics.kmeans_sweep(_summary(spark, data_dir), DEFAULTS)
+def kmeans_sweep(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Squared error, silhouette and centers of k-means for every cluster count of the sweep."""
+    return diagnostics.kmeans_sweep(_summary(spark, data_dir), settings)
 
 
-def kmeans_segment_profile(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The profile of three named k-means segments; stores it and every customer's cluster."""
+def kmeans_segment_profile(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The profile of the named k-means segments; stores it and every customer's cluster."""
     out = OutputFolder.at(spark, output)
-    assigned = algorithms.cluster(KMEANS, _summary(spark, data_dir), DEFAULTS)
+    assigned = algorithms.cluster(KMEANS, _summary(spark, data_dir), settings)
     labelled = out.write_table("labels", labelings.stack({KMEANS: assigned}, ["customer_id", *rfm.FEATURES]))
     profile = checkpoint(segments.profile(labelled)).selectExpr(
         "segment", "label AS cluster_id", *rfm.FEATURES, "customer_count"
@@ -48,53 +52,59 @@ def kmeans_save_model(
 ) -> DataFrame:
     """Fit k-means and store its scaling and named centers in the form that scoring and refitting read."""
     model = models.fit(customers(spark, data_dir), model_id, f"kmeans_{settings.kmeans_k}", settings)
-    return models.store(model, OutputFolder.at(spark, output))
+    return models.store([model], OutputFolder.at(spark, output))
 
 
-def kmeans_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Segment every market on its own, with its own snapshot date, scaling and three clusters."""
+def kmeans_per_country(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Segment every market on its own, with its own snapshot date, scaling and k-means clusters."""
     markets = scaling.scale_within(rfm.build_within(purchases(spark, data_dir), "country"), "country")
-    clustered = kmeans.cluster_within(scaling.as_points(markets), "country", DEFAULTS.kmeans_k)
+    clustered = kmeans.cluster_within(scaling.as_points(markets), "country", settings.kmeans_k, seed=settings.seed)
     return clustered.select("country", "customer_id", *rfm.FEATURES, "cluster_id")
 
 
-def gmm_clusters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Every customer's memberships in three Gaussian components; reports their confidence and silhouette."""
-    assigned = checkpoint(algorithms.cluster(MIXTURE, _summary(spark, data_dir), DEFAULTS).drop(*rfm.FEATURES))
+def gmm_clusters(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Every customer's memberships in the Gaussian components; reports their confidence and silhouette."""
+    assigned = checkpoint(algorithms.cluster(MIXTURE, _summary(spark, data_dir), settings).drop(*rfm.FEATURES))
     confidence = assigned.agg(F.avg("max_probability")).scalar()
     report = algorithms.fit_report(assigned).withColumn("mean_max_probability", confidence)
     OutputFolder.at(spark, output).write_report("fit_report", report)
     return assigned.select("customer_id", "cluster_id", "max_probability", "probabilities")
 
 
-def gmm_components(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Fit and store a three-component mixture: weights, means, covariances and how surely it assigns."""
-    summary, k = _summary(spark, data_dir), DEFAULTS.mixture_k
-    components = mixture.describe(mixture.fit(summary, [k])[k], summary.points)
+def gmm_components(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Fit and store a Gaussian mixture: weights, means, covariances and how surely it assigns."""
+    summary, k = _summary(spark, data_dir), settings.mixture_k
+    components = mixture.describe(mixture.fit(summary, [k], seed=settings.seed)[k], summary.points)
     return OutputFolder.at(spark, output).write_table("mixture", components)
 
 
-def gmm_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Likelihood, BIC, AIC and parameters of a mixture for every component count from 2 to 8."""
-    return diagnostics.mixture_sweep(_summary(spark, data_dir), DEFAULTS).drop("n_customers")
+def gmm_sweep(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Likelihood, BIC, AIC and parameters of a mixture for every component count of the sweep."""
+    return diagnostics.mixture_sweep(_summary(spark, data_dir), settings).drop("n_customers")
 
 
-def ward_clusters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Every customer's cluster among three by exact Ward clustering; reports the mean silhouette."""
-    tree = ward.fit(points(spark, data_dir).drop(*rfm.FEATURES), DEFAULTS.ward_k)
-    assigned = checkpoint(tree.cut(DEFAULTS.ward_k))
+def ward_clusters(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Every customer's cluster by exact Ward clustering; reports the mean silhouette."""
+    tree = ward.fit(points(spark, data_dir).drop(*rfm.FEATURES), settings.ward_k)
+    assigned = checkpoint(tree.cut(settings.ward_k))
     OutputFolder.at(spark, output).write_report("fit_report", algorithms.fit_report(assigned))
     return assigned.select("customer_id", "cluster_id")
 
 
-def ward_clusters_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nested Ward-style clusters at every count from 2 to 8, for any number of customers."""
-    return nested.fit(_summary(spark, data_dir), DEFAULTS.max_k).cuts(DEFAULTS.sweep)
+def ward_clusters_approx(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Nested Ward-style clusters at every count of the sweep, for any number of customers."""
+    return nested.fit(_summary(spark, data_dir), settings.max_k, settings.seed).cuts(settings.sweep)
 
 
-def dendrogram_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every Ward merge of a repeatable random sample of 500 customers, for drawing a dendrogram."""
-    tree = ward.fit_sample(points(spark, data_dir), diagnostics.DENDROGRAM_CUSTOMERS, DEFAULTS.seed)
+def dendrogram_sample(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Every Ward merge of a repeatable random sample of customers, for drawing a dendrogram."""
+    tree = ward.fit_sample(points(spark, data_dir), settings.dendrogram_size, settings.seed)
     return tree.merge_table().selectExpr(
         "step", "left_id", "right_id", "left_size + right_size AS n_customers", "height"
     )
@@ -105,7 +115,9 @@ def dendrogram_top_merges(spark: SparkSession, data_dir: str) -> DataFrame:
     return ward.fit(points(spark, data_dir), diagnostics.DENDROGRAM_GROUPS).merge_table().drop("step")
 
 
-def all_algorithm_labels(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def all_algorithm_labels(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Fit all four algorithms, store the labels, and return each customer's four side by side."""
-    labels = algorithms.cluster_all(_summary(spark, data_dir), DEFAULTS, OutputFolder.at(spark, output))
+    labels = algorithms.cluster_all(_summary(spark, data_dir), settings, OutputFolder.at(spark, output))
     return labelings.side_by_side(labels, ALGORITHMS).toDF("customer_id", "kmeans", "ward", "dbscan", "gmm")

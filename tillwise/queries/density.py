@@ -13,7 +13,7 @@ from tillwise.operators.rfm import FEATURES
 from tillwise.plans import algorithms
 from tillwise.queries.common import POINTS_CTE, distance_sql, points
 from tillwise.runtime import checkpoint
-from tillwise.settings import DEFAULTS
+from tillwise.settings import DEFAULTS, Settings
 
 SWEEP_RADII = (0.1, 0.2, 0.3, 0.4, 0.5)
 
@@ -23,21 +23,21 @@ crowding AS (SELECT customer_id, count(*) AS n_neighbours FROM pairs GROUP BY cu
 cores AS (SELECT customer_id FROM crowding WHERE n_neighbours >= 10)"""
 
 
-def _clustered(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dbscan.fit(points(spark, data_dir), [DEFAULTS.eps], DEFAULTS.min_points)
+def _clustered(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    return dbscan.fit(points(spark, data_dir), [settings.eps], settings.min_points)
 
 
-def neighbour_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many customers lie within 0.3 of each customer, themself included."""
-    return counts.neighbour_counts(points(spark, data_dir), DEFAULTS.eps)
+def neighbour_counts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """How many customers lie within the radius of each customer, themself included."""
+    return counts.neighbour_counts(points(spark, data_dir), settings.eps)
 
 
 NEIGHBOUR_COUNTS_SQL = f"WITH {_NEIGHBOURS_CTE} SELECT * FROM crowding"
 
 
-def dbscan_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def dbscan_clusters(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every customer's density cluster, or -1 for noise, and whether they are a core."""
-    return _clustered(spark, data_dir).select("customer_id", "cluster_id", "is_core")
+    return _clustered(spark, data_dir, settings).select("customer_id", "cluster_id", "is_core")
 
 
 DBSCAN_CLUSTERS_SQL = f"""
@@ -51,14 +51,14 @@ SELECT customer_id, coalesce(min(cluster_id), -1)::INT AS cluster_id, count(*) >
 FROM pairs LEFT JOIN numbered USING (other) GROUP BY customer_id"""
 
 
-def dbscan_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def dbscan_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """One row on the density clustering: clusters, noise share, and the silhouette without noise."""
-    return algorithms.fit_report(_clustered(spark, data_dir))
+    return algorithms.fit_report(_clustered(spark, data_dir, settings))
 
 
-def dbscan_outlier_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def dbscan_outlier_accounts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The accounts that fit no dense group, largest spenders first, for individual handling."""
-    noise = _clustered(spark, data_dir).where(f"cluster_id = {NOISE}")
+    noise = _clustered(spark, data_dir, settings).where(f"cluster_id = {NOISE}")
     outliers = checkpoint(noise.select("customer_id", *FEATURES, "n_neighbours"))
     ranked = with_position(outliers, [F.desc("monetary"), "customer_id"])
     return ranked.select("customer_id", "position", *FEATURES, "n_neighbours")
@@ -72,19 +72,19 @@ FROM customers JOIN crowding USING (customer_id)
 WHERE customer_id NOT IN (SELECT customer_id FROM pairs WHERE other IN (FROM cores))"""
 
 
-def dbscan_eps_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clusters, cores, borders and noise at five radii, for tuning DBSCAN."""
-    return dbscan.sweep(points(spark, data_dir), SWEEP_RADII, DEFAULTS.min_points)
+def dbscan_eps_sweep(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Clusters, cores, borders and noise at five usual radii and the chosen one, for tuning DBSCAN."""
+    return dbscan.sweep(points(spark, data_dir), sorted({*SWEEP_RADII, settings.eps}), settings.min_points)
 
 
-def nearest_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer, followed by the nine others who are most like them."""
-    return nearest.nearest_neighbours(points(spark, data_dir), DEFAULTS.min_points)
+def nearest_customers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each customer, followed by the others who are most like them."""
+    return nearest.nearest_neighbours(points(spark, data_dir), settings.min_points)
 
 
-def k_distance_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every customer's distance to their tenth nearest point, sorted; its elbow suggests the radius."""
-    return nearest.k_distance_curve(nearest.k_distances(points(spark, data_dir), DEFAULTS.min_points))
+def k_distance_curve(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Every customer's distance to their ``min_points``-th nearest point, sorted; its elbow suggests the radius."""
+    return nearest.k_distance_curve(nearest.k_distances(points(spark, data_dir), settings.min_points))
 
 
 K_DISTANCE_CURVE_SQL = f"""
@@ -93,6 +93,6 @@ WITH {POINTS_CTE}, tenth AS (
 SELECT row_number() OVER (ORDER BY k_distance) AS position, k_distance FROM tenth WHERE k_distance IS NOT NULL"""
 
 
-def k_distance_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def k_distance_quantiles_approx(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The k-distance curve in 99 points, small enough to plot for any number of customers."""
-    return nearest.k_distance_percentiles(nearest.k_distances(points(spark, data_dir), DEFAULTS.min_points))
+    return nearest.k_distance_percentiles(points(spark, data_dir), settings.min_points, seed=settings.seed)

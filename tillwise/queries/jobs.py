@@ -83,6 +83,8 @@ def segmentation_resume(spark: SparkSession, data_dir: str, output: str | None =
     return segmentation.resume(read_lines, out, replace(DEFAULTS, kmeans_k=k))
 
 
-def auto_tuned_segmentation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def auto_tuned_segmentation(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Choose cluster counts, radius and algorithm from the diagnostics and scores, then segment everyone."""
-    return tuning.run(read_table(spark, data_dir, "invoice_lines"), OutputFolder.at(spark, output))
+    return tuning.run(read_table(spark, data_dir, "invoice_lines"), OutputFolder.at(spark, output), settings)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwise.operators import cleaning, revenue
 from tillwise.plans import refresh
 from tillwise.queries.common import ALL_PURCHASES_CTE, PURCHASES_CTE, purchases, stored_labels
+from tillwise.settings import DEFAULTS, Settings
 from tillwise.sinks.folder import OutputFolder
 from tillwise.sources.tables import read_table
 
@@ -61,9 +62,9 @@ WITH {PURCHASES_CTE}
 SELECT country, fsum(total_price) AS revenue FROM purchases WHERE country IS NOT NULL GROUP BY country"""
 
 
-def top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten countries with the most revenue, ranked and labelled for a chart."""
-    return revenue.top_countries(revenue.by_country(purchases(spark, data_dir)))
+def top_countries(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The countries with the most revenue, ranked and labelled for a chart."""
+    return revenue.top_countries(revenue.by_country(purchases(spark, data_dir)), settings.top_n)
 
 
 TOP_COUNTRIES_SQL = f"""
@@ -86,9 +87,9 @@ WITH {PURCHASES_CTE}, totals AS (
 SELECT *, revenue / sum(revenue) OVER (PARTITION BY labeling, invoice_month) AS revenue_share FROM totals"""
 
 
-def segment_top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten countries with the most revenue within each cluster of every stored labeling."""
-    return revenue.top_countries_by_segment(purchases(spark, data_dir), stored_labels(spark, data_dir))
+def segment_top_countries(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The countries with the most revenue within each cluster of every stored labeling."""
+    return revenue.top_countries_by_segment(purchases(spark, data_dir), stored_labels(spark, data_dir), settings.top_n)
 
 
 SEGMENT_TOP_COUNTRIES_SQL = f"""

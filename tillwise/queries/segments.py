@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators import cleaning, labelings, rfm, saved_models, scaling, segments
-from tillwise.plans import business
+from tillwise.plans import business, models
 from tillwise.queries.common import (
     ALL_PURCHASES_CTE,
     CUSTOMERS_CTE,
@@ -154,7 +154,29 @@ SELECT model_id, earlier.cluster_id AS from_cluster, later.cluster_id AS to_clus
 FROM later LEFT JOIN earlier USING (model_id, customer_id) GROUP BY ALL"""
 
 
+def segment_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each stored segment's customers bought again after the history, and how much they spent."""
+    totals = checkpoint(rfm.customer_totals(purchases(spark, data_dir)))
+    sent = read_table(spark, data_dir, "invoice_feed").where(f"invoice_date > {rfm.latest_purchase(totals)}")
+    later = cleaning.clean_deliveries(sent, "customer_id", "total_price")
+    return saved_models.backtest(rfm.with_recency(totals), later, stored_models(spark, data_dir))
+
+
+SEGMENT_BACKTEST_SQL = f"""
+WITH {ALL_PURCHASES_CTE}, later AS (
+    SELECT customer_id, fsum(total_price) AS spend FROM sent
+    WHERE invoice_date > (SELECT max(invoice_date) FROM purchases) GROUP BY customer_id),
+totals AS (
+    SELECT model_id, cluster_id, count(*) AS n_customers, count(spend) AS n_buyers, coalesce(fsum(spend), 0) AS revenue
+    FROM ({nearest_center_sql("purchases")}) LEFT JOIN later USING (customer_id) GROUP BY ALL)
+SELECT *, n_buyers / n_customers AS repeat_rate,
+       revenue / n_customers / nullif(sum(revenue) OVER model / sum(n_customers) OVER model, 0) AS revenue_lift
+FROM totals WINDOW model AS (PARTITION BY model_id)"""
+
+
 def kmeans_warm_start(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Refit every stored model from its own centers, so cluster ids keep their meaning, and store the result."""
-    centers = saved_models.refit(customers(spark, data_dir), stored_models(spark, data_dir))
-    return OutputFolder.at(spark, output).write_table("refitted_centers", centers)
+    out = OutputFolder.at(spark, output)
+    refitted, centers = saved_models.refit(customers(spark, data_dir), stored_models(spark, data_dir))
+    models.store(refitted, out)
+    return out.write_table("refitted_centers", centers)

@@ -18,6 +18,8 @@ class Settings:
         algorithm: Whose clusters become the named segments.
         exact_ward: False trades the exact Ward tree for one that needs no shuffle of the customers.
         seed: Fixes the random starts and the dendrogram's sample.
+        dendrogram_size: Customers in the drawn dendrogram.
+        top_n: Countries in a ranking by revenue.
     """
 
     kmeans_k: int = 3
@@ -30,11 +32,13 @@ class Settings:
     algorithm: str = KMEANS
     exact_ward: bool = True
     seed: int = 42
+    dendrogram_size: int = 500
+    top_n: int = 10
 
     def __post_init__(self) -> None:
         if self.algorithm not in ALGORITHMS:
             raise ValueError(f"algorithm must be one of {', '.join(ALGORITHMS)}, not {self.algorithm!r}")
-        for name in ("kmeans_k", "ward_k", "mixture_k", "eps", "min_points"):
+        for name in ("kmeans_k", "ward_k", "mixture_k", "eps", "min_points", "dendrogram_size", "top_n"):
             if not getattr(self, name) > 0:
                 raise ValueError(f"{name} must be positive")
         if not 2 <= self.min_k <= self.max_k:

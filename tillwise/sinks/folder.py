@@ -76,6 +76,11 @@ class OutputFolder:
         struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         return self.spark.read.schema(struct).parquet(self.path(name)).select(*struct.names)
 
+    def was_begun(self, name: str) -> bool:
+        """Whether a job has ever started to write such an output here."""
+        files, claim = self._locate(self.path(f"{_OWN_NAMES}/{name}"))
+        return files.exists(claim)
+
     def is_complete(self, name: str) -> bool:
         """Whether there is such an output and its write ran to its end."""
         files, mark = self._locate(self.path(f"{name}/{_COMMIT_MARK}"))
