@@ -17,7 +17,7 @@ from tillwise.sources.tables import read_table
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the well-labelled ones rejects, null and blank texts among them."""
-    return quality_classifier.keep_fluent(docs, queries.trusted_documents(spark, sf_dir))
+    return quality_classifier.keep_fluent(docs, quality_classifier.trusted_ids(read_table(spark, sf_dir, "labels")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
