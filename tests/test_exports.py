@@ -236,7 +236,12 @@ def test_the_columns_of_a_large_file_are_found_by_name(spark, tmp_path, block_by
 
 @pytest.mark.parametrize(
     ("text", "pattern"),
-    [("2024-03-10 02:30:00", None), ("2024-03-10T2:30", None), ("3/10/2024 2:30", None), ("10.3.24 2:30", "d.M.yy H:mm")],
+    [
+        ("2024-03-10 02:30:00", None),
+        ("2024-03-10T2:30", None),
+        ("3/10/2024 2:30", None),
+        ("10.3.24 2:30", "d.M.yy H:mm"),
+    ],
 )
 def test_the_dates_of_a_large_file_may_have_another_format(spark, tmp_path, text, pattern):
     (tmp_path / "till.csv").write_bytes(export(*(RECORD.replace("6/1/2024 9:05", date) for date in (text, "soon"))))
@@ -253,7 +258,8 @@ def test_a_large_file_without_a_readable_date_fails_the_job(spark, tmp_path):
 
 def test_exports_of_different_layouts_become_one_table(spark, tmp_path):
     texts = [
-        "Note,InvoiceDate,Country,Quantity,Country\nx,NA,€, 2 ,y\nx,13/2/2024\nx,1/2/2024T0:05:09\nx,2024-01-02 3:04\n",
+        "Note,InvoiceDate,Country,Quantity,Country\n"
+        "x,NA,€, 2 ,y\nx,13/2/2024\nx,1/2/2024T0:05:09\nx,2024-01-02 3:04\n",
         "InvoiceDate\n1/2/2024\n13/2/2024\n2024-1-2\n2024-01-02 1:00:60\n",
         "InvoiceDate\n31/2/2024\n13/2/2024\n",
         "Other\n",

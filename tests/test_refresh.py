@@ -102,11 +102,12 @@ def test_overlapping_revenue_deliveries_equal_one_even_after_a_stop(spark, table
     with monkeypatch.context() as patch, pytest.raises(TypeError):
         patch.setattr(OutputFolder, "replace_partitions", None)
         refresh.refresh_revenue(feed.where("day(sent_at) <= 20"), out)
-    assert_matches_sql(refresh.refresh_revenue(feed.where("day(sent_at) > 10"), out), sales.MONTHLY_REVENUE_REFRESH_SQL, tables)
+    rebuilt = sales.MONTHLY_REVENUE_REFRESH_SQL
+    assert_matches_sql(refresh.refresh_revenue(feed.where("day(sent_at) > 10"), out), rebuilt, tables)
 
     files = sorted(tmp_path.rglob("*.parquet"))
     refresh.store_revenue(history.where("raise_error('the history was read again') IS NULL"), out)
-    assert_matches_sql(sales.monthly_revenue_refresh(spark, tables, tmp_path), sales.MONTHLY_REVENUE_REFRESH_SQL, tables)
+    assert_matches_sql(sales.monthly_revenue_refresh(spark, tables, tmp_path), rebuilt, tables)
     assert sorted(tmp_path.rglob("*.parquet")) == files
 
 

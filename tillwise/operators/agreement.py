@@ -10,7 +10,11 @@ from tillwise.runtime import checkpoint
 
 _PAIR = ["labeling_a", "labeling_b"]
 _VIEWS = ("a", "b", "both")
-_TERMS = {"clusters": "1", "pairs": "CAST(n AS DECIMAL(18)) * (n - 1)", "entropy": "n / n_compared * ln(n_compared / n)"}
+_TERMS = {
+    "clusters": "1",
+    "pairs": "CAST(n AS DECIMAL(18)) * (n - 1)",
+    "entropy": "n / n_compared * ln(n_compared / n)",
+}
 
 
 def contingency(labels: DataFrame) -> DataFrame:

@@ -175,7 +175,7 @@ class LloydRun:
 
 
 def iterate(points: DataFrame, runs: Sequence[LloydRun]) -> None:
-    """Advance the runs by Lloyd's algorithm on all points, one shared scan per iteration, at most ``MAX_ITERATIONS``."""
+    """Advance the runs by Lloyd's algorithm on all points, in at most ``MAX_ITERATIONS`` scans that they share."""
     while runs:
         for run, total in zip(runs, sum_over(points, [run.statistics for run in runs])):
             run.advance(total)

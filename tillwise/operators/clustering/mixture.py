@@ -204,7 +204,7 @@ def fit(
             break
     best = {k: max((at for at in fits if starts[at].k == k), key=lambda at: _merit(fits[at])) for k in ks}
     if unfinished := [k for k in ks if best[k] in improving]:
-        raise ConvergenceError(f"The mixtures with {unfinished} components did not converge in {_MAX_ITERATIONS} steps.")
+        raise ConvergenceError(f"Mixtures of {unfinished} components did not converge in {_MAX_ITERATIONS} steps.")
     return {k: fits[at] for k, at in best.items()}
 
 

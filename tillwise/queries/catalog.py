@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -12,11 +13,11 @@ from tillwise.queries import clusters, density, exports, features, jobs, profile
 MODULES = (jobs, exports, sales, profiles, features, clusters, density, scores, segments, streams)
 
 
-def all_queries() -> dict[str, Callable[..., DataFrame]]:
+def all_queries(modules: Iterable[ModuleType] = MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the query modules that starts from a session and a folder of tables."""
     return {
         name: function
-        for module in MODULES
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")
