@@ -66,7 +66,7 @@ def test_odd_rows_have_defined_results(spark):
     useless = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     rows = [(at, vector, 1) for at, vector in enumerate(useless)] + [(12, [1.0, 2.0], None), (13, [1.0, 2.0], None)]
     rows += [(20, [1.0, 2.0], 1), (20, [1.0, 2.0], 1), (None, [1e38, 2e38], 1), (14, [1.0, 2.0, 0.0], 1)]
-    frame = local_frame(spark, rows, SCHEMA).withColumns({name: F.lit("extra") for name in ("id", "x", "digest", "kept")})
+    frame = local_frame(spark, rows, SCHEMA).withColumns(dict.fromkeys(("id", "x", "digest", "kept"), F.lit("extra")))
     expected = [(at, 0, at, True) for at in range(15)] + [(20, 2, 20, True), (20, 2, 20, True), (None, 2, 20, False)]
     assert_same_rows(embedding_duplicates.find(frame), expected)
 

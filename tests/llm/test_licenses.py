@@ -36,7 +36,8 @@ def tokens_of(text):
 
 def base_row(doc):
     tokens = tokens_of(doc.text)
-    found = [(at, label) for at in range(len(tokens)) for p, label in PHRASES.items() if tuple(tokens[at : at + len(p)]) == p]
+    windows = ((at, tuple(tokens[at : at + n])) for n in (2, 3) for at in range(len(tokens) - n + 1))
+    found = [(at, PHRASES[window]) for at, window in windows if window in PHRASES]
     starts, labels = [at for at, _ in found], ",".join(sorted({label for _, label in found}))
     return doc.doc_id, len(tokens), len(found), min(starts, default=None), max(starts, default=None), labels
 
@@ -51,15 +52,21 @@ def ungated_detections(text, rules):
     return sorted(
         (min(own), max(own), label)
         for own, priority, label in hits
-        if label and not any(other > own or (other & own and rank < priority and not own > other) for other, rank, _ in hits)
+        if label
+        and not any(other > own or (other & own and rank < priority and not own > other) for other, rank, _ in hits)
     )
 
 
+def spans_of(row):
+    return [(hit.first_word, hit.last_word, hit.label) for hit in row.detections]
+
+
 def check_query(rows, docs):
     assert_same_rows([row[:6] for row in rows], map(base_row, docs))
     for row in rows:
         labels = row.labels.split(",")
-        assert labels == sorted(set(labels)) and set(row.base_labels.split(",")) <= {"", *labels} and 0 <= row.score <= 1
+        assert labels == sorted(set(labels)) and set(row.base_labels.split(",")) <= {"", *labels}
+        assert 0 <= row.score <= 1
 
 
 def test_the_sample_has_its_base_phrases(spark, tables):
@@ -79,7 +86,7 @@ def test_notices_get_their_most_specific_labels(spark):
     result = licenses.scan(docs_frame(spark, [Doc(0, text) for text in [*NOTICES, " ".join(NOTICES)]]))
     assert_extras_survive(result, replaced=["n_words", "score"])
     for row in result.collect():
-        assert [(hit.first_word, hit.last_word, hit.label) for hit in row.detections] == ungated_detections(row.text, RULES)
+        assert spans_of(row) == ungated_detections(row.text, RULES)
         assert row.text not in NOTICES or [hit.label for hit in row.detections] == NOTICES[row.text]
 
 
@@ -88,7 +95,7 @@ def test_overlaps_go_by_containment_and_then_by_priority(spark):
     rules = [Rule(f"rule{at}", (pattern[0],), pattern, 1.0) for at, pattern in enumerate(patterns)]
     texts = ["a b c", "a b", "c a a a a a a a a b c a b", "a a a b c c a a " * 40]
     for row in licenses.scan(docs_frame(spark, [Doc(0, text) for text in texts]), rules).collect():
-        assert [(hit.first_word, hit.last_word, hit.label) for hit in row.detections] == ungated_detections(row.text, rules)
+        assert spans_of(row) == ungated_detections(row.text, rules)
 
 
 @pytest.mark.parametrize("start", range(0, len(RULES), 50))

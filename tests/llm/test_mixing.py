@@ -24,7 +24,7 @@ def reshared(sizes, weights, volume=1.5):
 
 
 def check_usage(rows, docs):
-    assert Counter((row.doc_id, row.size) for row in rows) == Counter((doc.doc_id, len(split(doc.text))) for doc in docs)
+    assert_same_rows([row[:2] for row in rows], [(doc.doc_id, len(split(doc.text))) for doc in docs])
     sources = sorted({doc.source for doc in docs}, key=lambda name: (name is None, name))
     sizes = [sum(len(split(doc.text)) for doc in docs if doc.source == source) for source in sources]
     for source, size, target in zip(sources, sizes, reshared(sizes, [(5, 2, 1)[at % 3] for at in range(len(sizes))])):

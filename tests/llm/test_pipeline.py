@@ -22,7 +22,8 @@ def folder(spark, tmp_path):
 
 def test_every_stage_takes_effect(spark, folder):
     clean = [Doc(at, prose(150, at), source="abc"[at % 3]) for at in range(150)]
-    planted = [Doc(200, prose(150, 200).upper()), Doc(201, prose(150, 7) + " ta"), Doc(202, f"{prose(150, 202)} {ADDRESS}")]
+    planted = [Doc(200, prose(150, 200).upper()), Doc(201, prose(150, 7) + " ta")]
+    planted.append(Doc(202, f"{prose(150, 202)} {ADDRESS}"))
     docs, outputs = docs_frame(spark, clean + planted + odd_docs()).withColumn("n_chars", F.lit(0).cast("bigint")), []
     columns = docs.dtypes
     for _, function in corpus_pipeline.STAGES:
@@ -39,7 +40,7 @@ def test_every_stage_takes_effect(spark, folder):
     assert encoded == mixed and all(row.round_trip and row.n_tokens == len(row.ids) > 0 for row in outputs[4])
 
 
-@pytest.mark.parametrize("function", [corpus_pipeline.pseudonymize, corpus_pipeline.encode, corpus_pipeline.mix_sources])
+@pytest.mark.parametrize("function", [function for _, function in corpus_pipeline.STAGES[2:]])
 def test_later_stages_take_unfiltered_odd_rows(spark, folder, function):
     found = {row.doc_id for row in function(spark, docs_frame(spark, odd_docs()), folder).collect()}
     wordless = {9000, 9001, 9002} if function is corpus_pipeline.mix_sources else set()

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pyarrow as pa
 import pytest
 
-from tests.llm.corpus import Doc, docs_frame, odd_docs, prose, sample_quality, split
+from tests.llm.corpus import Doc, docs_frame, odd_docs, prose, sample_docs, sample_quality, split
 from tests.support import assert_same_rows
 from tillwise.llm import kneser_ney, quality_classifier, queries
 from tillwise.runtime import local_frame
@@ -58,13 +58,19 @@ def test_sharded_scores_equal_the_textbook(spark):
 
 
 def test_labels_that_the_model_never_saw_are_met(spark, tables):
-    trusted = queries.trusted_documents(spark, tables).where("doc_id % 2 = 0")
+    trusted = quality_classifier.trusted_ids(spark.read.parquet(f"{tables}/labels.parquet")).where("doc_id % 2 = 0")
     rows = quality_classifier.classify(spark.read.parquet(f"{tables}/documents.parquet"), trusted).collect()
     quality = sample_quality(tables)
     good, bad = ([row.kept for row in rows if row.role is None and quality.get(row.doc_id) == q] for q in (1, 0))
     assert sum(good) >= 0.98 * len(good) and sum(bad) <= 0.05 * len(bad)
 
 
+def test_the_query_judges_every_document_and_keeps_the_trusted_ones(spark, tables):
+    kept = dict(queries.perplexity_quality(spark, tables).select("doc_id", "kept").collect())
+    agrees = [kept[doc_id] == quality for doc_id, quality in sample_quality(tables).items()]
+    assert len(kept) == len(sample_docs(tables)) and sum(agrees) >= 0.98 * len(agrees)
+
+
 def test_each_language_has_its_threshold_and_odd_rows_their_verdict(spark, no_broadcasts):
     docs = [Doc(at, prose(150, at)) for at in range(400)]
     docs += [Doc(500 + at, prose(150, at, "qwxyjvbg"), "zz") for at in range(20)]

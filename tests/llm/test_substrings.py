@@ -46,7 +46,8 @@ def test_equal_windows_choose_equal_anchors_at_different_places(parts, width):
 
 
 def test_the_sample_loses_exactly_its_repeats(spark, tables):
-    expected = [(*row[:3], hashlib.sha256(" ".join(row[3]).encode()).hexdigest()) for row in kept_words(sample_docs(tables), 20)]
+    rows = kept_words(sample_docs(tables), 20)
+    expected = [(*counts, hashlib.sha256(" ".join(kept).encode()).hexdigest()) for *counts, kept in rows]
     assert sum(row[2] for row in expected) > 0
     assert_same_rows(queries.repeated_passages(spark, tables), expected)
 
@@ -60,7 +61,8 @@ def test_odd_rows_periodic_texts_and_a_common_passage(spark, width):
     result = substrings.remove_repeats(docs_frame(spark, docs), width)
     assert_extras_survive(result, replaced=["n_words", "removed"])
     rows = result.collect()
-    assert_same_rows([(row.doc_id, row.n_words, row.n_removed, split(row.text)) for row in rows], kept_words(docs, width))
+    found = [(row.doc_id, row.n_words, row.n_removed, split(row.text)) for row in rows]
+    assert_same_rows(found, kept_words(docs, width))
     assert sum(row.text is None for row in rows) == 2
 
 

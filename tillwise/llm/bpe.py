@@ -41,7 +41,8 @@ def _check_supported(description: dict) -> None:
     model, splitter = description["model"], description.get("pre_tokenizer") or {}
     options = [description.get("normalizer"), splitter.get("add_prefix_space"), not splitter.get("use_regex", True)]
     options += map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"))
-    options += [token.get(flag) for token in description["added_tokens"] for flag in ("single_word", "lstrip", "rstrip")]
+    for token in description["added_tokens"]:
+        options += map(token.get, ("single_word", "lstrip", "rstrip"))
     if model.get("type") != "BPE" or splitter.get("type") != "ByteLevel" or any(options):
         raise ValueError("Only plain byte-level BPE tokenizers are supported.")
 

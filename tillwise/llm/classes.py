@@ -45,7 +45,8 @@ def into_tiles(members: DataFrame, block: Column, n_partners: Column) -> DataFra
 def merge_classes(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Give the nodes whose values of ``component`` are joined by links ``(src, dst)`` the smallest of those values."""
     merged = connected_components(settle(links.distinct()), task_edges=_TASK_EDGES).toDF("component", "merged")
-    return nodes.join(merged, "component", "left").withColumn("component", F.coalesce("merged", "component")).drop("merged")
+    joined = nodes.join(merged, "component", "left")
+    return joined.withColumn("component", F.coalesce("merged", "component")).drop("merged")
 
 
 def with_leaders(items: DataFrame) -> DataFrame:

@@ -115,8 +115,8 @@ def _word_figures(batches: Iterator[pa.RecordBatch], discount: np.ndarray) -> It
             first, second = np.divmod(keys, VOCABULARY)
             total, n_contexts = np.bincount(first, counts, VOCABULARY), np.bincount(second, minlength=VOCABULARY)
             mass = np.bincount(first, discount[np.minimum(counts, 3)], VOCABULARY)
-            seen = np.flatnonzero(total + n_contexts)
-            yield pa.record_batch({"token": seen, "total": total[seen], "mass": mass[seen], "n_contexts": n_contexts[seen]})
+            figures = {"token": np.arange(VOCABULARY), "total": total, "mass": mass, "n_contexts": n_contexts}
+            yield pa.record_batch(figures).filter(total + n_contexts > 0)
 
 
 def _word_tables(figures: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

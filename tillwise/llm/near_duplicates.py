@@ -38,7 +38,8 @@ def _sketches(docs: DataFrame, method: OrderMinHash) -> DataFrame:
     def buckets(texts: pa.Array) -> pa.Array:
         return pa.array([method.band_keys(shingles) for shingles in method.shingles(texts)], pa.list_(pa.int64()))
 
-    return fold_copies(docs.select("id", "digest", F.octet_length("text").alias("size"), buckets("text").alias("buckets")))
+    sketch = F.octet_length("text").alias("size"), buckets("text").alias("buckets")
+    return fold_copies(docs.select("id", "digest", *sketch))
 
 
 def _candidates(items: DataFrame) -> DataFrame:
@@ -70,7 +71,8 @@ def _search_tile(tile: pa.Table, method: OrderMinHash) -> pa.Table:
     """Links between the tile's classes, just enough to join those that hold a similar pair."""
     shingles = method.shingles(tile["text"].combine_chunks())
     sizes, components = np.array([len(own) for own in shingles]), column(tile, "component")
-    shared = shared_counts(np.repeat(np.arange(len(sizes)), sizes), np.concatenate([*map(labelled, shingles)]), len(sizes))
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    shared = shared_counts(owner, np.concatenate([*map(labelled, shingles)]), len(sizes))
     hopeful = np.triu(shared >= method.needed(sizes[:, None] + sizes), 1)
     joined, links = components.copy(), []
     for left in np.flatnonzero(hopeful.any(axis=1)):

@@ -54,7 +54,7 @@ def _repeated_words(tokens: Column) -> Column:
         def has_twin(entry: Column, at: Column) -> Column:
             return (entry.text == F.get(ordered, at - 1).text) | (entry.text == F.get(ordered, at + 1).text)
 
-        places = F.transform(F.filter(ordered, has_twin), lambda entry: F.sequence(entry.start, entry.start + _WINDOW - 1))
+        places = F.transform(F.filter(ordered, has_twin).start, lambda start: F.sequence(start, start + _WINDOW - 1))
         return F.size(F.array_distinct(F.flatten(places)))
 
     windows = F.transform(F.sequence(F.lit(0), n_windows - 1), window)

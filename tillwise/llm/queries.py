@@ -53,11 +53,6 @@ def pseudonym_key(spark: SparkSession) -> bytes:
     return (key or _PUBLIC_KEY).encode()
 
 
-def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids that the table ``labels`` vouches for."""
-    return quality_classifier.trusted_ids(read_table(spark, data_dir, "labels"))
-
-
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_small_file(read_table(spark, data_dir, "documents"))
 
@@ -85,8 +80,8 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 def adaptive_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality counts and its verdict under the thresholds of its language and source."""
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    judged = quality_rules.judge(_documents(spark, data_dir))
-    return judged.select("doc_id", *counts, "base_failed", "kept", F.array_join("failed_rules", ",").alias("failed_rules"))
+    failed = F.array_join("failed_rules", ",").alias("failed_rules")
+    return quality_rules.judge(_documents(spark, data_dir)).select("doc_id", *counts, "base_failed", "kept", failed)
 
 
 def word_piece_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -132,7 +127,8 @@ def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def perplexity_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's perplexity under a model of the well-labelled ones, and its verdict."""
-    judged = quality_classifier.classify(_documents(spark, data_dir), trusted_documents(spark, data_dir))
+    trusted = quality_classifier.trusted_ids(read_table(spark, data_dir, "labels"))
+    judged = quality_classifier.classify(_documents(spark, data_dir), trusted)
     return judged.select("doc_id", "lang", "n_words", "perplexity", "threshold", "kept")
 
 
