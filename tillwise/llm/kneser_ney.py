@@ -31,7 +31,7 @@ from tillwise.llm.execution import settle, use_small_batches
 from tillwise.runtime import parallelism
 
 VOCABULARY = 1 << 21
-SHARD_BYTES = 24 << 20
+SHARD_BYTES = 8 << 20
 FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 
 # What a message holds: a shard's counts, a batch's bigrams or bonuses, or a batch's documents.
@@ -110,12 +110,13 @@ def _counts_of_counts(counts: np.ndarray) -> list[int]:
 
 
 def _word_figures(batches: Iterator[pa.RecordBatch], discount: np.ndarray) -> Iterator[pa.RecordBatch]:
+    tokens = np.arange(VOCABULARY, dtype=np.int32)
     for batch in batches:
         for keys, counts in map(_unpack, batch["content"].to_pylist()):
             first, second = np.divmod(keys, VOCABULARY)
             total, n_contexts = np.bincount(first, counts, VOCABULARY), np.bincount(second, minlength=VOCABULARY)
             mass = np.bincount(first, discount[np.minimum(counts, 3)], VOCABULARY)
-            figures = {"token": np.arange(VOCABULARY), "total": total, "mass": mass, "n_contexts": n_contexts}
+            figures = {"token": tokens, "total": total, "mass": mass, "n_contexts": n_contexts}
             yield pa.record_batch(figures).filter(total + n_contexts > 0)
 
 
@@ -216,8 +217,9 @@ def train(trusted: DataFrame, shard_bytes: int = SHARD_BYTES) -> Model:
 
     discount = discounts(*counts.selectExpr(*(f"coalesce(sum(rare[{at}]), 0)" for at in range(4))).first())
     figures = counts.mapInArrow(
-        partial(_word_figures, discount=discount), "token bigint, total double, mass double, n_contexts bigint"
+        partial(_word_figures, discount=discount), "token int, total double, mass double, n_contexts bigint"
     )
-    sums = figures.groupBy("token").agg(*(F.sum(name).alias(name) for name in figures.columns[1:]))
+    sums = figures.groupBy("token").agg(*(F.sum(name).cast("float").alias(name) for name in figures.columns[1:]))
+    # At most one row of 16 bytes per token, however large the corpus.
     tables = _word_tables(settle(sums).toArrow())
     return Model(counts.drop("rare"), n_shards, discount, spark.sparkContext.broadcast(tables))
