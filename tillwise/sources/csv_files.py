@@ -34,7 +34,7 @@ MAX_BLOCKS = 2_000_000
 # A quoted field that is still open at the end of a block after this many characters fails the job.
 MAX_OPEN_CHARACTERS = 2_000_000
 
-_SURVEY_SCHEMA = (
+_NOTE_SCHEMA = (
     "file_id bigint, file_name string, block bigint, fault string, first_record array<string>, "
     "endings array<struct<n_records: bigint, n_open: bigint, open_record: string>>"
 )
@@ -120,7 +120,7 @@ class _Reading:
         return {"n_records": self.n_records, "n_open": self.n_open, "open_record": "".join(self.open_lines)}
 
 
-def _survey(
+def _note_blocks(
     batches: Iterator[pa.RecordBatch], encoding: str, delimiter: str, schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
     comma = re.escape(delimiter)
@@ -173,9 +173,9 @@ def _chain(blocks: list[Row]) -> Iterator[_Start]:
 
 
 def _block_starts(lines: DataFrame, encoding: str, delimiter: str) -> dict[tuple[int, int], _Start]:
-    survey = partial(_survey, encoding=encoding, delimiter=delimiter, schema=arrow_schema(_SURVEY_SCHEMA))
+    note = partial(_note_blocks, encoding=encoding, delimiter=delimiter, schema=arrow_schema(_NOTE_SCHEMA))
     by_file = {urlparse(name).path: [] for name in lines.inputFiles()}
-    for block in collect_bounded(checkpoint(lines.mapInArrow(survey, _SURVEY_SCHEMA)), MAX_BLOCKS, "blocks of files"):
+    for block in collect_bounded(checkpoint(lines.mapInArrow(note, _NOTE_SCHEMA)), MAX_BLOCKS, "blocks of files"):
         by_file[urlparse(block.file_name).path].append(block)
     starts = {}
     for name, blocks in by_file.items():
