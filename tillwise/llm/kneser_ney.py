@@ -25,12 +25,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.arrays import column
-from tillwise.llm.batches import Words, pair_hash, places_in_runs, run_starts, scramble
+from tillwise.llm.batches import Words, pair_hash, places_in_runs, run_starts
 from tillwise.llm.columns import quoted, whole_text
 from tillwise.llm.execution import settle, use_small_batches
 from tillwise.runtime import parallelism
 
-VOCABULARY = 1 << 21
+# A prime, so that the shard of the bigram ``first * VOCABULARY + second`` depends on both of its words.
+VOCABULARY = 2_097_143
 SHARD_BYTES = 8 << 20
 FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 
@@ -84,8 +85,9 @@ def _message(shard: int, kind: int, batch: int, content: bytes) -> pa.RecordBatc
 
 
 def _by_shard(keys: np.ndarray, values: np.ndarray, n_shards: int) -> Iterator[tuple[int, bytes]]:
-    shards = (scramble(keys) % n_shards).astype(np.min_scalar_type(n_shards))
-    order = np.argsort(shards, kind="stable")
+    """Pack each shard's keys. The remainder of a key is its shard, so only the quotient is stored."""
+    keys, shards = np.divmod(keys, n_shards)
+    order = np.argsort(shards.astype(np.min_scalar_type(n_shards)), kind="stable")
     for own in np.split(order, np.flatnonzero(run_starts(shards[order])))[1:]:
         yield int(shards[own[0]]), _pack(keys[own], values[own])
 
@@ -109,11 +111,11 @@ def _counts_of_counts(counts: np.ndarray) -> list[int]:
     return [int((counts == count).sum()) for count in range(1, 5)]
 
 
-def _word_figures(batches: Iterator[pa.RecordBatch], discount: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _word_figures(batches: Iterator[pa.RecordBatch], discount: np.ndarray, n_shards: int) -> Iterator[pa.RecordBatch]:
     tokens = np.arange(VOCABULARY, dtype=np.int32)
     for batch in batches:
-        for keys, counts in map(_unpack, batch["content"].to_pylist()):
-            first, second = np.divmod(keys, VOCABULARY)
+        for shard, (keys, counts) in zip(column(batch, "shard"), map(_unpack, column(batch, "content"))):
+            first, second = np.divmod(keys * n_shards + shard, VOCABULARY)
             total, n_contexts = np.bincount(first, counts, VOCABULARY), np.bincount(second, minlength=VOCABULARY)
             mass = np.bincount(first, discount[np.minimum(counts, 3)], VOCABULARY)
             figures = {"token": tokens, "total": total, "mass": mass, "n_contexts": n_contexts}
@@ -149,14 +151,16 @@ def _ask(batches: Iterator[pa.RecordBatch], tables: Broadcast, n_shards: int) ->
             yield _message(shard, _LOOKUP, batch_no, content)
 
 
-def _answer(batches: Iterator[pa.RecordBatch], tables: Broadcast, discount: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _answer(
+    batches: Iterator[pa.RecordBatch], tables: Broadcast, discount: np.ndarray, n_shards: int
+) -> Iterator[pa.RecordBatch]:
     """Join one shard's counts, which arrive first, with the stream of bigrams asked of it."""
     unigram, mass, _ = tables.value
     seen, bonus = np.array([-1]), np.zeros(1)
     for shard, kind, batch_no, content in (row.values() for batch in batches for row in batch.to_pylist()):
         if kind == _COUNTS:
             seen, counts = _unpack(content)
-            first, second = np.divmod(seen, VOCABULARY)
+            first, second = np.divmod(seen * n_shards + shard, VOCABULARY)
             bonus = np.log1p((counts - discount[np.minimum(counts, 3)]) / mass[first] / unigram[second])
             continue
         if kind == _LOOKUP:
@@ -193,11 +197,12 @@ class Model:
         # Answers refer to places in a batch, so a task that is run again must form the same batches.
         rows = docs.select(whole_text().alias("text"), others).sortWithinPartitions(F.xxhash64("text", "others"))
         asked = rows.mapInArrow(partial(_ask, tables=self.word_tables, n_shards=self.n_shards), _MESSAGES)
+        answer = partial(_answer, tables=self.word_tables, discount=self.discount, n_shards=self.n_shards)
         answered = (
             self.counts.union(asked)
             .repartitionById(self.n_shards, F.col("shard").cast("int"))
             .sortWithinPartitions("kind")
-            .mapInArrow(partial(_answer, tables=self.word_tables, discount=self.discount), _MESSAGES)
+            .mapInArrow(answer, _MESSAGES)
         )
         result = rows.selectExpr("others", "bigint(NULL) AS n_words", "double(NULL) AS perplexity")
         return answered.groupBy("batch").applyInArrow(_total, result.schema).select("others.*", "n_words", "perplexity")
@@ -217,7 +222,8 @@ def train(trusted: DataFrame, shard_bytes: int = SHARD_BYTES) -> Model:
 
     discount = discounts(*counts.selectExpr(*(f"coalesce(sum(rare[{at}]), 0)" for at in range(4))).first())
     figures = counts.mapInArrow(
-        partial(_word_figures, discount=discount), "token int, total double, mass double, n_contexts bigint"
+        partial(_word_figures, discount=discount, n_shards=n_shards),
+        "token int, total double, mass double, n_contexts bigint",
     )
     sums = figures.groupBy("token").agg(*(F.sum(name).cast("float").alias(name) for name in figures.columns[1:]))
     # At most one row of 16 bytes per token, however large the corpus.
