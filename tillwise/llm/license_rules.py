@@ -324,7 +324,8 @@ def _creative_commons_lines(versioned: bool) -> Iterator[str]:
     for kind in _CC_KINDS:
         short, spelled = kind.replace("-", " "), " ".join(_CC_TERMS[term] for term in kind.split("-"))
         for version in _CC_VERSIONS if versioned else (None,):
-            label, number = (f"cc-{kind}-{version}", f" <v>{version.replace('.', ' ')}") if version else (f"cc-{kind}", "")
+            label = f"cc-{kind}-{version}" if version else f"cc-{kind}"
+            number = f" <v>{version.replace('.', ' ')}" if version else ""
             yield f"{label} cc,creativecommons (cc|creativecommons org <l>s) {short}{number}"
             yield f"{label} commons creative commons (lizenz )?({spelled}|{short})( <l>)?{number}"
 

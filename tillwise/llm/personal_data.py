@@ -142,7 +142,7 @@ KINDS = (
     _kind("email", _email, r"[\w.%+-]{1,64}@[\w-]{1,63}(?:\.[\w-]{1,63}){0,8}", after=r"\.[A-Za-z]{2,24}"),
     _kind("secret", _secret, r"[\w-]{16,255}", before=_KEY_PREFIX),
     _kind("secret", _secret, _SECRET_VALUE, before=rf"{_SECRET_NAME}[\"']? ?[=:] ?[\"']?"),
-    _kind("iban", _iban, r"[A-Z]{2}\d\d(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?"),
+    _kind("iban", _iban, r"[A-Z]{2}\d\d(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?(?<![A-Z]{3})"),
     _kind("card", _card, r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})"),
     _kind("ssn", _ssn, r"\d{3}-\d\d-\d{4}"),
     _kind("ip", _ipv4, r"\d{1,3}(?:\.\d{1,3}){3}"),
@@ -151,7 +151,7 @@ KINDS = (
     _kind("phone", _phone, r"(?:\(\d{3}\) ?|\d{3}[ .-]?)\d{3}[ .-]?\d{4}", before=r"\+1[ .-]?"),
     _kind("phone", _phone, r"(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}"),
     _kind("phone", _phone, r"\d(?:[ .()-]{0,2}\d){6,11}", before=r"\+(?:7|[2-9]\d(?:\d(?=[ .-]))?)[ .(-]{0,2}"),
-    _kind("date", _date, f"{_YEAR}[/-]{_MONTH}[/-]{_DAY}"),
+    _kind("date", _date, f"{_YEAR}[/-]{_MONTH}[/-]{_DAY}", after=r"(?:T\d\d)?"),
     _kind("date", _date, f"{_MONTH}/{_DAY}/{_YEAR}"),
     _kind("date", _date, f"{_DAY}[./-]{_MONTH}[./-]{_YEAR}"),
     _kind("date", _date, f"{_MONTH_NAME} {_DAY},? {_YEAR}"),
