@@ -53,6 +53,9 @@ def test_odd_rows_are_counted_exactly(spark):
     assert_extras_survive(result, replaced=["n_words", "kept", "thresholds"])
     assert_same_rows(result.select(COLUMNS), map(counted, docs))
     assert all(row.kept != row.base_failed for row in result.collect())
+    passing = quality_rules.keep_passing(frame)
+    assert passing.dtypes == frame.dtypes
+    assert_same_rows(passing.select(*Doc._fields), [doc for doc in docs if not counted(doc)[-1]])
 
 
 def test_thresholds_follow_the_source_and_fall_back_on_the_language(spark):

@@ -4,7 +4,7 @@ They read the columns ``doc_id``, ``text``, ``lang`` and ``source``, as far as t
 share these rules:
 
 * A word is a run of characters other than ASCII white space, and texts are always read whole.
-* Ids need not be unique or present. Rows that agree in id and text are the same document.
+* Ids are whole numbers and need not be unique or present. Rows that agree in id and text are the same document.
 * An operator that adds columns replaces input columns of the same names and leaves the others alone.
 * An empty table gives an empty result with the usual columns.
 

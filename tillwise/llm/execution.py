@@ -35,5 +35,6 @@ def settle(frame: DataFrame) -> DataFrame:
 
 def spread_small_file(table: DataFrame) -> DataFrame:
     """Deal out a table that is one small file, which is likely one row group and would occupy a single core."""
-    first = table.select("_metadata.file_size").first() if len(table.inputFiles()) == 1 else None
-    return table.repartition(parallelism(table)) if first and first.file_size <= SMALL_FILE_BYTES else table
+    sizes = table.select(table.metadataColumn("_metadata").file_size)
+    first = sizes.first() if len(table.inputFiles()) == 1 else None
+    return table.repartition(parallelism(table)) if first and first[0] <= SMALL_FILE_BYTES else table

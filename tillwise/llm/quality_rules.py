@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.columns import WORD, attach, let, whole_text, with_fields, words
+from tillwise.llm.columns import DOCUMENT_KEY, WORD, attach, document_key, let, whole_text, with_fields, words
 from tillwise.runtime import broadcast_if_small, stage
 
 MIN_WORDS = 50
@@ -143,3 +143,10 @@ def judge(docs: DataFrame, reach: float = 4.0, min_documents: int = 30) -> DataF
     """Measure, fit and apply in one reading of the texts. Every row, repeated or not, comes back without its text."""
     measured = stage(measure(docs).drop("text"))
     return apply(measured, fit(measured, reach, min_documents))
+
+
+def keep_passing(docs: DataFrame, reach: float = 4.0, min_documents: int = 30) -> DataFrame:
+    """The rows of ``docs`` that ``judge`` keeps, with all their columns."""
+    judged = judge(docs.select(*document_key(), *GROUP, "text"), reach, min_documents)
+    rejected = stage(judged.where("NOT kept").select(*DOCUMENT_KEY, *GROUP).distinct())
+    return attach(docs, broadcast_if_small(rejected), [*document_key(), *GROUP], "anti")

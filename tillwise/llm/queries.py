@@ -81,7 +81,8 @@ def adaptive_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality counts and its verdict under the thresholds of its language and source."""
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     failed = F.array_join("failed_rules", ",").alias("failed_rules")
-    return quality_rules.judge(_documents(spark, data_dir)).select("doc_id", *counts, "base_failed", "kept", failed)
+    docs = _documents(spark, data_dir).select("doc_id", "text", *quality_rules.GROUP)
+    return quality_rules.judge(docs).select("doc_id", *counts, "base_failed", "kept", failed)
 
 
 def word_piece_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
