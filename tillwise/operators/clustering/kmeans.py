@@ -27,7 +27,7 @@ from tillwise.functions.geometry import (
     squared_distances_to,
     with_nearest,
 )
-from tillwise.operators.summary import CellFit, ConvergenceError, GridSummary, sum_over
+from tillwise.operators.summary import COVARIANCES, CellFit, ConvergenceError, GridSummary, sum_over
 from tillwise.runtime import broadcast_if_small, checkpoint
 
 KMEANS_STARTS = 10
@@ -63,10 +63,13 @@ class KMeansModel:
 
 def _cluster_sums(points: np.ndarray, weights: np.ndarray, centers: np.ndarray) -> np.ndarray:
     """Per center, over the points nearest to it: their weight, squared error and three coordinate sums."""
-    squared = squared_distances(centers, points)
-    nearest = squared.argmin(axis=0)
-    terms = (1.0, squared.min(axis=0), *points.T)
-    return np.column_stack([np.bincount(nearest, weights * term, len(centers)) for term in terms])
+    x, y, z = np.ascontiguousarray(points.T)
+    least, nearest = np.full(len(points), np.inf), np.zeros(len(points), dtype=np.intp)
+    for place, center in enumerate(centers):
+        squared = (x - center[0]) ** 2 + (y - center[1]) ** 2 + (z - center[2]) ** 2
+        nearest[squared < least] = place
+        np.minimum(least, squared, out=least)
+    return np.column_stack([np.bincount(nearest, weights * term, len(centers)) for term in (1.0, least, x, y, z)])
 
 
 def _moved(centers: np.ndarray, sums: np.ndarray) -> np.ndarray:
@@ -121,15 +124,32 @@ def _best_start_row(cells: pa.Table, k: int, seed: int, n_starts: int) -> list[d
     return [best_start(cells, k, seed, range(n_starts))._asdict()]
 
 
+def _spread_out(cells: pa.Table) -> pa.Table:
+    """Each cell as six points with its mean and covariance, so that a cluster's border can run through it."""
+    covariances = np.zeros((len(cells), len(AXES), len(AXES)))
+    covariances[:, *np.triu_indices(len(AXES))] = matrix(cells, COVARIANCES)
+    variances, axes = np.linalg.eigh(covariances.round(DECIMALS), UPLO="U")
+    arms = (axes * np.sqrt(len(AXES) * variances.clip(0))[:, None]).swapaxes(1, 2)
+    points = (matrix(cells)[:, None] + np.hstack([arms, -arms])).reshape(-1, len(AXES))
+    weights = np.repeat(column(cells, "weight"), 2 * len(AXES))
+    return pa.table([*points.T, weights, np.zeros(len(points))], [*AXES, "weight", "spread"])
+
+
 def _distinct_start_rows(cells: pa.Table, k: int, seed: int, n_starts: int) -> list[dict]:
-    """The different places at which starts come to rest, best first. Starts that repeat another are drawn anew."""
+    """The different places at which starts come to rest, best first. Starts that repeat another are drawn anew.
+
+    Whole cells can hold a start where the points would not, so each is settled again on spread-out
+    cells. That leaves it few scans of the points to go.
+    """
     distinct: dict[str, Start] = {}
     for number in range(_DRAWS_PER_START * n_starts):
         start = random_start(cells, k, seed, number)
         distinct[repr(start.centers)] = start
         if len(distinct) == n_starts:
             break
-    return [start._asdict() for start in sorted(distinct.values(), key=lambda start: np.float32(start.mean_error))]
+    finer, best_first = _spread_out(cells), sorted(distinct.values(), key=lambda start: np.float32(start.mean_error))
+    settled = (start._replace(centers=settle(finer, np.array(start.centers)).centers) for start in best_first)
+    return [*{repr(start.centers): start._asdict() for start in settled}.values()]
 
 
 def fetch_starts(summary: GridSummary, ks: Sequence[int], fit_cells: CellFit, schema: str = START_SCHEMA) -> list[Row]:
