@@ -13,6 +13,7 @@ import math
 import re
 import struct
 from collections.abc import Iterator
+from contextlib import closing
 from pathlib import Path
 
 import ahocorasick
@@ -25,7 +26,7 @@ from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
 
 from tillwise.llm.batches import Memo, list_array
-from tillwise.llm.columns import whole_text
+from tillwise.llm.columns import whole_text, with_fields
 from tillwise.llm.execution import use_small_batches
 
 # How byte-level tokenizers cut a text into the pieces that merges stay within.
@@ -127,10 +128,22 @@ class Encoder:
             for at, part in enumerate(self._split_special(text))
         )
 
-    def forget(self) -> None:
+    def close(self) -> None:
         """Free what was remembered, so that a reused worker does not carry it into its next task."""
-        self._compatible.clear()
-        self._encoded.clear()
+        del self._compatible, self._encoded
+
+
+def _encoded(texts: pa.Array, encoder: Encoder) -> pa.Array:
+    packed = [encoder.encode(text) for text in texts.to_pylist()]
+    return list_array(np.frombuffer(b"".join(packed), "<i4"), [len(ids) // 4 for ids in packed])
+
+
+def _decoded(lists: pa.Array, tokens: list[bytes]) -> pa.Array:
+    unknown, spellings = len(tokens), pa.array([*tokens, b""], pa.binary())
+    ids = lists.flatten().fill_null(unknown).to_numpy()
+    spelled = spellings.take(np.where((ids >= 0) & (ids < unknown), ids, unknown))
+    joined = pc.binary_join(list_array(spelled, lists.value_lengths().fill_null(0).to_numpy()), b"")
+    return pa.array([data.decode(errors="replace") for data in joined.to_pylist()], pa.string())
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -142,11 +155,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     @F.arrow_udf("array<int>")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(vocabulary)
-        for texts in batches:
-            packed = [encoder.encode(text) for text in texts.to_pylist()]
-            yield list_array(np.frombuffer(b"".join(packed), "<i4"), [len(ids) // 4 for ids in packed])
-        encoder.forget()
+        with closing(Encoder(vocabulary)) as encoder:
+            yield from (_encoded(texts, encoder) for texts in batches)
 
     use_small_batches(docs.sparkSession)
     # The mark keeps the optimizer from encoding a text again for every use of its ids.
@@ -159,15 +169,29 @@ def decode(frame: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A null list gives the empty text, null and unknown ids are skipped, and bytes that are not UTF-8
     become U+FFFD.
     """
-    unknown, tokens = len(vocabulary.tokens), pa.array([*vocabulary.tokens, b""], pa.large_binary())
+    tokens = vocabulary.tokens
 
     @F.arrow_udf("string")
     def token_text(lists: pa.Array) -> pa.Array:
-        ids = lists.flatten().fill_null(unknown).to_numpy()
-        spelled = tokens.take(np.where((ids >= 0) & (ids < unknown), ids, unknown))
-        lengths = lists.value_lengths().fill_null(0).to_numpy()
-        joined = pc.binary_join(list_array(spelled, lengths), tokens[unknown])
-        return pa.array([data.decode(errors="replace") for data in joined.to_pylist()], pa.string())
+        return _decoded(lists, tokens)
 
     use_small_batches(frame.sparkSession)
     return frame.withColumn("decoded", token_text("ids"))
+
+
+def encode_verified(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add the ``ids`` of ``encode``, and ``round_trip``: whether they decode to the text again.
+
+    Unlike ``encode`` followed by ``decode``, this needs one Python worker per task and not two.
+    """
+
+    @F.arrow_udf("ids array<int>, round_trip boolean")
+    def verified_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        with closing(Encoder(vocabulary)) as encoder:
+            for texts in batches:
+                ids = _encoded(texts, encoder)
+                same = pc.equal(_decoded(ids, vocabulary.tokens), texts)
+                yield pa.StructArray.from_arrays([ids, same], ["ids", "round_trip"])
+
+    use_small_batches(docs.sparkSession)
+    return with_fields(docs, verified_ids(whole_text()))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.runtime import parallelism, stage
 
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 SMALL_FILE_BYTES = 128 << 20
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
