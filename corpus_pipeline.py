@@ -7,10 +7,8 @@ all but the last return the columns that they were given. The operators' docstri
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillwise.llm import bpe, mixing, near_duplicates, pseudonyms, quality_classifier, queries
-from tillwise.llm.columns import whole_text
 from tillwise.llm.execution import settle, spread_small_file
 from tillwise.sources.tables import read_table
 
@@ -38,13 +36,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Per row, its BPE ids (none for a null text) and whether they decode to the text again."""
     vocabulary = bpe.Vocabulary(queries.tokenizer_file(queries.BPE_FILE))
-    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).select(
-        "doc_id",
-        "source",
-        "ids",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        (F.col("decoded") == whole_text()).alias("round_trip"),
-    )
+    encoded = bpe.encode_verified(docs, vocabulary)
+    return encoded.selectExpr("doc_id", "source", "ids", "bigint(size(ids)) AS n_tokens", "round_trip")
 
 
 STAGES = [
