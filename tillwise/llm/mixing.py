@@ -14,11 +14,11 @@ from dataclasses import dataclass
 from fractions import Fraction
 from itertools import accumulate, cycle, islice
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.llm.columns import DOCUMENT_KEY, attach, document_key, literal, whole_text, words
-from tillwise.runtime import broadcast_if_small, collect_bounded, stage
+from tillwise.llm.columns import DOCUMENT_KEY, WORD, attach, document_key, literal, whole_text, words
+from tillwise.runtime import collect_bounded, stage
 
 MAX_SOURCES = 100_000
 
@@ -39,10 +39,12 @@ class Mix:
         documents: One row per input row, numbered by ``row``, with its size and its source's figures.
         pieces: The content of each ``slot``: words ``first_word`` to ``first_word + n_words`` of a
             document, in its ``epoch``, stand at ``slot_offset``.
+        seed: Fixes the shuffles.
     """
 
     documents: DataFrame
     pieces: DataFrame
+    seed: int
 
     def usage(self) -> DataFrame:
         """Per input row, the words ``taken`` from it, repeats counted, and the ``first_slot`` that holds any."""
@@ -52,9 +54,24 @@ class Mix:
         )
 
     def resample(self, docs: DataFrame) -> DataFrame:
-        """The rows of ``docs``, whole, once for each epoch in which the mix takes words from them."""
-        copies = stage(self.pieces.select(*DOCUMENT_KEY, "source", "epoch").distinct().drop("epoch"))
-        return attach(docs, broadcast_if_small(copies), [*document_key(), "source"])
+        """The rows of ``docs``, whole, once for each epoch in which the mix takes words from them.
+
+        A row can work out its own place in its source's order, so only each source's end is joined.
+        """
+        place = F.struct("epoch", _lot(self.seed).alias("lot"))
+        ends = stage(self.pieces.groupBy("source").agg(F.max(place).alias("end")))
+        rows = docs.where(whole_text().rlike(WORD)).select(*document_key(), "source", F.struct("*").alias("row"))
+        return (
+            attach(rows, F.broadcast(ends), ["source"])
+            .withColumn("epoch", F.expr("explode(sequence(0, end.epoch))"))
+            .where(place <= F.col("end"))
+            .select("row.*")
+        )
+
+
+def _lot(seed: int) -> Column:
+    """A document's place in the shuffle of its ``epoch``, as 52 bits."""
+    return F.shiftrightunsigned(F.xxhash64(*DOCUMENT_KEY, "epoch", F.lit(seed)), 12)
 
 
 def capped_targets(sizes: Sequence[int], weights: Sequence[float], volume: float, max_epochs: int) -> list[float]:
@@ -122,7 +139,7 @@ def _blocks(documents: DataFrame, block_words: int, seed: int) -> DataFrame:
     passes = (
         documents.where("size > 0 AND quota > 0")
         .withColumn("epoch", F.expr("explode(sequence(0, (quota - 1) DIV source_size))"))
-        .withColumn("lot", F.shiftrightunsigned(F.xxhash64(*DOCUMENT_KEY, "epoch", F.lit(seed)), 12))
+        .withColumn("lot", _lot(seed))
         .withColumn("bucket", F.expr(f"floor((epoch + lot / {2**52}) * ceil(sqrt(n_documents)))"))
     )
     return (
@@ -173,4 +190,4 @@ def plan(
     documents = attach(sized, F.broadcast(sources), ["source"])
     schedule = _schedule(sources, len(names), sum(n_blocks))
     pieces = schedule.join(_blocks(documents, block_words, seed), ["source_no", "block"]).drop("source_no", "block")
-    return Mix(documents, pieces)
+    return Mix(documents, pieces, seed)
