@@ -34,6 +34,8 @@ PIECE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 # Unicode's white space. No piece crosses the border of a chunk, so a chunk's ids can be remembered.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _CHUNK = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
+# The usual chunk, which is a single piece in every version of Unicode.
+_LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
 # The bytes that stand for themselves in a vocabulary file; the others are written from U+0100 on.
 _VISIBLE_BYTES = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 
@@ -117,7 +119,9 @@ class Encoder:
         return struct.pack(f"<{len(ids)}I", *reversed(ids))
 
     def _encode_chunk(self, chunk: str) -> bytes:
-        return b"".join([self._encode_piece(piece) for piece, _ in self._split_pieces(chunk)])
+        if _LATIN_WORD.fullmatch(chunk) or len(pieces := self._split_pieces(chunk)) == 1:
+            return self._encode_piece(chunk)
+        return b"".join([self._encoded[piece] for piece, _ in pieces])
 
     def encode(self, text: str) -> bytes:
         """The packed ids of a text. The name of a special token in it becomes that token."""
