@@ -48,15 +48,23 @@ def test_crowds_chains_and_copies_match_brute_force(spark, block_size):
     random = np.random.default_rng(1)
     centers = unit(random.normal(size=(60, 32)))
     crowd = centers[0] + random.normal(0, 0.023, (150, 32))
+    core = centers[0] + random.normal(0, 0.014, (100, 32))
     pairs = np.repeat(centers[3:], 2, axis=0) + random.normal(0, 0.025, (114, 32))
     chain = [math.cos(0.17 * at) * centers[1] + math.sin(0.17 * at) * centers[2] for at in range(20)]
-    vectors = np.vstack([crowd, pairs, chain, crowd[:1].repeat(30, axis=0), 3 * crowd[:5]])
+    vectors = np.vstack([crowd, core, pairs, chain, crowd[:1].repeat(30, axis=0), 3 * crowd[:5]])
     ids = random.permutation(len(vectors)).tolist()
     rows = [(ids[at], vector.tolist(), int(at < 150 and at % 7 == 3)) for at, vector in enumerate(vectors)]
     found = embedding_duplicates.find(local_frame(spark, rows, SCHEMA).repartition(3), block_size=block_size)
     assert_same_rows(found, brute_force(rows))
 
 
+def test_a_tight_crowd_is_counted_without_being_compared(spark, monkeypatch):
+    monkeypatch.setattr(embedding_duplicates, "_compare_tile", None)
+    vectors = 1 + np.random.default_rng(2).normal(0, 0.01, (6000, 16))
+    frame = local_frame(spark, [(at, vector.tolist(), 0) for at, vector in enumerate(vectors)], SCHEMA)
+    assert_same_rows(embedding_duplicates.find(frame), [(at, 5999, 0, at == 0) for at in range(6000)])
+
+
 def test_the_sample_matches_brute_force(spark, tables):
     rows = spark.read.parquet(f"{tables}/embeddings.parquet").collect()
     assert_same_rows(queries.embedding_near_duplicates(spark, tables), brute_force(rows))

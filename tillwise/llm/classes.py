@@ -30,15 +30,34 @@ def distinct_buckets(buckets: DataFrame) -> DataFrame:
     return buckets.groupBy(*buckets.drop("bucket").columns).agg(F.min("bucket").alias("bucket")).drop("members")
 
 
-def into_tiles(members: DataFrame, block: Column, n_partners: Column) -> DataFrame:
-    """Send each member of a bucket to the tiles that pair its block with blocks 0 to ``n_partners - 1``.
+def into_tiles(members: DataFrame, load: Column, block_load: int) -> DataFrame:
+    """Deal rows ``(bucket, node, component)`` into tiles in which any two components of a bucket meet.
 
-    A tile holds at most two blocks, so a crowded bucket becomes many bounded tasks.
+    A bucket is cut into blocks of about ``block_load``, and a tile holds two of them, so a crowded
+    bucket becomes many bounded tasks. Its main component, if it fills blocks of its own, meets only
+    the others' blocks, and a bucket with a single component is left out.
     """
+    by_component = members.groupBy("bucket", "component").agg(
+        F.sum(load).alias("load"), F.bit_xor(F.xxhash64("node")).alias("members")
+    )
+    main = F.max(F.when(F.col("load") > block_load, F.struct("load", "component")))
+    main_load = F.coalesce(main.load, F.lit(0))
+    buckets = by_component.groupBy("bucket").agg(
+        F.count("*").alias("n_components"),
+        F.bit_xor("members").alias("members"),
+        main.component.alias("main"),
+        F.ceil(main_load / block_load).alias("n_main"),
+        F.ceil((F.sum("load") - main_load) / block_load).alias("n_others"),
+    )
     return (
-        members.withColumn("block", block.cast("int"))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), (n_partners - 1).cast("int"))))
+        members.join(distinct_buckets(buckets.where("n_components > 1")), "bucket")
+        .selectExpr(
+            *("bucket", "node", "component"),
+            "if(component <=> main, n_others + pmod(xxhash64(node), n_main), pmod(xxhash64(node), n_others)) AS block",
+            "explode(sequence(0L, n_others + if(component <=> main, 0, n_main) - 1)) AS partner",
+        )
         .withColumns({"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")})
+        .drop("partner")
     )
 
 

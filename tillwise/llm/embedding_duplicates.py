@@ -4,10 +4,15 @@ Vectors that visit a common E8 cell in any table are compared exactly. Only keys
 the cells with company; vectors follow for those alone. A task compares two blocks of a cell by one
 matrix product and returns a count and a root per vector, never the pairs. A pair that meets in several
 cells is counted in the one with the smallest key.
+
+Exact copies are folded first. In a crowded cell, the vectors within half the linking angle of its center
+form a clique: each links with all the others, so they are counted and never compared among themselves.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,7 +23,10 @@ from tillwise.llm.batches import list_array, shared_counts
 from tillwise.llm.classes import TILE, digest, distinct_buckets, fold_copies, into_tiles, merge_classes, with_leaders
 from tillwise.llm.execution import settle, use_small_batches
 from tillwise.llm.lattice import LatticeHash
+from tillwise.runtime import broadcast_if_small, local_frame
 
+_LINKS = "src bigint, dst bigint, n_links bigint"
+_ROUNDING = 1e-9
 _USABLE = """
     label IS NOT NULL AND exists(embedding, x -> x != 0)
     AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('Infinity'))
@@ -57,8 +65,9 @@ def _roots(linked: np.ndarray) -> np.ndarray:
 def _compare_tile(tile: pa.Table, threshold: float) -> pa.Table:
     bucket, low_block, high_block = (tile[name][0].as_py() for name in TILE)
     units, nodes = _units(tile["embedding"].combine_chunks()), column(tile, "node")
-    side = nodes if low_block == high_block else column(tile, "block")
-    linked = np.triu(units @ units.T >= threshold) & (side[:, None] != side)
+    linked = np.triu(units @ units.T >= threshold)
+    for name in ("component",) if low_block == high_block else ("component", "block"):
+        linked &= column(tile, name)[:, None] != column(tile, name)
     if linked.any():
         cells = _rows(tile["cells"].combine_chunks())
         smaller = cells < bucket
@@ -69,18 +78,46 @@ def _compare_tile(tile: pa.Table, threshold: float) -> pa.Table:
     return pa.table({"src": nodes[found], "dst": nodes[_roots(linked)[found]], "n_links": n_links})
 
 
+def _dot(left: str, right: str) -> str:
+    return f"aggregate(zip_with({left}, {right}, (a, b) -> double(a) * b), 0D, (total, term) -> total + term)"
+
+
+def _cliques(crowded: DataFrame, items: DataFrame, threshold: float) -> DataFrame:
+    """Links like those of a tile, for the nodes close to the center of the most crowded cell that they visit."""
+    homes = crowded.groupBy("node").agg(F.max(F.struct("n", "bucket")).bucket.alias("bucket"))
+    vectors = settle(homes.join(items.select("node", "copies", "embedding"), "node"))
+    centers = (
+        vectors.selectExpr("bucket", "embedding", f"sqrt({_dot('embedding', 'embedding')}) AS norm")
+        .selectExpr("bucket", "norm", "posexplode(embedding) AS (axis, value)")
+        .groupBy("bucket", "axis")
+        .agg(F.avg(F.try_divide("value", "norm")).alias("mean"))
+        .groupBy("bucket")
+        .agg(F.sort_array(F.collect_list(F.struct("axis", "mean"))).mean.alias("center"))
+    )
+    norms = f"sqrt({_dot('embedding', 'embedding')} * {_dot('center', 'center')})"
+    cosine = F.expr(f"try_divide({_dot('embedding', 'center')}, {norms})")
+    is_close = cosine.between(math.cos(math.acos(threshold) / 2) + _ROUNDING, 1 + _ROUNDING)
+    close = settle(vectors.join(centers, "bucket").where(is_close).select("bucket", "node", "copies"))
+    totals = close.groupBy("bucket").agg(F.min("node").alias("dst"), F.sum("copies").alias("total"))
+    return settle(close.join(totals, "bucket").selectExpr("node AS src", "dst", "total - copies AS n_links"))
+
+
 def _links(items: DataFrame, threshold: float, block_size: int) -> DataFrame:
-    """Per tile and linked node ``src``: the rows it links to there, and a node ``dst`` of its component."""
+    """Per tile or clique, and linked node ``src``: the rows it links to there, and a node ``dst`` of its component."""
     visits = items.select("node", F.explode("cells").alias("bucket"))
     crowds = visits.groupBy("bucket").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("members"))
-    n_blocks = F.ceil(F.col("n") / block_size)
-    members = visits.join(distinct_buckets(crowds.where("n > 1")), "bucket")
-    tiles = into_tiles(members, F.pmod(F.xxhash64("node"), n_blocks), n_blocks).select(*TILE, "block", "node")
-    return settle(
-        tiles.join(items.select("node", "copies", "embedding", "cells"), "node")
+    members = settle(visits.join(broadcast_if_small(settle(distinct_buckets(crowds.where("n > 1")))), "bucket"))
+    crowded = members.where(F.col("n") > block_size)
+    cliques = local_frame(items.sparkSession, [], _LINKS) if crowded.isEmpty() else _cliques(crowded, items, threshold)
+
+    grouped = members.join(cliques, F.expr("node = src"), "left").withColumn("component", F.coalesce("dst", "node"))
+    compared = (
+        into_tiles(grouped, F.lit(1), block_size)
+        .join(items.select("node", "copies", "embedding", "cells"), "node")
         .groupBy(*TILE)
-        .applyInArrow(lambda tile: _compare_tile(tile, threshold), "src bigint, dst bigint, n_links bigint")
+        .applyInArrow(lambda tile: _compare_tile(tile, threshold), _LINKS)
     )
+    return settle(compared).union(cliques)
 
 
 def find(

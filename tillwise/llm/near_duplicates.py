@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.arrays import column
 from tillwise.llm.batches import shared_counts
-from tillwise.llm.classes import TILE, digest, distinct_buckets, fold_copies, into_tiles, merge_classes, with_leaders
+from tillwise.llm.classes import TILE, digest, fold_copies, into_tiles, merge_classes, with_leaders
 from tillwise.llm.columns import attach, whole_text
 from tillwise.llm.execution import settle, use_small_batches
 from tillwise.llm.order_minhash import OrderMinHash, labelled
@@ -84,27 +84,10 @@ def _search_tile(tile: pa.Table, method: OrderMinHash) -> pa.Table:
 
 
 def _remaining_links(members: DataFrame, texts: DataFrame, method: OrderMinHash, block_bytes: int) -> DataFrame:
-    """Search the buckets with several classes. A class that fills blocks of its own meets only the others' blocks."""
-    load = F.greatest(F.col("size").cast("bigint"), F.lit(block_bytes // _BLOCK_TEXTS + 1))
-    by_class = members.groupBy("bucket", "component").agg(
-        F.sum(load).alias("load"), F.bit_xor(F.xxhash64("node")).alias("members")
-    )
-    main = F.max(F.when(F.col("load") > block_bytes, F.struct("load", "component")))
-    main_load = F.coalesce(main.load, F.lit(0))
-    buckets = by_class.groupBy("bucket").agg(
-        F.count("*").alias("n_classes"),
-        F.bit_xor("members").alias("members"),
-        main.component.alias("main"),
-        F.ceil(main_load / block_bytes).alias("n_main"),
-        F.ceil((F.sum("load") - main_load) / block_bytes).alias("n_others"),
-    )
-    tiles = into_tiles(
-        members.join(distinct_buckets(buckets.where("n_classes > 1")), "bucket"),
-        F.expr("if(component <=> main, n_others + pmod(xxhash64(node), n_main), pmod(xxhash64(node), n_others))"),
-        F.expr("n_others + if(component <=> main, 0, n_main)"),
-    )
+    load = F.greatest("size", F.lit(block_bytes // _BLOCK_TEXTS + 1))
     return (
-        tiles.join(texts, "node")
+        into_tiles(members, load, block_bytes)
+        .join(texts, "node")
         .select(*TILE, "component", "text")
         .groupBy(*TILE)
         .applyInArrow(lambda tile: _search_tile(tile, method), "src bigint, dst bigint")
