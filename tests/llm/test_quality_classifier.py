@@ -1,62 +1,81 @@
 """Sharded Kneser-Ney scoring against the textbook formulas, and the classifier on held-out labels."""
 
 import math
-from collections import Counter, defaultdict
+from collections import Counter
+from statistics import fmean
 
+import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.llm.corpus import Doc, docs_frame, odd_docs, prose, sample_docs, sample_quality, split
 from tests.support import assert_same_rows
-from tillwise.llm import kneser_ney, quality_classifier, queries
+from tillwise.llm import kneser_ney, ngrams, quality_classifier, queries
 from tillwise.runtime import local_frame
 
 
-def pairs_of(text):
-    first, second, _ = kneser_ney.bigrams(pa.array([text or ""]))
-    return list(zip(first.tolist(), second.tolist()))
+def ngrams_of(text, order):
+    """Each word and the closing edge, with as much history as there is."""
+    stream = ngrams.tokens(pa.array([text or ""]))[0].tolist()
+    return [tuple(stream[max(end - order, 0) : end]) for end in range(2, len(stream) + 1)]
 
 
-def interpolated(counts, all_counts, lower):
-    """The distribution that discounts ``counts`` and gives what it takes to ``lower``."""
-    n = Counter(all_counts)
-    discount = [0] + [k - (k + 1) * n[1] / (n[1] + 2 * n[2]) * n[k + 1] / n[k] for k in (1, 2, 3)]
-    total, taken = sum(counts.values()), sum(discount[min(count, 3)] for count in counts.values())
-    return lambda token: (counts[token] - discount[min(counts[token], 3)] + taken * lower(token)) / total
+def textbook_perplexity(training, order):
+    counts, followers, discount = Counter(gram for text in training for gram in ngrams_of(text, order)), {}, {}
+    for size in range(order, 0, -1):
+        grams = [gram for gram in counts if len(gram) == size]
+        counts.update(gram[1:] for gram in grams)
+        n = Counter(counts[gram] for gram in grams)
+        discount[size] = [0] + [k - (k + 1) * n[1] / (n[1] + 2 * n[2]) * n[k + 1] / n[k] for k in (1, 2, 3)]
+        for gram in grams:
+            followers.setdefault(gram[:-1], []).append(counts[gram])
+    totals = {context: sum(seen) for context, seen in followers.items()}
+    taken = {context: sum(discount[len(context) + 1][min(n, 3)] for n in seen) for context, seen in followers.items()}
 
+    def probability(gram):
+        lower, context = probability(gram[1:]) if gram[1:] else 1 / ngrams.VOCABULARY, gram[:-1]
+        if context not in totals:
+            return lower
+        return (counts[gram] - discount[len(gram)][min(counts[gram], 3)] + taken[context] * lower) / totals[context]
 
-def textbook_perplexity(training):
-    seen, followers = Counter(pair for text in training for pair in pairs_of(text)), defaultdict(Counter)
-    for (first, second), count in seen.items():
-        followers[first][second] = count
-    contexts, sizes = Counter(second for _, second in seen), Counter(seen.values())
-    unigram = interpolated(contexts, contexts.values(), lambda _: 1 / kneser_ney.VOCABULARY)
-    after = {first: interpolated(counts, sizes, unigram) for first, counts in followers.items()}
+    return lambda text: math.exp(-fmean(math.log(probability(gram)) for gram in ngrams_of(text, order)))
 
-    def perplexity(text):
-        logs = [math.log(after.get(first, unigram)(second)) for first, second in pairs_of(text)]
-        return math.exp(-sum(logs) / len(logs))
 
-    return perplexity
+def test_tokens_follow_the_words():
+    (start, a, b, again, twice, thrice, end), n_words = ngrams.tokens(pa.array([" a b\na a  a"]))
+    assert start == end == ngrams.EDGE and a == again == twice and len({start, a, b, thrice}) == 4
+    assert n_words.tolist() == [5]
 
 
-def test_bigrams_follow_the_words():
-    (start, a), (_, b), (_, again), (_, twice), (_, thrice), (_, end) = pairs_of(" a b\na a  a")
-    assert start == end == 0 and a == again == twice and len({0, a, b, thrice}) == 4
+@settings(deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 2**62), st.integers(-(2**63), 2**63 - 1), st.integers(0, 300))))
+def test_packed_columns_come_back(rows):
+    columns = np.array(sorted(rows), np.int64).reshape(-1, 3).T
+    assert np.array_equal(ngrams.unpack(ngrams.pack(*columns)), columns)
 
 
-def test_sharded_scores_equal_the_textbook(spark):
-    training = [prose(200, seed) for seed in range(60)] + [None, ""]
-    model = kneser_ney.train(docs_frame(spark, [Doc(0, text) for text in training]), shard_bytes=4000)
-    docs = odd_docs() + [Doc(seed, prose(200, seed)) for seed in range(50, 70)]
-    frame, expected = docs_frame(spark, docs), textbook_perplexity(training)
-    rows = model.score(frame.withColumn("copy", frame.text)).collect()
+@pytest.mark.parametrize(("order", "passes"), [(2, 1), (3, 1), (3, 3)])
+def test_sharded_scores_equal_the_textbook(spark, order, passes):
+    training = [prose(200, seed) for seed in range(150)] + [None, "", "ne", "ne ro"]
+    model = kneser_ney.train(docs_frame(spark, [Doc(0, text) for text in training]), order, shard_words=2500)
+    docs = odd_docs() + [Doc(0, "ne"), *(Doc(seed, prose(200, seed)) for seed in range(140, 160))]
+    frame, expected = docs_frame(spark, docs), textbook_perplexity(training, order)
+    rows = model.score(frame.withColumn("copy", frame.text), passes).collect()
     assert Counter((row.doc_id, row.copy) for row in rows) == Counter(doc[:2] for doc in docs)
     for row in rows:
         assert row.n_words == len(split(row.copy))
         assert row.perplexity == (pytest.approx(expected(row.copy), rel=1e-5) if row.n_words else None)
 
 
+def test_trigrams_notice_a_text_whose_bigrams_are_all_usual(spark):
+    model = kneser_ney.train(docs_frame(spark, [Doc(0, "tea is hot"), Doc(1, "ice is cold")] * 20))
+    scored = model.score(docs_frame(spark, [Doc(0, "tea is hot"), Doc(1, "ice is hot")]), passes=1)
+    perplexity = dict(scored.select("doc_id", "perplexity").collect())
+    assert perplexity[1] > 2 * perplexity[0]
+
+
 def test_labels_that_the_model_never_saw_are_met(spark, tables):
     trusted = quality_classifier.trusted_ids(spark.read.parquet(f"{tables}/labels.parquet")).where("doc_id % 2 = 0")
     rows = quality_classifier.classify(spark.read.parquet(f"{tables}/documents.parquet"), trusted).collect()

@@ -1,59 +1,57 @@
-"""An interpolated modified Kneser-Ney bigram model (Chen and Goodman, 1998) whose counts stay sharded.
+"""An interpolated modified Kneser-Ney trigram model (Chen and Goodman, 1998) whose counts stay sharded.
 
-    P(w | v) = (c(vw) - D(c(vw)) + mass(v) * P(w)) / c(v)
+    P(w | uv) = (c(uvw) - D(c(uvw)) + mass(uv) * P(w | v)) / c(uv)
 
-There are three discounts D per order, ``mass(v)`` is what they take from the bigrams that start with
-``v``, and ``P(w)`` is the same construction on the number of different words that ``w`` follows.
-The logarithm splits into a part that needs only per-word figures and a bonus for a seen bigram.
+There are three discounts D per order, and ``mass(uv)`` is what they take from the trigrams that start
+with ``uv``. ``P(w | v)`` and ``P(w)`` are the same construction on the number of different words that
+``vw`` and ``w`` follow; a text's first word has no longer history, so its bigram keeps its plain count.
 
-Words are hashed to ``VOCABULARY`` tokens, which bounds the per-word figures, so those are broadcast.
-The bigram counts grow with the text and are neither pruned nor broadcast: a batch of documents sends
-each shard one packed list of bigrams and gets back one sum of bonuses per document.
+A text's log probability is a sum of per-word figures and three corrections: for a seen bigram ``vw``,
+for a seen trigram ``uvw``, and for ``vw`` as the next word's context. All three lie in the shard of
+``vw``, so one join finds them. Words are hashed to ``VOCABULARY`` tokens, which bounds the per-word
+figures, so those are broadcast. The n-gram counts grow with the text and are neither pruned nor broadcast.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.arrays import column
-from tillwise.llm.batches import Words, pair_hash, places_in_runs, run_starts
+from tillwise.llm.batches import run_starts
 from tillwise.llm.columns import quoted, whole_text
 from tillwise.llm.execution import settle, use_small_batches
-from tillwise.runtime import parallelism
-
-# A prime, so that the shard of the bigram ``first * VOCABULARY + second`` depends on both of its words.
-VOCABULARY = 2_097_143
-SHARD_BYTES = 8 << 20
+from tillwise.llm.ngrams import (
+    MESSAGES,
+    NO_WORD,
+    VOCABULARY,
+    Layout,
+    Message,
+    from_batches,
+    pack,
+    plan_layout,
+    split_keys,
+    to_batch,
+    tokens,
+    trigram_keys,
+    unpack,
+)
+
+SHARD_WORDS = 750_000
 FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 
-# What a message holds: a shard's counts, a batch's bigrams or bonuses, or a batch's documents.
-_COUNTS, _LOOKUP, _ROSTER = range(3)
-_MESSAGES = "shard bigint, kind bigint, batch bigint, content binary"
-# Bonuses travel as whole multiples of this, so their sum does not depend on the order of arrival.
-_BONUS_UNIT = 2.0**-20
-
-
-def bigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The first token, second token and text number of every bigram. Token 0 opens and closes a text.
-
-    From its third time in a row a word is a new token each time. Otherwise a text that only repeats
-    a common word would look more fluent than any real one.
-    """
-    words = Words.of(texts)
-    hashes = words.hashes()
-    echo = np.maximum(places_in_runs(run_starts(hashes, words.owner)), 1)
-    stream = np.zeros(len(hashes) + len(texts) + 1, np.int64)
-    stream[np.arange(len(hashes)) + words.owner + 1] = pair_hash(hashes, echo) % (VOCABULARY - 1) + 1
-    return stream[:-1], stream[1:], np.repeat(np.arange(len(texts)), np.diff(words.bounds) + 1)
+# What a message holds: a shard's trigrams or contexts, a batch's questions or answers, or a batch's documents.
+_TRIGRAMS, _CONTEXTS, _LOOKUP, _ROSTER = range(4)
+# Corrections travel as whole multiples of this, so their sum does not depend on the order of arrival.
+_LOG_UNIT = 2.0**-20
 
 
 def discounts(n1: int, n2: int, n3: int, n4: int) -> np.ndarray:
@@ -66,60 +64,84 @@ def discounts(n1: int, n2: int, n3: int, n4: int) -> np.ndarray:
     return np.array(FALLBACK_DISCOUNTS)
 
 
-def _pack(keys: np.ndarray, values: np.ndarray) -> bytes:
-    """Compress ascending keys and their values, byte position by byte position, to about four bytes a pair."""
-    packer = zstandard.ZstdCompressor(level=1).compressobj()
-    planes = np.column_stack([np.diff(keys, prepend=0), values]).astype("<i8").view(np.uint8).T
-    blocks = [packer.compress(plane.tobytes()) + packer.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
-    return b"".join(blocks) + packer.flush()
-
-
-def _unpack(content: bytes) -> tuple[np.ndarray, np.ndarray]:
-    planes = np.frombuffer(zstandard.ZstdDecompressor().decompressobj().decompress(content), np.uint8)
-    steps, values = planes.reshape(16, -1).T.copy().view("<i8").T
-    return np.cumsum(steps), values
-
-
-def _message(shard: int, kind: int, batch: int, content: bytes) -> pa.RecordBatch:
-    return pa.record_batch({"shard": [shard], "kind": [kind], "batch": [batch], "content": [content]})
-
-
-def _by_shard(keys: np.ndarray, values: np.ndarray, n_shards: int) -> Iterator[tuple[int, bytes]]:
-    """Pack each shard's keys. The remainder of a key is its shard, so only the quotient is stored."""
-    keys, shards = np.divmod(keys, n_shards)
-    order = np.argsort(shards.astype(np.min_scalar_type(n_shards)), kind="stable")
-    for own in np.split(order, np.flatnonzero(run_starts(shards[order])))[1:]:
-        yield int(shards[own[0]]), _pack(keys[own], values[own])
+def _counts_of_counts(counts: np.ndarray) -> list[int]:
+    return [int((counts == count).sum()) for count in range(1, 5)]
 
 
-def _count(batches: Iterator[pa.RecordBatch], n_shards: int) -> Iterator[pa.RecordBatch]:
+def _count(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
+    """Send each batch's trigram counts to the shards of their contexts."""
     for batch in batches:
-        first, second, _ = bigrams(batch["text"])
-        for shard, content in _by_shard(*np.unique(first * VOCABULARY + second, return_counts=True), n_shards):
-            yield _message(shard, _COUNTS, 0, content)
+        first, second, third = layout.trigrams(tokens(batch["text"])[0])
+        keys, counts = np.unique(trigram_keys(first * VOCABULARY + second, third), return_counts=True)
+        yield layout.route(_TRIGRAMS, *split_keys(keys), counts)
 
 
-def _merge_counts(messages: pa.Table) -> pa.Table:
-    keys, counts = map(np.concatenate, zip(*map(_unpack, messages["content"].to_pylist())))
-    keys, places = np.unique(keys, return_inverse=True)
-    counts = np.bincount(places, counts).astype(np.int64)
-    merged = _message(messages["shard"][0].as_py(), _COUNTS, 0, _pack(keys, counts))
-    return pa.table(merged).append_column("rare", pa.array([_counts_of_counts(counts)]))
+def _sum_counts(messages: Iterator[Message], layout: Layout) -> tuple[np.ndarray, np.ndarray]:
+    """Add up a shard's counts as they arrive, so that a common context takes room for its distinct trigrams only."""
 
+    def summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        keys, counts = map(np.concatenate, zip(*parts))
+        keys, places = np.unique(keys, return_inverse=True)
+        return keys, np.bincount(places, counts).astype(np.int64)
 
-def _counts_of_counts(counts: np.ndarray) -> list[int]:
-    return [int((counts == count).sum()) for count in range(1, 5)]
+    parts, n_waiting = [(np.zeros(0, np.int64), np.zeros(0, np.int64))], 0
+    for message in messages:
+        keys, third, counts = unpack(message.content)
+        parts.append((trigram_keys(layout.pairs(message.shard, keys), third), counts.copy()))
+        n_waiting += len(counts)
+        if n_waiting > SHARD_WORDS:
+            parts, n_waiting = [summed(parts)], 0
+    return summed(parts)
 
 
-def _word_figures(batches: Iterator[pa.RecordBatch], discount: np.ndarray, n_shards: int) -> Iterator[pa.RecordBatch]:
-    tokens = np.arange(VOCABULARY, dtype=np.int32)
-    for batch in batches:
-        for shard, (keys, counts) in zip(column(batch, "shard"), map(_unpack, column(batch, "content"))):
-            first, second = np.divmod(keys * n_shards + shard, VOCABULARY)
-            total, n_contexts = np.bincount(first, counts, VOCABULARY), np.bincount(second, minlength=VOCABULARY)
-            mass = np.bincount(first, discount[np.minimum(counts, 3)], VOCABULARY)
-            figures = {"token": tokens, "total": total, "mass": mass, "n_contexts": n_contexts}
-            yield pa.record_batch(figures).filter(total + n_contexts > 0)
+def _describe_contexts(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
+    """Send each trigram on to the shard of its last two words, with its context's profile.
+
+    A profile is how many words follow the context once, twice and more often. Times the discounts, it is the mass.
+    """
+    keys, counts = _sum_counts(from_batches(batches), layout)
+    contexts, third = split_keys(keys)
+    starts = run_starts(contexts)
+    context_no = np.cumsum(starts) - 1
+    profile = np.array([np.bincount(context_no, np.minimum(counts, 3) == times) for times in (1, 2, 3)], np.int32)
+    first, second = np.divmod(contexts, VOCABULARY)
+    whole = first[starts] != NO_WORD
+    yield layout.route(_CONTEXTS, contexts[starts][whole], np.bincount(context_no, counts)[whole], *profile[:, whole])
+
+    endings = second * VOCABULARY + third
+    order = np.argsort(trigram_keys(endings, first))
+    yield layout.route(_TRIGRAMS, endings[order], first[order], counts[order], *profile[:, context_no[order]])
+
+
+def _bigram_counts(trigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bigrams in which a shard's trigrams end, their Kneser-Ney counts, and each trigram's place among them."""
+    endings, first, counts = trigrams[:3]
+    starts = run_starts(endings)
+    places = np.cumsum(starts) - 1
+    return endings[starts], np.bincount(places, np.where(first == NO_WORD, counts, 1)).astype(np.int64), places
+
+
+def _build_shard(messages: pa.Table) -> pa.Table:
+    """Merge a shard's trigrams into one list, whose row also says how many bigrams and trigrams are ``rare``."""
+    is_trigram = column(messages, "kind") == _TRIGRAMS
+    trigrams = np.concatenate([*map(unpack, column(messages, "content")[is_trigram])], axis=1)
+    trigrams = trigrams[:, np.argsort(trigram_keys(*trigrams[:2]))]
+    rare = [_counts_of_counts(counts) for counts in (_bigram_counts(trigrams)[1], trigrams[2, trigrams[1] != NO_WORD])]
+    merged = Message(messages["shard"][0].as_py(), _TRIGRAMS, 0, pack(*trigrams))
+    shard = to_batch([merged, *from_batches(messages.filter(~is_trigram).to_batches())])
+    return pa.table(shard).append_column("rare", pa.array([rare] + [None] * (len(shard) - 1)))
+
+
+def _word_figures(batches: Iterator[pa.RecordBatch], layout: Layout, discount: np.ndarray) -> Iterator[pa.RecordBatch]:
+    total, mass, n_contexts = np.zeros((3, VOCABULARY))
+    for message in from_batches(batches):
+        keys, counts, _ = _bigram_counts(unpack(message.content))
+        first, second = np.divmod(layout.pairs(message.shard, keys), VOCABULARY)
+        np.add.at(total, first, counts.astype(float))
+        np.add.at(mass, first, discount[np.minimum(counts, 3)])
+        np.add.at(n_contexts, second, 1.0)
+    seen = np.flatnonzero(total + n_contexts)
+    yield pa.record_batch({"token": seen, "total": total[seen], "mass": mass[seen], "n_contexts": n_contexts[seen]})
 
 
 def _word_tables(figures: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -133,99 +155,151 @@ def _word_tables(figures: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return (unigram / unigram.sum()).astype(np.float32), mass.astype(np.float32), backoff.astype(np.float32)
 
 
-def _ask(batches: Iterator[pa.RecordBatch], tables: Broadcast, n_shards: int) -> Iterator[pa.RecordBatch]:
-    unigram, mass, backoff = tables.value
+class _Corrections:
+    """Terms of the log probability by ascending key; any other key has none."""
+
+    def __init__(self, keys: np.ndarray, logs: np.ndarray) -> None:
+        self._keys, self._units = keys.copy(), np.rint(logs / _LOG_UNIT).astype(np.int32)
+
+    def __getitem__(self, keys: np.ndarray) -> np.ndarray:
+        places = np.searchsorted(self._keys[:-1], keys)
+        return self._units[places] * (self._keys[places] == keys)
+
+
+class Figures(NamedTuple):
+    """The bounded part of a model, which every task gets."""
+
+    layout: Layout
+    word_tables: Broadcast
+    bigram_discount: np.ndarray
+    trigram_discount: np.ndarray
+
+
+def _seen_ngrams(message: Message, figures: Figures) -> tuple[_Corrections, _Corrections]:
+    """How much likelier each of a shard's bigrams and trigrams is than it would be unseen."""
+    unigram, mass, backoff = figures.word_tables.value
+    trigrams = unpack(message.content)
+    keys, counts, places = _bigram_counts(trigrams)
+    second, third = np.divmod(figures.layout.pairs(message.shard, keys), VOCABULARY)
+    gain = (counts - figures.bigram_discount[np.minimum(counts, 3)]) / mass[second] / unigram[third]
+    of_bigrams, lower = _Corrections(keys, np.log1p(gain)), (1 + gain) * backoff[second] * unigram[third]
+
+    (endings, first, counts), discount = trigrams[:3], figures.trigram_discount
+    gain = (counts - discount[np.minimum(counts, 3)]) / _mass(trigrams[3:], discount) / lower[places]
+    return of_bigrams, _Corrections(trigram_keys(endings, first), np.log1p(gain) * (first != NO_WORD))
+
+
+def _mass(profile: np.ndarray, discount: np.ndarray) -> np.ndarray:
+    return sum(taken * n_words for taken, n_words in zip(discount[1:], profile))
+
+
+def _seen_contexts(message: Message, figures: Figures) -> _Corrections:
+    """The share of probability that each of a shard's contexts leaves to the bigrams."""
+    contexts = unpack(message.content)
+    return _Corrections(contexts[0], np.log(_mass(contexts[2:], figures.trigram_discount) / contexts[1]))
+
+
+def _ask(batches: Iterator[pa.RecordBatch], figures: Figures) -> Iterator[pa.RecordBatch]:
+    """Score each batch as if none of its n-grams had been seen, and ask the shards for the corrections."""
+    layout, (unigram, mass, backoff) = figures.layout, figures.word_tables.value
     for batch_no, batch in enumerate(batches, start=TaskContext.get().partitionId() << 32):
-        first, second, owner = bigrams(batch["text"])
-        roster = batch.drop_columns("text").append_column("n_words", pa.array(np.bincount(owner) - 1))
-        unseen = np.bincount(owner, np.log(backoff[first] * unigram[second], dtype=np.float64))
-        stream = pa.BufferOutputStream()
-        roster = roster.append_column("log_probability", pa.array(unseen))
+        hashed, n_words = tokens(batch["text"])
+        (first, second, third), owner = layout.trigrams(hashed), np.repeat(np.arange(len(batch)), n_words + 1)
+        unseen = np.bincount(owner, np.log(backoff[second] * unigram[third], dtype=np.float64))
+        roster = batch.drop_columns("text").append_column("n_words", pa.array(n_words))
+        roster, stream = roster.append_column("log_probability", pa.array(unseen)), pa.BufferOutputStream()
         with pa.ipc.new_stream(stream, roster.schema) as writer:
             writer.write_batch(roster)
-        yield _message(hash((batch_no,)) % n_shards, _ROSTER, batch_no, stream.getvalue().to_pybytes())
-
-        known = (mass[first] > 0) & (mass[second] > 0)
-        keys, owner = np.divmod(np.sort(((first * VOCABULARY + second) * len(batch) + owner)[known]), len(batch))
-        for shard, content in _by_shard(keys, owner, n_shards):
-            yield _message(shard, _LOOKUP, batch_no, content)
-
-
-def _answer(
-    batches: Iterator[pa.RecordBatch], tables: Broadcast, discount: np.ndarray, n_shards: int
-) -> Iterator[pa.RecordBatch]:
-    """Join one shard's counts, which arrive first, with the stream of bigrams asked of it."""
-    unigram, mass, _ = tables.value
-    seen, bonus = np.array([-1]), np.zeros(1)
-    for shard, kind, batch_no, content in (row.values() for batch in batches for row in batch.to_pylist()):
-        if kind == _COUNTS:
-            seen, counts = _unpack(content)
-            first, second = np.divmod(seen * n_shards + shard, VOCABULARY)
-            bonus = np.log1p((counts - discount[np.minimum(counts, 3)]) / mass[first] / unigram[second])
-            continue
-        if kind == _LOOKUP:
-            keys, owner = _unpack(content)
-            places = np.searchsorted(seen[:-1], keys)
-            sums = np.bincount(owner, np.rint(bonus[places] / _BONUS_UNIT) * (seen[places] == keys))
-            content = _pack(np.flatnonzero(sums), sums[sums > 0])
-        yield _message(shard, kind, batch_no, content)
+        carrier = hash((batch_no,)) % layout.n_shards
+        yield to_batch([Message(carrier, _ROSTER, batch_no, stream.getvalue().to_pybytes())])
+
+        known = np.flatnonzero((mass[second] > 0) & (mass[third] > 0))
+        endings = second * VOCABULARY + third
+        known = known[np.argsort(trigram_keys(endings, first)[known])]
+        yield layout.route(_LOOKUP, endings[known], first[known], owner[known], batch=batch_no)
+
+
+def _answer(batches: Iterator[pa.RecordBatch], figures: Figures) -> Iterator[pa.RecordBatch]:
+    """Join one shard's counts, which arrive first, with the stream of trigrams asked of it."""
+    bigrams = trigrams = contexts = _Corrections(np.array([-1]), np.zeros(1))
+    for batch in batches:
+        replies = []
+        for message in from_batches([batch]):
+            if message.kind == _TRIGRAMS:
+                bigrams, trigrams = _seen_ngrams(message, figures)
+            elif message.kind == _CONTEXTS:
+                contexts = _seen_contexts(message, figures)
+            elif message.kind == _LOOKUP:
+                endings, first, owner = unpack(message.content)
+                sums = np.bincount(owner, bigrams[endings] + trigrams[trigram_keys(endings, first)] + contexts[endings])
+                replies.append(message._replace(content=pack(np.flatnonzero(sums), sums[sums != 0])))
+            else:
+                replies.append(message)
+        yield to_batch(replies)
 
 
 def _total(messages: pa.Table) -> pa.Table:
     kinds, contents = column(messages, "kind"), column(messages, "content")
     roster = pa.ipc.open_stream(contents[kinds == _ROSTER].item()).read_all()
-    bonus, n_words = np.zeros(len(roster), np.int64), column(roster, "n_words")
-    for owner, sums in map(_unpack, contents[kinds == _LOOKUP]):
-        bonus[owner] += sums
-    perplexity = np.exp(-(column(roster, "log_probability") + bonus * _BONUS_UNIT) / (n_words + 1))
+    units, n_words = np.zeros(len(roster), np.int64), column(roster, "n_words")
+    for owner, sums in map(unpack, contents[kinds == _LOOKUP]):
+        units[owner] += sums
+    perplexity = np.exp(-(column(roster, "log_probability") + units * _LOG_UNIT) / (n_words + 1))
     return roster.drop_columns("log_probability").append_column("perplexity", pa.array(perplexity, mask=n_words == 0))
 
 
 @dataclass(frozen=True)
 class Model:
-    """Stored shards of bigram counts, their discounts, and the broadcast per-word figures."""
+    """Stored shards of n-gram counts, and the figures that turn them into probabilities."""
 
     counts: DataFrame
-    n_shards: int
-    discount: np.ndarray
-    word_tables: Broadcast
+    figures: Figures
 
-    def score(self, docs: DataFrame) -> DataFrame:
-        """Replace ``text`` by its ``n_words`` and ``perplexity``, which is null for a null or blank text."""
-        use_small_batches(docs.sparkSession)
-        others = F.struct(*map(quoted, docs.drop("text", "n_words", "perplexity").columns)).alias("others")
+    def _scored(self, rows: DataFrame) -> DataFrame:
         # Answers refer to places in a batch, so a task that is run again must form the same batches.
-        rows = docs.select(whole_text().alias("text"), others).sortWithinPartitions(F.xxhash64("text", "others"))
-        asked = rows.mapInArrow(partial(_ask, tables=self.word_tables, n_shards=self.n_shards), _MESSAGES)
-        answer = partial(_answer, tables=self.word_tables, discount=self.discount, n_shards=self.n_shards)
-        answered = (
-            self.counts.union(asked)
-            .repartitionById(self.n_shards, F.col("shard").cast("int"))
-            .sortWithinPartitions("kind")
-            .mapInArrow(answer, _MESSAGES)
-        )
+        ordered = rows.sortWithinPartitions(F.xxhash64("text", "others"))
+        asked = ordered.mapInArrow(partial(_ask, figures=self.figures), MESSAGES)
+        delivered = self.figures.layout.deliver(self.counts.union(asked)).sortWithinPartitions("kind")
+        answered = delivered.mapInArrow(partial(_answer, figures=self.figures), MESSAGES)
         result = rows.selectExpr("others", "bigint(NULL) AS n_words", "double(NULL) AS perplexity")
         return answered.groupBy("batch").applyInArrow(_total, result.schema).select("others.*", "n_words", "perplexity")
 
+    def score(self, docs: DataFrame, passes: int = 2) -> DataFrame:
+        """Replace ``text`` by its ``n_words`` and ``perplexity``, which is null for a null or blank text.
+
+        Every row is scored in one of the ``passes``. Each pass is stored and its shuffle released before
+        the next starts, so more passes need less scratch space, and give the same result.
+        """
+        if passes < 1:
+            raise ValueError("There must be at least one pass.")
+        use_small_batches(docs.sparkSession)
+        others = F.struct(*map(quoted, docs.drop("text", "n_words", "perplexity").columns)).alias("others")
+        rows, turn = docs.select(whole_text().alias("text"), others), F.pmod(F.xxhash64("text", "others"), passes)
+        return reduce(DataFrame.union, [settle(self._scored(rows.where(turn == at))) for at in range(passes)])
+
 
-def train(trusted: DataFrame, shard_bytes: int = SHARD_BYTES) -> Model:
-    """Count the bigrams of every whole ``text``, with one shard per ``shard_bytes`` of text or per core.
+def train(trusted: DataFrame, order: int = 3, shard_words: int = SHARD_WORDS) -> Model:
+    """Count the n-grams of every whole ``text``, up to an ``order`` of 2 or 3.
 
     Null counts as empty, and repeated rows count each time. Without any text, all tokens are equally likely.
     """
+    if order not in (2, 3):
+        raise ValueError("order must be 2 or 3.")
     spark = trusted.sparkSession
     use_small_batches(spark)
     texts = trusted.select(whole_text().alias("text"))
-    n_shards = max((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // shard_bytes, parallelism(texts))
-    batch_counts = texts.mapInArrow(partial(_count, n_shards=n_shards), _MESSAGES)
-    counts = settle(batch_counts.groupBy("shard").applyInArrow(_merge_counts, f"{_MESSAGES}, rare array<bigint>"))
-
-    discount = discounts(*counts.selectExpr(*(f"coalesce(sum(rare[{at}]), 0)" for at in range(4))).first())
-    figures = counts.mapInArrow(
-        partial(_word_figures, discount=discount, n_shards=n_shards),
-        "token int, total double, mass double, n_contexts bigint",
+    layout = plan_layout(texts, order, shard_words)
+    by_context = layout.deliver(texts.mapInArrow(partial(_count, layout=layout), MESSAGES))
+    by_ending = by_context.mapInArrow(partial(_describe_contexts, layout=layout), MESSAGES)
+    shards = settle(by_ending.groupBy("shard").applyInArrow(_build_shard, f"{MESSAGES}, rare array<array<bigint>>"))
+
+    rare = shards.selectExpr(*(f"coalesce(sum(rare[{n}][{at}]), 0)" for n in range(2) for at in range(4))).first()
+    counts, bigram_discount, trigram_discount = shards.drop("rare"), discounts(*rare[:4]), discounts(*rare[4:])
+    figures = counts.where(F.col("kind") == _TRIGRAMS).mapInArrow(
+        partial(_word_figures, layout=layout, discount=bigram_discount),
+        "token bigint, total double, mass double, n_contexts double",
     )
     sums = figures.groupBy("token").agg(*(F.sum(name).cast("float").alias(name) for name in figures.columns[1:]))
-    # At most one row of 16 bytes per token, however large the corpus.
-    tables = _word_tables(settle(sums).toArrow())
-    return Model(counts.drop("rare"), n_shards, discount, spark.sparkContext.broadcast(tables))
+    # At most one row of 20 bytes per token, however large the corpus.
+    tables = spark.sparkContext.broadcast(_word_tables(settle(sums).toArrow()))
+    return Model(counts, Figures(layout, tables, bigram_discount, trigram_discount))

@@ -59,12 +59,13 @@ def classify(docs: DataFrame, trusted: DataFrame, calibration: Calibration = Cal
     id is never trusted. Without trusted text, or in a language that has only training text, every
     text with words is kept. Repeated rows share their result; other columns are ignored.
     """
-    ids = settle(trusted.select("doc_id").dropna().distinct().withColumn("trusted", F.lit(True)))
-    marked = docs.select(*document_key(), "lang", "text").join(broadcast_if_small(ids), "doc_id", "left")
+    ids = broadcast_if_small(settle(trusted.select("doc_id").dropna().distinct().withColumn("trusted", F.lit(True))))
+    rows = docs.select(*document_key(), "lang", "text")
     held_out = F.col("text_tag") / 2.0**64 + 0.5 < calibration.held_out
-    marked = marked.withColumn("role", F.when(F.col("trusted"), F.when(held_out, "held_out").otherwise("training")))
+    model = kneser_ney.train(rows.where(~held_out).join(ids, "doc_id", "semi"))
 
-    scored = settle(kneser_ney.train(marked.where("role = 'training'")).score(marked.drop("trusted")))
+    role = F.when(F.col("trusted"), F.when(held_out, "held_out").otherwise("training"))
+    scored = model.score(rows).join(ids, "doc_id", "left").withColumn("role", role).drop("trusted")
     return (
         attach(scored, broadcast_if_small(_thresholds(scored, calibration)), ["lang"])
         .withColumn("threshold", F.col("threshold") * F.exp(calibration.noise / F.sqrt(F.col("n_words") + 1)))
