@@ -30,6 +30,7 @@ from tillwise.llm.batches import run_starts
 from tillwise.llm.columns import quoted, whole_text
 from tillwise.llm.execution import settle, use_small_batches
 from tillwise.llm.ngrams import (
+    EDGE,
     MESSAGES,
     NO_WORD,
     VOCABULARY,
@@ -48,8 +49,8 @@ from tillwise.llm.ngrams import (
 SHARD_WORDS = 750_000
 FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 
-# What a message holds: a shard's trigrams or contexts, a batch's questions or answers, or a batch's documents.
-_TRIGRAMS, _CONTEXTS, _LOOKUP, _ROSTER = range(4)
+# What a message holds: a shard's contexts or trigrams, a batch's questions or answers, or a batch's documents.
+_CONTEXTS, _TRIGRAMS, _LOOKUP, _ROSTER = range(4)
 # Corrections travel as whole multiples of this, so their sum does not depend on the order of arrival.
 _LOG_UNIT = 2.0**-20
 
@@ -106,7 +107,10 @@ def _describe_contexts(batches: Iterator[pa.RecordBatch], layout: Layout) -> Ite
     profile = np.array([np.bincount(context_no, np.minimum(counts, 3) == times) for times in (1, 2, 3)], np.int32)
     first, second = np.divmod(contexts, VOCABULARY)
     whole = first[starts] != NO_WORD
-    yield layout.route(_CONTEXTS, contexts[starts][whole], np.bincount(context_no, counts)[whole], *profile[:, whole])
+    if whole.any():
+        # The contexts need no keys: they are the shard's bigrams that do not close a text, in the same order.
+        content = pack(np.cumsum(np.bincount(context_no, counts)[whole]), *profile[:, whole])
+        yield to_batch([Message(int(contexts[0]) % layout.n_shards, _CONTEXTS, 0, content)])
 
     endings = second * VOCABULARY + third
     order = np.argsort(trigram_keys(endings, first))
@@ -175,28 +179,29 @@ class Figures(NamedTuple):
     trigram_discount: np.ndarray
 
 
-def _seen_ngrams(message: Message, figures: Figures) -> tuple[_Corrections, _Corrections]:
-    """How much likelier each of a shard's bigrams and trigrams is than it would be unseen."""
+def _mass(profile: np.ndarray, discount: np.ndarray) -> np.ndarray:
+    return sum(taken * n_words for taken, n_words in zip(discount[1:], profile))
+
+
+def _log_backoffs(message: Message, figures: Figures) -> np.ndarray:
+    """The logarithm of the share of probability that each of a shard's contexts leaves to the bigrams."""
+    contexts = unpack(message.content)
+    return np.log(_mass(contexts[1:], figures.trigram_discount) / np.diff(contexts[0], prepend=0))
+
+
+def _seen_ngrams(message: Message, backoffs: np.ndarray, figures: Figures) -> tuple[_Corrections, _Corrections]:
+    """How much likelier a shard's bigrams and trigrams are than unseen ones, with each bigram's backoff as context."""
     unigram, mass, backoff = figures.word_tables.value
     trigrams = unpack(message.content)
     keys, counts, places = _bigram_counts(trigrams)
     second, third = np.divmod(figures.layout.pairs(message.shard, keys), VOCABULARY)
     gain = (counts - figures.bigram_discount[np.minimum(counts, 3)]) / mass[second] / unigram[third]
-    of_bigrams, lower = _Corrections(keys, np.log1p(gain)), (1 + gain) * backoff[second] * unigram[third]
+    logs, lower = np.log1p(gain), (1 + gain) * backoff[second] * unigram[third]
+    logs[third != EDGE] += backoffs
 
     (endings, first, counts), discount = trigrams[:3], figures.trigram_discount
     gain = (counts - discount[np.minimum(counts, 3)]) / _mass(trigrams[3:], discount) / lower[places]
-    return of_bigrams, _Corrections(trigram_keys(endings, first), np.log1p(gain) * (first != NO_WORD))
-
-
-def _mass(profile: np.ndarray, discount: np.ndarray) -> np.ndarray:
-    return sum(taken * n_words for taken, n_words in zip(discount[1:], profile))
-
-
-def _seen_contexts(message: Message, figures: Figures) -> _Corrections:
-    """The share of probability that each of a shard's contexts leaves to the bigrams."""
-    contexts = unpack(message.content)
-    return _Corrections(contexts[0], np.log(_mass(contexts[2:], figures.trigram_discount) / contexts[1]))
+    return _Corrections(keys, logs), _Corrections(trigram_keys(endings, first), np.log1p(gain) * (first != NO_WORD))
 
 
 def _ask(batches: Iterator[pa.RecordBatch], figures: Figures) -> Iterator[pa.RecordBatch]:
@@ -221,17 +226,18 @@ def _ask(batches: Iterator[pa.RecordBatch], figures: Figures) -> Iterator[pa.Rec
 
 def _answer(batches: Iterator[pa.RecordBatch], figures: Figures) -> Iterator[pa.RecordBatch]:
     """Join one shard's counts, which arrive first, with the stream of trigrams asked of it."""
-    bigrams = trigrams = contexts = _Corrections(np.array([-1]), np.zeros(1))
+    backoffs = np.zeros(1)
+    bigrams = trigrams = _Corrections(np.array([-1]), backoffs)
     for batch in batches:
         replies = []
         for message in from_batches([batch]):
-            if message.kind == _TRIGRAMS:
-                bigrams, trigrams = _seen_ngrams(message, figures)
-            elif message.kind == _CONTEXTS:
-                contexts = _seen_contexts(message, figures)
+            if message.kind == _CONTEXTS:
+                backoffs = _log_backoffs(message, figures)
+            elif message.kind == _TRIGRAMS:
+                bigrams, trigrams = _seen_ngrams(message, backoffs, figures)
             elif message.kind == _LOOKUP:
                 endings, first, owner = unpack(message.content)
-                sums = np.bincount(owner, bigrams[endings] + trigrams[trigram_keys(endings, first)] + contexts[endings])
+                sums = np.bincount(owner, bigrams[endings] + trigrams[trigram_keys(endings, first)])
                 replies.append(message._replace(content=pack(np.flatnonzero(sums), sums[sums != 0])))
             else:
                 replies.append(message)
@@ -264,7 +270,7 @@ class Model:
         result = rows.selectExpr("others", "bigint(NULL) AS n_words", "double(NULL) AS perplexity")
         return answered.groupBy("batch").applyInArrow(_total, result.schema).select("others.*", "n_words", "perplexity")
 
-    def score(self, docs: DataFrame, passes: int = 2) -> DataFrame:
+    def score(self, docs: DataFrame, passes: int = 3) -> DataFrame:
         """Replace ``text`` by its ``n_words`` and ``perplexity``, which is null for a null or blank text.
 
         Every row is scored in one of the ``passes``. Each pass is stored and its shuffle released before
