@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from dataclasses import replace
 from statistics import fmean
 
 import numpy as np
@@ -69,6 +70,36 @@ def test_sharded_scores_equal_the_textbook(spark, order, passes):
         assert row.perplexity == (pytest.approx(expected(row.copy), rel=1e-5) if row.n_words else None)
 
 
+@pytest.mark.parametrize(("order", "head_words"), [(2, 100), (3, 0), (3, 100)])
+def test_words_beyond_the_head_score_as_in_the_textbook(spark, order, head_words):
+    training = [prose(200, seed) for seed in range(150)] + [None, "ne", "ne ro"]
+    model = kneser_ney.train(docs_frame(spark, [Doc(0, text) for text in training]), order, 2500, head_words)
+    assert model.figures.head_tables.value.shape[1] <= head_words + 2
+    # A full filter, as under a huge vocabulary, sends every unseen word to a shard.
+    layout = model.figures.layout
+    full = replace(layout.lexicon.value, trusted=np.full_like(layout.lexicon.value.trusted, -1))
+    unfiltered = model.figures._replace(layout=replace(layout, lexicon=spark.sparkContext.broadcast(full)))
+    texts = [prose(200, seed) for seed in range(140, 160)] + ["ne", "la " * 9, prose(50, 0).upper()]
+    frame, expected = docs_frame(spark, [Doc(*doc) for doc in enumerate(texts)]), textbook_perplexity(training, order)
+    for figures in (model.figures, unfiltered):
+        scores = dict(replace(model, figures=figures).score(frame, 1).select("doc_id", "perplexity").collect())
+        assert scores == pytest.approx(dict(enumerate(map(expected, texts))), rel=1e-5)
+
+
+def test_unseen_words_stay_unseen_among_millions_of_trusted_ones(spark):
+    text = "array_join(transform(sequence(1, 1000), at -> concat('w', id * 1000 + at)), ' ') AS text"
+    model = kneser_ney.train(spark.range(2200).selectExpr(text))
+    docs = [Doc(at, f"junk{at}") for at in range(200)] + [Doc(200 + at, f"w{at}500") for at in range(1, 200)]
+    scores = dict(model.score(docs_frame(spark, docs), passes=1).select("doc_id", "perplexity").collect())
+    # Every word follows one other and is discounted by 0.5; the closing edge follows 2,200 and is discounted by 1.5.
+    n_words, n_bigrams = 2_200_000, 2_202_200
+    unseen = (0.5 * n_words + 1.5) / n_bigrams / (n_words + 2)
+    seen, edge = 0.5 / n_bigrams + unseen, (2200 - 1.5) / n_bigrams + unseen
+    junk, trusted = (0.5 * unseen * edge) ** -0.5, (0.5 * seen * 0.5 * edge) ** -0.5
+    assert len({scores[at] for at in range(200)}) == 1
+    assert scores == pytest.approx({doc.doc_id: junk if doc.doc_id < 200 else trusted for doc in docs}, rel=1e-5)
+
+
 def test_trigrams_notice_a_text_whose_bigrams_are_all_usual(spark):
     model = kneser_ney.train(docs_frame(spark, [Doc(0, "tea is hot"), Doc(1, "ice is cold")] * 20))
     scored = model.score(docs_frame(spark, [Doc(0, "tea is hot"), Doc(1, "ice is hot")]), passes=1)

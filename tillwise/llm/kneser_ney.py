@@ -8,8 +8,9 @@ with ``uv``. ``P(w | v)`` and ``P(w)`` are the same construction on the number o
 
 A text's log probability is a sum of per-word figures and three corrections: for a seen bigram ``vw``,
 for a seen trigram ``uvw``, and for ``vw`` as the next word's context. All three lie in the shard of
-``vw``, so one join finds them. Words are hashed to ``VOCABULARY`` tokens, which bounds the per-word
-figures, so those are broadcast. The n-gram counts grow with the text and are neither pruned nor broadcast.
+``vw``, so one join finds them. Only the figures of a bounded head of frequent words are broadcast. Any
+other word's figures are joined to the shards of its bigrams, and a fourth correction comes from there.
+The vocabulary and the n-gram counts grow with the text; neither is pruned.
 """
 
 from __future__ import annotations
@@ -31,15 +32,17 @@ from tillwise.llm.columns import quoted, whole_text
 from tillwise.llm.execution import settle, use_small_batches
 from tillwise.llm.ngrams import (
     EDGE,
+    HEAD_WORDS,
     MESSAGES,
     NO_WORD,
+    RADIX,
     VOCABULARY,
     Layout,
     Message,
     from_batches,
     pack,
+    pair_keys,
     plan_layout,
-    split_keys,
     to_batch,
     tokens,
     trigram_keys,
@@ -49,8 +52,10 @@ from tillwise.llm.ngrams import (
 SHARD_WORDS = 750_000
 FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 
-# What a message holds: a shard's contexts or trigrams, a batch's questions or answers, or a batch's documents.
-_CONTEXTS, _TRIGRAMS, _LOOKUP, _ROSTER = range(4)
+# What a message holds: a shard's tail words, contexts or trigrams, a batch's questions or answers, or its documents.
+_WORDS, _CONTEXTS, _TRIGRAMS, _LOOKUP, _ROSTER = range(5)
+# How many different words a word follows, and the total and profile of the bigrams that it starts.
+_WORD_COUNTS = ("n_contexts", "total", "once", "twice", "more")
 # Corrections travel as whole multiples of this, so their sum does not depend on the order of arrival.
 _LOG_UNIT = 2.0**-20
 
@@ -69,30 +74,43 @@ def _counts_of_counts(counts: np.ndarray) -> list[int]:
     return [int((counts == count).sum()) for count in range(1, 5)]
 
 
+def _profile(owner: np.ndarray, counts: np.ndarray, n_owners: int = 0) -> np.ndarray:
+    return np.array([np.bincount(owner, np.minimum(counts, 3) == times, n_owners) for times in (1, 2, 3)], np.int32)
+
+
+def _summed(parts: list[np.ndarray]) -> np.ndarray:
+    """Merge matrices of first, second and third tokens and counts into one with a column per distinct trigram."""
+    trigrams = np.concatenate(parts, axis=1)
+    keys, places = np.unique(trigram_keys(pair_keys(*trigrams[:2]), trigrams[2]), return_inverse=True)
+    distinct = np.empty((4, len(keys)), np.int64)
+    distinct[:3, places], distinct[3] = trigrams[:3], np.bincount(places, trigrams[3])
+    return distinct
+
+
 def _count(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
     """Send each batch's trigram counts to the shards of their contexts."""
     for batch in batches:
         first, second, third = layout.trigrams(tokens(batch["text"])[0])
-        keys, counts = np.unique(trigram_keys(first * VOCABULARY + second, third), return_counts=True)
-        yield layout.route(_TRIGRAMS, *split_keys(keys), counts)
+        yield layout.route(_TRIGRAMS, *_summed([np.array([first, second, third, np.ones_like(third)])]))
 
 
-def _sum_counts(messages: Iterator[Message], layout: Layout) -> tuple[np.ndarray, np.ndarray]:
+def _sum_counts(messages: Iterator[Message], layout: Layout) -> np.ndarray:
     """Add up a shard's counts as they arrive, so that a common context takes room for its distinct trigrams only."""
-
-    def summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-        keys, counts = map(np.concatenate, zip(*parts))
-        keys, places = np.unique(keys, return_inverse=True)
-        return keys, np.bincount(places, counts).astype(np.int64)
-
-    parts, n_waiting = [(np.zeros(0, np.int64), np.zeros(0, np.int64))], 0
+    parts, n_waiting = [np.zeros((4, 0), np.int64)], 0
     for message in messages:
-        keys, third, counts = unpack(message.content)
-        parts.append((trigram_keys(layout.pairs(message.shard, keys), third), counts.copy()))
-        n_waiting += len(counts)
+        parts.append(layout.read(message))
+        n_waiting += parts[-1].shape[1]
         if n_waiting > SHARD_WORDS:
-            parts, n_waiting = [summed(parts)], 0
-    return summed(parts)
+            parts, n_waiting = [_summed(parts)], 0
+    return _summed(parts)
+
+
+def _sort_by_pair(trigrams: np.ndarray) -> np.ndarray:
+    """Sort the columns in place, by the key of their first two rows and then by the third row."""
+    order = np.lexsort((trigrams[2], pair_keys(*trigrams[:2])))
+    for row in trigrams:
+        row[:] = row[order]
+    return trigrams
 
 
 def _describe_contexts(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
@@ -100,70 +118,94 @@ def _describe_contexts(batches: Iterator[pa.RecordBatch], layout: Layout) -> Ite
 
     A profile is how many words follow the context once, twice and more often. Times the discounts, it is the mass.
     """
-    keys, counts = _sum_counts(from_batches(batches), layout)
-    contexts, third = split_keys(keys)
-    starts = run_starts(contexts)
+    first, second, third, counts = _sort_by_pair(_sum_counts(from_batches(batches), layout))
+    starts = run_starts(first, second)
     context_no = np.cumsum(starts) - 1
-    profile = np.array([np.bincount(context_no, np.minimum(counts, 3) == times) for times in (1, 2, 3)], np.int32)
-    first, second = np.divmod(contexts, VOCABULARY)
+    profile = _profile(context_no, counts)
     whole = first[starts] != NO_WORD
     if whole.any():
         # The contexts need no keys: they are the shard's bigrams that do not close a text, in the same order.
         content = pack(np.cumsum(np.bincount(context_no, counts)[whole]), *profile[:, whole])
-        yield to_batch([Message(int(contexts[0]) % layout.n_shards, _CONTEXTS, 0, content)])
+        yield to_batch([Message(layout.shard(first[:1], second[:1]).item(), _CONTEXTS, 0, content)])
 
-    endings = second * VOCABULARY + third
-    order = np.argsort(trigram_keys(endings, first))
-    yield layout.route(_TRIGRAMS, endings[order], first[order], counts[order], *profile[:, context_no[order]])
+    order = np.argsort(trigram_keys(pair_keys(second, third), first))
+    trigrams = (row[order] for row in (second, third, first, counts))
+    yield layout.route(_TRIGRAMS, *trigrams, *profile[:, context_no[order]])
 
 
 def _bigram_counts(trigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The bigrams in which a shard's trigrams end, their Kneser-Ney counts, and each trigram's place among them."""
-    endings, first, counts = trigrams[:3]
-    starts = run_starts(endings)
+    second, third, first, counts = trigrams[:4]
+    starts = run_starts(second, third)
     places = np.cumsum(starts) - 1
-    return endings[starts], np.bincount(places, np.where(first == NO_WORD, counts, 1)).astype(np.int64), places
+    return trigrams[:2, starts], np.bincount(places, np.where(first == NO_WORD, counts, 1)).astype(np.int64), places
 
 
-def _build_shard(messages: pa.Table) -> pa.Table:
+def _build_shard(messages: pa.Table, layout: Layout) -> pa.Table:
     """Merge a shard's trigrams into one list, whose row also says how many bigrams and trigrams are ``rare``."""
     is_trigram = column(messages, "kind") == _TRIGRAMS
-    trigrams = np.concatenate([*map(unpack, column(messages, "content")[is_trigram])], axis=1)
-    trigrams = trigrams[:, np.argsort(trigram_keys(*trigrams[:2]))]
-    rare = [_counts_of_counts(counts) for counts in (_bigram_counts(trigrams)[1], trigrams[2, trigrams[1] != NO_WORD])]
-    merged = Message(messages["shard"][0].as_py(), _TRIGRAMS, 0, pack(*trigrams))
-    shard = to_batch([merged, *from_batches(messages.filter(~is_trigram).to_batches())])
+    parts = map(layout.read, from_batches(messages.filter(is_trigram).to_batches()))
+    trigrams = _sort_by_pair(np.concatenate([*parts], axis=1))
+    rare = [_counts_of_counts(counts) for counts in (_bigram_counts(trigrams)[1], trigrams[3, trigrams[2] != NO_WORD])]
+    shard = to_batch(from_batches([layout.route(_TRIGRAMS, *trigrams), *messages.filter(~is_trigram).to_batches()]))
     return pa.table(shard).append_column("rare", pa.array([rare] + [None] * (len(shard) - 1)))
 
 
-def _word_figures(batches: Iterator[pa.RecordBatch], layout: Layout, discount: np.ndarray) -> Iterator[pa.RecordBatch]:
-    total, mass, n_contexts = np.zeros((3, VOCABULARY))
+def _word_counts(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
+    """Each shard's part of the ``_WORD_COUNTS`` of every word in its bigrams."""
+    for message in from_batches(batches):
+        bigrams, counts, _ = _bigram_counts(layout.read(message))
+        words, (left, right) = np.unique(bigrams, return_inverse=True)
+        n_words = len(words)
+        parts = np.bincount(right, None, n_words), np.bincount(left, counts, n_words), *_profile(left, counts, n_words)
+        yield pa.record_batch([words, *np.array(parts, np.int64)], ["token", *_WORD_COUNTS])
+
+
+def _tail_words(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
+    """The tail words in each shard's bigrams."""
     for message in from_batches(batches):
-        keys, counts, _ = _bigram_counts(unpack(message.content))
-        first, second = np.divmod(layout.pairs(message.shard, keys), VOCABULARY)
-        np.add.at(total, first, counts.astype(float))
-        np.add.at(mass, first, discount[np.minimum(counts, 3)])
-        np.add.at(n_contexts, second, 1.0)
-    seen = np.flatnonzero(total + n_contexts)
-    yield pa.record_batch({"token": seen, "total": total[seen], "mass": mass[seen], "n_contexts": n_contexts[seen]})
-
-
-def _word_tables(figures: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per token: ``P(w)``, ``mass(v)``, and ``mass(v) / c(v)``, which is 1 after an unseen word."""
-    total, mass, n_contexts = (
-        np.bincount(column(figures, "token"), column(figures, name), VOCABULARY) for name in figures.column_names[1:]
-    )
-    taken = discounts(*_counts_of_counts(n_contexts))[np.minimum(n_contexts, 3).astype(int)]
-    unigram = n_contexts - taken + taken.sum() / VOCABULARY if len(figures) else np.ones(VOCABULARY)
-    backoff = np.divide(mass, total, out=np.ones(VOCABULARY), where=total > 0)
-    return (unigram / unigram.sum()).astype(np.float32), mass.astype(np.float32), backoff.astype(np.float32)
+        pairs = layout.read(message)[:2]
+        words = np.unique(pairs[pairs < 0])
+        yield pa.record_batch({"shard": np.full(len(words), message.shard), "token": words})
+
+
+def _pack_words(words: pa.Table) -> pa.Table:
+    words = words.sort_by("token")
+    content = pack(*(column(words, name) for name in ("token", *_WORD_COUNTS)))
+    return pa.table(to_batch([Message(words["shard"][0].as_py(), _WORDS, 0, content)]))
+
+
+class Unigrams(NamedTuple):
+    """The discounts of the lowest order, the total of its counts, and the probability of an ``unseen`` word."""
+
+    discount: np.ndarray
+    total: int
+    unseen: float
+
+    @classmethod
+    def of(cls, words: DataFrame) -> Unigrams:
+        """Sum up the whole vocabulary. What the discounts take goes evenly to all words, at least one unseen."""
+        rare = (F.count_if(F.col("n_contexts") == count) for count in range(1, 5))
+        n_words, total, n1, n2, n3, n4 = words.select(F.count("*"), F.sum("n_contexts"), *rare).first()
+        discount = discounts(n1, n2, n3, n4)
+        left_over = _mass(np.array([n1, n2, n_words - n1 - n2]), discount) / total if total else 1.0
+        return cls(discount, total or 1, left_over / max(n_words + 1, VOCABULARY))
+
+
+def _word_tables(counts: np.ndarray, unigrams: Unigrams, bigram_discount: np.ndarray) -> np.ndarray:
+    """From rows of ``_WORD_COUNTS``: ``P(w)``, ``mass(v)``, and ``mass(v) / c(v)``, which is 1 after an unseen word."""
+    n_contexts, total, mass = *counts[:2], _mass(counts[2:], bigram_discount)
+    unigram = (n_contexts - unigrams.discount[np.minimum(n_contexts, 3)]) / unigrams.total + unigrams.unseen
+    backoff = np.divide(mass, total, out=np.ones(len(total)), where=total > 0)
+    return np.array([unigram, mass, backoff], np.float32)
 
 
 class _Corrections:
-    """Terms of the log probability by ascending key; any other key has none."""
+    """Terms of the log probability by key; any other key has none."""
 
     def __init__(self, keys: np.ndarray, logs: np.ndarray) -> None:
-        self._keys, self._units = keys.copy(), np.rint(logs / _LOG_UNIT).astype(np.int32)
+        order = np.argsort(keys, kind="stable")
+        self._keys, self._units = keys[order], np.rint(logs[order] / _LOG_UNIT).astype(np.int32)
 
     def __getitem__(self, keys: np.ndarray) -> np.ndarray:
         places = np.searchsorted(self._keys[:-1], keys)
@@ -171,10 +213,11 @@ class _Corrections:
 
 
 class Figures(NamedTuple):
-    """The bounded part of a model, which every task gets."""
+    """The bounded part of a model, which every task gets. The last column of ``head_tables`` is an unseen word's."""
 
     layout: Layout
-    word_tables: Broadcast
+    head_tables: Broadcast
+    unigrams: Unigrams
     bigram_discount: np.ndarray
     trigram_discount: np.ndarray
 
@@ -189,28 +232,44 @@ def _log_backoffs(message: Message, figures: Figures) -> np.ndarray:
     return np.log(_mass(contexts[1:], figures.trigram_discount) / np.diff(contexts[0], prepend=0))
 
 
-def _seen_ngrams(message: Message, backoffs: np.ndarray, figures: Figures) -> tuple[_Corrections, _Corrections]:
+def _seen_words(tail: np.ndarray, figures: Figures) -> _Corrections:
+    """How much likelier a shard's tail words are than unseen ones, with each word's backoff as context."""
+    unigram, _, backoff = _word_tables(tail[1:], figures.unigrams, figures.bigram_discount).astype(float)
+    return _Corrections(tail[0], np.log(unigram * backoff / figures.unigrams.unseen))
+
+
+def _tables_of(words: np.ndarray, tail: np.ndarray, figures: Figures) -> np.ndarray:
+    """The ``_word_tables`` of words that are in the head or in a shard's ``tail``."""
+    tables, own = figures.head_tables.value[:, np.maximum(words, -1)], np.searchsorted(tail[0], words[words < 0])
+    tables[:, words < 0] = _word_tables(tail[1:, own], figures.unigrams, figures.bigram_discount)
+    return tables
+
+
+def _seen_ngrams(
+    message: Message, tail: np.ndarray, backoffs: np.ndarray, figures: Figures
+) -> tuple[_Corrections, _Corrections]:
     """How much likelier a shard's bigrams and trigrams are than unseen ones, with each bigram's backoff as context."""
-    unigram, mass, backoff = figures.word_tables.value
-    trigrams = unpack(message.content)
-    keys, counts, places = _bigram_counts(trigrams)
-    second, third = np.divmod(figures.layout.pairs(message.shard, keys), VOCABULARY)
-    gain = (counts - figures.bigram_discount[np.minimum(counts, 3)]) / mass[second] / unigram[third]
-    logs, lower = np.log1p(gain), (1 + gain) * backoff[second] * unigram[third]
+    trigrams = figures.layout.read(message)
+    (second, third), counts, places = _bigram_counts(trigrams)
+    (_, mass, backoff), unigram = _tables_of(second, tail, figures), _tables_of(third, tail, figures)[0]
+    gain = (counts - figures.bigram_discount[np.minimum(counts, 3)]) / mass / unigram
+    logs, lower = np.log1p(gain), (1 + gain) * backoff * unigram
     logs[third != EDGE] += backoffs
 
-    (endings, first, counts), discount = trigrams[:3], figures.trigram_discount
-    gain = (counts - discount[np.minimum(counts, 3)]) / _mass(trigrams[3:], discount) / lower[places]
-    return _Corrections(keys, logs), _Corrections(trigram_keys(endings, first), np.log1p(gain) * (first != NO_WORD))
+    keys, (first, counts), discount = pair_keys(second, third), trigrams[2:4], figures.trigram_discount
+    gain = (counts - discount[np.minimum(counts, 3)]) / _mass(trigrams[4:], discount) / lower[places]
+    gain[first == NO_WORD] = 0
+    return _Corrections(keys, logs), _Corrections(trigram_keys(keys[places], first), np.log1p(gain))
 
 
 def _ask(batches: Iterator[pa.RecordBatch], figures: Figures) -> Iterator[pa.RecordBatch]:
-    """Score each batch as if none of its n-grams had been seen, and ask the shards for the corrections."""
-    layout, (unigram, mass, backoff) = figures.layout, figures.word_tables.value
+    """Score each batch as if none of its n-grams and tail words had been seen, and ask the shards for corrections."""
+    layout, (unigram, mass, backoff) = figures.layout, figures.head_tables.value
     for batch_no, batch in enumerate(batches, start=TaskContext.get().partitionId() << 32):
         hashed, n_words = tokens(batch["text"])
         (first, second, third), owner = layout.trigrams(hashed), np.repeat(np.arange(len(batch)), n_words + 1)
-        unseen = np.bincount(owner, np.log(backoff[second] * unigram[third], dtype=np.float64))
+        context, word = np.maximum(second, -1), np.maximum(third, -1)
+        unseen = np.bincount(owner, np.log(backoff[context] * unigram[word], dtype=np.float64))
         roster = batch.drop_columns("text").append_column("n_words", pa.array(n_words))
         roster, stream = roster.append_column("log_probability", pa.array(unseen)), pa.BufferOutputStream()
         with pa.ipc.new_stream(stream, roster.schema) as writer:
@@ -218,26 +277,29 @@ def _ask(batches: Iterator[pa.RecordBatch], figures: Figures) -> Iterator[pa.Rec
         carrier = hash((batch_no,)) % layout.n_shards
         yield to_batch([Message(carrier, _ROSTER, batch_no, stream.getvalue().to_pybytes())])
 
-        known = np.flatnonzero((mass[second] > 0) & (mass[third] > 0))
-        endings = second * VOCABULARY + third
-        known = known[np.argsort(trigram_keys(endings, first)[known])]
-        yield layout.route(_LOOKUP, endings[known], first[known], owner[known], batch=batch_no)
+        known = np.flatnonzero((third < 0) | ((mass[word] > 0) & ((second < 0) | (mass[context] > 0))))
+        known = known[np.argsort(trigram_keys(pair_keys(second, third), first)[known])]
+        yield layout.route(_LOOKUP, second[known], third[known], first[known], owner[known], batch=batch_no)
 
 
 def _answer(batches: Iterator[pa.RecordBatch], figures: Figures) -> Iterator[pa.RecordBatch]:
     """Join one shard's counts, which arrive first, with the stream of trigrams asked of it."""
-    backoffs = np.zeros(1)
-    bigrams = trigrams = _Corrections(np.array([-1]), backoffs)
+    backoffs, tail = np.zeros(1), np.zeros((1 + len(_WORD_COUNTS), 0), np.int64)
+    words = bigrams = trigrams = _Corrections(np.array([-1]), backoffs)
     for batch in batches:
         replies = []
         for message in from_batches([batch]):
-            if message.kind == _CONTEXTS:
+            if message.kind == _WORDS:
+                tail = unpack(message.content)
+                words = _seen_words(tail, figures)
+            elif message.kind == _CONTEXTS:
                 backoffs = _log_backoffs(message, figures)
             elif message.kind == _TRIGRAMS:
-                bigrams, trigrams = _seen_ngrams(message, backoffs, figures)
+                bigrams, trigrams = _seen_ngrams(message, tail, backoffs, figures)
             elif message.kind == _LOOKUP:
-                endings, first, owner = unpack(message.content)
-                sums = np.bincount(owner, bigrams[endings] + trigrams[trigram_keys(endings, first)])
+                second, third, first, owner = figures.layout.read(message)
+                endings = pair_keys(second, third)
+                sums = np.bincount(owner, words[third] + bigrams[endings] + trigrams[trigram_keys(endings, first)])
                 replies.append(message._replace(content=pack(np.flatnonzero(sums), sums[sums != 0])))
             else:
                 replies.append(message)
@@ -284,28 +346,37 @@ class Model:
         return reduce(DataFrame.union, [settle(self._scored(rows.where(turn == at))) for at in range(passes)])
 
 
-def train(trusted: DataFrame, order: int = 3, shard_words: int = SHARD_WORDS) -> Model:
+def train(trusted: DataFrame, order: int = 3, shard_words: int = SHARD_WORDS, head_words: int = HEAD_WORDS) -> Model:
     """Count the n-grams of every whole ``text``, up to an ``order`` of 2 or 3.
 
     Null counts as empty, and repeated rows count each time. Without any text, all tokens are equally likely.
+    ``head_words`` bounds the broadcasts and does not change the scores.
     """
     if order not in (2, 3):
         raise ValueError("order must be 2 or 3.")
+    if not 0 <= head_words < RADIX - 1:
+        raise ValueError(f"head_words must be between 0 and {RADIX - 2:,}.")
     spark = trusted.sparkSession
     use_small_batches(spark)
     texts = trusted.select(whole_text().alias("text"))
-    layout = plan_layout(texts, order, shard_words)
+    layout = plan_layout(texts, order, shard_words, head_words)
     by_context = layout.deliver(texts.mapInArrow(partial(_count, layout=layout), MESSAGES))
     by_ending = by_context.mapInArrow(partial(_describe_contexts, layout=layout), MESSAGES)
-    shards = settle(by_ending.groupBy("shard").applyInArrow(_build_shard, f"{MESSAGES}, rare array<array<bigint>>"))
+    fields = f"{MESSAGES}, rare array<array<bigint>>"
+    shards = settle(by_ending.groupBy("shard").applyInArrow(lambda messages: _build_shard(messages, layout), fields))
 
     rare = shards.selectExpr(*(f"coalesce(sum(rare[{n}][{at}]), 0)" for n in range(2) for at in range(4))).first()
     counts, bigram_discount, trigram_discount = shards.drop("rare"), discounts(*rare[:4]), discounts(*rare[4:])
-    figures = counts.where(F.col("kind") == _TRIGRAMS).mapInArrow(
-        partial(_word_figures, layout=layout, discount=bigram_discount),
-        "token bigint, total double, mass double, n_contexts double",
-    )
-    sums = figures.groupBy("token").agg(*(F.sum(name).cast("float").alias(name) for name in figures.columns[1:]))
-    # At most one row of 20 bytes per token, however large the corpus.
-    tables = spark.sparkContext.broadcast(_word_tables(settle(sums).toArrow()))
-    return Model(counts, Figures(layout, tables, bigram_discount, trigram_discount))
+    trigrams, fields = counts.where(F.col("kind") == _TRIGRAMS), ", ".join(f"{name} bigint" for name in _WORD_COUNTS)
+    parts = trigrams.mapInArrow(partial(_word_counts, layout=layout), f"token bigint, {fields}")
+    words = settle(parts.groupBy("token").agg(*(F.sum(name).alias(name) for name in _WORD_COUNTS)))
+    wanted = trigrams.mapInArrow(partial(_tail_words, layout=layout), "shard bigint, token bigint")
+    joined = wanted.join(words.where("token < 0").hint("merge"), "token")
+    tails = settle(joined.groupBy("shard").applyInArrow(_pack_words, MESSAGES))
+
+    # At most one row per rank, however large the corpus.
+    found, unigrams = words.where("token >= 0").toArrow(), Unigrams.of(words)
+    head = np.zeros((len(_WORD_COUNTS), layout.n_ranks + 1), np.int64)
+    head[:, column(found, "token")] = [column(found, name) for name in _WORD_COUNTS]
+    tables = spark.sparkContext.broadcast(_word_tables(head, unigrams, bigram_discount))
+    return Model(counts.union(tails), Figures(layout, tables, unigrams, bigram_discount, trigram_discount))

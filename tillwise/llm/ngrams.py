@@ -1,7 +1,8 @@
 """Word trigrams as numbers, and the packed messages in which they travel to the shards of a model.
 
-A row per n-gram would shuffle several times the corpus. Instead words are numbered by falling
-frequency, so that most numbers are small, and a batch sends each shard one sorted, compressed list.
+A row per n-gram would shuffle several times the corpus. Instead the most frequent words, the head, are
+numbered by falling frequency, so that most numbers are small, and a batch sends each shard one compressed
+list. All other words, the tail, go by their fingerprints: negative numbers with 63 bits of hash.
 """
 
 from __future__ import annotations
@@ -18,17 +19,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.arrays import column
-from tillwise.llm.batches import Words, pair_hash, places_in_runs, run_starts
+from tillwise.llm.batches import Words, pair_hash, places_in_runs, run_starts, scramble
 from tillwise.llm.execution import settle
 from tillwise.runtime import parallelism
 
-# A prime, so that the shard of the pair ``first * VOCABULARY + second`` depends on both of its words.
+# How many words a language is taken to have until the trusted text shows more. It sets an unseen word's probability.
 VOCABULARY = 2_097_143
+# The most words whose figures are broadcast. Those of the others are joined, with the same result.
+HEAD_WORDS = 1_000_000
+# A prime above all ranks, so that the shard of the pair ``left * RADIX + right`` depends on both of its words.
+RADIX = 2_097_143
 # The token that opens and closes a text, and what stands for the history that a text's first word lacks.
-EDGE, NO_WORD = 0, VOCABULARY
+EDGE, NO_WORD = 0, RADIX
 MESSAGES = "shard bigint, kind bigint, batch bigint, content binary"
 
 _TOKEN_BITS = NO_WORD.bit_length()
+_FILTER_CELLS = 1 << 20
 _MESSAGE_TYPE = pa.struct({"shard": pa.int64(), "kind": pa.int64(), "batch": pa.int64(), "content": pa.binary()})
 
 
@@ -52,7 +58,7 @@ def from_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[Message]:
 
 
 def pack(keys: np.ndarray, *values: np.ndarray) -> bytes:
-    """Compress ascending keys and columns of whole numbers, byte position by byte position."""
+    """Compress mostly ascending keys and columns of whole numbers, byte position by byte position."""
     columns = [numbers.astype("<i8").view("<u8") for numbers in (np.diff(keys, prepend=0), *values)]
     widths = [(int(numbers.max(initial=1)).bit_length() + 7) // 8 for numbers in columns]
     packer = zstandard.ZstdCompressor(level=1).compressobj(sum(widths) * len(keys))
@@ -76,8 +82,12 @@ def unpack(content: bytes) -> np.ndarray:
     return table
 
 
+def _fingerprints(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return pair_hash(scramble(left), right).view(np.int64) | np.iinfo(np.int64).min
+
+
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The texts' hashed words end to end, with ``EDGE`` around each text, and each text's number of words.
+    """The words' fingerprints end to end, with ``EDGE`` around each text, and each text's number of words.
 
     From its third time in a row a word is a new token each time. Otherwise a text that only repeats
     a common word would look more fluent than any real one.
@@ -86,18 +96,49 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     hashes = words.hashes()
     echo = np.maximum(places_in_runs(run_starts(hashes, words.owner)), 1)
     stream = np.full(len(hashes) + len(texts) + 1, EDGE)
-    stream[np.arange(len(hashes)) + words.owner + 1] = pair_hash(hashes, echo) % (VOCABULARY - 1) + 1
+    stream[np.arange(len(hashes)) + words.owner + 1] = _fingerprints(hashes, echo)
     return stream, np.diff(words.bounds)
 
 
+def _joined(left: np.ndarray, right: np.ndarray, radix: int) -> np.ndarray:
+    keys, tail = left * radix + right, np.flatnonzero((left | right) < 0)
+    keys[tail] = _fingerprints(left[tail], right[tail])
+    return keys
+
+
+def pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """One number for two tokens: their ranks side by side, or a fingerprint if either is in the tail."""
+    return _joined(left, right, RADIX)
+
+
 def trigram_keys(pairs: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """One number for a pair of tokens and the trigram's other token. The numbers sort by pair first."""
-    return pairs << _TOKEN_BITS | others
+    """One number for a pair's key and the trigram's other token, formed in the same way."""
+    return _joined(pairs, others, 1 << _TOKEN_BITS)
 
 
-def split_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The arguments of ``trigram_keys``."""
-    return keys >> _TOKEN_BITS, keys & ((1 << _TOKEN_BITS) - 1)
+def _addresses(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.where(right < 0, right, np.where(left < 0, left, left * RADIX + right))
+
+
+@dataclass(frozen=True)
+class Lexicon:
+    """The ascending fingerprints of the ``head``, their ``ranks``, and a Bloom filter of all ``trusted`` words.
+
+    The filter only saves questions: an unseen word that passes it is looked up in its shard and not found.
+    """
+
+    head: np.ndarray
+    ranks: np.ndarray
+    trusted: np.ndarray
+
+    def number(self, stream: np.ndarray) -> np.ndarray:
+        """Give head words their ranks and surely unseen words the rank after the last. The others stay as they are."""
+        coded = pa.array(stream).dictionary_encode()
+        distinct = coded.dictionary.to_numpy()
+        places = np.searchsorted(self.head[:-1], distinct)
+        passes = self.trusted[(distinct >> 6) % _FILTER_CELLS] >> (distinct & 63) & 1
+        others = np.where(passes, distinct, len(self.head))
+        return np.where(self.head[places] == distinct, self.ranks[places], others)[coded.indices.to_numpy()]
 
 
 @dataclass(frozen=True)
@@ -105,27 +146,44 @@ class Layout:
     """How a model of some ``order`` numbers tokens and deals pairs of them to its shards."""
 
     order: int
-    ranks: Broadcast
+    lexicon: Broadcast
+    n_ranks: int
     n_shards: int
 
     def trigrams(self, stream: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The ranks of the first, second and third token of the trigram that ends at each word and closing edge."""
-        ranked = self.ranks.value[stream].astype(np.int64)
-        second, third = ranked[:-1], ranked[1:]
+        """The numbers of the first, second and third token of the trigram that ends at each word and closing edge."""
+        numbers = self.lexicon.value.number(stream)
+        second, third = numbers[:-1], numbers[1:]
         return np.where((second == EDGE) | (self.order < 3), NO_WORD, np.roll(second, 1)), second, third
 
-    def route(self, kind: int, pairs: np.ndarray, *values: np.ndarray, batch: int = 0) -> pa.RecordBatch:
-        """Pack ascending pairs and their values by shard. A pair's remainder is its shard; its quotient is stored."""
-        keys, shards = np.divmod(pairs, self.n_shards)
+    def shard(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The shard of each pair. All pairs that end in the same tail word share one."""
+        return _addresses(left, right) % self.n_shards
+
+    def route(
+        self, kind: int, left: np.ndarray, right: np.ndarray, *values: np.ndarray, batch: int = 0
+    ) -> pa.RecordBatch:
+        """Pack pairs and their values by shard, keeping their order.
+
+        A pair's address is its last tail word, with the word ``before`` or ``after`` it stored beside, or
+        else both of its ranks. The remainder of the address is the shard; the quotient is stored.
+        """
+        before, after = left * (right < 0), (right + 1) * ((left < 0) & (right >= 0))
+        keys, shards = np.divmod(_addresses(left, right), self.n_shards)
         order = np.argsort(shards.astype(np.min_scalar_type(self.n_shards)), kind="stable")
         return to_batch(
-            Message(int(shards[own[0]]), kind, batch, pack(keys[own], *(numbers[own] for numbers in values)))
+            Message(int(shards[own[0]]), kind, batch, pack(*(row[own] for row in (keys, before, after, *values))))
             for own in np.split(order, np.flatnonzero(run_starts(shards[order])))[1:]
         )
 
-    def pairs(self, shard: int, keys: np.ndarray) -> np.ndarray:
-        """The pairs that a shard's stored keys stand for."""
-        return keys * self.n_shards + shard
+    def read(self, message: Message) -> np.ndarray:
+        """The left tokens, right tokens and values that ``route`` packed, as the rows of a matrix."""
+        table = unpack(message.content)
+        addresses, before, after = table[0] * self.n_shards + message.shard, table[1], table[2]
+        left, right = np.divmod(addresses, RADIX)
+        table[1] = np.where(after > 0, addresses, np.where(addresses < 0, before, left))
+        table[2] = np.where(after > 0, after - 1, np.where(addresses < 0, addresses, right))
+        return table[1:]
 
     def deliver(self, messages: DataFrame) -> DataFrame:
         """Give each shard's messages a partition of their own."""
@@ -133,19 +191,31 @@ class Layout:
 
 
 def _token_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(VOCABULARY, np.int64)
     for batch in batches:
-        np.add.at(counts, tokens(batch["text"])[0][1:], 1)
-    yield pa.record_batch({"token": np.flatnonzero(counts), "count": counts[counts > 0]})
+        distinct, counts = np.unique(tokens(batch["text"])[0][1:], return_counts=True)
+        yield pa.record_batch({"token": distinct, "count": counts})
+
+
+def _bloom_filter(vocabulary: DataFrame) -> np.ndarray:
+    cells = vocabulary.groupBy(F.pmod(F.shiftright("token", 6), _FILTER_CELLS).alias("cell"))
+    found = settle(cells.agg(F.expr("bit_or(shiftleft(1L, int(token & 63))) AS bits"))).toArrow()
+    bits = np.zeros(_FILTER_CELLS, np.int64)
+    bits[column(found, "cell")] = column(found, "bits")
+    return bits
 
 
-def plan_layout(texts: DataFrame, order: int, shard_words: int) -> Layout:
-    """Rank the tokens of all texts, and allow one shard per ``shard_words`` of them or per core."""
+def plan_layout(texts: DataFrame, order: int, shard_words: int, head_words: int) -> Layout:
+    """Count all tokens, rank up to ``head_words`` of them, and allow one shard per ``shard_words`` or per core."""
     totals = texts.mapInArrow(_token_counts, "token bigint, count bigint").groupBy("token").sum("count")
-    # At most one row of 16 bytes per token, however large the corpus.
-    found = settle(totals.toDF("token", "count")).toArrow()
-    counts = np.bincount(column(found, "token"), column(found, "count"), VOCABULARY)
-    ranks = np.full(VOCABULARY, EDGE, np.int32)
-    ranks[np.argsort(-counts[1:], kind="stable") + 1] = np.arange(1, VOCABULARY)
-    n_shards = max(int(counts.sum()) // shard_words, parallelism(texts))
-    return Layout(order, texts.sparkSession.sparkContext.broadcast(ranks), n_shards)
+    vocabulary = settle(totals.toDF("token", "count"))
+    # A text of n words has fewer than sqrt(2n) different counts.
+    spectrum = vocabulary.groupBy("count").agg(F.count("*").alias("n")).toArrow().sort_by([("count", "descending")])
+    counts, n_tokens = column(spectrum, "count"), column(spectrum, "n")
+    tail_count = int(counts[np.cumsum(n_tokens) > head_words].max(initial=0))
+
+    found = vocabulary.where((F.col("count") > tail_count) & (F.col("token") != EDGE)).toArrow().sort_by("token")
+    head = np.append(column(found, "token"), EDGE)
+    ranks = np.full(len(head), EDGE, np.int32)
+    ranks[np.argsort(-column(found, "count"), kind="stable")] = np.arange(1, len(head))
+    lexicon = texts.sparkSession.sparkContext.broadcast(Lexicon(head, ranks, _bloom_filter(vocabulary)))
+    return Layout(order, lexicon, len(head), max(int(counts @ n_tokens) // shard_words, parallelism(texts)))
