@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.llm import bpe, mixing, near_duplicates, pseudonyms, quality_classifier, queries
-from tillwise.llm.execution import settle, spread_small_file
+from tillwise.llm.execution import in_stored_order, settle, spread_small_file
 from tillwise.sources.tables import read_table
 
 
@@ -29,14 +29,14 @@ def pseudonymize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out whole documents so that the sources meet their weights; texts without words go."""
+    """Repeat, leave out and interleave whole documents so that the sources meet their weights; wordless texts go."""
     return mixing.plan(docs, queries.SOURCE_WEIGHTS, queries.MIX_VOLUME).resample(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Per row, its BPE ids (none for a null text) and whether they decode to the text again."""
+    """Per row, in the mix's order, its BPE ids (none for a null text) and whether they decode to the text again."""
     vocabulary = bpe.Vocabulary(queries.tokenizer_file(queries.BPE_FILE))
-    encoded = bpe.encode_verified(docs, vocabulary)
+    encoded = bpe.encode_verified(in_stored_order(docs), vocabulary)
     return encoded.selectExpr("doc_id", "source", "ids", "bigint(size(ids)) AS n_tokens", "round_trip")
 
 
@@ -50,8 +50,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each reads its predecessor's Parquet table in the shared folder."""
+    """Apply the stages to ``documents``. Each reads its predecessor's Parquet table in the shared folder.
+
+    The last is left for the caller to store, so its rows arrive in the mix's order. Once they are
+    written, ``in_stored_order`` reads them in that order again.
+    """
     docs = spread_small_file(read_table(spark, sf_dir, "documents"))
-    for _, function in STAGES:
+    *earlier, last = (function for _, function in STAGES)
+    for function in earlier:
         docs = settle(function(spark, docs, sf_dir))
-    return docs
+    return last(spark, docs, sf_dir)

@@ -81,6 +81,13 @@ def test_every_stretch_of_the_mix_has_the_weights_and_blocks_are_full(spark):
     assert Counter(row.doc_id for row in resampled.collect()) == passes and max(passes.values()) == 2
 
 
+def test_resampled_rows_follow_the_schedule(spark, no_broadcasts):
+    docs = docs_frame(spark, [Doc(at, prose(20 + at % 50, at), source=("a", "b", None)[at % 3]) for at in range(150)])
+    mix = mixing.plan(docs, (5, 2, 1), volume=1.5, block_words=32)
+    passes = dict.fromkeys((piece.doc_id, piece.epoch) for piece in mix.pieces.orderBy("slot", "slot_offset").collect())
+    assert [row.doc_id for row in mix.resample(docs).collect()] == [doc_id for doc_id, _ in passes]
+
+
 def test_an_empty_table_gives_an_empty_mix(spark):
     assert mixing.plan(docs_frame(spark, []), (5, 2, 1)).usage().collect() == []
 

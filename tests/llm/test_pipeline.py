@@ -47,6 +47,16 @@ def test_later_stages_take_unfiltered_odd_rows(spark, folder, function):
     assert found == {doc.doc_id for doc in odd_docs()} - wordless
 
 
+def test_tokens_keep_the_order_of_a_table_in_several_files(spark, folder):
+    # Later files are larger, so Spark would read them first.
+    docs = spark.range(0, 120, 1, 4).selectExpr("id AS doc_id", "repeat('ta ', int(id * 9)) AS text", "'a' AS source")
+    assert [row.doc_id for row in corpus_pipeline.encode(spark, stage(docs), folder).collect()] == list(range(120))
+    mixed = corpus_pipeline.mix_sources(spark, stage(docs), folder)
+    expected = [row.doc_id for row in mixed.collect()]
+    for frame in (mixed, stage(mixed)):
+        assert [row.doc_id for row in corpus_pipeline.encode(spark, frame, folder).collect()] == expected
+
+
 def test_an_empty_corpus_runs_through(spark, folder):
     docs_frame(spark, []).write.parquet(f"{folder}/documents.parquet")
     result = corpus_pipeline.run(spark, folder)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.runtime import parallelism, stage
@@ -33,6 +34,15 @@ def settle(frame: DataFrame) -> DataFrame:
         settings.set(_CLEANUP_SETTING, before)
 
 
+def in_stored_order(table: DataFrame) -> DataFrame:
+    """Sort a Parquet table by file name and row, since Spark reads files by size. Other frames stay as they are."""
+    try:
+        file = table.metadataColumn("_metadata")
+        return table.orderBy(file.file_name, file.row_index)
+    except AnalysisException:
+        return table
+
+
 def spread_small_file(table: DataFrame) -> DataFrame:
     """Deal out a table that is one small file, which is likely one row group and would occupy a single core."""
     sizes = table.select(table.metadataColumn("_metadata").file_size)

@@ -3,7 +3,7 @@
 Each source is shuffled once per epoch and cut into blocks of equally many words. Slot ``i`` of the
 mix takes the ``i``-th golden-ratio point, whose place among the cumulative weights picks a source;
 a source's ``r``-th slot gets its ``r``-th block. So every stretch of the mix, not only the whole,
-holds the sources in their proportions. Only DataFrame operations are used, and no text is shuffled.
+holds the sources in their proportions. Only DataFrame operations are used, and planning shuffles no text.
 """
 
 from __future__ import annotations
@@ -17,8 +17,9 @@ from itertools import accumulate, cycle, islice
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.llm.columns import DOCUMENT_KEY, WORD, attach, document_key, literal, whole_text, words
-from tillwise.runtime import collect_bounded, stage
+from tillwise.llm.columns import DOCUMENT_KEY, attach, document_key, literal, whole_text, words
+from tillwise.llm.execution import settle
+from tillwise.runtime import broadcast_if_small, collect_bounded, stage
 
 MAX_SOURCES = 100_000
 
@@ -56,17 +57,14 @@ class Mix:
     def resample(self, docs: DataFrame) -> DataFrame:
         """The rows of ``docs``, whole, once for each epoch in which the mix takes words from them.
 
-        A row can work out its own place in its source's order, so only each source's end is joined.
+        The rows come in the order of the mix, each where its first word of that epoch stands, and a written
+        table has that order by file name and row. Repeated rows of an epoch stand together, at the first one's place.
         """
-        place = F.struct("epoch", _lot(self.seed).alias("lot"))
-        ends = stage(self.pieces.groupBy("source").agg(F.max(place).alias("end")))
-        rows = docs.where(whole_text().rlike(WORD)).select(*document_key(), "source", F.struct("*").alias("row"))
-        return (
-            attach(rows, F.broadcast(ends), ["source"])
-            .withColumn("epoch", F.expr("explode(sequence(0, end.epoch))"))
-            .where(place <= F.col("end"))
-            .select("row.*")
-        )
+        first = F.min(F.struct("slot", "slot_offset")).alias("place")
+        places = settle(self.pieces.groupBy(*DOCUMENT_KEY, "source", "epoch").agg(first).drop("epoch"))
+        rows = docs.select(*document_key(), "source", F.struct("*").alias("row"))
+        placed = attach(rows, broadcast_if_small(places), [*DOCUMENT_KEY, "source"])
+        return placed.select("place.*", "row").orderBy("slot", "slot_offset").select("row.*")
 
 
 def _lot(seed: int) -> Column:
