@@ -2,10 +2,13 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from tests import brute_force
 from tests.support import assert_same_rows, labelled_frame, read_report, shopper_points
+from tillwise.functions.arrays import squared_distances
+from tillwise.functions.distance_sums import Box, mutual_sums
 from tillwise.operators import scores, silhouette
 from tillwise.operators.labelings import CLUSTER_KEYS
 from tillwise.operators.summary import GridSummary
@@ -41,6 +44,38 @@ def test_exact_silhouettes_across_blocks(spark, per_block):
         np.testing.assert_allclose(rows.silhouette, true_silhouettes(POINTS, LABELINGS[name]), atol=1e-10)
 
 
+@pytest.mark.parametrize("per_block", [2500, 10_000])
+def test_exact_silhouettes_with_large_and_small_clusters(spark, per_block):
+    points = shopper_points(4000, seed=2, copies=200)
+    labels = np.random.default_rng(2).choice(5, len(points), p=[0.01, 0.45, 0.02, 0.5, 0.02])
+    found = silhouette.exact(labelled_frame(spark, points, mixed=labels), per_block).orderBy("customer_id").toPandas()
+    np.testing.assert_allclose(found.silhouette, true_silhouettes(points, labels), atol=1e-10)
+
+
+def test_large_clusters_are_not_measured_pair_by_pair(monkeypatch):
+    draw, n, root, measured = np.random.default_rng(3), 80_000, np.sqrt, []
+    points = np.column_stack([draw.integers(0, 365, n) / 150, np.log(draw.integers(2, 5, n)), draw.normal(size=n)])
+    sites = {"label": np.arange(n) % 2, "site": np.arange(n), **dict(zip("xyz", points.T))}
+    rows = pa.Table.from_pandas(pd.DataFrame(sites).assign(labeling="halves", weight=1, spread=0.0, block=0))
+    monkeypatch.setattr(np, "sqrt", lambda squares, out=None: measured.append(squares.size) or root(squares, out=out))
+    sums = silhouette._meet(rows).to_pandas().groupby("site").low.sum()
+    assert 0 < sum(measured) < n * n / 8
+    np.testing.assert_allclose(sums[:100] / n, root(squared_distances(points[:100], points)).mean(axis=1), 0, 1e-10)
+
+
+@pytest.mark.parametrize("sides", [(0, 0, 1), (1, 0, 1), (1, 1, 1), (400, 0, 3), (1e-7, 0, 1e-7), (1, 1e-15, 0)])
+def test_boxes_keep_even_a_single_distance(sides):
+    draw = np.random.default_rng(4)
+    a, b = 2 + draw.random((4000, 3)) * sides, 2 + draw.random((4000, 3)) * sides
+    # With all weight on one point, errors cannot cancel out.
+    single = np.eye(4000, 20)
+    for shift in (0, 1.001 * max(sides) + sides[1]):
+        moved = b + [0, shift, 0]
+        forth, back = mutual_sums(Box(a, single), Box(moved, single))
+        np.testing.assert_allclose(forth, np.sqrt(squared_distances(a, moved[:20])), rtol=0, atol=1e-9)
+        np.testing.assert_allclose(back, np.sqrt(squared_distances(moved, a[:20])), rtol=0, atol=1e-9)
+
+
 def test_customers_alone_or_at_no_distance_score_zero(spark):
     labelled = labelled_frame(spark, np.full((3, 3), 1.7), tied=[0, 0, 1])
     expected = [("tied", 0, 0, 0.0, 0.0, 0.0), ("tied", 1, 0, 0.0, 0.0, 0.0), ("tied", 2, 1, None, 0.0, 0.0)]
