@@ -6,16 +6,17 @@ import random
 from datetime import datetime
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 
-from tests.support import HEADER_LINE, assert_same_rows, files_frame, read_report
+from tests.support import HEADER_LINE, assert_same_rows, files_frame, physical_plan, read_report
 from tillwise.functions import parsing
-from tillwise.operators import file_checks
+from tillwise.operators import cleaning, file_checks
 from tillwise.plans import ingest
 from tillwise.queries import exports
 from tillwise.runtime import local_frame
 from tillwise.sinks.folder import OutputFolder
-from tillwise.sources import csv_files
+from tillwise.sources import csv_files, csv_lines, csv_text
 from tillwise.sources.exports import HEADER, split_exports
 from tillwise.sources.tables import LINE_COLUMNS
 
@@ -219,6 +220,27 @@ def test_a_large_file_is_split_between_tasks_whatever_its_fields_hold(spark, tmp
     assert_same_rows(records.select("record_no", "description"), expected)
 
 
+def test_cleaning_a_large_file_parses_each_field_once(spark, tmp_path):
+    (tmp_path / "till.csv").write_bytes(export(RECORD, RECORD.replace("6/1", "6/31")))
+    lines = cleaning.clean(ingest.as_lines(csv_files.read_csv(spark, tmp_path)))
+    plan = physical_plan(lines).lower()
+    assert (plan.count("rlike("), plan.count("regexp_extract("), plan.count("split(")) == (2, 2, 0)
+    assert_same_rows(lines.select("invoice_date", "total_price"), [(datetime(2024, 6, 1, 9, 5), 5.0)])
+
+
+@pytest.mark.parametrize("delimiter", [",", "\t", "|", "§"])
+def test_arrays_of_lines_are_split_like_single_lines(delimiter):
+    draw, pieces = random.Random(1), [*'aé ""\n\n\r\0\N{BYTE ORDER MARK}', *delimiter * 3, "\r\n", "a longer stretch"]
+    for _ in range(150):
+        lines, size = "".join(draw.choices(pieces, k=120)).split("\n"), draw.randrange(1, 20)
+        expected = csv_text.closed_records((f"{line}\n" for line in lines), delimiter)
+        batches, found = (pa.array(lines[at : at + size]) for at in range(0, len(lines), size)), []
+        for records in csv_lines.record_texts(batches, delimiter, ""):
+            fields, n_fields = csv_lines.split_records(records, delimiter, 2, [0, 1])
+            found += zip(n_fields, *(values.to_pylist() for values in fields))
+        assert found == [(len(record), *record, None)[:3] for record in expected]
+
+
 def test_a_broken_large_file_fails_the_job_by_name(spark, tmp_path, block_bytes):
     (tmp_path / "good.csv").write_bytes(export(RECORD))
     for content, complaint in MALFORMED.items():

@@ -59,13 +59,11 @@ def any_time(text: str, day_first: str = "false") -> Column:
     A blank or ``T`` stands before the time. Where the SQL condition ``day_first`` holds, ``d/M/yyyy``
     takes the place of ``M/d/yyyy``.
     """
-    first, second, third, *clock = (f"try_cast(get(split({text}, '[^0-9]'), {at}) AS int)" for at in range(6))
-    time = ", ".join(f"coalesce({part}, 0)" for part in clock)
-    is_iso = f"contains({text}, '-')"
-    year, month = f"if({is_iso}, {first}, {third})", f"if({is_iso} OR {day_first}, {second}, {first})"
-    day = f"if({is_iso}, {third}, if({day_first}, {first}, {second}))"
-    checked_year = f"if(rlike({text}, {text_literal(_ANY_TIME_PATTERN)}), {year}, NULL)"
-    return F.expr(f"try_make_timestamp_ntz({checked_year}, {month}, {day}, {time})")
+    first, second = f"substring_index({text}, '/', 1)", f"substring_index(substring_index({text}, '/', 2), '/', -1)"
+    month, day = f"if({day_first}, {second}, {first})", f"if({day_first}, {first}, {second})"
+    rearranged = f"overlay(substring_index({text}, '/', -1), concat('-', {month}, '-', {day}), 5, 0)"
+    iso = f"if(contains({text}, '-'), {text}, {rearranged})"
+    return F.expr(f"try_cast(if(rlike({text}, {text_literal(_ANY_TIME_PATTERN)}), {iso}, NULL) AS timestamp_ntz)")
 
 
 def formatted_time(text: str, pattern: str) -> Column:

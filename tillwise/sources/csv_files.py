@@ -9,16 +9,16 @@ these notes tells every block which record it starts in, and the second scan par
 from __future__ import annotations
 
 import itertools
-import re
 from collections import deque
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass
 from functools import partial
 from typing import NamedTuple
 from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from tillwise.functions import parsing
 from tillwise.functions.arrays import matrix
 from tillwise.runtime import arrow_schema, checkpoint, collect_bounded
-from tillwise.sources.csv_text import BYTE_ORDER_MARK, RECORDS_PER_BATCH, closed_records, field_columns
+from tillwise.sources.csv_lines import as_text, decoded, is_filled, left_open, record_texts, split_records
+from tillwise.sources.csv_text import BYTE_ORDER_MARK, closed_records
 from tillwise.sources.exports import HEADER, with_types
 from tillwise.sources.tables import LINE_COLUMNS
 
@@ -76,19 +77,19 @@ def _raw_lines(spark: SparkSession, path: str, encoding: str) -> DataFrame:
     )
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], encoding: str) -> Iterator[tuple[dict, Iterator[str]]]:
-    """A task's blocks, each with the stream of its decoded lines."""
+def _blocks(batches: Iterator[pa.RecordBatch], encoding: str) -> Iterator[tuple[dict, Iterator[pa.Array]]]:
+    """A task's blocks, each with its decoded lines, batch by batch."""
 
     def runs() -> Iterator[pa.RecordBatch]:
         for batch in batches:
             changes = np.flatnonzero(np.diff(matrix(batch, ("file_id", "block")), axis=0).any(axis=1)) + 1
             yield from (batch[start:end] for start, end in itertools.pairwise([0, *changes, len(batch)]))
 
-    def lines(parts: Iterable[pa.RecordBatch], mark: str) -> Iterator[str]:
-        texts = (line.decode(encoding) for part in parts for line in part["line"].to_pylist())
-        decoded = (f"{line}\n" for text in texts for line in text.split("\n"))
-        yield next(decoded).removeprefix(mark)
-        yield from decoded
+    def lines(parts: Iterable[pa.RecordBatch], mark: str) -> Iterator[pa.Array]:
+        texts = (some for part in parts for some in decoded(part["line"], encoding))
+        first = next(texts)
+        yield pa.concat_arrays([pa.array([first[0].as_py().removeprefix(mark)]), first[1:]])
+        yield from texts
 
     for block, parts in itertools.groupby(runs(), lambda run: run.drop_columns("line")[:1].to_pylist()[0]):
         yield block, lines(parts, "" if block["block"] else BYTE_ORDER_MARK)
@@ -101,52 +102,45 @@ class _Reading:
     is_open: bool
     n_records: int = 0
     n_open: int = 0
-    open_lines: list[str] = field(default_factory=list)
+    open_record: str = ""
 
-    def add(self, line: str, whole_record: re.Pattern[str]) -> None:
-        """Read one more line."""
-        if '"' in line:
-            self.is_open = not whole_record.fullmatch('"' * self.is_open + line)
-        if self.is_open:
-            self.n_open += len(line)
-            if self.n_open <= MAX_OPEN_CHARACTERS:
-                self.open_lines.append(line)
-        elif line not in ("\n", "\r\n"):
-            self.n_records, self.n_open = self.n_records + 1, 0
-            self.open_lines.clear()
-
-    def ending(self) -> dict:
-        """What the next block needs to know."""
-        return {"n_records": self.n_records, "n_open": self.n_open, "open_record": "".join(self.open_lines)}
+    def add(self, lines: pa.Array, are_open: np.ndarray) -> None:
+        """Read more lines, given which of them end inside a quoted field."""
+        closed, self.is_open = np.flatnonzero(~are_open), bool(are_open[-1])
+        if len(closed):
+            self.n_records += int(is_filled(lines)[closed].sum())
+            self.n_open, self.open_record, lines = 0, "", lines[closed[-1] + 1 :]
+        self.n_open += pc.sum(pc.utf8_length(lines), min_count=0).as_py() + len(lines)
+        if self.n_open <= MAX_OPEN_CHARACTERS:
+            self.open_record += as_text(lines)
 
 
 def _note_blocks(
     batches: Iterator[pa.RecordBatch], encoding: str, delimiter: str, schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
-    comma = re.escape(delimiter)
-    one_field = f'(?:"[^"]*+(?:""[^"]*+)*+"|(?!"))[^{comma}]*+'
-    whole_record = re.compile(f"{one_field}(?:{comma}{one_field})*+")
-
-    def noted(lines: Iterator[str], readings: list[_Reading]) -> Iterator[str]:
-        for line in lines:
+    def noted(texts: Iterator[pa.Array], readings: list[_Reading]) -> Iterator[pa.Array]:
+        for lines in texts:
+            are_open = {start: left_open(lines, delimiter, start) for start in {each.is_open for each in readings}}
             for reading in readings:
-                reading.add(line, whole_record)
-            yield line
+                reading.add(lines, are_open[reading.is_open])
+            yield lines
 
     for block, lines in _blocks(batches, encoding):
         readings = [_Reading(False), _Reading(True)] if block["block"] else [_Reading(False)]
         try:
             lines = noted(lines, readings)
-            notes = {} if block["block"] else {"first_record": next(closed_records(lines, delimiter), None)}
+            one_by_one = (f"{line.as_py()}\n" for some in lines for line in some)
+            notes = {} if block["block"] else {"first_record": next(closed_records(one_by_one, delimiter), None)}
             deque(lines, maxlen=0)
         except UnicodeError as error:
             notes = {"fault": f"it cannot be decoded: {error}"}
-        yield pa.RecordBatch.from_pylist([block | notes | {"endings": [*map(_Reading.ending, readings)]}], schema)
+        yield pa.RecordBatch.from_pylist([block | notes | {"endings": [*map(asdict, readings)]}], schema)
 
 
 class _Start(NamedTuple):
-    """What precedes a block: its file's header, so many records with the header, and part of a record."""
+    """What precedes a block: its file's name and header, so many records with the header, and part of a record."""
 
+    file_name: str
     header: list[str]
     n_records: int
     open_record: str
@@ -154,7 +148,9 @@ class _Start(NamedTuple):
 
 def _chain(blocks: list[Row]) -> Iterator[_Start]:
     """The start of each block of one file, or an error that says what is wrong with the file."""
-    start = _Start(blocks[0].first_record if blocks else [], 0, "")
+    if not blocks:
+        raise ValueError("it is empty")
+    start = _Start(blocks[0].file_name, blocks[0].first_record, 0, "")
     for block in blocks:
         yield start
         ending = block.endings[bool(start.open_record)]
@@ -163,7 +159,7 @@ def _chain(blocks: list[Row]) -> Iterator[_Start]:
         carried = ending.open_record if ending.n_records else start.open_record + ending.open_record
         if max(ending.n_open, len(carried)) > MAX_OPEN_CHARACTERS:
             raise ValueError(f"a quoted field is not closed within {MAX_OPEN_CHARACTERS:,} characters")
-        start = _Start(start.header, start.n_records + ending.n_records, carried)
+        start = start._replace(n_records=start.n_records + ending.n_records, open_record=carried)
     if start.open_record:
         raise ValueError(f"it ends inside a quoted field of record {start.n_records}")
     if not start.header:
@@ -191,18 +187,22 @@ def _parse(
     batches: Iterator[pa.RecordBatch], encoding: str, delimiter: str, starts: dict[tuple[int, int], _Start]
 ) -> Iterator[pa.RecordBatch]:
     for block, lines in _blocks(batches, encoding):
-        header, record_no, open_record = starts[block["file_id"], block["block"]]
-        records = closed_records(itertools.chain([open_record], lines), delimiter)
-        if record_no == 0:
-            records, record_no = itertools.islice(records, 1, None), 1
-        for some in itertools.batched(records, RECORDS_PER_BATCH):
-            if too_long := [record_no + at for at, record in enumerate(some) if len(record) > len(header)]:
-                fault = f"record {too_long[0]} has more than {len(header)} fields"
-                raise ValueError(f"{block['file_name']} is malformed: {fault}.")
-            keys = [pa.repeat(block[name], len(some)) for name in ("file_id", "file_name")]
-            columns = [*keys, record_no + np.arange(len(some)), *field_columns(some, map(header.index, HEADER))]
-            yield pa.record_batch(columns, ["file_id", "file_name", "record_no", *LINE_COLUMNS])
-            record_no += len(some)
+        file_name, header, record_no, open_record = starts[block["file_id"], block["block"]]
+        for records in record_texts(lines, delimiter, open_record):
+            fields, n_fields = split_records(records, delimiter, len(header), [*map(header.index, HEADER)])
+            numbers = record_no + np.arange(len(records))
+            if len(too_long := numbers[n_fields > len(header)]):
+                raise ValueError(f"{file_name} is malformed: record {too_long[0]} has more than {len(header)} fields.")
+            keys = [pa.repeat(key, len(records)) for key in (block["file_id"], file_name)]
+            batch = pa.record_batch([*keys, numbers, *fields], ["file_id", "file_name", "record_no", *LINE_COLUMNS])
+            yield batch if record_no else batch.filter(numbers > 0)
+            record_no += len(records)
+
+
+def _evaluated_once(frame: DataFrame, *names: str) -> DataFrame:
+    """Pass columns through a generator of one row, or Spark would copy their parsing into every filter on them."""
+    others = [name for name in frame.columns if name not in names]
+    return frame.select(*others, F.inline(F.array(F.struct(*names)))).select(frame.columns)
 
 
 def read_csv(
@@ -219,4 +219,5 @@ def read_csv(
     parse = partial(_parse, encoding=encoding, delimiter=delimiter, starts=_block_starts(lines, encoding, delimiter))
     nulls = {name: parsing.text_or_null(name) for name in LINE_COLUMNS}
     sold_at = parsing.formatted_time("invoice_date", date_format) if date_format else parsing.any_time("invoice_date")
-    return with_types(lines.mapInArrow(parse, _RECORD_SCHEMA).withColumns(nulls)).withColumn("sold_at", sold_at)
+    typed = with_types(lines.drop("file_name").mapInArrow(parse, _RECORD_SCHEMA).withColumns(nulls))
+    return _evaluated_once(typed.withColumn("sold_at", sold_at), "quantity", "unit_price", "customer_id", "sold_at")
