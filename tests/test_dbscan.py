@@ -29,6 +29,19 @@ def test_without_any_broadcast(spark, no_broadcasts):
     assert_exact(spark, np.random.default_rng(2).normal(size=(800, 3)), eps=0.45, min_points=4)
 
 
+def test_sparse_cores_are_not_linked_pair_by_pair(spark, monkeypatch):
+    n_edges = []
+
+    def counting(edges, keys):
+        n_edges.append(edges.count())
+        return connected_components(edges, keys)
+
+    monkeypatch.setattr(dbscan, "connected_components", counting)
+    strip = np.random.default_rng(4).random((1500, 3)) * [50, 0, 3]
+    assert_exact(spark, strip, eps=1.0, min_points=20)
+    assert n_edges[0] < 3 * len(strip)
+
+
 def test_a_border_point_between_two_clusters_joins_the_lower(spark):
     places = [3.0, 3.0, 3.0, 2.5, 1.5, 1.0, 1.0, 1.0, 2.0, 9.0]
     _, labels = assert_exact(spark, np.outer(places, [0, 0, 1]), eps=0.5, min_points=4)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -13,21 +15,40 @@ from tillwise.functions.arrays import follow_to_roots, matrix
 from tillwise.runtime import checkpoint, stage
 
 TASK_EDGES = 1_000_000
+_BATCHES_AT_ONCE = 100
 
 
-def _solve_in_task(edges: pa.Table, keys: Sequence[str]) -> pa.Table:
-    """Hook each root to its lowest neighbouring root until no edge joins two of them."""
-    nodes, ends = np.unique(matrix(edges, ("src", "dst")).ravel(), return_inverse=True)
-    src, dst, root = ends[0::2], ends[1::2], np.arange(len(nodes))
+def lowest_reachable(n_nodes: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
+    """The lowest node that each node reaches. Roots hook to their lowest neighbouring root until no edge joins two."""
+    root = np.arange(n_nodes)
     while len(src):
         np.minimum.at(root, np.maximum(src, dst), np.minimum(src, dst))
         root = follow_to_roots(root)
         apart = root[src] != root[dst]
         src, dst = root[src[apart]], root[dst[apart]]
+    return root
+
+
+def _solve_in_task(edges: pa.Table, keys: Sequence[str]) -> pa.Table:
+    nodes, ends = np.unique(matrix(edges, ("src", "dst")).ravel(), return_inverse=True)
+    root = lowest_reachable(len(nodes), ends[0::2], ends[1::2])
     group = edges.select(keys).take(np.zeros(len(nodes), dtype=np.int64))
     return pa.table({**dict(zip(keys, group.columns)), "node": nodes, "component": nodes[root]})
 
 
+def _thin(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:
+    """Replace a task's edges, a bounded number at a time, by no more edges that connect the same nodes."""
+    for some in batched(batches, _BATCHES_AT_ONCE):
+        edges = pa.Table.from_batches(some)
+        numbered = edges.append_column("row", pa.array(np.arange(len(edges))))
+        groups = numbered.group_by(keys, use_threads=False).aggregate([("row", "list")])["row_list"] if keys else ()
+        for group in [edges.take(rows.values) for rows in groups] or [edges]:
+            stars = _solve_in_task(group, keys)
+            nodes, roots = matrix(stars, ("node", "component")).T
+            needed = (nodes != roots) | ~np.isin(nodes, roots[nodes != roots])
+            yield from stars.filter(needed).rename_columns(edges.column_names).cast(edges.schema).to_batches()
+
+
 def _components(edges: DataFrame, keys: list[str], task_edges: int, level: int) -> DataFrame:
     """Shrink the materialised graph once, solve the smaller one, and carry its answer back."""
     if edges.count() <= task_edges:
@@ -56,5 +77,9 @@ def connected_components(edges: DataFrame, keys: Sequence[str] = (), task_edges:
 
     While there are more than ``task_edges`` edges, every node merges into the neighbour that draws
     the lowest lot, which shrinks even a long chain by a constant factor. A task finishes the rest.
+    Before a large graph is shuffled, every task drops the edges that its other edges make needless.
     """
-    return checkpoint(_components(checkpoint(edges.select(*keys, "src", "dst")), list(keys), task_edges, 0))
+    edges = checkpoint(edges.select(*keys, "src", "dst"))
+    if edges.count() > task_edges:
+        edges = stage(edges.mapInArrow(partial(_thin, keys=list(keys)), edges.schema))
+    return checkpoint(_components(edges, list(keys), task_edges, 0))

@@ -4,8 +4,8 @@ Space is cut into cells whose diagonal is the radius, so all points of a cell ar
 
 * A cell with at least ``min_points`` customers is *dense*. All of them are cores, and the cell is
   one node of the cluster graph however many it holds.
-* Every other customer is a node of their own. Only these *sparse* points are joined to their
-  surroundings, and only a bounded number of them can lie near any one point.
+* Every other customer is a node of their own. Only these *sparse* points are joined to the
+  dense cells around them. Only a bounded number of them can lie in a tile, where they meet each other.
 * Two dense cells are linked through their outermost points. Where that proves nothing and the
   cells are not connected some other way, they are cut finer until the question is settled.
 
@@ -17,7 +17,7 @@ The radius is a column, ``eps``, so several radii are clustered in the same scan
 from __future__ import annotations
 
 import itertools
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.columns import array_literal, double_literal
 from tillwise.functions.geometry import AXES, INCLUSIVE, coordinates, squared_distance
 from tillwise.operators.clustering.components import connected_components
+from tillwise.operators.clustering.sparse_contacts import add_sparse_contacts
 from tillwise.operators.labelings import NOISE
 from tillwise.runtime import broadcast_if_small, can_broadcast, checkpoint, concurrently, join_side, local_frame
 
@@ -81,26 +82,45 @@ def _dense_pairs(dense: DataFrame, n_dense: int) -> DataFrame:
     return _test_outlines(nearby, "a.id AS src", "b.id AS dst")
 
 
-def _surroundings(sparse: DataFrame, n_sparse: int, placed: DataFrame, min_points: int) -> DataFrame:
-    """Every sparse point's ``n_neighbours`` and ``contacts``: the nodes that they belong to, its own included.
+def _dense_contacts(sparse: DataFrame, n_sparse: int, members: DataFrame) -> DataFrame:
+    """A row for each sparse point and member of a dense cell in its reach, with that cell as its ``contact``.
 
-    A ball overlaps at most two search cells per axis, so each sparse point looks into eight. Two
-    sparse cores find each other, so only the one with the higher id keeps the contact.
+    A ball overlaps at most two search cells per axis, so each sparse point looks into eight.
     """
     probes = _fan_out(_on_grid(join_side(sparse, 8 * n_sparse), _SEARCH_SIDE, shift=-0.5), range(2))
     within_reach = f"{squared_distance(coordinates('a.'), coordinates('b.'))} <= {_REACH}"
-    of_a_core = "collect_list(contact) FILTER (WHERE dense OR contact <= node)"
-    contacts = f"if(sum(count) < {min_points}, collect_list(contact), {of_a_core})"
     return (
         probes.alias("a")
-        .join(_on_grid(placed, _SEARCH_SIDE).alias("b"), F.expr(f"{_SAME_CELL} AND {within_reach}"))
-        .groupBy("a.eps", "a.node", F.col("b.node").alias("contact"), "b.dense")
-        .count()
-        .groupBy(_NODE)
-        .agg(F.sum("count").alias("n_neighbours"), F.expr(contacts).alias("contacts"))
+        .join(_on_grid(members, _SEARCH_SIDE).alias("b"), F.expr(f"{_SAME_CELL} AND {within_reach}"))
+        .selectExpr("a.eps", "a.node", "b.node AS contact", *coordinates("a."))
     )
 
 
+def _surroundings(sparse: DataFrame, n_sparse: Mapping[float, int], placed: DataFrame, min_points: int) -> DataFrame:
+    """Every sparse point's ``n_neighbours`` and ``contacts``: nodes that they belong to.
+
+    ``n_sparse`` is by radius. The customers are shuffled only for radii with too many sparse points to broadcast.
+    """
+    radii = sorted(n_sparse, key=n_sparse.get)
+    n_light = sum(can_broadcast(8 * total) for total in itertools.accumulate(map(n_sparse.get, radii)))
+
+    def contacts_at(some: list[float]) -> DataFrame:
+        chosen = F.col("eps").isin(some)
+        return _dense_contacts(sparse.where(chosen), sum(map(n_sparse.get, some)), placed.where("dense").where(chosen))
+
+    pairs = sparse.selectExpr(*_NODE, "NULL AS contact", *AXES)
+    for some in filter(None, (radii[:n_light], radii[n_light:])):
+        pairs = pairs.union(contacts_at(some))
+    in_dense_cells = (
+        pairs.groupBy(*_NODE, *AXES, "contact")
+        .agg(F.count("contact").alias("count"))
+        .repartition(*_NODE)
+        .groupBy(*_NODE, *AXES)
+        .agg(F.sum("count").alias("n_dense"), F.collect_list("contact").alias("dense_contacts"))
+    )
+    return add_sparse_contacts(in_dense_cells, min_points)
+
+
 def _settle(doubtful: DataFrame, placed: DataFrame) -> DataFrame:
     """Return those pairs of dense cells that do hold neighbours, by testing ever smaller parts of them."""
 
@@ -170,10 +190,11 @@ def fit(points: DataFrame, radii: Sequence[float], min_points: int) -> DataFrame
         # Each of the later scans would shuffle the customers again.
         placed = checkpoint(placed)
     sparse = checkpoint(placed.where("NOT dense").select(*_NODE, *AXES))
-    n_sparse = sparse.count()
+    sparse_by_radius = dict(sparse.groupBy("eps").count().collect())
+    n_sparse = sum(sparse_by_radius.values())
     surroundings, dense_pairs = concurrently(
         points.sparkSession,
-        lambda: checkpoint(_surroundings(sparse, n_sparse, placed, min_points)),
+        lambda: checkpoint(_surroundings(sparse, sparse_by_radius, placed, min_points)),
         lambda: checkpoint(_dense_pairs(dense, n_dense)),
     )
 
